@@ -1,0 +1,50 @@
+"""Rows packed by key into binary cells, which Spark moves far faster than the rows themselves."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tastemap.kernels.arrays import columns, run_bounds
+
+
+def pack_runs(
+    batches: Iterator[pa.RecordBatch], key: str, record: np.dtype
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows sorted by key into ``key, size, records``. No cell outgrows an Arrow batch."""
+    for batch in batches:
+        bounds = run_bounds(*columns(batch, key))
+        records = np.empty(len(batch), record)
+        for name in record.names:
+            values = pc.list_flatten(batch[name]) if record[name].shape else batch[name]
+            records[name] = values.to_numpy().reshape(records[name].shape)
+        offsets = (bounds * record.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+        cells = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+        keys = batch[key].take(bounds[:-1])
+        yield pa.record_batch([keys, np.diff(bounds), cells], [key, "size", "records"])
+
+
+class KeyedRows:
+    """Packed rows opened up again, from which the rows of many keys are taken at once."""
+
+    def __init__(self, packed: pa.Table, key: str, record: np.dtype):
+        packed = packed.sort_by(key)
+        self.records = np.frombuffer(b"".join(packed["records"].to_pylist()), record)
+        bounds = run_bounds(*columns(packed, key))
+        self._keys = packed[key].take(bounds[:-1]).combine_chunks()
+        offsets = np.concatenate(([0], packed["size"].to_numpy().cumsum()))[bounds]
+        self._offsets = np.append(offsets, offsets[-1])
+
+    def locate(self, keys: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key's rows end and how many there are: none for an unknown or null key."""
+        group = pc.index_in(keys, value_set=self._keys).fill_null(len(self._keys)).to_numpy()
+        ends = self._offsets[group + 1]
+        return ends, ends - self._offsets[group]
+
+    @staticmethod
+    def positions(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The row numbers of located keys, key after key."""
+        shifts = (ends - sizes.cumsum()).repeat(sizes)
+        return shifts + np.arange(len(shifts))
