@@ -1,0 +1,182 @@
+"""K-means with broadcast centres, many models per pass. Callers check the models' size first."""
+
+import functools
+import itertools
+import math
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemap.functions.numbers import squared
+from tastemap.kernels.arrays import Tally, columns
+from tastemap.kernels.kmeans import Block, Models, Sums, add_up, advance
+from tastemap.operators.kmeans.settings import KMeansSettings, Outcome, Trial
+
+# Non-zeros in one block of vectors.
+BLOCK_ENTRIES = 1_000_000
+# Small models are stacked into one matrix, up to this many of them and this many coordinates.
+STACK_MODELS = 25
+STACK_CELLS = 500_000
+# The blocks' sums are collected without a shuffle while all together they are this small.
+DIRECT_CELLS = 1_000_000
+
+_MESSAGES = "stack int, body binary"
+
+
+def _as_models(centers: pa.Table, dims: np.ndarray) -> tuple[np.ndarray, Models]:
+    """The sorted cluster ids of one set of centres, and the centres over the given dimensions."""
+    cluster_of, dim, coords = columns(centers, "cluster_id", "dim", "coord")
+    cluster_ids, slot = np.unique(cluster_of, return_inverse=True)
+    cells = np.searchsorted(dims, dim) * len(cluster_ids) + slot
+    return cluster_ids, Models(len(cluster_ids), np.array([np.nan]), np.array([True]), cells, coords)
+
+
+def assign(vectors: DataFrame, centers: DataFrame) -> DataFrame:
+    collected = centers.toArrow()
+    dims = np.unique(collected["dim"].to_numpy())
+    cluster_ids, models = _as_models(collected, dims)
+
+    # Only dimensions that some centre has are gathered, which bounds even the longest vector.
+    known = vectors.sparkSession.createDataFrame(pa.table({"known_dim": dims}))
+    gathered = (
+        vectors.join(F.broadcast(known), F.col("dim") == F.col("known_dim"), "left")
+        .groupBy("id")
+        .agg(
+            F.sum(squared(F.col("value"))).alias("sq_norm"),
+            F.collect_list("known_dim").alias("dims"),
+            F.collect_list(F.when(F.col("known_dim").isNotNull(), F.col("value"))).alias("values"),
+        )
+    )
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (labels,), (excess,) = Block(batch, dims).nearest(models)
+            distances = np.maximum(excess + batch["sq_norm"].to_numpy(), 0)
+            names = ["id", "cluster_id", "sq_distance"]
+            yield pa.record_batch([batch["id"], cluster_ids[labels], distances], names)
+
+    return gathered.mapInArrow(label, "id long, cluster_id long, sq_distance double")
+
+
+def _message(stack: int, *arrays: object) -> pa.RecordBatch:
+    body = pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
+    return pa.record_batch([pa.array([stack], pa.int32()), pa.array([body])], ["stack", "body"])
+
+
+def _opened(messages: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
+    for batch in messages:
+        for stack, body in zip(batch["stack"].to_pylist(), batch["body"]):
+            yield stack, pickle.loads(body.as_buffer())
+
+
+class BroadcastTrainer:
+    """Caches ``id, fold, dim, value`` as blocks of whole vectors, until it is closed."""
+
+    def __init__(self, vectors: DataFrame, dims: np.ndarray, n_entries: int, settings: KMeansSettings):
+        self._spark = vectors.sparkSession
+        self._dims, self._n_entries, self._settings = dims, n_entries, settings
+        self._cores = self._spark.sparkContext.defaultParallelism
+        self._n_blocks = max(self._cores, math.ceil(n_entries / BLOCK_ENTRIES))
+        self._blocks = (
+            vectors.repartition(self._n_blocks, "id")
+            .groupBy("id", F.col("fold").cast("double").alias("fold"))
+            .agg(F.collect_list("dim").alias("dims"), F.collect_list("value").alias("values"))
+            .persist()
+        )
+
+    def close(self) -> None:
+        self._blocks.unpersist()
+
+    def refine(self, centers: DataFrame) -> DataFrame:
+        cluster_ids, models = _as_models(centers.toArrow(), self._dims)
+        return self._centers(self._converge({0: models})[0], 0, cluster_ids)
+
+    def run(self, trials: Sequence[Trial]) -> Iterator[Outcome]:
+        """Fit all trials, in waves of as many as the broadcast limit allows."""
+        # A mean has no more non-zeros than its members, and an empty centre keeps what it had.
+        largest = min(max(trial.k for trial in trials) * len(self._dims), 2 * self._n_entries)
+        n_waves = math.ceil(len(trials) / max(self._settings.broadcast_cells // largest, 1))
+        trials = sorted(trials, key=lambda trial: trial.k)
+        for wave in itertools.batched(trials, math.ceil(len(trials) / n_waves)):
+            groups = dict(enumerate(self._stack_up(wave)))
+            seeds = self._fetch({seed for trial in wave for seed in trial.seed_ids})
+            stacks = self._converge({at: self._start(group, seeds) for at, group in groups.items()})
+            frozen = {at: m._replace(moving=np.zeros_like(m.moving)) for at, m in stacks.items()}
+            for at, (_, costs) in sorted(self._step(frozen).items()):
+                for model, trial in enumerate(groups[at]):
+                    centers = functools.partial(self._centers, stacks[at], model, np.arange(trial.k))
+                    yield Outcome(trial, *costs[:, model].tolist(), centers)
+
+    def _stack_up(self, trials: Sequence[Trial]) -> Iterator[Sequence[Trial]]:
+        for k, alike in itertools.groupby(trials, lambda trial: trial.k):
+            height = min(STACK_CELLS // (k * len(self._dims)), STACK_MODELS)
+            yield from itertools.batched(alike, max(height, 1))
+
+    def _fetch(self, ids: set[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        wanted = self._spark.createDataFrame(pa.table({"id": pa.array(ids, pa.int64())}))
+        found = columns(self._blocks.join(F.broadcast(wanted), "id").toArrow(), "id", "dims", "values")
+        return {id_: (np.searchsorted(self._dims, dims), values) for id_, dims, values in zip(*found)}
+
+    @staticmethod
+    def _start(trials: Sequence[Trial], seeds: dict) -> Models:
+        dims, values = zip(*(seeds[seed] for trial in trials for seed in trial.seed_ids))
+        cells = np.concatenate([own * len(dims) + slot for slot, own in enumerate(dims)])
+        held_out = np.array([trial.held_out for trial in trials], float)
+        moving = np.ones(len(trials), bool)
+        return Models(trials[0].k, held_out, moving, cells.astype(np.int32), np.concatenate(values))
+
+    def _converge(self, stacks: dict[int, Models]) -> dict[int, Models]:
+        for _ in range(self._settings.iterations):
+            moving = {at: models for at, models in stacks.items() if models.moving.any()}
+            if not moving:
+                break
+            stacks = stacks | {at: models for at, (models, _) in self._step(moving).items()}
+        return stacks
+
+    def _step(self, stacks: dict[int, Models]) -> dict[int, tuple[Models, np.ndarray]]:
+        """One pass over the vectors: each stack's next centres, and the costs of its present ones."""
+        dims, tolerance = self._dims, self._settings.tolerance
+        sizes = [models.n_slots * len(dims) for models in stacks.values()]
+        shared = self._spark.sparkContext.broadcast({at: tuple(m) for at, m in stacks.items()})
+
+        def sum_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if batches := list(batches):
+                vectors = pa.Table.from_batches(batches)
+                block, tally = Block(vectors, dims), Tally(max(sizes))
+                for at, models in shared.value.items():
+                    yield _message(at, *block.sums(Models(*models), *columns(vectors, "fold"), tally))
+
+        def move_centers(messages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tally = Tally(max(sizes))
+            for at, parts in itertools.groupby(_opened(messages), lambda message: message[0]):
+                sums = add_up((Sums(*body) for _, body in parts), tally)
+                moved = advance(Models(*shared.value[at]), sums, tolerance, tally)
+                yield _message(at, sums.costs, *moved)
+
+        try:
+            sums = self._blocks.mapInArrow(sum_block, _MESSAGES)
+            if sum(sizes) * self._n_blocks <= DIRECT_CELLS:
+                moved = move_centers(sums.toArrow().sort_by("stack").to_batches())
+            else:
+                by_stack = sums.repartitionById(min(len(stacks), self._cores), "stack")
+                moved = by_stack.sortWithinPartitions("stack").mapInArrow(move_centers, _MESSAGES)
+                moved = moved.toArrow().to_batches()
+            return {at: (Models(*models), costs) for at, (costs, *models) in _opened(moved)}
+        finally:
+            shared.destroy()
+
+    def _centers(self, models: Models, model: int, cluster_ids: np.ndarray) -> DataFrame:
+        dim, slot = np.divmod(models.cells, models.n_slots)
+        own = (slot // models.k == model) & (models.coords != 0)
+        listed = cluster_ids[slot[own] % models.k]
+        at_origin = np.setdiff1d(cluster_ids, listed)
+        table = {
+            "cluster_id": np.concatenate((listed, at_origin)),
+            "dim": self._dims[np.pad(dim[own], (0, len(at_origin)))],
+            "coord": np.pad(models.coords[own], (0, len(at_origin))),
+        }
+        return self._spark.createDataFrame(pa.table(table))

@@ -1,0 +1,99 @@
+"""K-means in joins and aggregations alone, for centres too large to broadcast."""
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemap.functions.numbers import squared
+from tastemap.kernels.kmeans import TIE_TOLERANCE
+from tastemap.operators.kmeans.settings import KMeansSettings, Outcome, Trial
+from tastemap.sources.tables import small_table
+from tastemap.sources.workspace import materialize
+
+
+def assign(vectors: DataFrame, centers: DataFrame) -> DataFrame:
+    """Expand ``|x - c|²`` as ``|x|² - 2 x·c + |c|²``, so that only non-zeros have to meet."""
+    center_norms = centers.groupBy("cluster_id").agg(F.sum(squared(F.col("coord"))).alias("term"))
+    every_center = center_norms.agg(F.collect_list(F.struct("cluster_id", "term"))).scalar()
+    norms = (
+        vectors.groupBy("id")
+        .agg(F.sum(squared(F.col("value"))).alias("sq_norm"))
+        .withColumn("centers", every_center)
+        .select("id", "sq_norm", F.inline("centers"))
+    )
+    products = vectors.join(centers, "dim").select(
+        "id", "cluster_id", (-2 * F.col("value") * F.col("coord")).alias("term")
+    )
+    options = (
+        norms.unionByName(products, allowMissingColumns=True)
+        .groupBy("id", "cluster_id")
+        .agg(F.sum("term").alias("excess"), F.max("sq_norm").alias("sq_norm"))
+        .groupBy("id")
+        .agg(
+            F.collect_list(F.struct("cluster_id", "excess")).alias("options"),
+            F.min("excess").alias("best"),
+            F.max("sq_norm").alias("sq_norm"),
+        )
+    )
+    best, sq_norm = F.col("best"), F.col("sq_norm")
+    limit = best + TIE_TOLERANCE * (sq_norm + F.abs(best))
+    tied = F.filter("options", lambda option: option["excess"] <= limit)
+    return options.select(
+        "id",
+        F.array_min(tied["cluster_id"]).alias("cluster_id"),
+        F.greatest(best + sq_norm, F.lit(0.0)).alias("sq_distance"),
+    )
+
+
+def _member_means(vectors: DataFrame, centers: DataFrame) -> DataFrame:
+    members = materialize(assign(vectors, centers).select("id", "cluster_id"))
+    sizes = members.groupBy("cluster_id").count()
+    totals = vectors.join(members, "id").groupBy("cluster_id", "dim").agg(F.sum("value").alias("total"))
+    means = totals.join(sizes, "cluster_id").select(
+        "cluster_id", "dim", (F.col("total") / F.col("count")).alias("coord")
+    )
+    return means.unionByName(centers.join(sizes, "cluster_id", "left_anti"))
+
+
+def _largest_shift(before: DataFrame, after: DataFrame) -> float:
+    both = after.unionByName(before.withColumn("coord", -F.col("coord")))
+    steps = both.groupBy("cluster_id", "dim").agg(F.sum("coord").alias("step"))
+    shifts = steps.groupBy("cluster_id").agg(F.sqrt(F.sum(squared(F.col("step")))).alias("shift"))
+    return shifts.agg(F.max("shift")).first()[0]
+
+
+class JoinTrainer:
+    """Fits one model after another on ``id, fold, dim, value``."""
+
+    def __init__(self, vectors: DataFrame, settings: KMeansSettings):
+        self._vectors = materialize(vectors)
+        self._settings = settings
+
+    def close(self) -> None:
+        """Nothing is cached."""
+
+    def refine(self, centers: DataFrame, held_out: int | None = None) -> DataFrame:
+        vectors = self._vectors.where(~self._in_fold(held_out))
+        for _ in range(self._settings.iterations):
+            before, centers = centers, materialize(_member_means(vectors, centers))
+            if _largest_shift(before, centers) <= self._settings.tolerance:
+                break
+        return centers
+
+    def run(self, trials: Sequence[Trial]) -> Iterator[Outcome]:
+        return map(self._run_one, trials)
+
+    def _run_one(self, trial: Trial) -> Outcome:
+        vectors = self._vectors
+        seeds = small_table(vectors.sparkSession, enumerate(trial.seed_ids), "cluster_id long, id long")
+        start = vectors.join(seeds, "id").select("cluster_id", "dim", F.col("value").alias("coord"))
+        centers = self.refine(materialize(start), trial.held_out)
+        validates = self._in_fold(trial.held_out)
+        costs = (F.sum(F.col("sq_distance") * side.cast("int")) for side in (~validates, validates))
+        members = assign(vectors, centers).join(vectors.select("id", "fold").distinct(), "id")
+        return Outcome(trial, *members.agg(*costs).first(), lambda: centers)
+
+    @staticmethod
+    def _in_fold(fold: int | None):
+        return F.lit(False) if fold is None else F.col("fold").eqNullSafe(fold)

@@ -1,0 +1,57 @@
+"""An approximate neighbour graph whose work is linear however popular the items are.
+
+The exact search pairs all raters of each ordinary item, which is costly when a great many items
+are popular. Here such an item introduces only a panel of its raters: those with the longest
+histories, who are the likeliest neighbours. That gives each user a shortlist. The ratings that were
+left off the panels are then added back, so every distance in the result is exact.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemap import defaults
+from tastemap.functions.numbers import fraction, squared
+from tastemap.operators.neighbors import NeighborSearch, SearchLimits, as_neighbors, edges
+from tastemap.operators.ordering import top_per_group
+from tastemap.operators.ratings import PAIR
+from tastemap.sources.workspace import materialize
+
+
+def approximate_edges(
+    ratings: DataFrame,
+    k: int = defaults.NEIGHBORS,
+    penalty: float = defaults.OVERLAP_PENALTY,
+    panel_size: int = 256,
+    limits: SearchLimits = SearchLimits(),
+) -> DataFrame:
+    """``user_id, rank, neighbor_id, n_common, distance`` for nearly the ``k`` nearest of everyone."""
+    search = NeighborSearch(ratings, k + k // 8, limits)
+    benched = materialize(_off_panel(search.ordinary_ratings, panel_size))
+    shortlists = search.without(benched).nearest(ratings, penalty)
+
+    # Only users who rated an item with a panel can have missed anything.
+    unsure = ratings.join(benched.select("item_id").distinct(), "item_id").select("user_id").distinct()
+    sure = edges(shortlists.join(unsure, "user_id", "left_anti")).where(F.col("rank") <= k)
+    drafts = edges(shortlists.join(unsure, "user_id"))
+    missed = drafts.join(as_neighbors(benched), "neighbor_id").join(ratings, PAIR)
+    gap = squared(F.col("rating") - F.col("neighbor_rating"))
+    parts = drafts.unionByName(
+        missed.withColumns({"n_common": F.lit(1), "mse": gap}).select(drafts.columns)
+    )
+    n_common, gap_sum = F.sum("n_common"), F.sum(F.col("mse") * F.col("n_common"))
+    measured = parts.groupBy("user_id", "neighbor_id").agg(
+        n_common.alias("n_common"), fraction(gap_sum + penalty, n_common).alias("distance")
+    )
+    corrected = top_per_group(measured, ["user_id"], ["distance", "neighbor_id"], k)
+    return sure.drop("mse").unionByName(corrected)
+
+
+def _off_panel(ratings: DataFrame, panel_size: int) -> DataFrame:
+    """The ratings of each item beyond its ``panel_size`` most active raters."""
+    crowded = ratings.groupBy("item_id").count().where(F.col("count") > panel_size).select("item_id")
+    standing = F.struct(-F.count("*"), "user_id").alias("standing")
+    contested = ratings.join(crowded, "item_id").join(ratings.groupBy("user_id").agg(standing), "user_id")
+    panels = top_per_group(contested, ["item_id"], ["standing"], panel_size)
+    last_seats = panels.where(F.col("rank") == panel_size).select("item_id", F.col("standing").alias("last"))
+    beyond = contested.join(last_seats, "item_id").where(F.col("standing") > F.col("last"))
+    return beyond.select(ratings.columns)
