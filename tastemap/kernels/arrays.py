@@ -18,6 +18,12 @@ def columns(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each element of a column of lists, and the elements."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return np.arange(len(lists)).repeat(lengths), pc.list_flatten(lists).to_numpy()
+
+
 def stacked(parts: Sequence[Sequence[np.ndarray]], schema: pa.Schema) -> pa.Table:
     """One table from parts that each hold an array for every column."""
     if not parts:
@@ -36,7 +42,7 @@ def renumbered(*id_arrays: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where each stretch of sorted rows with equal keys starts, followed by the number of rows."""
     changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0)) + 1
-    return np.unique(np.concatenate(([0], changes, [len(keys[0])])))
+    return np.concatenate(([0], changes, [len(keys[0])])) if len(keys[0]) else np.array([0])
 
 
 def runs(*keys: np.ndarray) -> Iterator[slice]:
@@ -44,6 +50,26 @@ def runs(*keys: np.ndarray) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
+def spans(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the ranges with the given ends and sizes, range after range."""
+    positions = (ends - sizes.cumsum()).repeat(sizes)
+    positions += np.arange(len(positions))
+    return positions
+
+
+def sum_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative keys in ascending order, and the sum of each one's weights."""
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> (63 - bits):
+        order = np.argsort(keys)
+    else:
+        # Sorting keys with their positions in the low bits is several times faster than argsort.
+        order = np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+    keys = keys.take(order)
+    starts = run_bounds(keys)[:-1]
+    return keys.take(starts), np.add.reduceat(weights.take(order), starts)
+
+
 def smallest(count: int, values: np.ndarray, ties: np.ndarray) -> np.ndarray:
     """Positions of the ``count`` lowest values, in the order of value and then of ``ties``."""
     if len(values) <= count:
@@ -58,19 +84,10 @@ class Tally:
     def __init__(self, size: int):
         self._last_seen = np.empty(size, np.intp)
 
-    def sums(self, keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys, and the sum of each one's weights."""
-        group, leaders = self._group(keys)
-        return keys[leaders], np.bincount(group, weights)[leaders]
-
-    def counts_and_sums(self, keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    def __call__(self, keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
         """The distinct keys, how often each occurs, and the sum of its weights."""
-        group, leaders = self._group(keys)
-        return keys[leaders], np.bincount(group)[leaders], np.bincount(group, weights)[leaders]
-
-    def _group(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Let one position of each key lead it. Returns each position's leader, and the leaders."""
-        keys, positions = keys.astype(np.intp, copy=False), np.arange(len(keys))
+        positions = np.arange(len(keys))
         self._last_seen[keys] = positions
-        group = self._last_seen[keys]
-        return group, (group == positions).nonzero()[0]
+        group = self._last_seen.take(keys)
+        leaders = (group == positions).nonzero()[0]
+        return keys[leaders], np.bincount(group)[leaders], np.bincount(group, weights)[leaders]

@@ -5,16 +5,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tastemap.kernels.arrays import Tally, runs
+from tastemap.kernels.arrays import flattened, spans, sum_by_key
 
 # Squared distances that agree this closely are a tie that floating point has blurred.
 TIE_TOLERANCE = 1e-12
 # A block with at least this share of non-zeros is multiplied as a dense matrix.
 DENSE_FILL = 1 / 12
-# The numbers worked on at once, chosen to stay in the processor's cache.
-SLAB = 1 << 17
+# The distances worked on at once, chosen to stay in the processor's cache.
+SLAB = 1 << 14
+# Partial sums are folded together whenever this many have piled up.
+MERGE_AFTER = 1 << 23
 
 
 class Models(NamedTuple):
@@ -26,15 +27,17 @@ class Models(NamedTuple):
     moving: np.ndarray
     """Whether each model has yet to converge."""
     cells: np.ndarray
-    """The place of each listed coordinate, ``dimension * n_slots + slot``."""
+    """The ascending places of the listed coordinates, ``dimension * n_slots + slot``."""
     coords: np.ndarray
 
     @property
     def n_slots(self) -> int:
         return self.k * len(self.held_out)
 
-    def slots(self, cells: np.ndarray) -> np.ndarray:
-        return cells - cells // self.n_slots * self.n_slots
+    def locate(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The dimension and the slot of each cell."""
+        dims = cells // self.n_slots
+        return dims, cells - dims * self.n_slots
 
 
 class Sums(NamedTuple):
@@ -47,127 +50,118 @@ class Sums(NamedTuple):
 
 
 class Block:
-    """Sparse vectors, given as lists of ``dims`` and ``values`` over sorted known dimensions."""
-
-    def __init__(self, vectors: pa.Table | pa.RecordBatch, known_dims: np.ndarray, exact: bool = True):
-        lengths = pc.list_value_length(vectors["dims"]).to_numpy()
-        self._n_rows, self._width = len(lengths), len(known_dims)
-        self._rows = np.arange(self._n_rows).repeat(lengths)
-        dims = pc.index_in(pc.list_flatten(vectors["dims"]), value_set=pa.array(known_dims))
-        self._dims = dims.to_numpy().astype(np.intp)
-        self._values = pc.list_flatten(vectors["values"]).to_numpy()
-        self.sq_norms = np.bincount(self._rows, self._values**2, self._n_rows)
-
-        self._dense = None
-        if len(self._values) >= DENSE_FILL * self._n_rows * self._width:
-            self._dense = np.zeros((self._n_rows, self._width))
-            self._dense[self._rows, self._dims] = self._values
-        # Looking up sparse rows is bound by memory, which single precision halves.
-        self._table = np.zeros(0, float if exact or self._dense is not None else np.float32)
-        if self._dense is None:
-            self._bands = list(self._equal_length_bands(lengths))
-            by_dim = np.argsort(self._dims)
-            self._rows, self._dims = self._rows[by_dim], self._dims[by_dim]
-            self._values = self._values[by_dim]
+    """Vectors, given as lists of ``dims`` and ``values`` over sorted known dimensions.
+
+    Dimensions that many of them have are multiplied as a dense matrix. In the others, each non-zero
+    meets just the centres that list its dimension.
+    """
+
+    def __init__(self, vectors: pa.Table | pa.RecordBatch, known_dims: np.ndarray):
+        n_rows, width = len(vectors), len(known_dims)
+        rows, values = flattened(vectors["values"])
+        dims = np.searchsorted(known_dims, flattened(vectors["dims"])[1])
+        self._entries = rows, dims, values
+        self._sq_norms = np.bincount(rows, values**2, n_rows)
+
+        usage = np.bincount(dims, minlength=width)
+        self._is_dense = np.maximum(usage, usage.mean()) >= DENSE_FILL * n_rows
+        self._dense_column = self._is_dense.cumsum() - 1
+        dense = self._is_dense[dims]
+        self._dense = np.zeros((n_rows, self._is_dense.sum()))
+        self._dense[rows[dense], self._dense_column[dims[dense]]] = values[dense]
+        self._sparse = rows[~dense], dims[~dense], values[~dense]
 
     def nearest(self, models: Models) -> tuple[np.ndarray, np.ndarray]:
         """Per model and vector: the first nearest centre, and ``distance² - norm²`` to it."""
         k, n_models = models.k, len(models.held_out)
-        center_norms = np.bincount(models.slots(models.cells), models.coords**2, models.n_slots)
-        center_norms = center_norms.astype(self._table.dtype)[:, None]
         countdown = np.arange(k, 0, -1, dtype=np.min_scalar_type(k))[:, None]
-        labels = np.empty((n_models, self._n_rows), np.intp)
-        excess = np.empty((n_models, self._n_rows))
-        for rows, scores in self._products(models):
-            scores += center_norms
+        labels = np.empty((n_models, len(self._dense)), np.intp)
+        excess = np.empty(labels.shape)
+        for rows, scores in self._scores(models):
             scores = scores.reshape(n_models, k, -1)
             excess[:, rows] = best = scores.min(axis=1)
-            best += TIE_TOLERANCE * (self.sq_norms[rows] + np.abs(best))
+            best += TIE_TOLERANCE * (self._sq_norms[rows] + np.abs(best))
             labels[:, rows] = k - ((scores <= best[:, None]) * countdown).max(axis=1)
         return labels, excess
 
-    def sums(self, models: Models, folds: np.ndarray, tally: Tally) -> Sums:
+    def sums(self, models: Models, folds: np.ndarray) -> Sums:
         labels, excess = self.nearest(models)
-        distances = np.maximum(excess + self.sq_norms, 0)
+        distances = np.maximum(excess + self._sq_norms, 0)
         trains = folds != models.held_out[:, None]
         costs = np.stack([(distances * trains).sum(axis=1), (distances * ~trains).sum(axis=1)])
 
         trains &= models.moving[:, None]
         slots = labels + np.arange(0, models.n_slots, models.k)[:, None]
         counts = np.bincount(slots[trains], minlength=models.n_slots)
-        if self._dense is None or not trains.any():
-            counted = trains[:, self._rows]
-            cells = (self._dims * models.n_slots + slots[:, self._rows])[counted]
-            cells, totals = tally.sums(cells, np.broadcast_to(self._values, counted.shape)[counted])
-            return Sums(cells.astype(np.int32), totals, counts, costs)
-
-        totals = np.zeros((self._width, models.n_slots))
-        for rows in self._slabs(self._n_rows, models.n_slots):
-            members = np.zeros((len(self._dense[rows]), models.n_slots))
+        if not (self._is_dense.all() and trains.any()):
+            rows, dims, values = self._entries
+            model, entry = np.nonzero(trains.take(rows, axis=1))
+            cells = dims.take(entry) * models.n_slots + slots[model, rows.take(entry)]
+            return Sums(*sum_by_key(cells, values.take(entry)), counts, costs)
+
+        totals = np.zeros((len(self._is_dense), models.n_slots))
+        for rows in self._slabs(models.n_slots):
+            members = np.zeros((rows.stop - rows.start, models.n_slots))
             np.put_along_axis(members, slots[:, rows].T, trains[:, rows].T, axis=1)
             totals += self._dense[rows].T @ members
         cells = np.flatnonzero(totals)
-        return Sums(cells.astype(np.int32), totals.ravel()[cells], counts, costs)
-
-    def _products(self, models: Models) -> Iterator[tuple[slice | np.ndarray, np.ndarray]]:
-        """``-2 * centre · vector`` as slots by vectors, a few vectors at a time."""
-        size = self._width * models.n_slots
-        if len(self._table) < size:
-            self._table = np.zeros(size, self._table.dtype)
-        self._table[models.cells] = -2 * models.coords
-        table = self._table[:size].reshape(self._width, models.n_slots)
-        if self._dense is not None:
-            for rows in self._slabs(self._n_rows, models.n_slots):
-                yield rows, table.T @ self._dense[rows].T
-        else:
-            for rows, dims, values in self._bands:
-                products = np.empty((len(rows), 1, models.n_slots), table.dtype)
-                for some in self._slabs(len(rows), dims.shape[1] * models.n_slots):
-                    np.matmul(values[some], table.take(dims[some], axis=0), out=products[some])
-                yield rows, products[:, 0].T
-        self._table[models.cells] = 0
-
-    def _equal_length_bands(self, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Vectors of similar length, padded with zeros so that they multiply as one array."""
-        starts = lengths.cumsum() - lengths
-        order = np.argsort(lengths)
-        for band in runs(np.ceil(3 * np.log2(lengths[order] + 1)), np.arange(len(order)) // 1024):
-            rows = order[band]
-            offsets = np.arange(lengths[rows[-1]])
-            listed = offsets < lengths[rows, None]
-            at = (starts[rows, None] + offsets) * listed
-            yield rows, self._dims[at], (self._values[at] * listed).astype(self._table.dtype)[:, None]
-
-    @staticmethod
-    def _slabs(n_rows: int, row_size: int) -> Iterator[slice]:
-        step = max(SLAB // max(row_size, 1), 1)
-        return (slice(start, start + step) for start in range(0, n_rows, step))
-
-
-def add_up(parts: Iterable[Sums], tally: Tally) -> Sums:
+        return Sums(cells, totals.ravel()[cells], counts, costs)
+
+    def _scores(self, models: Models) -> Iterator[tuple[slice, np.ndarray]]:
+        """``|centre|² - 2 centre · vector`` as slots by vectors, a few vectors at a time."""
+        center_dims, slots = models.locate(models.cells)
+        norms = np.bincount(slots, models.coords**2, models.n_slots)[:, None]
+        weights, dense = -2 * models.coords, np.flatnonzero(self._is_dense.take(center_dims))
+        dense_weights = np.zeros((models.n_slots, self._dense.shape[1]))
+        dense_weights[slots[dense], self._dense_column[center_dims[dense]]] = weights[dense]
+
+        entry_rows, entry_dims, values = self._sparse
+        listings = np.bincount(center_dims, minlength=len(self._is_dense))
+        sizes, ends = listings.take(entry_dims), listings.cumsum().take(entry_dims)
+        slots = slots.astype(np.min_scalar_type(models.n_slots))
+        for rows in self._slabs(models.n_slots):
+            scores = dense_weights @ self._dense[rows].T
+            scores += norms
+            own = slice(*entry_rows.searchsorted([rows.start, rows.stop]))
+            met = spans(ends[own], sizes[own])
+            places = slots.take(met) * np.intp(scores.shape[1])
+            places += (entry_rows[own] - rows.start).repeat(sizes[own])
+            np.add.at(scores.ravel(), places, values[own].repeat(sizes[own]) * weights.take(met))
+            yield rows, scores
+
+    def _slabs(self, n_slots: int) -> Iterator[slice]:
+        n_rows = len(self._dense)
+        starts = [*range(0, n_rows, max(SLAB // n_slots, 32)), n_rows]
+        return map(slice, starts, starts[1:])
+
+
+def add_up(parts: Iterable[Sums]) -> Sums:
     """The sum of any number of parts, holding only a bounded share of them at a time."""
 
     def merged(some: list[Sums]) -> Sums:
         cells, totals, counts, costs = zip(*some)
-        return Sums(*tally.sums(np.concatenate(cells), np.concatenate(totals)), sum(counts), sum(costs))
+        cells, totals = sum_by_key(np.concatenate(cells), np.concatenate(totals))
+        return Sums(cells, totals, sum(counts), sum(costs))
 
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
         size += len(part.cells) + len(part.counts)
-        if size > 64 * SLAB:
+        if size > MERGE_AFTER:
             waiting, size = [merged(waiting)], 0
     return merged(waiting)
 
 
-def advance(models: Models, sums: Sums, tolerance: float, tally: Tally) -> Models:
+def advance(models: Models, sums: Sums, tolerance: float) -> Models:
     """Move each centre that has members to their mean. A model stops once none moves far."""
-    stays = sums.counts[models.slots(models.cells)] == 0
-    cells = np.concatenate((sums.cells, models.cells[stays]))
-    means = sums.totals / sums.counts[models.slots(sums.cells)]
-    coords = np.concatenate((means, models.coords[stays]))
-
-    both = np.concatenate((cells, models.cells))
-    both, steps = tally.sums(both, np.concatenate((coords, -models.coords)))
-    shifts = np.bincount(models.slots(both), steps**2, models.n_slots).reshape(-1, models.k)
+    stays = sums.counts[models.locate(models.cells)[1]] == 0
+    means = sums.totals / sums.counts[models.locate(sums.cells)[1]]
+    cells, coords = sum_by_key(
+        np.concatenate((sums.cells, models.cells[stays])),
+        np.concatenate((means, models.coords[stays])),
+    )
+    either, steps = sum_by_key(
+        np.concatenate((cells, models.cells)), np.concatenate((coords, -models.coords))
+    )
+    shifts = np.bincount(models.locate(either)[1], steps**2, models.n_slots).reshape(-1, models.k)
     return models._replace(moving=shifts.max(axis=1) > tolerance**2, cells=cells, coords=coords)

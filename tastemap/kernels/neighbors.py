@@ -7,7 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemap.kernels.arrays import Tally, columns, fraction, renumbered, runs, smallest, stacked
+from tastemap.kernels.arrays import (
+    Tally,
+    columns,
+    fraction,
+    renumbered,
+    runs,
+    smallest,
+    spans,
+    stacked,
+)
 from tastemap.kernels.packing import KeyedRows
 
 RATER_RECORD = np.dtype([("user_id", "<i8"), ("rating", "<f8"), ("profile", "<i4")])
@@ -94,9 +103,9 @@ def nearest_in_block(
         own_profile[hot_column[history]] = own_ratings[history]
         hot_common, hot_gaps, queue, queue_distance = face(own_profile[:-1].tobytes(), penalty)
 
-        at = by_item.positions(ends[history], sizes[history])
+        at = spans(ends[history], sizes[history])
         gaps = their_ratings[at] - own_ratings[history].repeat(sizes[history])
-        met, met_common, met_gaps = tally.counts_and_sums(raters[at], gaps * gaps)
+        met, met_common, met_gaps = tally(raters[at], gaps * gaps)
         met_by[met] = met_by[user] = history.start
         strangers = queue[met_by[queue] != history.start][:k]
 
@@ -142,8 +151,8 @@ def score_block(requests: pa.Table, by_neighbor: KeyedRows, n: int | None) -> pa
     lists = []
     for own in runs(user_ids):
         first, last = list_bounds[own.start], list_bounds[own.stop]
-        at = by_neighbor.positions(ends[first:last], sizes[first:last])
-        items, support, totals = tally.counts_and_sums(rated[at], stars[at])
+        at = spans(ends[first:last], sizes[first:last])
+        items, support, totals = tally(rated[at], stars[at])
         scores = fraction(totals * (last - first) + support * support, support * (last - first))
         banned_by[banned[own][is_ban[own]]] = own.start
         best = (banned_by[items] != own.start).nonzero()[0]

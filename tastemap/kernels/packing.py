@@ -42,9 +42,3 @@ class KeyedRows:
         group = pc.index_in(keys, value_set=self._keys).fill_null(len(self._keys)).to_numpy()
         ends = self._offsets[group + 1]
         return ends, ends - self._offsets[group]
-
-    @staticmethod
-    def positions(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The row numbers of located keys, key after key."""
-        shifts = (ends - sizes.cumsum()).repeat(sizes)
-        return shifts + np.arange(len(shifts))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemap.kernels.arrays import columns, runs, stacked
+from tastemap.kernels.arrays import columns, flattened, runs, stacked
 from tastemap.kernels.packing import KeyedRows
 
 ENTRY_RECORD = np.dtype([("id", "<i8"), ("dim", "<i8"), ("value", "<f8")])
@@ -30,12 +30,6 @@ def _by_cell(requests: pa.Table, cells: KeyedRows) -> Iterator[tuple[list[pa.Tab
         yield parts, cells.records[ends[own.start] - sizes[own.start] : ends[own.start]]
 
 
-def _flattened(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each list element, and the elements."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return np.arange(len(lists)).repeat(lengths), pc.list_flatten(lists).to_numpy()
-
-
 def _lowest_per_row(costs: np.ndarray, n: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of the ``n`` lowest finite costs in each row. Ties go to the lower id."""
     last = min(n, costs.shape[1]) - 1
@@ -56,7 +50,7 @@ def closest_in_cells(requests: pa.Table, cells: KeyedRows, n: int) -> pa.Table:
         members[member, column] = entries["value"]
         half_norms = (members**2).sum(axis=1) / 2
         for part in parts:
-            (row, dim), (_, value) = _flattened(part["dims"]), _flattened(part["values"])
+            (row, dim), (_, value) = flattened(part["dims"]), flattened(part["values"])
             column = np.searchsorted(dims[:-1], dim)
             shared = dims[column] == dim
             asking = np.zeros((len(part), len(dims)))
@@ -77,9 +71,9 @@ def best_in_cells(requests: pa.Table, cells: KeyedRows, n: int) -> pa.Table:
         item_ids, item_factors = items["item_id"], np.ascontiguousarray(items["factors"].T)
         for part in parts:
             user_ids, user_bias = columns(part, "user_id", "bias")
-            user_factors = _flattened(part["factors"])[1].reshape(len(part), -1)
+            user_factors = flattened(part["factors"])[1].reshape(len(part), -1)
             scores = user_factors @ item_factors + items["bias"] + user_bias[:, None]
-            row, rated = _flattened(part["rated"])
+            row, rated = flattened(part["rated"])
             scores[row, np.searchsorted(item_ids, rated)] = -np.inf
             row, best = _lowest_per_row(-scores, n, item_ids)
             found.append((user_ids[row], item_ids[best], scores[row, best]))

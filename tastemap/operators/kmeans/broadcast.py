@@ -12,27 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.numbers import squared
-from tastemap.kernels.arrays import Tally, columns
+from tastemap.kernels.arrays import columns, sum_by_key
 from tastemap.kernels.kmeans import Block, Models, Sums, add_up, advance
 from tastemap.operators.kmeans.settings import KMeansSettings, Outcome, Trial
+from tastemap.session import concurrently
 
 # Non-zeros in one block of vectors.
 BLOCK_ENTRIES = 1_000_000
 # Small models are stacked into one matrix, up to this many of them and this many coordinates.
 STACK_MODELS = 25
 STACK_CELLS = 500_000
+LANES = 2
 # The blocks' sums are collected without a shuffle while all together they are this small.
 DIRECT_CELLS = 1_000_000
 
 _MESSAGES = "stack int, body binary"
 
 
+def max_model_size(k: int, width: int, n_entries: int) -> int:
+    """A mean has no more non-zeros than its members, and an empty centre keeps what it had."""
+    return min(k * width, 2 * n_entries)
+
+
 def _as_models(centers: pa.Table, dims: np.ndarray) -> tuple[np.ndarray, Models]:
     """The sorted cluster ids of one set of centres, and the centres over the given dimensions."""
     cluster_of, dim, coords = columns(centers, "cluster_id", "dim", "coord")
     cluster_ids, slot = np.unique(cluster_of, return_inverse=True)
-    cells = np.searchsorted(dims, dim) * len(cluster_ids) + slot
-    return cluster_ids, Models(len(cluster_ids), np.array([np.nan]), np.array([True]), cells, coords)
+    listed = sum_by_key(np.searchsorted(dims, dim) * len(cluster_ids) + slot, coords)
+    return cluster_ids, Models(len(cluster_ids), np.array([np.nan]), np.array([True]), *listed)
 
 
 def assign(vectors: DataFrame, centers: DataFrame) -> DataFrame:
@@ -96,24 +103,37 @@ class BroadcastTrainer:
         return self._centers(self._converge({0: models})[0], 0, cluster_ids)
 
     def run(self, trials: Sequence[Trial]) -> Iterator[Outcome]:
-        """Fit all trials, in waves of as many as the broadcast limit allows."""
-        # A mean has no more non-zeros than its members, and an empty centre keeps what it had.
-        largest = min(max(trial.k for trial in trials) * len(self._dims), 2 * self._n_entries)
-        n_waves = math.ceil(len(trials) / max(self._settings.broadcast_cells // largest, 1))
+        """Fit all trials, in waves of as many as the broadcast limit allows.
+
+        Several waves run side by side, so that some compute while others pass centres around.
+        """
+        room = max(self._settings.broadcast_cells // self._max_size(max(t.k for t in trials)), 1)
+        lanes = min(LANES, room, math.ceil(len(trials) / STACK_MODELS))
+        n_waves = lanes * math.ceil(len(trials) / (room - room % lanes))
         trials = sorted(trials, key=lambda trial: trial.k)
-        for wave in itertools.batched(trials, math.ceil(len(trials) / n_waves)):
-            groups = dict(enumerate(self._stack_up(wave)))
-            seeds = self._fetch({seed for trial in wave for seed in trial.seed_ids})
-            stacks = self._converge({at: self._start(group, seeds) for at, group in groups.items()})
-            frozen = {at: m._replace(moving=np.zeros_like(m.moving)) for at, m in stacks.items()}
-            for at, (_, costs) in sorted(self._step(frozen).items()):
-                for model, trial in enumerate(groups[at]):
-                    centers = functools.partial(self._centers, stacks[at], model, np.arange(trial.k))
-                    yield Outcome(trial, *costs[:, model].tolist(), centers)
+        waves = filter(None, (trials[at::n_waves] for at in range(n_waves)))
+        for abreast in itertools.batched(waves, lanes):
+            for outcomes in concurrently(*(functools.partial(self._run_wave, w) for w in abreast)):
+                yield from outcomes
+
+    def _max_size(self, k: int) -> int:
+        return max_model_size(k, len(self._dims), self._n_entries)
+
+    def _run_wave(self, trials: Sequence[Trial]) -> list[Outcome]:
+        groups = dict(enumerate(self._stack_up(trials)))
+        seeds = self._fetch({seed for trial in trials for seed in trial.seed_ids})
+        stacks = self._converge({at: self._start(group, seeds) for at, group in groups.items()})
+        frozen = {at: m._replace(moving=np.zeros_like(m.moving)) for at, m in stacks.items()}
+        outcomes = []
+        for at, (_, costs) in sorted(self._step(frozen).items()):
+            for model, trial in enumerate(groups[at]):
+                centers = functools.partial(self._centers, stacks[at], model, np.arange(trial.k))
+                outcomes.append(Outcome(trial, *costs[:, model].tolist(), centers))
+        return outcomes
 
     def _stack_up(self, trials: Sequence[Trial]) -> Iterator[Sequence[Trial]]:
         for k, alike in itertools.groupby(trials, lambda trial: trial.k):
-            height = min(STACK_CELLS // (k * len(self._dims)), STACK_MODELS)
+            height = min(STACK_CELLS // self._max_size(k), STACK_MODELS)
             yield from itertools.batched(alike, max(height, 1))
 
     def _fetch(self, ids: set[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -127,7 +147,7 @@ class BroadcastTrainer:
         cells = np.concatenate([own * len(dims) + slot for slot, own in enumerate(dims)])
         held_out = np.array([trial.held_out for trial in trials], float)
         moving = np.ones(len(trials), bool)
-        return Models(trials[0].k, held_out, moving, cells.astype(np.int32), np.concatenate(values))
+        return Models(trials[0].k, held_out, moving, *sum_by_key(cells, np.concatenate(values)))
 
     def _converge(self, stacks: dict[int, Models]) -> dict[int, Models]:
         for _ in range(self._settings.iterations):
@@ -140,26 +160,25 @@ class BroadcastTrainer:
     def _step(self, stacks: dict[int, Models]) -> dict[int, tuple[Models, np.ndarray]]:
         """One pass over the vectors: each stack's next centres, and the costs of its present ones."""
         dims, tolerance = self._dims, self._settings.tolerance
-        sizes = [models.n_slots * len(dims) for models in stacks.values()]
+        size = sum(len(models.moving) * self._max_size(models.k) for models in stacks.values())
         shared = self._spark.sparkContext.broadcast({at: tuple(m) for at, m in stacks.items()})
 
         def sum_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
                 vectors = pa.Table.from_batches(batches)
-                block, tally = Block(vectors, dims), Tally(max(sizes))
+                block, folds = Block(vectors, dims), vectors["fold"].to_numpy()
                 for at, models in shared.value.items():
-                    yield _message(at, *block.sums(Models(*models), *columns(vectors, "fold"), tally))
+                    yield _message(at, *block.sums(Models(*models), folds))
 
         def move_centers(messages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tally = Tally(max(sizes))
             for at, parts in itertools.groupby(_opened(messages), lambda message: message[0]):
-                sums = add_up((Sums(*body) for _, body in parts), tally)
-                moved = advance(Models(*shared.value[at]), sums, tolerance, tally)
+                sums = add_up(Sums(*body) for _, body in parts)
+                moved = advance(Models(*shared.value[at]), sums, tolerance)
                 yield _message(at, sums.costs, *moved)
 
         try:
             sums = self._blocks.mapInArrow(sum_block, _MESSAGES)
-            if sum(sizes) * self._n_blocks <= DIRECT_CELLS:
+            if size * self._n_blocks <= DIRECT_CELLS:
                 moved = move_centers(sums.toArrow().sort_by("stack").to_batches())
             else:
                 by_stack = sums.repartitionById(min(len(stacks), self._cores), "stack")

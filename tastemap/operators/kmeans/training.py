@@ -4,30 +4,27 @@ import contextlib
 from collections.abc import Sequence
 from operator import itemgetter
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.errors import NotEnoughDataError
 from tastemap.operators.kmeans import broadcast, joined
-from tastemap.operators.kmeans.settings import KMeansSettings, Trial
+from tastemap.operators.kmeans.seeding import FixedStarts, RandomStarts
+from tastemap.operators.kmeans.settings import KMeansSettings
 from tastemap.operators.splits import Folds
-from tastemap.operators.vectors import fingerprint
+from tastemap.session import concurrently
 from tastemap.sources.tables import small_table
 from tastemap.sources.workspace import materialize
 
-# Random starts are drawn from a pool of this many vectors per centre.
-POOL_PER_CENTER = 32
-
 
 def assign(
     vectors: DataFrame, centers: DataFrame, settings: KMeansSettings = KMeansSettings()
 ) -> DataFrame:
     """``id, cluster_id, sq_distance`` of each vector's nearest centre. Ties go to the lower id."""
-    k, width = centers.agg(F.count_distinct("cluster_id"), F.count_distinct("dim")).first()
-    if not k:
+    size = centers.count()
+    if not size:
         raise NotEnoughDataError("There is no centre to assign to.")
-    way = broadcast if k * width <= settings.broadcast_cells else joined
+    way = broadcast if size <= settings.broadcast_cells else joined
     return way.assign(vectors, centers)
 
 
@@ -43,9 +40,12 @@ def refine(
 def fit(vectors: DataFrame, k: int, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
     """Centres 0 to ``k - 1`` from the cheapest of several random starts."""
     vectors = _unfolded(vectors)
-    trials = _random_trials(_seed_pool(vectors, k, settings), None, k, settings)
-    with contextlib.closing(_trainer(vectors, k, settings)) as trainer:
-        return min(trainer.run(trials), key=lambda outcome: outcome.training_cost).centers()
+    starts, trainer = concurrently(
+        lambda: RandomStarts(vectors, k, settings), lambda: _trainer(vectors, k, settings)
+    )
+    with contextlib.closing(trainer):
+        outcomes = trainer.run(starts.trials(None, k))
+        return min(outcomes, key=lambda outcome: outcome.training_cost).centers()
 
 
 def absorb(vectors: DataFrame, centers: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,28 +81,24 @@ class Validation(contextlib.AbstractContextManager):
         fixed_start: bool = False,
     ):
         vectors = vectors.join(folds.rows.select("id", "fold"), "id")
-        self._spark, self._settings, self._fixed_start = vectors.sparkSession, settings, fixed_start
-        self._pool = _leading_rows(folds, max_k) if fixed_start else _seed_pool(vectors, max_k, settings)
-        self._trainer = _trainer(vectors, max_k, settings)
+        self._spark = vectors.sparkSession
+        self._starts, self._trainer = concurrently(
+            lambda: FixedStarts(folds, max_k) if fixed_start else RandomStarts(vectors, max_k, settings),
+            lambda: _trainer(vectors, max_k, settings),
+        )
 
     def __exit__(self, *error: object) -> None:
         self._trainer.close()
 
     def costs(self, grid: Sequence[tuple[int, int]]) -> DataFrame:
         """``fold, k, cost``: each fold's cost under the k centres that were fitted without it."""
-        trials = [trial for fold, k in grid for trial in self._trials(fold, k)]
+        trials = [trial for fold, k in grid for trial in self._starts.trials(fold, k)]
         starts = {cell: [] for cell in grid}
         for trial, training_cost, validation_cost, _ in self._trainer.run(trials):
             starts[trial.held_out, trial.k].append((training_cost, validation_cost))
         cheapest = [(*cell, min(tried, key=itemgetter(0))[1]) for cell, tried in starts.items()]
         return small_table(self._spark, cheapest, "fold long, k long, cost double")
 
-    def _trials(self, fold: int, k: int) -> list[Trial]:
-        if not self._fixed_start:
-            return _random_trials(self._pool, fold, k, self._settings)
-        leading = [row.id for row in self._pool if row.fold != fold]
-        return [Trial(fold, tuple(np.resize(leading, k).tolist()))]
-
 
 def _unfolded(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("fold", F.lit(None).cast("long"))
@@ -111,42 +107,14 @@ def _unfolded(vectors: DataFrame) -> DataFrame:
 def _trainer(
     vectors: DataFrame, max_k: int, settings: KMeansSettings, centers: DataFrame | None = None
 ) -> broadcast.BroadcastTrainer | joined.JoinTrainer:
-    dims = vectors.select("dim") if centers is None else vectors.select("dim").union(centers.select("dim"))
-    max_width = settings.broadcast_cells // max_k
+    """The broadcast trainer if both the dimensions and the largest possible model are small."""
+    dims = vectors.select("dim")
+    if centers is not None:
+        dims = dims.union(centers.select("dim"))
+    max_width = settings.broadcast_cells // 8
     usage = dims.groupBy("dim").count().limit(max_width + 1).toArrow().sort_by("dim")
-    if len(usage) > max_width:
-        return joined.JoinTrainer(vectors, settings)
     n_entries = int(usage["count"].to_numpy().sum())
+    size = broadcast.max_model_size(max_k, len(usage), n_entries)
+    if len(usage) > max_width or size > settings.broadcast_cells:
+        return joined.JoinTrainer(vectors, settings)
     return broadcast.BroadcastTrainer(vectors, usage["dim"].to_numpy(), n_entries, settings)
-
-
-def _seed_pool(vectors: DataFrame, max_k: int, settings: KMeansSettings) -> list[Row]:
-    """A random handful of vectors, in which any number of copies count as one per fold."""
-    pool = (
-        vectors.groupBy("id", "fold")
-        .agg(fingerprint())
-        .groupBy("fingerprint", "fold")
-        .agg(F.min("id").alias("id"))
-        .orderBy(F.xxhash64("fingerprint", F.lit(settings.seed)), "id")
-        .take(POOL_PER_CENTER * max_k)
-    )
-    if not pool:
-        raise NotEnoughDataError("There is no vector to cluster.")
-    return pool
-
-
-def _random_trials(
-    pool: list[Row], held_out: int | None, k: int, settings: KMeansSettings
-) -> list[Trial]:
-    """Starts from k different training vectors. Some repeat only if there are fewer than k."""
-    ids = {row.fingerprint: row.id for row in pool if held_out is None or row.fold != held_out}
-    random = np.random.default_rng([settings.seed, k, 0 if held_out is None else held_out + 1])
-    draws = (np.resize(random.permutation(list(ids.values())), k) for _ in range(settings.starts))
-    return [Trial(held_out, tuple(draw.tolist())) for draw in draws]
-
-
-def _leading_rows(folds: Folds, max_k: int) -> list[Row]:
-    """Enough rows, in order, to hold the first ``max_k`` outside any one fold."""
-    position, size = F.col("position"), folds.fold_size
-    leading = (position < max_k) | position.between(size, size + max_k - 1)
-    return sorted(folds.rows.where(leading).collect(), key=lambda row: row.position)

@@ -17,7 +17,7 @@ work for one block, are served by the plain join instead.
 import copy
 import functools
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -143,9 +143,10 @@ class NeighborSearch:
             raters, "item_id", kernel.RATER_RECORD, self._n_ratings, self.limits.block_work
         )
 
-    def without(self, pairs: DataFrame) -> "NeighborSearch":
-        """The same search, blind to some ratings of ordinary items."""
+    def without(self, pairs: DataFrame, k: int) -> Self:
+        """A search for up to twice as many users that is blind to some ordinary ratings."""
         blind = copy.copy(self)
+        blind.k = k
         blind.ratings = self.ratings.join(pairs, PAIR, "left_anti")
         blind.ordinary_ratings = self.ordinary_ratings.join(pairs, PAIR, "left_anti")
         blind._raters = blind._index_raters()
@@ -210,7 +211,7 @@ class NeighborSearch:
     def _find_crowd(self) -> tuple[kernel.Crowd, DataFrame]:
         """Treat as many popular items as hot as leaves the profiles few. Number each user's."""
         limits = self.limits
-        depth = max(limits.profile_depth, self.k + 1)
+        depth = max(limits.profile_depth, 2 * self.k + 1)
         popular = self.ratings.groupBy("item_id").count().where(F.col("count") > limits.hot_raters)
         hottest = popular.orderBy(F.desc("count"), "item_id").limit(limits.hot_items)
         hot_items = hottest.toArrow()["item_id"].combine_chunks()

@@ -1,9 +1,12 @@
-"""An approximate neighbour graph whose work is linear however popular the items are.
+"""An approximate neighbour graph, for catalogues in which a great many items are popular.
 
-The exact search pairs all raters of each ordinary item, which is costly when a great many items
-are popular. Here such an item introduces only a panel of its raters: those with the longest
-histories, who are the likeliest neighbours. That gives each user a shortlist. The ratings that were
-left off the panels are then added back, so every distance in the result is exact.
+The exact search can treat only a few items as hot, and pairs up all raters of every other item.
+Here a popular item introduces only a panel of its raters: those with the longest histories, who are
+the likeliest neighbours. That bounds the work for each rating and gives each user a shortlist. The
+ratings that were left off the panels are then added back, so every distance in the result is exact.
+
+How small panels may be depends on the data. They are tried on a sample of users whose true lists
+are known, and doubled until they find enough of those.
 """
 
 from pyspark.sql import DataFrame
@@ -13,45 +16,76 @@ from tastemap import defaults
 from tastemap.functions.numbers import fraction, squared
 from tastemap.operators.neighbors import NeighborSearch, SearchLimits, as_neighbors, edges
 from tastemap.operators.ordering import top_per_group
-from tastemap.operators.ratings import PAIR
+from tastemap.operators.ratings import PAIR, ratings_of
 from tastemap.sources.workspace import materialize
 
+TRIAL_USERS = 1000
+
 
 def approximate_edges(
     ratings: DataFrame,
     k: int = defaults.NEIGHBORS,
     penalty: float = defaults.OVERLAP_PENALTY,
-    panel_size: int = 256,
+    recall: float = 0.85,
+    panel_size: int = 512,
     limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
-    """``user_id, rank, neighbor_id, n_common, distance`` for nearly the ``k`` nearest of everyone."""
-    search = NeighborSearch(ratings, k + k // 8, limits)
-    benched = materialize(_off_panel(search.ordinary_ratings, panel_size))
-    shortlists = search.without(benched).nearest(ratings, penalty)
-
-    # Only users who rated an item with a panel can have missed anything.
-    unsure = ratings.join(benched.select("item_id").distinct(), "item_id").select("user_id").distinct()
-    sure = edges(shortlists.join(unsure, "user_id", "left_anti")).where(F.col("rank") <= k)
-    drafts = edges(shortlists.join(unsure, "user_id"))
-    missed = drafts.join(as_neighbors(benched), "neighbor_id").join(ratings, PAIR)
-    gap = squared(F.col("rating") - F.col("neighbor_rating"))
-    parts = drafts.unionByName(
-        missed.withColumns({"n_common": F.lit(1), "mse": gap}).select(drafts.columns)
-    )
-    n_common, gap_sum = F.sum("n_common"), F.sum(F.col("mse") * F.col("n_common"))
-    measured = parts.groupBy("user_id", "neighbor_id").agg(
-        n_common.alias("n_common"), fraction(gap_sum + penalty, n_common).alias("distance")
+    """``user_id, rank, neighbor_id, n_common, distance`` for about everyone's ``k`` nearest."""
+    exact = NeighborSearch(ratings, k, limits)
+    popularity = exact.ordinary_ratings.groupBy("item_id").count()
+    most_raters = popularity.agg(F.max("count")).first()[0] or 0
+    if panel_size < most_raters:
+        users = ratings.select("user_id").distinct().orderBy(F.xxhash64("user_id"))
+        trial = materialize(ratings_of(ratings, users.limit(TRIAL_USERS)))
+        true_lists = exact.nearest(trial, penalty)
+        while panel_size < most_raters:
+            crowded = popularity.where(F.col("count") > panel_size).select("item_id")
+            search = _PanelSearch(exact, materialize(_off_panel(ratings, crowded, panel_size)))
+            if _recall(search.edges(trial, penalty), true_lists) >= recall:
+                return search.edges(ratings, penalty)
+            panel_size *= 2
+    return edges(exact.nearest(ratings, penalty)).drop("mse")
+
+
+class _PanelSearch:
+    def __init__(self, exact: NeighborSearch, off_panel: DataFrame):
+        self._k, self._off_panel = exact.k, off_panel
+        self._search = exact.without(off_panel, 2 * exact.k)
+
+    def edges(self, histories: DataFrame, penalty: float) -> DataFrame:
+        drafts = edges(self._search.nearest(histories, penalty))
+        gap = squared(F.col("rating") - F.col("neighbor_rating"))
+        missed = (
+            drafts.join(as_neighbors(self._off_panel), "neighbor_id")
+            .join(histories, PAIR)
+            .withColumns({"n_common": F.lit(1), "mse": gap})
+        )
+        n_common, gap_sum = F.sum("n_common"), F.sum(F.col("mse") * F.col("n_common"))
+        distance = fraction(gap_sum + penalty, n_common)
+        measured = (
+            drafts.unionByName(missed.select(drafts.columns))
+            .groupBy("user_id", "neighbor_id")
+            .agg(n_common.alias("n_common"), distance.alias("distance"))
+        )
+        nearest = top_per_group(measured, ["user_id"], ["distance", "neighbor_id"], self._k)
+        return nearest.select("user_id", "rank", "neighbor_id", "n_common", "distance")
+
+
+def _off_panel(ratings: DataFrame, crowded: DataFrame, panel_size: int) -> DataFrame:
+    """The ratings of each crowded item beyond its ``panel_size`` most active raters."""
+    standings = ratings.groupBy("user_id").agg(F.struct(-F.count("*"), "user_id").alias("standing"))
+    contested = ratings.join(crowded, "item_id").join(standings, "user_id")
+    last_seats = (
+        top_per_group(contested, ["item_id"], ["standing"], panel_size)
+        .where(F.col("rank") == panel_size)
+        .select("item_id", F.col("standing").alias("last_seat"))
     )
-    corrected = top_per_group(measured, ["user_id"], ["distance", "neighbor_id"], k)
-    return sure.drop("mse").unionByName(corrected)
-
-
-def _off_panel(ratings: DataFrame, panel_size: int) -> DataFrame:
-    """The ratings of each item beyond its ``panel_size`` most active raters."""
-    crowded = ratings.groupBy("item_id").count().where(F.col("count") > panel_size).select("item_id")
-    standing = F.struct(-F.count("*"), "user_id").alias("standing")
-    contested = ratings.join(crowded, "item_id").join(ratings.groupBy("user_id").agg(standing), "user_id")
-    panels = top_per_group(contested, ["item_id"], ["standing"], panel_size)
-    last_seats = panels.where(F.col("rank") == panel_size).select("item_id", F.col("standing").alias("last"))
-    beyond = contested.join(last_seats, "item_id").where(F.col("standing") > F.col("last"))
+    beyond = contested.join(last_seats, "item_id").where(F.col("standing") > F.col("last_seat"))
     return beyond.select(ratings.columns)
+
+
+def _recall(found: DataFrame, true_lists: DataFrame) -> float:
+    """The edges that are as near as some true neighbour, as a share of the true lists."""
+    reach = true_lists.select("user_id", F.array_max("neighbors.distance").alias("reach"))
+    hits = found.join(reach, "user_id").where(F.col("distance") <= F.col("reach")).count()
+    return hits / max(edges(true_lists).count(), 1)

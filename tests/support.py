@@ -1,18 +1,22 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
 import os
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemap.sources.tables import SCHEMAS, table_path
 
+RATING_SCHEMA = "user_id long, item_id long, rating double"
+
 
 def sample_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -48,6 +52,25 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     ]
 
 
+def dense(frame: DataFrame, dims: Iterable[int]) -> np.ndarray:
+    """A long table of id, dimension and value as a matrix, with rows in the order of the ids."""
+    id_, dim, value = frame.columns[:3]
+    wide = frame.toArrow().to_pandas().pivot(index=id_, columns=dim, values=value)
+    return wide.reindex(columns=dims).fillna(0).to_numpy()
+
+
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows in any order, doubles to nine significant digits."""
 
