@@ -1,0 +1,131 @@
+"""The best entries in each row of a sparse matrix product, for one block of users.
+
+Finding neighbours and scoring items are the same computation on the rating matrix and on its
+transpose. A user looks up some *keys* (their items, or their neighbours), meets the *members* under
+those keys (the raters, or the rated items), sums a term for each meeting, and keeps the members
+whose sum and count cost least.
+"""
+
+import functools
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tastemap.kernels.arrays import Tally, renumbered, smallest, spans
+from tastemap.kernels.packing import KeyedRows
+
+MEMBER_RECORD = np.dtype([("member", "<i8"), ("rating", "<f8"), ("profile", "<i2")])
+
+
+class Crowd(NamedTuple):
+    """All members, summed up by their profile: their ratings under the hot keys."""
+
+    hot_keys: pa.Array
+    profiles: np.ndarray
+    """One row per profile and one column per hot key, NaN where unrated. Row 0 is all NaN."""
+    members: list[np.ndarray]
+    """The lowest member ids of each profile, at most ``depth`` of them."""
+    depth: int
+
+
+class Objective(NamedTuple):
+    term: Callable[[np.ndarray], np.ndarray]
+    """What a meeting adds, given the member's rating minus the user's own."""
+    cost: Callable[[np.ndarray, np.ndarray, float], np.ndarray]
+    """What to minimise, given counts, sums and one number of the user's."""
+    keeps_infinite: bool = False
+
+
+class Matches(NamedTuple):
+    ids: np.ndarray
+    counts: np.ndarray
+    sums: np.ndarray
+    costs: np.ndarray
+    is_proven: bool
+    """False if a member beyond the end of the crowd's queue might belong among them."""
+
+
+class Matcher:
+    """Answers users one by one. Each owns a stretch of ``keys`` and one of ``banned_ids``."""
+
+    def __init__(
+        self,
+        cells: KeyedRows,
+        crowd: Crowd,
+        objective: Objective,
+        keys: pa.ChunkedArray,
+        own_ratings: np.ndarray,
+        banned_ids: np.ndarray,
+    ):
+        self._objective, self._own_ratings = objective, own_ratings
+        self._ends, self._sizes = cells.locate(keys)
+        self._hot_column = pc.index_in(keys, value_set=crowd.hot_keys).fill_null(-1).to_numpy()
+        self._ratings = cells.records["rating"].copy()
+        self._ids, numbers = renumbered(cells.records["member"], banned_ids, *crowd.members)
+        self._members, self._banned, *crowd_members = numbers
+        self._profile_of = np.zeros(len(self._ids), np.intp)
+        self._profile_of[self._members] = cells.records["profile"]
+        for profile, members in enumerate(crowd_members):
+            self._profile_of[members] = profile
+        face = functools.partial(_face, crowd._replace(members=crowd_members), objective)
+        self._face, self._crowd = functools.lru_cache(maxsize=4096)(face), crowd
+        self._tally = Tally(len(self._ids))
+        self._is_free = np.ones(len(self._ids), bool)
+
+    def best(self, own: slice, bans: slice, setting: float, n: int | None) -> Matches:
+        """The ``n`` cheapest members in order, ties to the lower id; or all, in no order."""
+        own_ratings, sizes = self._own_ratings[own], self._sizes[own]
+        own_profile = np.full(len(self._crowd.hot_keys) + 1, np.nan)
+        own_profile[self._hot_column[own]] = own_ratings
+        hot_counts, hot_sums, queue, queue_end = self._face(own_profile[:-1].tobytes(), setting)
+
+        at = spans(self._ends[own], sizes)
+        terms = self._objective.term(self._ratings.take(at) - own_ratings.repeat(sizes))
+        met, met_counts, met_sums = self._tally(self._members.take(at), terms)
+        allowed, strangers = self._sort_out(met, self._banned[bans], queue)
+
+        members = np.concatenate((met[allowed], strangers[:n]))
+        profiles = self._profile_of.take(members)
+        counts, sums = hot_counts.take(profiles), hot_sums.take(profiles)
+        counts[: len(allowed)] += met_counts[allowed]
+        sums[: len(allowed)] += met_sums[allowed]
+        costs = self._objective.cost(counts, sums, setting)
+
+        best = slice(None) if n is None else smallest(n, costs, members)
+        is_proven = queue_end is None or (
+            n is not None and len(best) == n and (costs[best[-1]], members[best[-1]]) <= queue_end
+        )
+        return Matches(self._ids[members[best]], counts[best], sums[best], costs[best], is_proven)
+
+    def _sort_out(self, met: np.ndarray, banned: np.ndarray, queue: np.ndarray) -> tuple:
+        """The positions in ``met`` that are not banned, and who in the queue is in neither."""
+        self._is_free[banned] = False
+        allowed = self._is_free.take(met).nonzero()[0]
+        self._is_free[met] = False
+        strangers = queue[self._is_free.take(queue)]
+        self._is_free[met] = self._is_free[banned] = True
+        return allowed, strangers
+
+
+def _face(crowd: Crowd, objective: Objective, own_profile: bytes, setting: float) -> tuple:
+    """What hot keys add against each profile, and a queue of the best members by them alone.
+
+    The last value is the cost and member at which the queue was cut, or None if it is complete.
+    """
+    terms = objective.term(crowd.profiles - np.frombuffer(own_profile))
+    counts, sums = (~np.isnan(terms)).sum(axis=1), np.nansum(terms, axis=1)
+    costs = objective.cost(counts, sums, setting)
+
+    sizes = np.array([len(members) for members in crowd.members])
+    order = np.argsort(costs)
+    reach = costs[order[np.searchsorted(sizes[order].cumsum()[:-1], crowd.depth)]]
+    near = np.flatnonzero(costs <= reach)
+    queue = np.concatenate([crowd.members[profile] for profile in near])
+    profiles = near.repeat(sizes[near])
+    first = smallest(crowd.depth, costs[profiles], queue)
+    first = first[objective.keeps_infinite | (counts[profiles[first]] > 0)]
+    end = (costs[profiles[first[-1]]], queue[first[-1]]) if len(first) == crowd.depth else None
+    return counts, sums, queue[first], end

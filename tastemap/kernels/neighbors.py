@@ -1,27 +1,13 @@
 """Nearest users and their best items, for one block of users."""
 
-import functools
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemap.kernels.arrays import (
-    Tally,
-    columns,
-    fraction,
-    renumbered,
-    runs,
-    smallest,
-    spans,
-    stacked,
-)
+from tastemap.kernels.arrays import columns, fraction, runs, stacked
+from tastemap.kernels.matching import Crowd, Matcher, Objective
 from tastemap.kernels.packing import KeyedRows
 
-RATER_RECORD = np.dtype([("user_id", "<i8"), ("rating", "<f8"), ("profile", "<i4")])
-HISTORY_RECORD = np.dtype([("item_id", "<i8"), ("rating", "<f8")])
-
 NEIGHBOR_SCHEMA = pa.schema(
     {"neighbor_id": "int64", "n_common": "int64", "mse": "double", "distance": "double"}
 )
@@ -33,132 +19,68 @@ LIST_SCHEMA = pa.schema(
         "neighbors": pa.list_(pa.struct(NEIGHBOR_SCHEMA)),
     }
 )
+ITEM_SCHEMA = pa.schema(
+    {"item_id": "int64", "support": "int64", "mean_rating": "double", "score": "double"}
+)
 SCORE_SCHEMA = pa.schema(
-    dict.fromkeys(["user_id", "rank", "item_id", "support"], "int64")
-    | dict.fromkeys(["mean_rating", "score"], "double")
+    {"user_id": "int64", "is_proven": "bool", "items": pa.list_(pa.struct(ITEM_SCHEMA))}
 )
 
 
-class Crowd(NamedTuple):
-    """All users, summed up by their profile: the ratings that they gave to the hot items."""
-
-    hot_items: pa.Array
-    profiles: np.ndarray
-    """One row per profile and one column per hot item, NaN where unrated."""
-    members: list[np.ndarray]
-    """The lowest user ids of each profile, at most ``depth`` of them."""
-    depth: int
-
-
 def _distances(n_common: np.ndarray, gap_sums: np.ndarray, penalty: float) -> np.ndarray:
     return np.where(n_common > 0, fraction(gap_sums + penalty, np.maximum(n_common, 1)), np.inf)
 
 
-def _face_crowd(crowd: Crowd, own_profile: bytes, penalty: float, pad: bool) -> tuple:
-    """What hot items add against each profile, and a queue of the nearest users by them alone."""
-    gaps = crowd.profiles - np.frombuffer(own_profile)
-    n_common, gap_sums = (~np.isnan(gaps)).sum(axis=1), np.nansum(gaps * gaps, axis=1)
-    distance = _distances(n_common, gap_sums, penalty)
+def _negated_scores(support: np.ndarray, totals: np.ndarray, n_neighbors: int) -> np.ndarray:
+    return -fraction(totals * n_neighbors + support * support, np.maximum(support * n_neighbors, 1))
 
-    sizes = np.array([len(members) for members in crowd.members])
-    order = np.argsort(distance)
-    reach = distance[order[np.searchsorted(sizes[order].cumsum()[:-1], crowd.depth)]]
-    near = np.flatnonzero(distance <= reach)
-    queue = np.concatenate([crowd.members[profile] for profile in near])
-    queue_distance = distance[near].repeat(sizes[near])
-    first = smallest(crowd.depth, queue_distance, queue)
-    first = first[pad | np.isfinite(queue_distance[first])]
-    return n_common, gap_sums, queue[first], queue_distance[first]
+
+def _with_lists(labels: list[tuple], lists: list[tuple], schema: pa.Schema) -> pa.Table:
+    """One row per tuple of labels, whose last column is the matching list."""
+    if not labels:
+        return schema.empty_table()
+    entries = stacked(lists, pa.schema(schema[-1].type.value_type)).to_struct_array()
+    offsets = np.cumsum([0, *(len(each[0]) for each in lists)])
+    nested = pa.ListArray.from_arrays(offsets, entries.combine_chunks())
+    return pa.table([*map(np.array, zip(*labels)), nested], schema=schema)
 
 
 def nearest_in_block(
-    queries: pa.Table, by_item: KeyedRows, crowd: Crowd, k: int, penalties: list[float], pad: bool
+    queries: pa.Table, raters: KeyedRows, crowd: Crowd, k: int, penalties: list[float], pad: bool
 ) -> pa.Table:
-    """The ``k`` nearest users of each history in ``queries``.
-
-    ``by_item`` holds all ratings of the histories' ordinary items. A list ``is_proven`` unless
-    somebody beyond the end of the crowd's queue might belong on it.
-    """
+    """The ``k`` nearest users of each history in ``user_id, variant, item_id, rating``."""
     queries = queries.sort_by([("user_id", "ascending"), ("variant", "ascending")])
-    query_ids, variants, own_ratings = columns(queries, "user_id", "variant", "rating")
-    ends, sizes = by_item.locate(queries["item_id"])
-    hot_column = pc.index_in(queries["item_id"], value_set=crowd.hot_items).fill_null(-1).to_numpy()
-
-    their_ids, their_ratings = by_item.records["user_id"], by_item.records["rating"].copy()
-    user_ids, (raters, users, *members) = renumbered(their_ids, query_ids, *crowd.members)
-    profile_of = np.zeros(len(user_ids), np.intp)
-    profile_of[raters] = by_item.records["profile"]
-    for profile, some in enumerate(members):
-        profile_of[some] = profile
-    face = functools.partial(_face_crowd, crowd._replace(members=members), pad=pad)
-    face = functools.lru_cache(maxsize=4096)(face)
-
-    tally = Tally(len(user_ids))
-    met_by = np.full(len(user_ids), -1)
-    heads, lists = [], []
+    users, variants, ratings = columns(queries, "user_id", "variant", "rating")
+    objective = Objective(np.square, _distances, keeps_infinite=pad)
+    matcher = Matcher(raters, crowd, objective, queries["item_id"], ratings, banned_ids=users)
+
+    labels, lists = [], []
     for history in runs(users, variants):
-        user, variant = users[history.start], variants[history.start]
-        penalty = penalties[variant]
-        own_profile = np.full(len(crowd.hot_items) + 1, np.nan)
-        own_profile[hot_column[history]] = own_ratings[history]
-        hot_common, hot_gaps, queue, queue_distance = face(own_profile[:-1].tobytes(), penalty)
-
-        at = spans(ends[history], sizes[history])
-        gaps = their_ratings[at] - own_ratings[history].repeat(sizes[history])
-        met, met_common, met_gaps = tally(raters[at], gaps * gaps)
-        met_by[met] = met_by[user] = history.start
-        strangers = queue[met_by[queue] != history.start][:k]
-
-        others = np.concatenate((met, strangers))
-        profiles = profile_of[others]
-        n_common, gap_sums = hot_common[profiles], hot_gaps[profiles]
-        n_common[: len(met)] += met_common
-        gap_sums[: len(met)] += met_gaps
-        distance = _distances(n_common, gap_sums, penalty)
-        best = smallest(k + 1, distance, others)
-        best = best[others[best] != user][:k]
-
-        queue_ran_out = len(strangers) < k and len(queue) == crowd.depth
-        is_proven = not queue_ran_out or (
-            (distance[best[-1]], others[best[-1]]) <= (queue_distance[-1], queue[-1])
-        )
-        heads.append((user_ids[user], variant, is_proven, len(best)))
-        mse = gap_sums[best] / np.maximum(n_common[best], 1)
-        lists.append((user_ids[others[best]], n_common[best], mse, distance[best]))
-
-    *labels, lengths = map(np.array, zip(*heads))
-    neighbors = stacked(lists, NEIGHBOR_SCHEMA).to_struct_array().combine_chunks()
-    neighbors = pa.ListArray.from_arrays(np.concatenate(([0], lengths.cumsum())), neighbors)
-    return pa.table([*labels, neighbors], schema=LIST_SCHEMA)
-
-
-def score_block(requests: pa.Table, by_neighbor: KeyedRows, n: int | None) -> pa.Table:
+        first = history.start
+        found = matcher.best(history, slice(first, first + 1), penalties[variants[first]], k)
+        mse = found.sums / np.maximum(found.counts, 1)
+        labels.append((users[first], variants[first], found.is_proven))
+        lists.append((found.ids, found.counts, mse, found.costs))
+    return _with_lists(labels, lists, LIST_SCHEMA)
+
+
+def score_block(requests: pa.Table, histories: KeyedRows, crowd: Crowd, n: int | None) -> pa.Table:
     """Each user's ``n`` best items, or all of them, by the ratings of their neighbours.
 
     A request holds either the user's ``neighbor_ids`` or an ``item_id`` that they must not get.
     """
-    requests = requests.sort_by("user_id")
-    (user_ids,) = columns(requests, "user_id")
-    is_ban = requests["item_id"].is_valid().to_numpy()
-    lengths = pc.list_value_length(requests["neighbor_ids"]).fill_null(0).to_numpy()
-    list_bounds = [0, *lengths.cumsum().tolist()]
-    ends, sizes = by_neighbor.locate(pc.list_flatten(requests["neighbor_ids"]))
-    rated_ids, stars = by_neighbor.records["item_id"], by_neighbor.records["rating"].copy()
-    item_ids, (rated, banned) = renumbered(rated_ids, requests["item_id"].fill_null(0).to_numpy())
-
-    tally = Tally(len(item_ids))
-    banned_by = np.full(len(item_ids), -1)
-    lists = []
-    for own in runs(user_ids):
-        first, last = list_bounds[own.start], list_bounds[own.stop]
-        at = spans(ends[first:last], sizes[first:last])
-        items, support, totals = tally(rated[at], stars[at])
-        scores = fraction(totals * (last - first) + support * support, support * (last - first))
-        banned_by[banned[own][is_ban[own]]] = own.start
-        best = (banned_by[items] != own.start).nonzero()[0]
-        if n is not None:
-            best = best[smallest(n, -scores[best], items[best])]
-        owner, ranks = np.full(len(best), user_ids[own.start]), np.arange(1, len(best) + 1)
-        means = totals[best] / support[best]
-        lists.append((owner, ranks, item_ids[items[best]], support[best], means, scores[best]))
-    return stacked(lists, SCORE_SCHEMA)
+    asked = requests.filter(requests["item_id"].is_null())
+    bans = requests.filter(requests["item_id"].is_valid()).sort_by("user_id")
+    (users,), (banned_for, banned_ids) = columns(asked, "user_id"), columns(bans, "user_id", "item_id")
+    own_bans = map(slice, banned_for.searchsorted(users), banned_for.searchsorted(users, "right"))
+    neighbors = pc.list_flatten(asked["neighbor_ids"])
+    bounds = [0, *pc.list_value_length(asked["neighbor_ids"]).to_numpy().cumsum().tolist()]
+    objective = Objective(np.asarray, _negated_scores)
+    matcher = Matcher(histories, crowd, objective, neighbors, np.zeros(len(neighbors)), banned_ids)
+
+    labels, lists = [], []
+    for user, own, banned in zip(users, map(slice, bounds, bounds[1:]), own_bans):
+        found = matcher.best(own, banned, own.stop - own.start, n)
+        labels.append((user, found.is_proven))
+        lists.append((found.ids, found.counts, found.sums / found.counts, -found.costs))
+    return _with_lists(labels, lists, SCORE_SCHEMA)

@@ -2,22 +2,10 @@
 
 The distance of two users is ``(sum of squared rating gaps + penalty) / n`` over the n items that
 both rated. It is infinite if they share none.
-
-Pairing up the raters of a hot item would take quadratic work, so hot items are never paired.
-A user's ratings of them form the user's *profile*, and there are only few profiles:
-
-* Users who share an ordinary item meet through it, and their profiles supply the rest of the sum.
-* For everybody else the distance depends on the two profiles alone. Ties go to the lower id, so
-  only the lowest ids of each profile can make a list.
-
-Each list is checked to be complete. The few that cannot be shown to be, and users with too much
-work for one block, are served by the plain join instead.
 """
 
-import copy
 import functools
 from collections.abc import Sequence
-from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,23 +13,12 @@ from pyspark.sql import functions as F
 
 from tastemap import defaults
 from tastemap.functions.numbers import fraction, squared
-from tastemap.kernels import neighbors as kernel
-from tastemap.operators.blocks import BLOCK_WORK, LookupTable
+from tastemap.kernels.neighbors import LIST_SCHEMA, NEIGHBOR_SCHEMA, nearest_in_block
 from tastemap.operators.ordering import top_per_group
-from tastemap.operators.ratings import PAIR
+from tastemap.operators.rating_index import RatingIndex, SearchLimits
 from tastemap.sources.workspace import materialize
 
 
-class SearchLimits(NamedTuple):
-    """Sizes that decide how the search divides its work. None of them changes the result."""
-
-    hot_raters: int = 2048
-    hot_items: int = 64
-    profiles: int = 2048
-    profile_depth: int = 512
-    block_work: int = BLOCK_WORK
-
-
 def list_key(rows: DataFrame) -> list[str]:
     """The columns that tell neighbour lists apart: the user, and the variant if there is one."""
     return [name for name in ("user_id", "variant") if name in rows.columns]
@@ -128,29 +105,8 @@ class NeighborSearch:
     ):
         if k < 1:
             raise ValueError("k must be at least 1.")
-        self.ratings = ratings.select("user_id", "item_id", "rating")
-        self.k = k
-        self.limits = limits
-        self._n_ratings = ratings.count()
-        self._crowd, self._profiles = self._find_crowd()
-        is_hot = F.col("item_id").isin(self._crowd.hot_items.to_pylist())
-        self.ordinary_ratings = self.ratings.where(~is_hot)
-        self._raters = self._index_raters()
-
-    def _index_raters(self) -> LookupTable:
-        raters = self.ordinary_ratings.join(self._profiles, "user_id")
-        return LookupTable(
-            raters, "item_id", kernel.RATER_RECORD, self._n_ratings, self.limits.block_work
-        )
-
-    def without(self, pairs: DataFrame, k: int) -> Self:
-        """A search for up to twice as many users that is blind to some ordinary ratings."""
-        blind = copy.copy(self)
-        blind.k = k
-        blind.ratings = self.ratings.join(pairs, PAIR, "left_anti")
-        blind.ordinary_ratings = self.ordinary_ratings.join(pairs, PAIR, "left_anti")
-        blind._raters = blind._index_raters()
-        return blind
+        self.ratings, self.k = ratings.select("user_id", "item_id", "rating"), k
+        self.index = RatingIndex(self.ratings, "item_id", "user_id", k, limits, can_pad=True)
 
     def nearest(
         self, histories: DataFrame, penalty: float = defaults.OVERLAP_PENALTY, pad: bool = False
@@ -172,13 +128,10 @@ class NeighborSearch:
         )
         queries = functools.reduce(DataFrame.unionByName, numbered)
         penalties = [float(penalty) for _, penalty in variants]
-        # The crowd travels with the tasks. SearchLimits bounds its size.
-        crowd, k = self._crowd, self.k
-
-        def search_block(own, by_item):
-            return kernel.nearest_in_block(own, by_item, crowd, k, penalties, pad)
-
-        found = self._raters.serve(queries, F.col("item_id"), search_block, kernel.LIST_SCHEMA)
+        search = functools.partial(
+            nearest_in_block, crowd=self.index.crowd, k=self.k, penalties=penalties, pad=pad
+        )
+        found = self.index.lookup.serve(queries, F.col("item_id"), search, LIST_SCHEMA)
         lists = materialize(found.rows)
         proven, unproven = lists.where("is_proven").drop("is_proven"), lists.where("NOT is_proven")
         if found.oversized is None and unproven.isEmpty():
@@ -195,7 +148,7 @@ class NeighborSearch:
         nearest = top_per_group(distances, key, order, self.k)
         if pad:
             # Of the k + 1 lowest ids, enough are neither the user nor on the list already.
-            lowest_ids = np.sort(np.concatenate(self._crowd.members))[: self.k + 1]
+            lowest_ids = np.sort(np.concatenate(self.index.crowd.members))[: self.k + 1]
             fillers = (
                 owners.withColumn("neighbor_id", F.explode(F.lit(lowest_ids)))
                 .where(F.col("neighbor_id") != F.col("user_id"))
@@ -203,42 +156,7 @@ class NeighborSearch:
                 .withColumns({"n_common": F.lit(0), "mse": F.lit(0.0), "distance": F.lit(np.inf)})
             )
             nearest = top_per_group(nearest.drop("rank").unionByName(fillers), key, order, self.k)
-        neighbor = F.struct(*kernel.NEIGHBOR_SCHEMA.names).alias("neighbor")
+        neighbor = F.struct(*NEIGHBOR_SCHEMA.names).alias("neighbor")
         ranked = F.collect_list(F.when(F.col("rank").isNotNull(), F.struct("rank", neighbor)))
         neighbors = F.sort_array(ranked)["neighbor"].alias("neighbors")
         return owners.join(nearest, key, "left").groupBy(key).agg(neighbors)
-
-    def _find_crowd(self) -> tuple[kernel.Crowd, DataFrame]:
-        """Treat as many popular items as hot as leaves the profiles few. Number each user's."""
-        limits = self.limits
-        depth = max(limits.profile_depth, 2 * self.k + 1)
-        popular = self.ratings.groupBy("item_id").count().where(F.col("count") > limits.hot_raters)
-        hottest = popular.orderBy(F.desc("count"), "item_id").limit(limits.hot_items)
-        hot_items = hottest.toArrow()["item_id"].combine_chunks()
-        while True:
-            users = self._users_with_profile(hot_items.to_pylist())
-            groups = (
-                top_per_group(users, ["profile_hash"], ["user_id"], depth)
-                .groupBy("profile_hash")
-                .agg(F.first("profile").alias("profile"), F.collect_list("user_id").alias("members"))
-                .take(limits.profiles + 1)
-            )
-            if len(groups) <= limits.profiles:
-                break
-            hot_items = hot_items[: len(hot_items) // 2]
-
-        profiles = np.array([group.profile for group in groups], float)
-        members = [np.array(group.members, np.int64) for group in groups]
-        hashes = np.array([group.profile_hash for group in groups], np.int64)
-        number = F.array_position(F.lit(hashes), F.col("profile_hash")).cast("int") - 1
-        numbered = users.select("user_id", number.alias("profile"))
-        return kernel.Crowd(hot_items, profiles, members, depth), numbered
-
-    def _users_with_profile(self, hot_items: list) -> DataFrame:
-        ratings = [
-            F.coalesce(F.max(F.when(F.col("item_id") == item, F.col("rating"))), F.lit(np.nan))
-            for item in hot_items
-        ]
-        profile = F.array(*ratings).cast("array<double>").alias("profile")
-        users = self.ratings.groupBy("user_id").agg(profile)
-        return users.withColumn("profile_hash", F.xxhash64("profile"))

@@ -1,0 +1,106 @@
+"""The rating matrix packed by item or by user, with its hot keys taken out.
+
+Looking up an item that most users rated, or a user who rated most items, for everyone who asks
+would be quadratic work. So *hot* keys are never looked up. A member's ratings under them form the
+member's *profile*, and there are only few profiles:
+
+* Members met through an ordinary key bring their profile, which supplies the rest of their sum.
+* For all other members the result depends on the profile alone. Ties go to the lower id, so only
+  the lowest ids of each profile, the *crowd*, can make a list.
+
+Each list is checked to be complete. Callers serve the few that cannot be shown to be, and the users
+with too much work for one block, with plain joins. No result is ever approximate.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastemap.kernels.matching import MEMBER_RECORD, Crowd
+from tastemap.operators.blocks import BLOCK_WORK, LookupTable
+from tastemap.operators.ordering import top_per_group
+from tastemap.session import concurrently
+from tastemap.sources.workspace import materialize
+
+
+class SearchLimits(NamedTuple):
+    """Sizes that decide how the work is divided. None of them changes the result."""
+
+    hot_size: int = 2048
+    """A key with more ratings than this is worth treating as hot."""
+    hot_keys: int = 64
+    profiles: int = 2048
+    profile_depth: int = 512
+    """The crowd is sent to every task. It holds at most ``profiles * profile_depth`` ids."""
+    block_work: int = BLOCK_WORK
+
+
+class RatingIndex:
+    """Indexes ``ratings``, a stored table, by ``key``, for lists of up to ``longest`` members.
+
+    The crowd takes in members without any hot rating only if they ``can_pad`` a list.
+    """
+
+    def __init__(
+        self,
+        ratings: DataFrame,
+        key: str,
+        member: str,
+        longest: int,
+        limits: SearchLimits,
+        can_pad: bool = False,
+    ):
+        self._ratings, self._key, self._member, self._limits = ratings, key, member, limits
+        self._depth = max(limits.profile_depth, longest + 1)
+        n_ratings, hot_keys, lowest_ids = concurrently(
+            ratings.count, self._largest_keys, self._lowest_ids if can_pad else list
+        )
+        numbered, groups = self._group_by_profile(hot_keys)
+        while len(groups) > limits.profiles:
+            hot_keys = hot_keys[: len(hot_keys) // 2]
+            numbered, groups = self._group_by_profile(hot_keys)
+
+        profiles = [[np.nan] * len(hot_keys), *(group.ratings for group in groups)]
+        members = [group.members for group in groups]
+        members.insert(0, list(set(lowest_ids).difference(*members)))
+        members = [np.array(ids, np.int64) for ids in members]
+        self.crowd = Crowd(hot_keys, np.array(profiles), members, self._depth)
+        self.ordinary = ratings.where(~F.col(key).isin(hot_keys.to_pylist()))
+        rows = self.ordinary.withColumn("profile", F.lit(0))
+        if groups:
+            rows = self.ordinary.join(numbered, member, "left").fillna(0, ["profile"])
+        rows = rows.withColumnRenamed(member, "member")
+        self.lookup = LookupTable(rows, key, MEMBER_RECORD, n_ratings, limits.block_work)
+
+    def _largest_keys(self) -> pa.Array:
+        large = self._ratings.groupBy(self._key).count().where(F.col("count") > self._limits.hot_size)
+        largest = large.orderBy(F.desc("count"), self._key).limit(self._limits.hot_keys)
+        return largest.toArrow()[self._key].combine_chunks()
+
+    def _lowest_ids(self) -> list[int]:
+        ids = self._ratings.select(self._member).distinct()
+        return [id_ for (id_,) in ids.orderBy(self._member).take(self._depth)]
+
+    def _group_by_profile(self, hot_keys: pa.Array) -> tuple[DataFrame | None, list]:
+        """Each member's profile number, and each profile's ratings and lowest members."""
+        if not len(hot_keys):
+            return None, []
+        key, member, hot_keys = F.col(self._key), self._member, hot_keys.to_pylist()
+        under = (F.max(F.when(key == hot, F.col("rating"))) for hot in hot_keys)
+        ratings = F.array(*(F.coalesce(rating, F.lit(np.nan)) for rating in under))
+        profiled = materialize(
+            self._ratings.where(key.isin(hot_keys))
+            .groupBy(member)
+            .agg(ratings.alias("ratings"), F.xxhash64(ratings).alias("hash"))
+        )
+        groups = (
+            top_per_group(profiled, ["hash"], [member], self._depth)
+            .groupBy("hash")
+            .agg(F.first("ratings").alias("ratings"), F.collect_list(member).alias("members"))
+            .take(self._limits.profiles + 1)
+        )
+        hashes = F.lit(np.array([group.hash for group in groups], np.int64))
+        return profiled.select(member, F.array_position(hashes, F.col("hash")).alias("profile")), groups

@@ -4,6 +4,7 @@ An item that m of a user's neighbours rated scores their mean rating plus ``m /
 Every neighbour counts alike, and scores are not clipped, so they can pass the top of the scale.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tastemap import defaults
 from tastemap.functions.numbers import fraction
-from tastemap.kernels.neighbors import HISTORY_RECORD, SCORE_SCHEMA, score_block
-from tastemap.operators.blocks import BLOCK_WORK, LookupTable
-from tastemap.operators.neighbors import NeighborSearch, SearchLimits, as_neighbors, edges, list_key
+from tastemap.kernels.neighbors import SCORE_SCHEMA, score_block
+from tastemap.operators.neighbors import NeighborSearch, as_neighbors, edges, list_key
 from tastemap.operators.ordering import top_per_group
+from tastemap.operators.rating_index import RatingIndex, SearchLimits
 from tastemap.operators.ratings import PAIR, ratings_of
+from tastemap.session import concurrently
+from tastemap.sources.workspace import materialize
 
 
 def _score(total: Column, support: Column, n_neighbors: Column) -> Column:
@@ -40,12 +43,10 @@ def votes(pairs: DataFrame, lists: DataFrame, ratings: DataFrame) -> DataFrame:
 class ItemScorer:
     """Scores the items that the neighbours on a list rated in ``ratings``, a stored table."""
 
-    def __init__(self, ratings: DataFrame, block_work: int = BLOCK_WORK):
+    def __init__(self, ratings: DataFrame, limits: SearchLimits = SearchLimits()):
         self._ratings = ratings
         histories = ratings.withColumnRenamed("user_id", "neighbor_id")
-        self._histories = LookupTable(
-            histories, "neighbor_id", HISTORY_RECORD, ratings.count(), block_work
-        )
+        self._index = RatingIndex(histories, "neighbor_id", "item_id", defaults.LIST_LENGTH, limits)
 
     def score(
         self, lists: DataFrame, n: int | None = None, exclude: DataFrame | None = None
@@ -57,20 +58,25 @@ class ItemScorer:
         """
         exclude = (self._ratings.limit(0) if exclude is None else exclude).select(PAIR)
         requests = lists.select("user_id", F.col("neighbors.neighbor_id").alias("neighbor_ids"))
-        scores, oversized = self._histories.serve(
+        scored, rest = self._index.lookup.serve(
             requests.unionByName(exclude, allowMissingColumns=True),
             F.explode_outer("neighbor_ids"),
-            lambda own, histories: score_block(own, histories, n),
+            functools.partial(score_block, crowd=self._index.crowd, n=n),
             SCORE_SCHEMA,
         )
-        if n is None:
-            scores = scores.drop("rank")
-        if oversized is None:
-            return scores
-        rest = self._by_join(lists.join(oversized, "user_id")).join(exclude, PAIR, "left_anti")
-        if n is not None:
-            rest = top_per_group(rest, ["user_id"], [F.desc("score"), "item_id"], n)
-        return scores.unionByName(rest)
+        if len(self._index.crowd.hot_keys):
+            scored = materialize(scored)
+            unproven = scored.where("NOT is_proven").select("user_id")
+            rest = unproven if rest is None else rest.union(unproven)
+
+        entries = scored.where("is_proven").select("user_id", F.posexplode("items"))
+        scores = entries.select("user_id", (F.col("pos") + 1).cast("long").alias("rank"), "col.*")
+        if rest is not None:
+            joined = self._by_join(lists.join(rest, "user_id")).join(exclude, PAIR, "left_anti")
+            if n is not None:
+                joined = top_per_group(joined, ["user_id"], [F.desc("score"), "item_id"], n)
+            scores = scores.unionByName(joined, allowMissingColumns=True)
+        return scores.drop("rank") if n is None else scores
 
     def _by_join(self, lists: DataFrame) -> DataFrame:
         total, support = F.sum("neighbor_rating"), F.count("*")
@@ -91,8 +97,9 @@ class NeighborRecommender:
     def __init__(
         self, ratings: DataFrame, k: int = defaults.NEIGHBORS, limits: SearchLimits = SearchLimits()
     ):
-        self.search = NeighborSearch(ratings, k, limits)
-        self.scorer = ItemScorer(ratings, limits.block_work)
+        self.search, self.scorer = concurrently(
+            lambda: NeighborSearch(ratings, k, limits), lambda: ItemScorer(ratings, limits)
+        )
 
     def recommend(
         self,

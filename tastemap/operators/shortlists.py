@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tastemap import defaults
 from tastemap.functions.numbers import fraction, squared
-from tastemap.operators.neighbors import NeighborSearch, SearchLimits, as_neighbors, edges
+from tastemap.operators.neighbors import NeighborSearch, as_neighbors, edges
 from tastemap.operators.ordering import top_per_group
+from tastemap.operators.rating_index import SearchLimits
 from tastemap.operators.ratings import PAIR, ratings_of
 from tastemap.sources.workspace import materialize
 
@@ -32,7 +33,7 @@ def approximate_edges(
 ) -> DataFrame:
     """``user_id, rank, neighbor_id, n_common, distance`` for about everyone's ``k`` nearest."""
     exact = NeighborSearch(ratings, k, limits)
-    popularity = exact.ordinary_ratings.groupBy("item_id").count()
+    popularity = exact.index.ordinary.groupBy("item_id").count()
     most_raters = popularity.agg(F.max("count")).first()[0] or 0
     if panel_size < most_raters:
         users = ratings.select("user_id").distinct().orderBy(F.xxhash64("user_id"))
@@ -40,7 +41,7 @@ def approximate_edges(
         true_lists = exact.nearest(trial, penalty)
         while panel_size < most_raters:
             crowded = popularity.where(F.col("count") > panel_size).select("item_id")
-            search = _PanelSearch(exact, materialize(_off_panel(ratings, crowded, panel_size)))
+            search = _PanelSearch(exact, _off_panel(ratings, crowded, panel_size), limits)
             if _recall(search.edges(trial, penalty), true_lists) >= recall:
                 return search.edges(ratings, penalty)
             panel_size *= 2
@@ -48,9 +49,10 @@ def approximate_edges(
 
 
 class _PanelSearch:
-    def __init__(self, exact: NeighborSearch, off_panel: DataFrame):
-        self._k, self._off_panel = exact.k, off_panel
-        self._search = exact.without(off_panel, 2 * exact.k)
+    def __init__(self, exact: NeighborSearch, off_panel: DataFrame, limits: SearchLimits):
+        self._k, self._off_panel = exact.k, materialize(off_panel)
+        thinned = materialize(exact.ratings.join(self._off_panel, PAIR, "left_anti"))
+        self._search = NeighborSearch(thinned, 2 * exact.k, limits)
 
     def edges(self, histories: DataFrame, penalty: float) -> DataFrame:
         drafts = edges(self._search.nearest(histories, penalty))

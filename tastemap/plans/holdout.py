@@ -7,9 +7,8 @@ from tastemap import defaults
 from tastemap.operators import holdout, segments
 from tastemap.operators.factorization import FactorizationTrainer
 from tastemap.operators.holdout import Holdout, Variant
-from tastemap.operators.neighbors import NeighborSearch
 from tastemap.operators.ratings import PAIR, ratings_of
-from tastemap.operators.scoring import ItemScorer
+from tastemap.operators.scoring import NeighborRecommender
 from tastemap.operators.selection import mark_best
 from tastemap.operators.splits import split_hash
 from tastemap.plans.dataset import Dataset
@@ -78,9 +77,9 @@ def holdout_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each requesting user's hidden items come back among their 8 recommendations."""
     data = Dataset(spark, data_dir)
-    split = Holdout(data.requester_ratings())
-    lists = NeighborSearch(data.ratings).nearest(split.histories("drop"))
-    return split.hit_rate(ItemScorer(data.ratings).score(lists, defaults.LIST_LENGTH, split.visible))
+    split, model = Holdout(data.requester_ratings()), NeighborRecommender(data.ratings)
+    lists = model.search.nearest(split.histories("drop"))
+    return split.hit_rate(model.scorer.score(lists, defaults.LIST_LENGTH, split.visible))
 
 
 def approx_holdout_error(

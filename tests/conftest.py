@@ -25,6 +25,12 @@ def spark():
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.default.parallelism", "2")
+        # On a few hundred rows, compiling and recording plans takes longer than running them.
+        .config("spark.sql.codegen.wholeStage", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.maxPlanStringLength", "1000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.buffer.pageSize", "1m")
         # No result may depend on the session's time zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

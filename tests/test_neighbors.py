@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import holdout, selection
 from tastemap.operators.holdout import Holdout, Variant
-from tastemap.operators.neighbors import NeighborSearch, SearchLimits, edges, mutual_edges
+from tastemap.operators.neighbors import NeighborSearch, edges, mutual_edges
+from tastemap.operators.rating_index import SearchLimits
 from tastemap.operators.scoring import ItemScorer, NeighborRecommender
 from tastemap.operators.shortlists import approximate_edges
 from tastemap.sources.tables import small_table
@@ -17,10 +18,10 @@ from tests.support import RATING_SCHEMA, rows, session_settings
 
 # Limits so tight that small data takes the paths meant for large and skewed data.
 STRAINED = {
-    "hot items": SearchLimits(hot_raters=30),
-    "too many profiles": SearchLimits(hot_raters=5, profiles=20),
-    "short queues": SearchLimits(hot_raters=30, profile_depth=1),
-    "oversized users": SearchLimits(hot_raters=30, block_work=700),
+    "hot items and a hot user": SearchLimits(hot_size=30),
+    "too many profiles": SearchLimits(hot_size=5, profiles=20),
+    "short queues": SearchLimits(hot_size=30, profile_depth=1),
+    "oversized users": SearchLimits(hot_size=30, block_work=700),
 }
 
 
@@ -89,7 +90,7 @@ def test_limits_never_change_the_result(spark, strain, penalty, pad, step):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
         lists = NeighborSearch(ratings, 9, limits).nearest(ratings, penalty, pad)
         best = rows(
-            ItemScorer(ratings, limits.block_work).score(lists, 3, exclude=ratings),
+            ItemScorer(ratings, limits).score(lists, 3, exclude=ratings),
             *("user_id", "rank", "item_id", "score"),
         )
 
@@ -122,7 +123,7 @@ def test_approximate_graph_has_exact_distances_and_most_true_neighbors(spark):
         for user in range(400)
     }
     ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
-    graph = rows(approximate_edges(ratings, k=16, panel_size=48, limits=SearchLimits(hot_raters=250)))
+    graph = rows(approximate_edges(ratings, k=16, panel_size=48, limits=SearchLimits(hot_size=250)))
 
     hits = 0
     for user in histories:
