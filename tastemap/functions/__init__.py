@@ -1 +1 @@
-"""Column expressions shared by readers and operators."""
+"""Column expressions and join helpers shared by readers and operators."""

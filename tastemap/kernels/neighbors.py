@@ -1,10 +1,12 @@
 """Nearest users and their best items, for one block of users."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tastemap.kernels.arrays import columns, fraction, runs, stacked
+from tastemap.kernels.arrays import columns, fraction, runs, spans, stacked
 from tastemap.kernels.matching import Crowd, Matcher, Objective
 from tastemap.kernels.packing import KeyedRows
 
@@ -25,6 +27,14 @@ ITEM_SCHEMA = pa.schema(
 SCORE_SCHEMA = pa.schema(
     {"user_id": "int64", "is_proven": "bool", "items": pa.list_(pa.struct(ITEM_SCHEMA))}
 )
+GUESS_SCHEMA = pa.schema(
+    {"item_id": "int64", "actual": "double", "k": "int64", "support": "int64", "score": "double"}
+)
+GUESSES_SCHEMA = pa.schema(
+    {"user_id": "int64", "variant": "int32", "guesses": pa.list_(pa.struct(GUESS_SCHEMA))}
+)
+
+RATING_RECORD = np.dtype([("item_id", "<i8"), ("rating", "<f8")])
 
 
 def _distances(n_common: np.ndarray, gap_sums: np.ndarray, penalty: float) -> np.ndarray:
@@ -45,6 +55,12 @@ def _with_lists(labels: list[tuple], lists: list[tuple], schema: pa.Schema) -> p
     return pa.table([*map(np.array, zip(*labels)), nested], schema=schema)
 
 
+def _flat(lists: pa.ChunkedArray) -> tuple[pa.ChunkedArray, Iterator[slice]]:
+    """The elements of a column of lists, and each row's stretch of them."""
+    bounds = [0, *pc.list_value_length(lists).to_numpy().cumsum().tolist()]
+    return pc.list_flatten(lists), map(slice, bounds, bounds[1:])
+
+
 def nearest_in_block(
     queries: pa.Table, raters: KeyedRows, crowd: Crowd, k: int, penalties: list[float], pad: bool
 ) -> pa.Table:
@@ -73,14 +89,38 @@ def score_block(requests: pa.Table, histories: KeyedRows, crowd: Crowd, n: int |
     bans = requests.filter(requests["item_id"].is_valid()).sort_by("user_id")
     (users,), (banned_for, banned_ids) = columns(asked, "user_id"), columns(bans, "user_id", "item_id")
     own_bans = map(slice, banned_for.searchsorted(users), banned_for.searchsorted(users, "right"))
-    neighbors = pc.list_flatten(asked["neighbor_ids"])
-    bounds = [0, *pc.list_value_length(asked["neighbor_ids"]).to_numpy().cumsum().tolist()]
+    neighbors, own_lists = _flat(asked["neighbor_ids"])
     objective = Objective(np.asarray, _negated_scores)
     matcher = Matcher(histories, crowd, objective, neighbors, np.zeros(len(neighbors)), banned_ids)
 
     labels, lists = [], []
-    for user, own, banned in zip(users, map(slice, bounds, bounds[1:]), own_bans):
+    for user, own, banned in zip(users, own_lists, own_bans):
         found = matcher.best(own, banned, own.stop - own.start, n)
         labels.append((user, found.is_proven))
         lists.append((found.ids, found.counts, found.sums / found.counts, -found.costs))
     return _with_lists(labels, lists, SCORE_SCHEMA)
+
+
+def guess_block(requests: pa.Table, histories: KeyedRows, ks: np.ndarray) -> pa.Table:
+    """Score each user's few hidden items with the first k of their ``neighbor_ids``, for each k.
+
+    The items come as ascending ``item_ids`` with their ``actuals``.
+    """
+    neighbors, own_lists = _flat(requests["neighbor_ids"])
+    ends, sizes = histories.locate(neighbors)
+    rated, stars = histories.records["item_id"].copy(), histories.records["rating"]
+
+    lists = []
+    for own, item_ids, actuals in zip(own_lists, *columns(requests, "item_ids", "actuals")):
+        at, length = spans(ends[own], sizes[own]), own.stop - own.start
+        item, hit = np.divmod(np.flatnonzero(rated.take(at) == item_ids[:, None]), len(at))
+        rank = sizes[own].cumsum().searchsorted(hit, "right") + 1
+        votes = np.zeros((2, length + 1, len(item_ids)))
+        votes[0, rank, item], votes[1, rank, item] = 1, stars[at[hit]]
+
+        k = ks.repeat(len(item_ids))
+        item, n_neighbors = np.arange(len(k)) % len(item_ids), np.minimum(k, length)
+        support, totals = votes.cumsum(axis=1)[:, n_neighbors, item]
+        scores = -_negated_scores(support, totals, n_neighbors)
+        lists.append((item_ids[item], actuals[item], k, support.astype(int), scores))
+    return _with_lists(list(zip(*columns(requests, "user_id", "variant"))), lists, GUESSES_SCHEMA)

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tastemap.kernels.arrays import columns, flattened, runs, stacked
 from tastemap.kernels.packing import KeyedRows

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tastemap.functions.joins import skew_safe
 from tastemap.kernels.packing import KeyedRows, pack_runs
 from tastemap.sources.workspace import materialize
 
@@ -47,7 +48,7 @@ class LookupTable:
         self._cores = rows.sparkSession.sparkContext.defaultParallelism
         self._party_work = block_work // 8
         # No block can receive more than the whole table, so a small one needs no planning.
-        self._is_small = max_rows <= self._party_work
+        self._is_small = max_rows <= block_work
         schema = f"{key} {rows.schema[key].dataType.simpleString()}, size long, records binary"
         packed = (
             rows.select(key, *record.names)
@@ -66,6 +67,8 @@ class LookupTable:
         """
         n_blocks, oversized = self._cores, None
         if self._is_small:
+            n_users = requests.agg(F.approx_count_distinct("user_id", 0.1)).first()[0]
+            n_blocks *= math.ceil(n_users * USER_WORK / self._block_work / n_blocks) or 1
             requests = requests.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
         else:
             loads = materialize(self._loads(requests.select("user_id", keys.alias(self._key))))
@@ -75,34 +78,37 @@ class LookupTable:
             requests = requests.join(self._deal(loads.where(fits), n_blocks), "user_id")
             if n_oversized:
                 oversized = loads.where(~fits).select("user_id")
-        return BlockResult(self._run(requests, keys, n_blocks, kernel, schema), oversized)
+        wanted = requests.select("block", keys.alias(self._key))
+        return BlockResult(self._run(requests, wanted, n_blocks, kernel, schema), oversized)
 
     def serve_each(
-        self, requests: DataFrame, asker: str, kernel: Kernel, schema: pa.Schema
+        self, requests: DataFrame, askers: DataFrame, kernel: Kernel, schema: pa.Schema
     ) -> DataFrame:
         """Like :meth:`serve`, for requests that stand alone and name one key of bounded size.
 
-        Requests for the same key stay together, but a busy key is split among its askers.
+        Requests for the same key stay together, but a busy key is split. Each request is given the
+        row of ``askers`` with its id, which is that table's first column.
         """
-        key, requests = self._key, materialize(requests)
-        n_blocks = max(self._cores, math.ceil(requests.count() / BLOCK_REQUESTS))
-        n_parties = F.ceil(F.count("*") / (BLOCK_REQUESTS // 8)).alias("n_parties")
+        key, asker, requests = self._key, askers.columns[0], materialize(requests)
+        n_requests = requests.count()
+        n_blocks = max(self._cores, math.ceil(n_requests / BLOCK_REQUESTS))
+        n_parties = F.ceil(F.count("*") * 4 * n_blocks / n_requests).alias("n_parties")
         party = F.pmod(F.xxhash64(asker), F.col("n_parties"))
-        dealt = requests.join(requests.groupBy(key).agg(n_parties), key).select(
+        dealt = requests.join(skew_safe(requests.groupBy(key).agg(n_parties)), key).select(
             *requests.columns, F.pmod(F.hash(key, party), F.lit(n_blocks)).alias("block")
         )
-        return self._run(dealt, F.col(key), n_blocks, kernel, schema)
+        wanted = dealt.select("block", key)
+        return self._run(dealt.join(askers, asker), wanted, n_blocks, kernel, schema)
 
     def _run(
-        self, requests: DataFrame, keys: Column, n_blocks: int, kernel: Kernel, schema: pa.Schema
+        self, requests: DataFrame, wanted: DataFrame, n_blocks: int, kernel: Kernel, schema: pa.Schema
     ) -> DataFrame:
         key, record = self._key, self._record
-        wanted = requests.select("block", keys.alias(key)).distinct()
         asked, found = (
             side.toDF(*side.columns)
             .repartitionById(min(n_blocks, MAX_PARTITIONS), "block")
             .groupBy("block")
-            for side in (requests, self._packed.join(wanted, key))
+            for side in (requests, self._packed.join(wanted.distinct(), key))
         )
         return asked.cogroup(found).applyInArrow(
             lambda own, packed: kernel(own, KeyedRows(packed, key, record)), from_arrow_schema(schema)

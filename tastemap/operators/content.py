@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap import defaults
+from tastemap.functions.joins import per_cluster
 from tastemap.operators import features
 from tastemap.operators.ordering import first_unrated
 
@@ -50,11 +51,11 @@ def cold_start_ratings(ratings: DataFrame, item_clusters: DataFrame) -> DataFram
     """For each item that nobody rated, the count and mean of the ratings in its cluster."""
     per_item = ratings.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     items = item_clusters.join(per_item, "item_id", "left")
-    per_cluster = items.groupBy("cluster_id").agg(
+    totals = items.groupBy("cluster_id").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"),
         (F.sum("total") / F.sum("n")).alias("predicted"),
     )
-    unrated = items.where(F.col("n").isNull()).join(per_cluster, "cluster_id")
+    unrated = items.where(F.col("n").isNull()).join(per_cluster(totals), "cluster_id")
     return unrated.select("item_id", "cluster_id", "n_ratings", "predicted")
 
 

@@ -81,10 +81,11 @@ def scale(entries: DataFrame, scaler: DataFrame) -> DataFrame:
 
 def standardize(entries: DataFrame, scaler: DataFrame) -> DataFrame:
     """Vectors ``id, dim, value`` of mean 0 and unit variance. They are dense."""
-    cells = with_every_feature(entries.where("is_first").select("id"), width(scaler))
-    centered = F.coalesce("weight", F.lit(0.0)) - F.col("mean")
+    listed = F.when(F.col("feature_no").isNotNull(), F.struct("feature_no", "weight"))
+    vectors = entries.groupBy("id").agg(F.map_from_entries(F.collect_list(listed)).alias("weights"))
+    centered = F.coalesce(F.try_element_at("weights", "feature_no"), F.lit(0.0)) - F.col("mean")
     return (
-        cells.join(entries, ["id", "feature_no"], "left")
+        with_every_feature(vectors, width(scaler))
         .join(scaler, "feature_no", "left")
         .select(
             "id",

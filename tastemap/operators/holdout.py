@@ -1,16 +1,22 @@
 """Hiding some of each user's ratings, and measuring how well a model guesses them."""
 
+import functools
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap import defaults
+from tastemap.functions.joins import restricted_to, skew_safe
 from tastemap.functions.numbers import squared
+from tastemap.kernels.neighbors import GUESSES_SCHEMA, RATING_RECORD, guess_block
 from tastemap.operators import scoring
-from tastemap.operators.neighbors import NeighborSearch, list_key
+from tastemap.operators.blocks import LookupTable
+from tastemap.operators.neighbors import NeighborSearch
 from tastemap.operators.ordering import top_per_group
+from tastemap.operators.rating_index import SearchLimits
 from tastemap.operators.ratings import PAIR
 from tastemap.sources.tables import small_table
 from tastemap.sources.workspace import materialize
@@ -35,7 +41,7 @@ def hide_ratings(
     lowest = top_per_group(ratings.select(PAIR), ["user_id"], ["item_id"], n_hidden)
     cutoffs = lowest.where(F.col("rank") == n_hidden).select("user_id", F.col("item_id").alias("last"))
     is_hidden = F.coalesce(F.col("item_id") <= F.col("last"), F.lit(False))
-    return ratings.join(cutoffs, "user_id", "left" if keep_others else "inner").select(
+    return ratings.join(skew_safe(cutoffs), "user_id", "left" if keep_others else "inner").select(
         *PAIR,
         is_hidden.alias("is_hidden"),
         F.when(is_hidden, 0.0).otherwise(F.col("rating")).alias("rating"),
@@ -50,7 +56,13 @@ def eligible_users(ratings: DataFrame, n_hidden: int = defaults.HIDDEN_PER_USER)
 class Holdout:
     """The hidden and the visible ratings of those users in ``histories`` who have enough."""
 
-    def __init__(self, histories: DataFrame, n_hidden: int = defaults.HIDDEN_PER_USER):
+    def __init__(
+        self,
+        histories: DataFrame,
+        n_hidden: int = defaults.HIDDEN_PER_USER,
+        limits: SearchLimits = SearchLimits(),
+    ):
+        self._limits = limits
         self._rows = materialize(hide_ratings(histories, n_hidden, keep_others=False))
         self.hidden = self._rows.where("is_hidden").select(*PAIR, "actual")
         self.visible = self._rows.where("NOT is_hidden").select(*PAIR, "rating")
@@ -73,9 +85,35 @@ class Holdout:
         Ratings are hidden only in their owner's search: as a neighbour, everyone has them all.
         """
         searches = [(self.histories(mask), penalty) for mask, penalty in variants]
-        lists = NeighborSearch(ratings, max(ks)).nearest_for_variants(searches, pad=True)
-        pairs = self.hidden.withColumn("variant", F.explode(F.lit(list(range(len(variants))))))
-        return scoring.predict(pairs, lists, ratings, ks)
+        lists = NeighborSearch(ratings, max(ks), self._limits).nearest_for_variants(searches, pad=True)
+        own = F.sort_array(F.collect_list(F.struct("item_id", "actual")))
+        questions = self.hidden.groupBy("user_id").agg(
+            own["item_id"].alias("item_ids"), own["actual"].alias("actuals")
+        )
+        requests = lists.withColumn("neighbor_ids", F.col("neighbors.neighbor_id")).drop("neighbors")
+        answers, oversized = self._voters(ratings).serve(
+            requests.join(questions, "user_id"),
+            F.explode_outer("neighbor_ids"),
+            functools.partial(guess_block, ks=np.array(ks)),
+            GUESSES_SCHEMA,
+        )
+        guesses = (
+            answers.select("user_id", "variant", F.inline("guesses"))
+            .withColumn("predicted", F.when(F.col("support") > 0, F.col("score")))
+            .drop("score")
+        )
+        if oversized is None:
+            return guesses
+        pairs = self.hidden.join(oversized, "user_id").join(lists.drop("neighbors"), "user_id")
+        return guesses.unionByName(scoring.predict(pairs, lists, ratings, ks))
+
+    def _voters(self, ratings: DataFrame) -> LookupTable:
+        """Everybody's ratings of the items that somebody hides."""
+        relevant = restricted_to(ratings, self.hidden.select("item_id"))
+        relevant = relevant.withColumnRenamed("user_id", "neighbor_id")
+        return LookupTable(
+            relevant, "neighbor_id", RATING_RECORD, ratings.count(), self._limits.block_work
+        )
 
     def neighbor_errors(
         self,
@@ -105,7 +143,7 @@ class Holdout:
         hit_rank = F.when(F.col("actual").isNotNull(), F.col("rank"))
         return (
             self.hidden.join(recommendations, PAIR, "full")
-            .groupBy(list_key(recommendations))
+            .groupBy("user_id")
             .agg(
                 F.count("rank").alias("n_recommended"),
                 F.count(hit_rank).alias("n_hits"),

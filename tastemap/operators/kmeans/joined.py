@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemap.functions.joins import per_cluster
 from tastemap.functions.numbers import squared
 from tastemap.kernels.kmeans import TIE_TOLERANCE
 from tastemap.operators.kmeans.settings import KMeansSettings, Outcome, Trial
@@ -48,7 +49,7 @@ def assign(vectors: DataFrame, centers: DataFrame) -> DataFrame:
 
 def _member_means(vectors: DataFrame, centers: DataFrame) -> DataFrame:
     members = materialize(assign(vectors, centers).select("id", "cluster_id"))
-    sizes = members.groupBy("cluster_id").count()
+    sizes = per_cluster(members.groupBy("cluster_id").count())
     totals = vectors.join(members, "id").groupBy("cluster_id", "dim").agg(F.sum("value").alias("total"))
     means = totals.join(sizes, "cluster_id").select(
         "cluster_id", "dim", (F.col("total") / F.col("count")).alias("coord")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.errors import NotEnoughDataError
+from tastemap.functions.joins import per_cluster
 from tastemap.operators.kmeans import broadcast, joined
 from tastemap.operators.kmeans.seeding import FixedStarts, RandomStarts
 from tastemap.operators.kmeans.settings import KMeansSettings
@@ -56,7 +57,7 @@ def absorb(vectors: DataFrame, centers: DataFrame, counts: DataFrame) -> tuple[D
     members = materialize(assign(vectors, centers))
     gains = members.groupBy("cluster_id").agg(F.count("*").alias("n_new"))
     n_total = F.col("n_vectors") + F.coalesce("n_new", F.lit(0))
-    sizes = materialize(counts.join(gains, "cluster_id", "left").withColumn("n_total", n_total))
+    sizes = per_cluster(counts.join(gains, "cluster_id", "left").withColumn("n_total", n_total))
     kept = F.when(F.col("n_total") > 0, F.col("n_vectors") / F.col("n_total")).otherwise(1)
     old = centers.join(sizes, "cluster_id").select("cluster_id", "dim", F.col("coord") * kept)
     new = vectors.join(members, "id").join(sizes, "cluster_id")

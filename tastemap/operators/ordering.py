@@ -1,12 +1,15 @@
 """Ranking and numbering rows without gathering a large group in one task."""
 
 import functools
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemap.functions.joins import per_cluster
 from tastemap.session import concurrently
+from tastemap.sources.tables import small_table
 from tastemap.sources.workspace import materialize
 
 
@@ -25,19 +28,20 @@ def top_per_group(
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add each row's ``position`` in a total order, from 0 and without gaps.
 
-    Ranges of the order are sorted and numbered side by side. Only their sizes, one row per range,
-    meet in a single task.
+    Ranges of the order are sorted and numbered side by side. Only their sizes are collected, one
+    row per shuffle partition.
     """
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
-    ranges = ranged.groupBy("range_no").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
-    shift = F.sum("size").over(Window.orderBy("range_no")) - 1 - F.col("last")
-    return ranged.join(ranges.select("range_no", shift.alias("shift")), "range_no").select(
-        *rows.columns, (F.col("serial") + F.col("shift")).alias("position")
-    )
+    ranges = sorted(ranged.groupBy("range_no").agg(F.min("serial"), F.count("*")).collect())
+    starts = itertools.accumulate((size for *_, size in ranges), initial=0)
+    shifts = [(range_no, start - first) for (range_no, first, _), start in zip(ranges, starts)]
+    shifts = F.broadcast(small_table(rows.sparkSession, shifts, "range_no int, shift long"))
+    position = (F.col("serial") + F.col("shift")).alias("position")
+    return ranged.join(shifts, "range_no").select(*rows.columns, position)
 
 
 def counting(first: Column | int, last: Column | int, rows: DataFrame, name: str) -> DataFrame:
@@ -74,7 +78,7 @@ def first_unrated(
     )
     n_rated = rated.groupBy("user_id").agg(F.count("*").alias("n_rated"))
     reach = F.least("last", F.col("first") + F.coalesce("n_rated", F.lit(0)) + n - 1)
-    served = users.join(spans, "cluster_id").join(n_rated, "user_id", "left")
+    served = users.join(per_cluster(spans), "cluster_id").join(n_rated, "user_id", "left")
     unrated = (
         counting(F.col("first"), reach, served, "position")
         .select(*users.columns, "position")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemap.functions.joins import restricted_to
 from tastemap.functions.numbers import is_finite, squared
 
 PAIR = ["user_id", "item_id"]
@@ -35,9 +36,7 @@ def current_ratings(log: DataFrame) -> DataFrame:
 
 def ratings_of(ratings: DataFrame, users: DataFrame | None) -> DataFrame:
     """The ratings of the users in a table, which may repeat them. ``None`` means everyone."""
-    if users is None:
-        return ratings
-    return ratings.join(users.select("user_id").distinct(), "user_id")
+    return ratings if users is None else restricted_to(ratings, users.select("user_id"))
 
 
 def merge_tracking_changes(rows: DataFrame) -> DataFrame:

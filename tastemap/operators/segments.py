@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap import defaults
+from tastemap.functions.joins import per_cluster
 from tastemap.operators import kmeans
 from tastemap.operators.ordering import first_unrated
 from tastemap.operators.vectors import from_stored_centers, user_vectors
@@ -36,7 +37,7 @@ def item_ratings(ratings: DataFrame, segments: DataFrame) -> DataFrame:
         ratings.join(segments, "user_id")
         .groupBy("cluster_id", "item_id")
         .agg(F.count("*").alias("n_raters"), F.sum("rating").alias("total"))
-        .join(sizes, "cluster_id")
+        .join(per_cluster(sizes), "cluster_id")
         .select(
             "cluster_id",
             "item_id",

@@ -6,6 +6,7 @@ descends through the cells of its ``probes`` nearest leaders, so the work is ``n
 nothing is trained or broadcast. This is cluster pruning (Chierichetti et al., PODS 2007).
 """
 
+import functools
 import math
 
 from pyspark.sql import DataFrame
@@ -60,7 +61,8 @@ def _search(
     """Each vector's ``n`` closest candidates in every cell that it visits."""
     homes = visits.where(F.col("rank") == 1).select("id", "match_id")
     members = candidates.join(homes, "id")
-    sizes = members.groupBy("match_id").agg(F.ceil(F.count("*") / PIECE_SIZE).alias("n_pieces"))
+    n_pieces = F.ceil(F.count("*") / PIECE_SIZE).alias("n_pieces")
+    sizes = materialize(members.groupBy("match_id").agg(n_pieces))
     cell = F.xxhash64("match_id", "piece").alias("cell")
 
     entries = (
@@ -69,7 +71,9 @@ def _search(
         .select(cell, "id", F.inline(F.arrays_zip("dims", "values")).alias("dim", "value"))
     )
     pieces = counting(0, F.col("n_pieces") - 1, visits.join(sizes, "match_id"), "piece")
-    requests = pieces.select("id", cell).join(rows.drop("fingerprint"), "id")
     return LookupTable(entries, "cell", ENTRY_RECORD, max_entries).serve_each(
-        requests, "id", lambda own, found: closest_in_cells(own, found, n), MATCH_SCHEMA
+        pieces.select("id", cell),
+        rows.drop("fingerprint"),
+        functools.partial(closest_in_cells, n=n),
+        MATCH_SCHEMA,
     )

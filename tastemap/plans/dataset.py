@@ -48,7 +48,7 @@ class Dataset:
         return assign_segments(ratings, self["user_centers"])
 
     def valid_features(self) -> DataFrame:
-        return self["item_features"].where(features.is_valid_vector())
+        return spread(self["item_features"]).where(features.is_valid_vector())
 
     @cached_property
     def feature_entries(self) -> DataFrame:

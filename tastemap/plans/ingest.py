@@ -53,7 +53,7 @@ def rejected_lines(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Every line of the three files that cannot be read, and why. The stored table has the text."""
     data = Dataset(spark, data_dir)
     per_file = (
-        formats.rejected(parse(spread(data[name], "line_no"))).select(F.lit(name).alias("source"), "*")
+        formats.rejected(parse(spread(data[name]))).select(F.lit(name).alias("source"), "*")
         for name, parse in PARSERS.items()
     )
     rejected = functools.reduce(DataFrame.unionByName, per_file)

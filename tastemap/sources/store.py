@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.errors import MalformedInputError
+from tastemap.functions.joins import restricted_to
 from tastemap.session import concurrently
 from tastemap.sources import files
 from tastemap.sources.workspace import new_output_folder
@@ -68,7 +69,7 @@ class Table:
             folder = F.substring_index("_metadata.file_path", "/", -2)
             rows = rows.withColumn("commit_no", F.substring_index(folder, "-", 1).cast("long"))
         if only is not None:
-            rows = rows.join(only.distinct(), only.columns)
+            rows = restricted_to(rows, only)
         return (self._merge(rows) if needs_merge else rows).select(columns)
 
     def replace(

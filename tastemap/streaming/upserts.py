@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap import defaults
+from tastemap.functions.joins import restricted_to
 from tastemap.operators import ratings
 from tastemap.operators.neighbors import NeighborSearch
 from tastemap.session import concurrently
@@ -47,7 +48,7 @@ class StoredNeighbors:
     """
 
     def __init__(self, store: Store, start: DataFrame, users: DataFrame, k: int = defaults.NEIGHBORS):
-        self._users, self._k = users.select("user_id").distinct(), k
+        self._users, self._k = users.select("user_id"), k
         self._ratings = store.table("current_ratings", ratings.current_ratings)
         self._lists = store.table("neighbor_lists", newest_by("user_id"))
         self._ratings.start_with(start)
@@ -64,7 +65,7 @@ class StoredNeighbors:
         events = ratings.positive_ratings(events)
         self._ratings.add(ratings.current_ratings(events), label)
         histories = self._histories()
-        touched = histories.join(events.select("item_id").distinct(), "item_id")
+        touched = restricted_to(histories, events.select("item_id"))
         self._lists.add(self._search(ratings.ratings_of(histories, touched)), label)
 
     def _histories(self) -> DataFrame:
