@@ -1,7 +1,7 @@
 """The recommenders from end to end: raw files in, published tables out.
 
 Every job takes the paths of its input files (see :func:`tastemap.sources.lines.read_lines`) and
-writes its tables to ``out_dir``, where a rerun replaces them. Malformed lines are set aside in
+writes its tables to ``out_dir``, where a batch job's rerun replaces them. Malformed lines are set aside in
 ``rejected_*_lines`` tables there, or fail the job if it is ``strict``.
 """
 
@@ -22,14 +22,45 @@ from tastemap.operators.ratings import PAIR, profile
 from tastemap.operators.scoring import NeighborRecommender
 from tastemap.operators.vectors import as_item_centers, as_user_centers, user_vectors
 from tastemap.session import concurrently
+from tastemap.sources.lines import stream_lines
 from tastemap.sources.loaders import Loader
 from tastemap.sources.store import Store
 from tastemap.sources.tables import small_table
 from tastemap.sources.workspace import materialize
+from tastemap.streaming.ratings import load_ratings
 
 log = logging.getLogger(__name__)
 
 
+def load_ratings_file(
+    spark: SparkSession, path: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Publish the well-formed lines of a ratings file as ``ratings``, repeats and all."""
+    store = Store(spark, out_dir)
+    return store.publish("ratings", Loader(store, strict).rating_log(path).drop("line_no"))
+
+
+def load_titles_file(
+    spark: SparkSession, path: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Publish a titles file as ``item_titles``, a lookup from each item to its last title."""
+    store = Store(spark, out_dir)
+    return store.publish("item_titles", Loader(store, strict).titles(path))
+
+
+def load_features_file(
+    spark: SparkSession, path: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Publish a LibSVM file as ``item_features``, with each item's first sparse vector."""
+    store = Store(spark, out_dir)
+    return store.publish("item_features", Loader(store, strict).features(path))
+
+
+def load_arriving_ratings(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
+    """Append the positive ratings in the new text files of a folder to ``ratings``, exactly once."""
+    return load_ratings(stream_lines(spark, inbox), Store(spark, out_dir)).catch_up()
+
+
 def recommend_from_neighbors(
     spark: SparkSession,
     ratings_path: str,

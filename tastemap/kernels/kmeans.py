@@ -13,7 +13,7 @@ TIE_TOLERANCE = 1e-12
 # A block with at least this share of non-zeros is multiplied as a dense matrix.
 DENSE_FILL = 1 / 12
 # The distances worked on at once, chosen to stay in the processor's cache.
-SLAB = 1 << 14
+SLAB = 24_000
 # Partial sums are folded together whenever this many have piled up.
 MERGE_AFTER = 1 << 23
 
@@ -22,8 +22,8 @@ class Models(NamedTuple):
     """Models with the same ``k`` side by side: centre j of model m has slot ``m * k + j``."""
 
     k: int
-    held_out: np.ndarray
-    """The fold that each model is not trained on, or NaN."""
+    held_out: int | None
+    """The fold that they are not trained on."""
     moving: np.ndarray
     """Whether each model has yet to converge."""
     cells: np.ndarray
@@ -32,7 +32,7 @@ class Models(NamedTuple):
 
     @property
     def n_slots(self) -> int:
-        return self.k * len(self.held_out)
+        return self.k * len(self.moving)
 
     def locate(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The dimension and the slot of each cell."""
@@ -41,12 +41,11 @@ class Models(NamedTuple):
 
 
 class Sums(NamedTuple):
-    """What some vectors add to each centre, and to each model's training and validation cost."""
+    """What some vectors add to the cells of their nearest centres, and how many each slot gets."""
 
     cells: np.ndarray
     totals: np.ndarray
     counts: np.ndarray
-    costs: np.ndarray
 
 
 class Block:
@@ -73,7 +72,7 @@ class Block:
 
     def nearest(self, models: Models) -> tuple[np.ndarray, np.ndarray]:
         """Per model and vector: the first nearest centre, and ``distance² - norm²`` to it."""
-        k, n_models = models.k, len(models.held_out)
+        k, n_models = models.k, len(models.moving)
         countdown = np.arange(k, 0, -1, dtype=np.min_scalar_type(k))[:, None]
         labels = np.empty((n_models, len(self._dense)), np.intp)
         excess = np.empty(labels.shape)
@@ -84,28 +83,27 @@ class Block:
             labels[:, rows] = k - ((scores <= best[:, None]) * countdown).max(axis=1)
         return labels, excess
 
-    def sums(self, models: Models, folds: np.ndarray) -> Sums:
-        labels, excess = self.nearest(models)
-        distances = np.maximum(excess + self._sq_norms, 0)
-        trains = folds != models.held_out[:, None]
-        costs = np.stack([(distances * trains).sum(axis=1), (distances * ~trains).sum(axis=1)])
+    def costs(self, models: Models) -> np.ndarray:
+        """Each model's sum of squared distances."""
+        return np.maximum(self.nearest(models)[1] + self._sq_norms, 0).sum(axis=1)
 
-        trains &= models.moving[:, None]
-        slots = labels + np.arange(0, models.n_slots, models.k)[:, None]
-        counts = np.bincount(slots[trains], minlength=models.n_slots)
-        if not (self._is_dense.all() and trains.any()):
+    def sums(self, models: Models) -> Sums:
+        """Models that have converged get nothing, which leaves their centres where they are."""
+        first_slots = np.arange(0, models.n_slots, models.k)[:, None]
+        slots = (self.nearest(models)[0] + first_slots)[models.moving]
+        counts = np.bincount(slots.ravel(), minlength=models.n_slots)
+        if not self._is_dense.all():
             rows, dims, values = self._entries
-            model, entry = np.nonzero(trains.take(rows, axis=1))
-            cells = dims.take(entry) * models.n_slots + slots[model, rows.take(entry)]
-            return Sums(*sum_by_key(cells, values.take(entry)), counts, costs)
+            cells = dims * models.n_slots + slots.take(rows, axis=1)
+            return Sums(*sum_by_key(cells.ravel(), np.tile(values, len(slots))), counts)
 
         totals = np.zeros((len(self._is_dense), models.n_slots))
         for rows in self._slabs(models.n_slots):
             members = np.zeros((rows.stop - rows.start, models.n_slots))
-            np.put_along_axis(members, slots[:, rows].T, trains[:, rows].T, axis=1)
+            np.put_along_axis(members, slots[:, rows].T, 1, axis=1)
             totals += self._dense[rows].T @ members
         cells = np.flatnonzero(totals)
-        return Sums(cells, totals.ravel()[cells], counts, costs)
+        return Sums(cells, totals.ravel()[cells], counts)
 
     def _scores(self, models: Models) -> Iterator[tuple[slice, np.ndarray]]:
         """``|centre|² - 2 centre · vector`` as slots by vectors, a few vectors at a time."""
@@ -131,7 +129,7 @@ class Block:
 
     def _slabs(self, n_slots: int) -> Iterator[slice]:
         n_rows = len(self._dense)
-        starts = [*range(0, n_rows, max(SLAB // n_slots, 32)), n_rows]
+        starts = [*range(0, n_rows, max(SLAB // n_slots, 64)), n_rows]
         return map(slice, starts, starts[1:])
 
 
@@ -139,9 +137,9 @@ def add_up(parts: Iterable[Sums]) -> Sums:
     """The sum of any number of parts, holding only a bounded share of them at a time."""
 
     def merged(some: list[Sums]) -> Sums:
-        cells, totals, counts, costs = zip(*some)
+        cells, totals, counts = zip(*some)
         cells, totals = sum_by_key(np.concatenate(cells), np.concatenate(totals))
-        return Sums(cells, totals, sum(counts), sum(costs))
+        return Sums(cells, totals, sum(counts))
 
     waiting, size = [], 0
     for part in parts:

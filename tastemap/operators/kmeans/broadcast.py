@@ -4,7 +4,7 @@ import functools
 import itertools
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +16,22 @@ from tastemap.kernels.arrays import columns, sum_by_key
 from tastemap.kernels.kmeans import Block, Models, Sums, add_up, advance
 from tastemap.operators.kmeans.settings import KMeansSettings, Outcome, Trial
 from tastemap.session import concurrently
+from tastemap.sources.tables import small_table
 
 # Non-zeros in one block of vectors.
 BLOCK_ENTRIES = 1_000_000
 # Small models are stacked into one matrix, up to this many of them and this many coordinates.
 STACK_MODELS = 25
 STACK_CELLS = 500_000
-LANES = 2
 # The blocks' sums are collected without a shuffle while all together they are this small.
-DIRECT_CELLS = 1_000_000
+DIRECT_CELLS = 4_000_000
 
 _MESSAGES = "stack int, body binary"
 
 
-def max_model_size(k: int, width: int, n_entries: int) -> int:
-    """A mean has no more non-zeros than its members, and an empty centre keeps what it had."""
-    return min(k * width, 2 * n_entries)
+def model_size(k: int, dim_counts: np.ndarray) -> int:
+    """The most coordinates that k means can have, given how many vectors have each dimension."""
+    return max(int(np.minimum(dim_counts, k).sum()), 1)
 
 
 def _as_models(centers: pa.Table, dims: np.ndarray) -> tuple[np.ndarray, Models]:
@@ -39,7 +39,7 @@ def _as_models(centers: pa.Table, dims: np.ndarray) -> tuple[np.ndarray, Models]
     cluster_of, dim, coords = columns(centers, "cluster_id", "dim", "coord")
     cluster_ids, slot = np.unique(cluster_of, return_inverse=True)
     listed = sum_by_key(np.searchsorted(dims, dim) * len(cluster_ids) + slot, coords)
-    return cluster_ids, Models(len(cluster_ids), np.array([np.nan]), np.array([True]), *listed)
+    return cluster_ids, Models(len(cluster_ids), None, np.array([True]), *listed)
 
 
 def assign(vectors: DataFrame, centers: DataFrame) -> DataFrame:
@@ -80,17 +80,30 @@ def _opened(messages: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
             yield stack, pickle.loads(body.as_buffer())
 
 
-class BroadcastTrainer:
-    """Caches ``id, fold, dim, value`` as blocks of whole vectors, until it is closed."""
+def _block_sums(models: Models, side: Callable[..., Block]) -> Sums:
+    return side(models.held_out, validates=False).sums(models)
+
+
+def _block_costs(models: Models, side: Callable[..., Block]) -> list[np.ndarray]:
+    return [side(models.held_out, validates=each).costs(models) for each in (False, True)]
 
-    def __init__(self, vectors: DataFrame, dims: np.ndarray, n_entries: int, settings: KMeansSettings):
-        self._spark = vectors.sparkSession
-        self._dims, self._n_entries, self._settings = dims, n_entries, settings
-        self._cores = self._spark.sparkContext.defaultParallelism
-        self._n_blocks = max(self._cores, math.ceil(n_entries / BLOCK_ENTRIES))
+
+class BroadcastTrainer:
+    """Caches ``id, fold, dim, value`` as blocks of whole vectors, until it is closed.
+
+    Every block pays for receiving every model. With many models to fit, it is therefore cheaper to
+    fill the cores with several ``lanes`` of concurrent jobs than with ever smaller blocks.
+    """
+
+    def __init__(self, vectors: DataFrame, usage: pa.Table, settings: KMeansSettings, lanes: int):
+        self._spark, self._settings, self._lanes = vectors.sparkSession, settings, lanes
+        self._dims, dim_counts = columns(usage.sort_by("dim"), "dim", "count")
+        self._model_size = functools.cache(functools.partial(model_size, dim_counts=dim_counts))
+        cores_per_lane = self._spark.sparkContext.defaultParallelism / lanes
+        self._n_blocks = math.ceil(max(cores_per_lane, dim_counts.sum() / BLOCK_ENTRIES))
         self._blocks = (
             vectors.repartition(self._n_blocks, "id")
-            .groupBy("id", F.col("fold").cast("double").alias("fold"))
+            .groupBy("id", "fold")
             .agg(F.collect_list("dim").alias("dims"), F.collect_list("value").alias("values"))
             .persist()
         )
@@ -103,88 +116,91 @@ class BroadcastTrainer:
         return self._centers(self._converge({0: models})[0], 0, cluster_ids)
 
     def run(self, trials: Sequence[Trial]) -> Iterator[Outcome]:
-        """Fit all trials, in waves of as many as the broadcast limit allows.
-
-        Several waves run side by side, so that some compute while others pass centres around.
-        """
-        room = max(self._settings.broadcast_cells // self._max_size(max(t.k for t in trials)), 1)
-        lanes = min(LANES, room, math.ceil(len(trials) / STACK_MODELS))
+        """Fit all trials, in waves of as many as the broadcast limit allows."""
+        trials = sorted(trials, key=lambda trial: (trial.held_out or 0, trial.k))
+        room = self._settings.broadcast_cells // self._model_size(max(t.k for t in trials))
+        lanes = min(self._lanes, room)
         n_waves = lanes * math.ceil(len(trials) / (room - room % lanes))
-        trials = sorted(trials, key=lambda trial: trial.k)
-        waves = filter(None, (trials[at::n_waves] for at in range(n_waves)))
+        waves = itertools.batched(trials, math.ceil(len(trials) / n_waves))
         for abreast in itertools.batched(waves, lanes):
-            for outcomes in concurrently(*(functools.partial(self._run_wave, w) for w in abreast)):
-                yield from outcomes
+            seeds = self._fetch({id_ for wave in abreast for t in wave for id_ in t.seed_ids})
+            runs = (functools.partial(self._run_wave, wave, seeds) for wave in abreast)
+            yield from itertools.chain(*concurrently(*runs))
 
-    def _max_size(self, k: int) -> int:
-        return max_model_size(k, len(self._dims), self._n_entries)
-
-    def _run_wave(self, trials: Sequence[Trial]) -> list[Outcome]:
+    def _run_wave(self, trials: Sequence[Trial], seeds: dict) -> list[Outcome]:
         groups = dict(enumerate(self._stack_up(trials)))
-        seeds = self._fetch({seed for trial in trials for seed in trial.seed_ids})
         stacks = self._converge({at: self._start(group, seeds) for at, group in groups.items()})
-        frozen = {at: m._replace(moving=np.zeros_like(m.moving)) for at, m in stacks.items()}
+        costs = self._pass(stacks, _block_costs, lambda _, parts: sum(map(np.array, parts)))
         outcomes = []
-        for at, (_, costs) in sorted(self._step(frozen).items()):
-            for model, trial in enumerate(groups[at]):
+        for at, group in groups.items():
+            for model, (trial, *own_costs) in enumerate(zip(group, *costs[at])):
                 centers = functools.partial(self._centers, stacks[at], model, np.arange(trial.k))
-                outcomes.append(Outcome(trial, *costs[:, model].tolist(), centers))
+                outcomes.append(Outcome(trial, *own_costs, centers))
         return outcomes
 
     def _stack_up(self, trials: Sequence[Trial]) -> Iterator[Sequence[Trial]]:
-        for k, alike in itertools.groupby(trials, lambda trial: trial.k):
-            height = min(STACK_CELLS // self._max_size(k), STACK_MODELS)
+        for (_, k), alike in itertools.groupby(trials, lambda trial: (trial.held_out, trial.k)):
+            height = min(STACK_CELLS // self._model_size(k), STACK_MODELS)
             yield from itertools.batched(alike, max(height, 1))
 
     def _fetch(self, ids: set[int]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        wanted = self._spark.createDataFrame(pa.table({"id": pa.array(ids, pa.int64())}))
-        found = columns(self._blocks.join(F.broadcast(wanted), "id").toArrow(), "id", "dims", "values")
-        return {id_: (np.searchsorted(self._dims, dims), values) for id_, dims, values in zip(*found)}
+        """The dimensions and values of the vectors that start as centres."""
+        wanted = F.broadcast(small_table(self._spark, zip(ids), "id long"))
+        found = zip(*columns(self._blocks.join(wanted, "id").toArrow(), "id", "dims", "values"))
+        return {id_: (np.searchsorted(self._dims, dims), values) for id_, dims, values in found}
 
     @staticmethod
     def _start(trials: Sequence[Trial], seeds: dict) -> Models:
-        dims, values = zip(*(seeds[seed] for trial in trials for seed in trial.seed_ids))
+        dims, values = zip(*(seeds[id_] for trial in trials for id_ in trial.seed_ids))
         cells = np.concatenate([own * len(dims) + slot for slot, own in enumerate(dims)])
-        held_out = np.array([trial.held_out for trial in trials], float)
-        moving = np.ones(len(trials), bool)
-        return Models(trials[0].k, held_out, moving, *sum_by_key(cells, np.concatenate(values)))
+        listed = sum_by_key(cells, np.concatenate(values))
+        return Models(trials[0].k, trials[0].held_out, np.ones(len(trials), bool), *listed)
 
     def _converge(self, stacks: dict[int, Models]) -> dict[int, Models]:
+        tolerance = self._settings.tolerance
+
+        def move(models: Models, parts: Iterator[tuple]) -> Models:
+            return advance(models, add_up(map(Sums._make, parts)), tolerance)
+
         for _ in range(self._settings.iterations):
             moving = {at: models for at, models in stacks.items() if models.moving.any()}
             if not moving:
                 break
-            stacks = stacks | {at: models for at, (models, _) in self._step(moving).items()}
+            moved = self._pass(moving, _block_sums, move)
+            stacks = stacks | {at: Models(*models) for at, models in moved.items()}
         return stacks
 
-    def _step(self, stacks: dict[int, Models]) -> dict[int, tuple[Models, np.ndarray]]:
-        """One pass over the vectors: each stack's next centres, and the costs of its present ones."""
-        dims, tolerance = self._dims, self._settings.tolerance
-        size = sum(len(models.moving) * self._max_size(models.k) for models in stacks.values())
-        shared = self._spark.sparkContext.broadcast({at: tuple(m) for at, m in stacks.items()})
+    def _pass(self, stacks: dict[int, Models], measure: Callable, combine: Callable) -> dict:
+        """One Spark job: ``measure`` each stack on each block, and ``combine`` each stack's parts."""
+        plain = {at: tuple(models) for at, models in stacks.items()}
+        shared = self._spark.sparkContext.broadcast((self._dims, plain))
+
+        def on_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (batches := list(batches)):
+                return
+            vectors, (dims, stacks) = pa.Table.from_batches(batches), shared.value
+
+            @functools.lru_cache(maxsize=2)
+            def side(fold: int | None, validates: bool) -> Block:
+                in_fold = vectors["fold"].to_numpy() == fold
+                return Block(vectors.filter(in_fold == validates), dims)
 
-        def sum_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                vectors = pa.Table.from_batches(batches)
-                block, folds = Block(vectors, dims), vectors["fold"].to_numpy()
-                for at, models in shared.value.items():
-                    yield _message(at, *block.sums(Models(*models), folds))
+            for at, models in stacks.items():
+                yield _message(at, *measure(Models(*models), side))
 
-        def move_centers(messages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def on_parts(messages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _, stacks = shared.value
             for at, parts in itertools.groupby(_opened(messages), lambda message: message[0]):
-                sums = add_up(Sums(*body) for _, body in parts)
-                moved = advance(Models(*shared.value[at]), sums, tolerance)
-                yield _message(at, sums.costs, *moved)
+                yield _message(at, *combine(Models(*stacks[at]), (body for _, body in parts)))
 
+        size = sum(len(models.moving) * self._model_size(models.k) for models in stacks.values())
         try:
-            sums = self._blocks.mapInArrow(sum_block, _MESSAGES)
+            parts = self._blocks.mapInArrow(on_block, _MESSAGES)
             if size * self._n_blocks <= DIRECT_CELLS:
-                moved = move_centers(sums.toArrow().sort_by("stack").to_batches())
-            else:
-                by_stack = sums.repartitionById(min(len(stacks), self._cores), "stack")
-                moved = by_stack.sortWithinPartitions("stack").mapInArrow(move_centers, _MESSAGES)
-                moved = moved.toArrow().to_batches()
-            return {at: (Models(*models), costs) for at, (costs, *models) in _opened(moved)}
+                return dict(_opened(on_parts(parts.toArrow().sort_by("stack").to_batches())))
+            by_stack = parts.repartitionById(min(len(stacks), self._n_blocks), "stack")
+            combined = by_stack.sortWithinPartitions("stack").mapInArrow(on_parts, _MESSAGES)
+            return dict(_opened(combined.toArrow().to_batches()))
         finally:
             shared.destroy()
 

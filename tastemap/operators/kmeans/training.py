@@ -17,6 +17,9 @@ from tastemap.session import concurrently
 from tastemap.sources.tables import small_table
 from tastemap.sources.workspace import materialize
 
+# Cross-validation has models enough to keep this many Spark jobs going at once.
+VALIDATION_LANES = 3
+
 
 def assign(
     vectors: DataFrame, centers: DataFrame, settings: KMeansSettings = KMeansSettings()
@@ -85,7 +88,7 @@ class Validation(contextlib.AbstractContextManager):
         self._spark = vectors.sparkSession
         self._starts, self._trainer = concurrently(
             lambda: FixedStarts(folds, max_k) if fixed_start else RandomStarts(vectors, max_k, settings),
-            lambda: _trainer(vectors, max_k, settings),
+            lambda: _trainer(vectors, max_k, settings, lanes=VALIDATION_LANES),
         )
 
     def __exit__(self, *error: object) -> None:
@@ -106,16 +109,19 @@ def _unfolded(vectors: DataFrame) -> DataFrame:
 
 
 def _trainer(
-    vectors: DataFrame, max_k: int, settings: KMeansSettings, centers: DataFrame | None = None
+    vectors: DataFrame,
+    max_k: int,
+    settings: KMeansSettings,
+    centers: DataFrame | None = None,
+    lanes: int = 1,
 ) -> broadcast.BroadcastTrainer | joined.JoinTrainer:
     """The broadcast trainer if both the dimensions and the largest possible model are small."""
     dims = vectors.select("dim")
     if centers is not None:
         dims = dims.union(centers.select("dim"))
     max_width = settings.broadcast_cells // 8
-    usage = dims.groupBy("dim").count().limit(max_width + 1).toArrow().sort_by("dim")
-    n_entries = int(usage["count"].to_numpy().sum())
-    size = broadcast.max_model_size(max_k, len(usage), n_entries)
+    usage = dims.groupBy("dim").count().limit(max_width + 1).toArrow()
+    size = broadcast.model_size(max_k, usage["count"].to_numpy())
     if len(usage) > max_width or size > settings.broadcast_cells:
         return joined.JoinTrainer(vectors, settings)
-    return broadcast.BroadcastTrainer(vectors, usage["dim"].to_numpy(), n_entries, settings)
+    return broadcast.BroadcastTrainer(vectors, usage, settings, lanes)

@@ -24,7 +24,7 @@ PIECE_SIZE = 8192
 
 
 def similar_vectors(
-    vectors: DataFrame, n: int = defaults.LIST_LENGTH, probes: int = 8, fan_out: int = 128
+    vectors: DataFrame, n: int = defaults.LIST_LENGTH, probes: int = 10, fan_out: int = 256
 ) -> DataFrame:
     """``id, rank, match_id, distance`` for about the ``n`` nearest other vectors of each vector.
 
@@ -44,11 +44,19 @@ def similar_vectors(
     visits = rows.select("id", F.lit(0).cast("long").alias("match_id"), F.lit(1).alias("rank"))
     for level in range(n_levels, 0, -1):
         leaders = candidates.where(is_original & (F.col("fingerprint") % fan_out**level == 0))
-        # More cells than matches are visited, each with its leader in it, so no list falls short.
+        # Every cell holds at least its leader, so visiting more than n fills any list.
         beam = max(probes, n + 1)
         visits = materialize(_nearest(_search(rows, visits, leaders, beam, n_entries), beam))
     matches = _search(rows, visits, candidates, n + 1, n_entries or 0)
-    return _nearest(matches.where(F.col("id") != F.col("match_id")), n)
+    nearest = _nearest(matches.where(F.col("id") != F.col("match_id")), n)
+    return _nearest(_both_ways(nearest), n) if n_levels else nearest
+
+
+def _both_ways(matches: DataFrame) -> DataFrame:
+    """Offer each match to its other side too, which may have missed it."""
+    ends = F.create_map("id", "match_id", "match_id", "id")
+    mirrored = matches.select(F.explode(ends).alias("id", "match_id"), "distance")
+    return mirrored.groupBy("id", "match_id").agg(F.min("distance").alias("distance"))
 
 
 def _nearest(matches: DataFrame, n: int) -> DataFrame:

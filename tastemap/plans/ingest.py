@@ -5,6 +5,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemap import jobs
 from tastemap.operators import catalog
 from tastemap.plans.dataset import Dataset
 from tastemap.sources import formats
@@ -24,27 +25,22 @@ def read_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The well-formed lines of the ratings file as a typed table, repeats and all."""
-    store = Store(spark, out_dir)
-    log = Loader(store, strict).rating_log(table_path(data_dir, "rating_lines"))
-    return store.publish("ratings", log.drop("line_no"))
+    return jobs.load_ratings_file(spark, table_path(data_dir, "rating_lines"), out_dir, strict)
 
 
 def read_items(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The titles file as a lookup from item to its last title."""
-    store = Store(spark, out_dir)
-    titles = Loader(store, strict).titles(table_path(data_dir, "title_lines"))
-    return store.publish("item_titles", titles)
+    return jobs.load_titles_file(spark, table_path(data_dir, "title_lines"), out_dir, strict)
 
 
 def read_item_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The LibSVM feature file as one row per listed weight, with the width of the vectors."""
-    store = Store(spark, out_dir)
-    vectors = Loader(store, strict).features(table_path(data_dir, "feature_lines"))
-    entries = store.publish("item_features", vectors).select("item_id", F.inline_outer("features"))
+    vectors = jobs.load_features_file(spark, table_path(data_dir, "feature_lines"), out_dir, strict)
+    entries = vectors.select("item_id", F.inline_outer("features"))
     width = entries.agg(F.coalesce(F.max("feature_no"), F.lit(0)))
     return entries.withColumn("width", width.scalar())
 

@@ -1,6 +1,7 @@
 """Path lookups through Hadoop, so that they work on every file system Spark can read."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -15,10 +16,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a glob pattern or a plain path."""
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a plain path or a glob pattern."""
     system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    return bool(system.globStatus(location))
+
+
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern, last first, fetched only as far as they are read."""
+    system, location = _locate(spark, pattern)
+    return (status.getPath().getName() for status in reversed(system.globStatus(location) or []))
 
 
 class TransientFolder:

@@ -7,9 +7,7 @@ at a time.
 """
 
 import functools
-import re
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +21,9 @@ from tastemap.sources.workspace import new_output_folder
 # An upserted table is folded into a new snapshot once this many batches lie on top of the last.
 COMPACT_AFTER = 16
 
-_COMMIT_FOLDER = re.compile(r"/(\d+)-(snapshot|batch)-([^/]*)$")
-
 Merge = Callable[[DataFrame], DataFrame]
 
 
-class Commit(NamedTuple):
-    number: int
-    kind: str
-    label: str
-    path: str
-
-
 class Table:
     """The latest snapshot in a folder, and the batches committed after it.
 
@@ -50,11 +39,11 @@ class Table:
         self._schema = None
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return bool(self._live_commits())
 
     def has(self, label: object) -> bool:
         """Whether a write with this label was committed."""
-        return any(commit.label == str(label) for commit in self._commits())
+        return files.exists(self.spark, f"{self.path}/*-{{snapshot,batch}}-{label}/_SUCCESS")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or its rows that match some key columns in ``only``."""
@@ -62,7 +51,7 @@ class Table:
         if not commits:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(commit.path for commit in commits))
+        rows = reader.parquet(*commits)
         columns = rows.columns
         needs_merge = self._merge is not None and len(commits) > 1
         if needs_merge:
@@ -73,7 +62,7 @@ class Table:
         return (self._merge(rows) if needs_merge else rows).select(columns)
 
     def replace(
-        self, rows: DataFrame, label: object = "", partition_by: Sequence[str] = ()
+        self, rows: DataFrame, label: object = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return it as stored."""
         self._write(rows, self._next_number(), "snapshot", label, partition_by)
@@ -82,16 +71,15 @@ class Table:
     def start_with(self, rows: DataFrame) -> None:
         """Write the first snapshot, unless an earlier run did."""
         if not self.exists():
-            self._write(rows, self._next_number(), "snapshot", "start")
+            self._write(rows, self._next_number(), "snapshot")
 
-    def add(self, rows: DataFrame, label: object = "") -> None:
+    def add(self, rows: DataFrame, label: object = None) -> None:
         """Append or upsert one batch, unless its ``label`` shows that it is in the table already."""
         self.add_all({label: rows})
 
     def add_all(self, batches: Mapping[object, DataFrame]) -> None:
         """Commit labelled batches whose order does not matter side by side."""
-        done = {commit.label for commit in self._commits()} - {""}
-        pending = [label for label in batches if str(label) not in done]
+        pending = [label for label in batches if label is None or not self.has(label)]
         writes = (
             functools.partial(self._write, batches[label], number, "batch", label)
             for number, label in enumerate(pending, self._next_number())
@@ -100,25 +88,28 @@ class Table:
         if self._merge and len(self._live_commits()) > COMPACT_AFTER:
             self.replace(self.read())
 
-    def _write(self, rows, number, kind, label, partition_by=()) -> None:
+    def _write(self, rows: DataFrame, number: int, kind: str, label=None, partition_by=()) -> None:
+        name = f"{number:08d}-{kind}" if label is None else f"{number:08d}-{kind}-{label}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        path = f"{self.path}/{number:08d}-{kind}-{label}"
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        writer.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
         self._schema = rows.schema
 
-    def _commits(self, marker: str = "/_SUCCESS") -> list[Commit]:
-        paths = (p.removesuffix(marker) for p in files.matching(self.spark, f"{self.path}/*{marker}"))
-        found = filter(None, map(_COMMIT_FOLDER.search, paths))
-        return sorted(Commit(int(name[1]), name[2], name[3], name.string) for name in found)
+    def _newest_first(self) -> Iterator[str]:
+        """The names of all writes, the unfinished ones included."""
+        return files.names_descending(self.spark, f"{self.path}/[0-9]*")
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
-        snapshots = [at for at, commit in enumerate(commits) if commit.kind == "snapshot"]
-        return commits[max(snapshots, default=0) :]
+    def _live_commits(self) -> list[str]:
+        """The folders of the finished writes back to the latest snapshot."""
+        commits = []
+        for name in self._newest_first():
+            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                commits.append(f"{self.path}/{name}")
+                if name.split("-")[1] == "snapshot":
+                    break
+        return commits
 
     def _next_number(self) -> int:
-        """One past every folder, the unfinished ones included."""
-        return max((commit.number for commit in self._commits(marker="")), default=0) + 1
+        return int(next(self._newest_first(), "0").split("-")[0]) + 1
 
 
 def newest_by(*key: str) -> Merge:

@@ -49,7 +49,7 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream that picks up its files as they arrive."""
     path = table_path(data_dir, name)
-    if not files.matching(spark, path):
+    if not files.exists(spark, path):
         raise FileNotFoundError(path)
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.

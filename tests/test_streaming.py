@@ -3,13 +3,12 @@
 import numpy as np
 import pytest
 
+from tastemap import jobs
 from tastemap.operators import features
 from tastemap.plans import ingest, neighbors, rating_log, rating_log_sql, streams, streams_sql
 from tastemap.plans.dataset import Dataset
 from tastemap.sources import formats
-from tastemap.sources.lines import stream_lines
 from tastemap.sources.store import Store, Table
-from tastemap.streaming.ratings import load_ratings
 from tests import odd_data
 from tests.support import assert_same_rows, dense, rows, run_sql, write_table
 
@@ -40,9 +39,9 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
         write_table(data / f"{arriving}.parquet" / "b.parquet", arriving, rest)
         write = Table._write
 
-        def write_and_crash(table, rows, number, *details):
-            write(table, rows, number, *details)
-            if details[1] != "":
+        def write_and_crash(table, batch, number, kind, label=None, partition_by=()):
+            write(table, batch, number, kind, label, partition_by)
+            if label is not None:
                 raise InterruptedError("crash after a labelled write")
 
         with monkeypatch.context() as patch:
@@ -84,7 +83,7 @@ def test_text_files_are_loaded_as_they_arrive(spark, tmp_path):
     # The broken line is made up for this test.
     for name, text in (("a.dat", "1::2::3::-3\n1::2\n"), ("b.dat", "1::2::3::-3\n4::5::0\n4::6::1")):
         (inbox / name).write_text(text)
-        loaded = load_ratings(stream_lines(spark, inbox), store).catch_up()
+        loaded = jobs.load_arriving_ratings(spark, inbox, store.folder)
     assert rows(loaded) == [(1, 2, 3.0, -3, 7), (1, 2, 3.0, -3, 7), (4, 6, 1.0, None, None)]
     assert rows(store.read("rejected_rating_lines")) == [("a.dat", "1::2", "too_few_fields")]
 
