@@ -61,13 +61,22 @@ def sum_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.nd
     """The distinct non-negative keys in ascending order, and the sum of each one's weights."""
     bits = len(keys).bit_length()
     if keys.max(initial=0) >> (63 - bits):
-        order = np.argsort(keys)
-    else:
-        # Sorting keys with their positions in the low bits is several times faster than argsort.
-        order = np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+        return _sum_in_order(keys, weights, np.argsort(keys))
+    # Sorting keys with their positions in the low bits is several times faster than argsort.
+    return _sum_in_order(keys, weights, np.sort(keys << bits | np.arange(len(keys))) & ~(-1 << bits))
+
+
+def merge_sums(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`sum_by_key` over pairs of keys and weights that each are in order already."""
+    keys, weights = map(np.concatenate, zip(*parts))
+    return _sum_in_order(keys, weights, np.argsort(keys, kind="stable"))
+
+
+def _sum_in_order(keys: np.ndarray, weights: np.ndarray, order: np.ndarray) -> tuple:
     keys = keys.take(order)
-    starts = run_bounds(keys)[:-1]
-    return keys.take(starts), np.add.reduceat(weights.take(order), starts)
+    is_first = np.diff(keys, prepend=-1) != 0
+    totals = np.bincount(is_first.cumsum(), weights.take(order))[1:]
+    return keys.take(is_first.nonzero()[0]), totals
 
 
 def smallest(count: int, values: np.ndarray, ties: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tastemap.kernels.arrays import flattened, spans, sum_by_key
+from tastemap.kernels.arrays import flattened, merge_sums, spans, sum_by_key
 
 # Squared distances that agree this closely are a tie that floating point has blurred.
 TIE_TOLERANCE = 1e-12
@@ -137,9 +137,8 @@ def add_up(parts: Iterable[Sums]) -> Sums:
     """The sum of any number of parts, holding only a bounded share of them at a time."""
 
     def merged(some: list[Sums]) -> Sums:
-        cells, totals, counts = zip(*some)
-        cells, totals = sum_by_key(np.concatenate(cells), np.concatenate(totals))
-        return Sums(cells, totals, sum(counts))
+        listed = merge_sums(*((part.cells, part.totals) for part in some))
+        return Sums(*listed, sum(part.counts for part in some))
 
     waiting, size = [], 0
     for part in parts:
@@ -154,12 +153,7 @@ def advance(models: Models, sums: Sums, tolerance: float) -> Models:
     """Move each centre that has members to their mean. A model stops once none moves far."""
     stays = sums.counts[models.locate(models.cells)[1]] == 0
     means = sums.totals / sums.counts[models.locate(sums.cells)[1]]
-    cells, coords = sum_by_key(
-        np.concatenate((sums.cells, models.cells[stays])),
-        np.concatenate((means, models.coords[stays])),
-    )
-    either, steps = sum_by_key(
-        np.concatenate((cells, models.cells)), np.concatenate((coords, -models.coords))
-    )
+    cells, coords = merge_sums((sums.cells, means), (models.cells[stays], models.coords[stays]))
+    either, steps = merge_sums((cells, coords), (models.cells, -models.coords))
     shifts = np.bincount(models.locate(either)[1], steps**2, models.n_slots).reshape(-1, models.k)
     return models._replace(moving=shifts.max(axis=1) > tolerance**2, cells=cells, coords=coords)

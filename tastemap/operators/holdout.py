@@ -18,6 +18,7 @@ from tastemap.operators.neighbors import NeighborSearch
 from tastemap.operators.ordering import top_per_group
 from tastemap.operators.rating_index import SearchLimits
 from tastemap.operators.ratings import PAIR
+from tastemap.session import concurrently
 from tastemap.sources.tables import small_table
 from tastemap.sources.workspace import materialize
 
@@ -62,10 +63,19 @@ class Holdout:
         n_hidden: int = defaults.HIDDEN_PER_USER,
         limits: SearchLimits = SearchLimits(),
     ):
-        self._limits = limits
-        self._rows = materialize(hide_ratings(histories, n_hidden, keep_others=False))
-        self.hidden = self._rows.where("is_hidden").select(*PAIR, "actual")
-        self.visible = self._rows.where("NOT is_hidden").select(*PAIR, "rating")
+        self._histories, self._n_hidden, self._limits = histories, n_hidden, limits
+
+    @functools.cached_property
+    def _rows(self) -> DataFrame:
+        return materialize(hide_ratings(self._histories, self._n_hidden, keep_others=False))
+
+    @property
+    def hidden(self) -> DataFrame:
+        return self._rows.where("is_hidden").select(*PAIR, "actual")
+
+    @property
+    def visible(self) -> DataFrame:
+        return self._rows.where("NOT is_hidden").select(*PAIR, "rating")
 
     def histories(self, mask: str = "zero") -> DataFrame:
         """What the users search with. Dropped ratings leave a null item, so no user disappears."""
@@ -84,10 +94,14 @@ class Holdout:
 
         Ratings are hidden only in their owner's search: as a neighbour, everyone has them all.
         """
+        hidden, search = concurrently(
+            lambda: self.hidden, lambda: NeighborSearch(ratings, max(ks), self._limits)
+        )
         searches = [(self.histories(mask), penalty) for mask, penalty in variants]
-        lists = NeighborSearch(ratings, max(ks), self._limits).nearest_for_variants(searches, pad=True)
+        lists = search.nearest_for_variants(searches, pad=True)
+
         own = F.sort_array(F.collect_list(F.struct("item_id", "actual")))
-        questions = self.hidden.groupBy("user_id").agg(
+        questions = hidden.groupBy("user_id").agg(
             own["item_id"].alias("item_ids"), own["actual"].alias("actuals")
         )
         requests = lists.withColumn("neighbor_ids", F.col("neighbors.neighbor_id")).drop("neighbors")
@@ -104,7 +118,7 @@ class Holdout:
         )
         if oversized is None:
             return guesses
-        pairs = self.hidden.join(oversized, "user_id").join(lists.drop("neighbors"), "user_id")
+        pairs = hidden.join(oversized, "user_id").join(lists.drop("neighbors"), "user_id")
         return guesses.unionByName(scoring.predict(pairs, lists, ratings, ks))
 
     def _voters(self, ratings: DataFrame) -> LookupTable:

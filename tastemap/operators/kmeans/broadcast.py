@@ -24,7 +24,7 @@ BLOCK_ENTRIES = 1_000_000
 STACK_MODELS = 25
 STACK_CELLS = 500_000
 # The blocks' sums are collected without a shuffle while all together they are this small.
-DIRECT_CELLS = 4_000_000
+DIRECT_CELLS = 3_000_000
 
 _MESSAGES = "stack int, body binary"
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.joins import per_cluster
@@ -10,7 +10,7 @@ from tastemap.functions.numbers import squared
 from tastemap.kernels.kmeans import TIE_TOLERANCE
 from tastemap.operators.kmeans.settings import KMeansSettings, Outcome, Trial
 from tastemap.sources.tables import small_table
-from tastemap.sources.workspace import materialize
+from tastemap.sources.workspace import materialize, scratch_scope
 
 
 def assign(vectors: DataFrame, centers: DataFrame) -> DataFrame:
@@ -76,11 +76,12 @@ class JoinTrainer:
 
     def refine(self, centers: DataFrame, held_out: int | None = None) -> DataFrame:
         vectors = self._vectors.where(~self._in_fold(held_out))
-        for _ in range(self._settings.iterations):
-            before, centers = centers, materialize(_member_means(vectors, centers))
-            if _largest_shift(before, centers) <= self._settings.tolerance:
-                break
-        return centers
+        with scratch_scope(vectors.sparkSession) as keep:
+            for _ in range(self._settings.iterations):
+                before, centers = centers, materialize(_member_means(vectors, centers))
+                if _largest_shift(before, centers) <= self._settings.tolerance:
+                    break
+            return keep(centers)
 
     def run(self, trials: Sequence[Trial]) -> Iterator[Outcome]:
         return map(self._run_one, trials)
@@ -96,5 +97,5 @@ class JoinTrainer:
         return Outcome(trial, *members.agg(*costs).first(), lambda: centers)
 
     @staticmethod
-    def _in_fold(fold: int | None):
+    def _in_fold(fold: int | None) -> Column:
         return F.lit(False) if fold is None else F.col("fold").eqNullSafe(fold)

@@ -16,6 +16,11 @@ class KMeansSettings(NamedTuple):
     broadcast_cells: int = 48_000_000
     """The most coordinates ever broadcast or collected at once. Larger models stay in tables."""
 
+    @property
+    def broadcast_rows(self) -> int:
+        """The same limit for table rows, which weigh several times more than packed coordinates."""
+        return self.broadcast_cells // 8
+
 
 class Trial(NamedTuple):
     """One fit: the fold that it leaves out, if any, and the vectors that start as its centres."""

@@ -28,7 +28,7 @@ def assign(
     size = centers.count()
     if not size:
         raise NotEnoughDataError("There is no centre to assign to.")
-    way = broadcast if size <= settings.broadcast_cells else joined
+    way = broadcast if size <= settings.broadcast_rows else joined
     return way.assign(vectors, centers)
 
 
@@ -119,9 +119,8 @@ def _trainer(
     dims = vectors.select("dim")
     if centers is not None:
         dims = dims.union(centers.select("dim"))
-    max_width = settings.broadcast_cells // 8
-    usage = dims.groupBy("dim").count().limit(max_width + 1).toArrow()
+    usage = dims.groupBy("dim").count().limit(settings.broadcast_rows + 1).toArrow()
     size = broadcast.model_size(max_k, usage["count"].to_numpy())
-    if len(usage) > max_width or size > settings.broadcast_cells:
+    if len(usage) > settings.broadcast_rows or size > settings.broadcast_cells:
         return joined.JoinTrainer(vectors, settings)
     return broadcast.BroadcastTrainer(vectors, usage, settings, lanes)

@@ -104,13 +104,18 @@ class NeighborRecommender:
     def recommend(
         self,
         users: DataFrame | None = None,
-        n: int = defaults.LIST_LENGTH,
+        n: int | None = defaults.LIST_LENGTH,
         penalty: float = defaults.OVERLAP_PENALTY,
         pad: bool = False,
         exclude_seen: bool = False,
     ) -> DataFrame:
-        """The ``n`` best items of ``users``, or of everyone, as judged by their nearest users."""
-        histories = ratings_of(self.search.ratings, users)
+        """The ``n`` best items of ``users``, or of everyone, as judged by their nearest users.
+
+        With ``n=None``, all items that their neighbours rated are scored and none is ranked.
+        """
+        histories = self.search.ratings
+        if users is not None:
+            histories = materialize(ratings_of(histories, users))
         lists = self.search.nearest(histories, penalty, pad)
         return self.scorer.score(lists, n, histories if exclude_seen else None)
 

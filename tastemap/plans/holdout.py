@@ -116,15 +116,16 @@ def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbour, segment and factorisation models and a constant guess, on the same ratings."""
     data = Dataset(spark, data_dir)
     split = Holdout(data.requester_ratings())
+    hidden = split.hidden
 
     def trained_guesses() -> dict[str, DataFrame]:
-        trainer = FactorizationTrainer(materialize(data.ratings.join(split.hidden, PAIR, "left_anti")))
-        constant = split.hidden.withColumn("predicted", F.lit(trainer.mean).cast("double"))
-        return {"mean": constant, "als": trainer.fit().predict(split.hidden)}
+        trainer = FactorizationTrainer(materialize(data.ratings.join(hidden, PAIR, "left_anti")))
+        constant = hidden.withColumn("predicted", F.lit(trainer.mean).cast("double"))
+        return {"mean": constant, "als": trainer.fit().predict(hidden)}
 
     knn, centroid, trained = concurrently(
         lambda: materialize(split.neighbor_predictions(data.ratings, [defaults.NEIGHBORS])),
         lambda: materialize(_centroid_predictions(data, split)),
         trained_guesses,
     )
-    return holdout.compare_models(split.hidden, {"knn": knn, "centroid": centroid, **trained})
+    return holdout.compare_models(hidden, {"knn": knn, "centroid": centroid, **trained})

@@ -43,7 +43,7 @@ class Table:
 
     def has(self, label: object) -> bool:
         """Whether a write with this label was committed."""
-        return files.exists(self.spark, f"{self.path}/*-{{snapshot,batch}}-{label}/_SUCCESS")
+        return files.exists(self.spark, f"{self.path}/*-{{snapshot,append,upsert}}-{label}/_SUCCESS")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or its rows that match some key columns in ``only``."""
@@ -51,9 +51,11 @@ class Table:
         if not commits:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*commits)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in commits))
         columns = rows.columns
-        needs_merge = self._merge is not None and len(commits) > 1
+        needs_merge = len(commits) > 1 and _kind(commits[0]) == "upsert"
+        if needs_merge and self._merge is None:
+            raise ValueError(f"{self.path} holds upserts, so it must be opened with their merge rule.")
         if needs_merge:
             folder = F.substring_index("_metadata.file_path", "/", -2)
             rows = rows.withColumn("commit_no", F.substring_index(folder, "-", 1).cast("long"))
@@ -80,8 +82,9 @@ class Table:
     def add_all(self, batches: Mapping[object, DataFrame]) -> None:
         """Commit labelled batches whose order does not matter side by side."""
         pending = [label for label in batches if label is None or not self.has(label)]
+        kind = "upsert" if self._merge else "append"
         writes = (
-            functools.partial(self._write, batches[label], number, "batch", label)
+            functools.partial(self._write, batches[label], number, kind, label)
             for number, label in enumerate(pending, self._next_number())
         )
         concurrently(*writes)
@@ -99,12 +102,12 @@ class Table:
         return files.names_descending(self.spark, f"{self.path}/[0-9]*")
 
     def _live_commits(self) -> list[str]:
-        """The folders of the finished writes back to the latest snapshot."""
+        """The names of the finished writes, newest first, back to the latest snapshot."""
         commits = []
         for name in self._newest_first():
             if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                commits.append(f"{self.path}/{name}")
-                if name.split("-")[1] == "snapshot":
+                commits.append(name)
+                if _kind(name) == "snapshot":
                     break
         return commits
 
@@ -112,6 +115,10 @@ class Table:
         return int(next(self._newest_first(), "0").split("-")[0]) + 1
 
 
+def _kind(commit_name: str) -> str:
+    return commit_name.split("-")[1]
+
+
 def newest_by(*key: str) -> Merge:
     """The plain upsert rule: for each key, the row of the latest commit wins."""
 

@@ -2,9 +2,10 @@
 
 import contextlib
 import contextvars
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,12 +41,16 @@ def _scratch(spark: SparkSession) -> TransientFolder:
 
 
 @contextlib.contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard on exit all that was materialized inside, as a long-lived stream has to."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard on exit all that was materialized inside, as streams and long loops have to.
+
+    Yields a version of :func:`materialize` for a result that has to outlive the scope.
+    """
+    keep = functools.partial(contextvars.copy_context().run, materialize)
     folder = TransientFolder(spark, shared_folder(spark))
     outer = _scoped_scratch.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scoped_scratch.reset(outer)
         folder.discard()

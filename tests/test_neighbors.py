@@ -54,8 +54,9 @@ def test_recommendations_by_hand(hand_ratings):
     assert rows(model.recommend(user, exclude_seen=True), "rank", "item_id") == [(1, 5), (2, 4)]
 
 
-def test_holdout_errors_by_hand(hand_ratings):
-    split = Holdout(hand_ratings.where("user_id = 1"), n_hidden=1)
+@pytest.mark.parametrize("block_work", [1000, 1], ids=["in blocks", "by plain joins"])
+def test_holdout_errors_by_hand(hand_ratings, block_work):
+    split = Holdout(hand_ratings.where("user_id = 1"), 1, SearchLimits(block_work=block_work))
     errors = split.neighbor_errors(hand_ratings, [2, 3], [Variant("zero"), Variant("drop")])
     assert rows(errors, "mask", "k", "n_predicted", "mse", "carry_mse") == [
         ("drop", 2, 1, 0.25, 0.25),
