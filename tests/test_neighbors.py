@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators import holdout, selection
+from tastemap.operators.approximate_graph import active_users, approximate_lists
 from tastemap.operators.holdout import Holdout, Variant
 from tastemap.operators.neighbors import NeighborSearch, edges, mutual_edges
 from tastemap.operators.rating_index import SearchLimits
 from tastemap.operators.scoring import ItemScorer, NeighborRecommender
-from tastemap.operators.shortlists import approximate_edges
 from tastemap.sources.tables import small_table
 from tests import brute_force
 from tests.support import RATING_SCHEMA, rows, session_settings
@@ -124,7 +124,8 @@ def test_approximate_graph_has_exact_distances_and_most_true_neighbors(spark):
         for user in range(400)
     }
     ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
-    graph = rows(approximate_edges(ratings, k=16, panel_size=48, limits=SearchLimits(hot_size=250)))
+    graph = rows(edges(approximate_lists(ratings, k=16)).drop("mse"))
+    assert active_users(NeighborSearch(ratings, 16), 5, 0.85).count() < 0.7 * len(histories)
 
     hits = 0
     for user in histories:
