@@ -47,7 +47,9 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(parameter.name)
             elif parameter.name != "settings":
                 kind = str if parameter.name == "out_dir" else _setting
-                command.add_argument(option, type=kind, default=parameter.default, help="%(default)s")
+                command.add_argument(
+                    option, type=kind, default=parameter.default, help="%(default)s"
+                )
     return parser
 
 

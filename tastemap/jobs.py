@@ -1,8 +1,8 @@
 """The recommenders from end to end: raw files in, published tables out.
 
 Every job takes the paths of its input files (see :func:`tastemap.sources.lines.read_lines`) and
-writes its tables to ``out_dir``, where a batch job's rerun replaces them. Malformed lines are set aside in
-``rejected_*_lines`` tables there, or fail the job if it is ``strict``.
+writes its tables to ``out_dir``, where a batch job's rerun replaces them. Malformed lines are set
+aside in ``rejected_*_lines`` tables there, or fail the job if it is ``strict``.
 """
 
 import functools
@@ -18,7 +18,7 @@ from tastemap import defaults
 from tastemap.operators import catalog, content, features, holdout, kmeans, selection, splits
 from tastemap.operators.factorization import FactorizationTrainer
 from tastemap.operators.kmeans import KMeansSettings
-from tastemap.operators.ratings import PAIR, profile
+from tastemap.operators.ratings import PAIR, profile, ratings_of
 from tastemap.operators.scoring import NeighborRecommender
 from tastemap.operators.vectors import as_item_centers, as_user_centers, user_vectors
 from tastemap.session import concurrently
@@ -57,7 +57,7 @@ def load_features_file(
 
 
 def load_arriving_ratings(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
-    """Append the positive ratings in the new text files of a folder to ``ratings``, exactly once."""
+    """Append the positive ratings in a folder's new text files to ``ratings``, exactly once."""
     return load_ratings(stream_lines(spark, inbox), Store(spark, out_dir)).catch_up()
 
 
@@ -81,9 +81,10 @@ def recommend_from_neighbors(
     """
     store = Store(spark, out_dir)
     load = Loader(store, strict)
-    ratings, titles = concurrently(lambda: load.ratings(ratings_path), lambda: load.titles(titles_path))
-    if users is not None and not isinstance(users, DataFrame):
-        users = small_table(spark, zip(users), "user_id long")
+    ratings, titles = concurrently(
+        lambda: load.ratings(ratings_path), lambda: load.titles(titles_path)
+    )
+    users = _user_table(spark, users)
     best = NeighborRecommender(ratings, k).recommend(users, n, penalty, pad, exclude_seen)
     titled = catalog.with_titles(best, titles)
     columns = ["user_id", "rank", "item_id", "title", "support", "score"]
@@ -96,17 +97,24 @@ def tune_neighbors(
     out_dir: str | None = None,
     ks: Sequence[int] = defaults.NEIGHBOR_GRID,
     n_hidden: int = defaults.HIDDEN_PER_USER,
+    users: DataFrame | Iterable[int] | None = None,
     mask: str = "zero",
+    carry: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Publish the hold-out error over all users for each neighbour count, and mark the best.
+    """Publish the hold-out error of ``users``, or of everyone, for each neighbour count.
 
-    Writes ``neighbor_errors``.
+    Hidden ratings count as 0 in the search, or not at all with ``mask="drop"``. One that no
+    neighbour predicts is skipped, or with ``carry`` takes the previous one's prediction. Writes
+    ``neighbor_errors``, with the best count marked.
     """
     store = Store(spark, out_dir)
     ratings = Loader(store, strict).ratings(ratings_path)
-    errors = holdout.Holdout(ratings, n_hidden).neighbor_errors(ratings, ks, [holdout.Variant(mask)])
-    errors = errors.select("k", "n_hidden", "n_predicted", "mse", "rmse")
+    split = holdout.Holdout(ratings_of(ratings, _user_table(spark, users)), n_hidden)
+    mse = F.col("carry_mse" if carry else "mse")
+    errors = split.neighbor_errors(ratings, ks, [holdout.Variant(mask)]).select(
+        "k", "n_hidden", "n_predicted", mse.alias("mse"), F.sqrt(mse).alias("rmse")
+    )
     return store.publish("neighbor_errors", selection.mark_best(errors, "mse", decimals=9))
 
 
@@ -201,7 +209,9 @@ def measure_factorization(
     Writes ``factorization_predictions``, with the overall ``rmse`` on every row.
     """
     store = Store(spark, out_dir)
-    ratings = materialize(holdout.hide_ratings(Loader(store, strict).ratings(ratings_path), n_hidden))
+    ratings = materialize(
+        holdout.hide_ratings(Loader(store, strict).ratings(ratings_path), n_hidden)
+    )
     model = FactorizationTrainer(ratings.where("NOT is_hidden")).fit()
     predictions = materialize(model.predict(ratings.where("is_hidden").select(*PAIR, "actual")))
     rmse = predictions.agg(F.sqrt(holdout.mean_squared_error())).scalar()
@@ -232,7 +242,9 @@ def trace_error_curves(
 
     def neighbor_curve() -> DataFrame:
         errors = holdout.Holdout(ratings).neighbor_errors(ratings, neighbor_ks)
-        return materialize(errors.select(F.lit("knn").alias("model"), "k", F.col("mse").alias("error")))
+        return materialize(
+            errors.select(F.lit("knn").alias("model"), "k", F.col("mse").alias("error"))
+        )
 
     def cluster_curve(model: str, vectors: DataFrame, ks: Sequence[int], n_folds: int) -> DataFrame:
         _, costs = _cross_validate(vectors, ks, n_folds, settings)
@@ -244,7 +256,15 @@ def trace_error_curves(
         lambda: cluster_curve("item_clusters", items, item_ks, defaults.ITEM_FOLDS),
     )
     errors = functools.reduce(DataFrame.unionByName, curves)
-    return store.publish("error_curve", selection.mark_best(errors, "error", by=["model"], decimals=9))
+    return store.publish(
+        "error_curve", selection.mark_best(errors, "error", by=["model"], decimals=9)
+    )
+
+
+def _user_table(spark: SparkSession, users: DataFrame | Iterable[int] | None) -> DataFrame | None:
+    if users is None or isinstance(users, DataFrame):
+        return users
+    return small_table(spark, [(user,) for user in users], "user_id long")
 
 
 def _item_vectors(load: Loader, path: str, center: bool = False) -> DataFrame:

@@ -63,7 +63,8 @@ def sum_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.nd
     if keys.max(initial=0) >> (63 - bits):
         return _sum_in_order(keys, weights, np.argsort(keys))
     # Sorting keys with their positions in the low bits is several times faster than argsort.
-    return _sum_in_order(keys, weights, np.sort(keys << bits | np.arange(len(keys))) & ~(-1 << bits))
+    tagged = np.sort(keys << bits | np.arange(len(keys)))
+    return _sum_in_order(keys, weights, tagged & (2**bits - 1))
 
 
 def merge_sums(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

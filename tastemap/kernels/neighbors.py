@@ -87,7 +87,8 @@ def score_block(requests: pa.Table, histories: KeyedRows, crowd: Crowd, n: int |
     """
     asked = requests.filter(requests["item_id"].is_null())
     bans = requests.filter(requests["item_id"].is_valid()).sort_by("user_id")
-    (users,), (banned_for, banned_ids) = columns(asked, "user_id"), columns(bans, "user_id", "item_id")
+    (users,) = columns(asked, "user_id")
+    banned_for, banned_ids = columns(bans, "user_id", "item_id")
     own_bans = map(slice, banned_for.searchsorted(users), banned_for.searchsorted(users, "right"))
     neighbors, own_lists = _flat(asked["neighbor_ids"])
     objective = Objective(np.asarray, _negated_scores)

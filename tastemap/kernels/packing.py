@@ -31,11 +31,14 @@ class KeyedRows:
 
     def __init__(self, packed: pa.Table, key: str, record: np.dtype):
         packed = packed.sort_by(key)
-        self.records = np.frombuffer(b"".join(packed["records"].to_pylist()), record)
+        offsets = np.concatenate(([0], packed["size"].to_numpy().cumsum()))
+        _, _, data = packed["records"].combine_chunks().buffers()
+        self.records = np.frombuffer(data or b"", record, count=offsets[-1])
+
         bounds = run_bounds(*columns(packed, key))
         self._keys = packed[key].take(bounds[:-1]).combine_chunks()
-        offsets = np.concatenate(([0], packed["size"].to_numpy().cumsum()))[bounds]
-        self._offsets = np.append(offsets, offsets[-1])
+        # One more, empty, group at the end stands for every key that is not here.
+        self._offsets = np.append(offsets[bounds], offsets[-1])
 
     def locate(self, keys: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """Where each key's rows end and how many there are: none for an unknown or null key."""

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +27,9 @@ BLOCK_WORK = 8_000_000
 USER_WORK = 200
 # The requests in an average block when each stands alone.
 BLOCK_REQUESTS = 32_000
+# Those who want the same rows are kept together, in parties of at most this share of a block.
+PARTY_SHARE = 1 / 8
+# Beyond this many blocks, a task handles several of them one after another.
 MAX_PARTITIONS = 200_000
 
 Kernel = Callable[[pa.Table, KeyedRows], pa.Table]
@@ -38,16 +41,36 @@ class BlockResult(NamedTuple):
     """Users whose own work is too much for a block. The caller serves them with plain joins."""
 
 
+class _Deal(NamedTuple):
+    requests: DataFrame
+    """The requests that fit, each with its ``block``."""
+    n_blocks: int
+    oversized: DataFrame | None = None
+
+
+def _into_blocks(
+    rows: DataFrame, together: str, apart: str, n_parties: Column, n_blocks: int
+) -> DataFrame:
+    """Add a ``block``. Rows equal in ``together`` go to at most ``n_parties`` different ones."""
+    parties = rows.groupBy(together).agg(F.ceil(n_parties).alias("n_parties"))
+    party = F.pmod(F.xxhash64(apart), F.col("n_parties"))
+    block = F.pmod(F.hash(together, party), F.lit(n_blocks))
+    return rows.join(skew_safe(parties), together).select(*rows.columns, block.alias("block"))
+
+
 class LookupTable:
-    """Rows packed by ``key``, ready to be sent to blocks. ``max_rows`` bounds their number."""
+    """The ``record`` columns of some rows, packed by ``key``. ``max_rows`` bounds their number."""
 
     def __init__(
-        self, rows: DataFrame, key: str, record: np.dtype, max_rows: int, block_work: int = BLOCK_WORK
+        self,
+        rows: DataFrame,
+        key: str,
+        record: np.dtype,
+        max_rows: int,
+        block_work: int = BLOCK_WORK,
     ):
         self._key, self._record, self._block_work = key, record, block_work
         self._cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._party_work = block_work // 8
-        # No block can receive more than the whole table, so a small one needs no planning.
         self._is_small = max_rows <= block_work
         schema = f"{key} {rows.schema[key].dataType.simpleString()}, size long, records binary"
         packed = (
@@ -65,73 +88,72 @@ class LookupTable:
 
         ``keys`` gives one key per request, or explodes into several.
         """
-        n_blocks, oversized = self._cores, None
-        if self._is_small:
-            n_users = requests.agg(F.approx_count_distinct("user_id", 0.1)).first()[0]
-            n_blocks *= math.ceil(n_users * USER_WORK / self._block_work / n_blocks) or 1
-            requests = requests.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
-        else:
-            loads = materialize(self._loads(requests.select("user_id", keys.alias(self._key))))
-            fits = F.col("load") <= self._block_work // 2
-            work, n_oversized = loads.agg(F.sum(F.when(fits, loads.load)), F.count_if(~fits)).first()
-            n_blocks = max(n_blocks, math.ceil((work or 0) / self._block_work))
-            requests = requests.join(self._deal(loads.where(fits), n_blocks), "user_id")
-            if n_oversized:
-                oversized = loads.where(~fits).select("user_id")
-        wanted = requests.select("block", keys.alias(self._key))
-        return BlockResult(self._run(requests, wanted, n_blocks, kernel, schema), oversized)
+        keys = keys.alias(self._key)
+        deal = self._deal_evenly(requests) if self._is_small else self._deal_by_work(requests, keys)
+        wanted = deal.requests.select("block", keys)
+        return BlockResult(self._run(deal, wanted, kernel, schema), deal.oversized)
 
     def serve_each(
         self, requests: DataFrame, askers: DataFrame, kernel: Kernel, schema: pa.Schema
     ) -> DataFrame:
         """Like :meth:`serve`, for requests that stand alone and name one key of bounded size.
 
-        Requests for the same key stay together, but a busy key is split. Each request is given the
-        row of ``askers`` with its id, which is that table's first column.
+        Each request is given the row of ``askers`` with its id, which is that table's first column.
         """
-        key, asker, requests = self._key, askers.columns[0], materialize(requests)
+        asker, requests = askers.columns[0], materialize(requests)
         n_requests = requests.count()
         n_blocks = max(self._cores, math.ceil(n_requests / BLOCK_REQUESTS))
-        n_parties = F.ceil(F.count("*") * 4 * n_blocks / n_requests).alias("n_parties")
-        party = F.pmod(F.xxhash64(asker), F.col("n_parties"))
-        dealt = requests.join(skew_safe(requests.groupBy(key).agg(n_parties)), key).select(
-            *requests.columns, F.pmod(F.hash(key, party), F.lit(n_blocks)).alias("block")
-        )
-        wanted = dealt.select("block", key)
-        return self._run(dealt.join(askers, asker), wanted, n_blocks, kernel, schema)
-
-    def _run(
-        self, requests: DataFrame, wanted: DataFrame, n_blocks: int, kernel: Kernel, schema: pa.Schema
-    ) -> DataFrame:
-        key, record = self._key, self._record
-        asked, found = (
-            side.toDF(*side.columns)
-            .repartitionById(min(n_blocks, MAX_PARTITIONS), "block")
-            .groupBy("block")
-            for side in (requests, self._packed.join(wanted.distinct(), key))
-        )
-        return asked.cogroup(found).applyInArrow(
-            lambda own, packed: kernel(own, KeyedRows(packed, key, record)), from_arrow_schema(schema)
-        )
-
-    def _loads(self, lookups: DataFrame) -> DataFrame:
-        """Each user's work, and their anchor: the key that brings them the most rows."""
-        return (
-            lookups.join(self._packed.select(self._key, "size"), self._key, "left")
+        n_parties = F.count("*") / max(PARTY_SHARE * n_requests / n_blocks, 1)
+        dealt = _into_blocks(requests, self._key, asker, n_parties, n_blocks)
+        deal = _Deal(dealt.join(askers, asker), n_blocks)
+        return self._run(deal, dealt.select("block", self._key), kernel, schema)
+
+    def _deal_evenly(self, requests: DataFrame) -> _Deal:
+        """No block can receive more than the whole table, so with a small one only users count."""
+        n_users = requests.agg(F.approx_count_distinct("user_id", 0.1)).first()[0]
+        per_core = math.ceil(n_users * USER_WORK / self._block_work / self._cores)
+        n_blocks = self._cores * max(per_core, 1)
+        block = F.pmod(F.hash("user_id"), F.lit(n_blocks))
+        return _Deal(requests.withColumn("block", block), n_blocks)
+
+    def _deal_by_work(self, requests: DataFrame, keys: Column) -> _Deal:
+        """Weigh each user by the rows that they look up.
+
+        Users with the same anchor, the key that brings them most rows, want largely the same rows.
+        """
+        size = F.coalesce("size", F.lit(1))
+        users = materialize(
+            requests.select("user_id", keys)
+            .join(self._packed.select(self._key, "size"), self._key, "left")
             .groupBy("user_id")
             .agg(
-                (F.sum(F.coalesce("size", F.lit(1))) + USER_WORK).alias("load"),
-                F.max_by(F.hash(self._key), F.coalesce("size", F.lit(0))).alias("anchor"),
+                (F.sum(size) + USER_WORK).alias("work"),
+                F.max_by(F.hash(self._key), size).alias("anchor"),
             )
         )
+        fits = F.col("work") <= self._block_work // 2
+        work, n_oversized = users.agg(F.sum(F.when(fits, F.col("work"))), F.count_if(~fits)).first()
+        n_blocks = max(self._cores, math.ceil((work or 0) / self._block_work))
+        n_parties = F.sum("work") / (PARTY_SHARE * self._block_work)
+        dealt = _into_blocks(users.where(fits), "anchor", "user_id", n_parties, n_blocks)
+        return _Deal(
+            requests.join(materialize(dealt.select("user_id", "block")), "user_id"),
+            n_blocks,
+            users.where(~fits).select("user_id") if n_oversized else None,
+        )
 
-    def _deal(self, loads: DataFrame, n_blocks: int) -> DataFrame:
-        """Give each user a block.
+    def _run(self, deal: _Deal, wanted: DataFrame, kernel: Kernel, schema: pa.Schema) -> DataFrame:
+        key, record = self._key, self._record
 
-        Users with the same anchor want largely the same rows, so they stay together, in parties
-        that are small next to a block.
-        """
-        n_parties = F.ceil(F.sum("load") / self._party_work).alias("n_parties")
-        party = F.pmod(F.xxhash64("user_id"), F.col("n_parties"))
-        block = F.pmod(F.hash("anchor", party), F.lit(n_blocks)).alias("block")
-        return loads.join(loads.groupBy("anchor").agg(n_parties), "anchor").select("user_id", block)
+        def by_block(rows: DataFrame) -> GroupedData:
+            # Both sides share the requests' lineage, so each gets column identities of its own.
+            fresh = rows.toDF(*rows.columns)
+            partitions = min(deal.n_blocks, MAX_PARTITIONS)
+            return fresh.repartitionById(partitions, "block").groupBy("block")
+
+        def on_block(requests: pa.Table, packed: pa.Table) -> pa.Table:
+            return kernel(requests, KeyedRows(packed, key, record))
+
+        found = self._packed.join(wanted.distinct(), key)
+        blocks = by_block(deal.requests).cogroup(by_block(found))
+        return blocks.applyInArrow(on_block, from_arrow_schema(schema))

@@ -7,6 +7,7 @@ from tastemap import defaults
 from tastemap.functions.joins import per_cluster
 from tastemap.operators import features
 from tastemap.operators.ordering import first_unrated
+from tastemap.operators.ratings import PAIR
 
 
 def liked_items(ratings: DataFrame, liked: float = defaults.LIKED_RATING) -> DataFrame:
@@ -28,28 +29,39 @@ def seed_clusters(
     return seeds.select("user_id", "seed_item_id", "cluster_id")
 
 
-def cluster_members(seeds: DataFrame, item_clusters: DataFrame) -> DataFrame:
-    """Every item in each seed's cluster. A cluster is large, so this is meant for a few users."""
-    members = seeds.join(item_clusters, "cluster_id")
-    return members.select("user_id", "item_id", "seed_item_id", "cluster_id")
+def cluster_members(
+    seeds: DataFrame, item_clusters: DataFrame, exclude: DataFrame | None = None
+) -> DataFrame:
+    """Every item in each seed's cluster, but for the pairs of user and item in ``exclude``.
+
+    A cluster is a good part of the catalogue, so this is meant for a few users.
+    """
+    members = seeds.join(item_clusters, "cluster_id").select(*PAIR, "seed_item_id", "cluster_id")
+    return members if exclude is None else members.join(exclude, PAIR, "left_anti")
 
 
 def recommend(
-    ratings: DataFrame,
+    histories: DataFrame,
     item_clusters: DataFrame,
+    ratings: DataFrame,
     n: int = defaults.LIST_LENGTH,
     liked: float = defaults.LIKED_RATING,
 ) -> DataFrame:
-    """For every user, the ``n`` most liked items of their seed's cluster that they have not rated."""
+    """For each user in ``histories``, the ``n`` best unrated items of their seed's cluster.
+
+    Items are ranked by ``n_liked``, the number of users in ``ratings`` who like them.
+    """
     likes = liked_items(ratings, liked).groupBy("item_id").agg(F.count("*").alias("n_liked"))
-    candidates = item_clusters.select("item_id", "cluster_id").join(likes, "item_id", "left").fillna(0)
-    seeds = seed_clusters(ratings, item_clusters, liked)
-    return first_unrated(seeds, candidates, [F.desc("n_liked"), "item_id"], ratings, n)
+    items = item_clusters.select("item_id", "cluster_id").join(likes, "item_id", "left").fillna(0)
+    seeds = seed_clusters(histories, item_clusters, liked)
+    return first_unrated(seeds, items, [F.desc("n_liked"), "item_id"], histories, n)
 
 
 def cold_start_ratings(ratings: DataFrame, item_clusters: DataFrame) -> DataFrame:
     """For each item that nobody rated, the count and mean of the ratings in its cluster."""
-    per_item = ratings.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    per_item = ratings.groupBy("item_id").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total")
+    )
     items = item_clusters.join(per_item, "item_id", "left")
     totals = items.groupBy("cluster_id").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"),

@@ -10,7 +10,9 @@ from tastemap.operators.ordering import counting
 def is_valid_vector() -> Column:
     """A list, possibly empty, of finite weights whose feature numbers ascend strictly from 1."""
     numbers = F.col("features.feature_no")
-    sound = F.forall("features", lambda entry: (entry["feature_no"] >= 1) & is_finite(entry["weight"]))
+    sound = F.forall(
+        "features", lambda entry: (entry["feature_no"] >= 1) & is_finite(entry["weight"])
+    )
     return F.coalesce(sound & (numbers == F.sort_array(F.array_distinct(numbers))), F.lit(False))
 
 
@@ -27,6 +29,7 @@ def fit_scaler(entries: DataFrame) -> DataFrame:
     The unlisted zeros are never made: they are merged into the listed weights' moments as one
     group. ``std`` is the sample deviation, and exactly 0 for a constant feature or a single item.
     """
+    spread = F.when(F.min("weight") < F.max("weight"), F.var_pop("weight")).otherwise(0)
     listed = (
         entries.where(F.col("feature_no").isNotNull())
         .groupBy("feature_no")
@@ -34,7 +37,7 @@ def fit_scaler(entries: DataFrame) -> DataFrame:
             F.count("*").alias("n_listed"),
             F.count_if(F.col("weight") != 0).alias("n_nonzero"),
             F.avg("weight").alias("listed_mean"),
-            F.when(F.min("weight") < F.max("weight"), F.var_pop("weight")).otherwise(0).alias("spread"),
+            spread.alias("spread"),
         )
         .withColumn("n_items", entries.agg(F.count_if("is_first")).scalar())
     )

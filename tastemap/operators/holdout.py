@@ -14,7 +14,7 @@ from tastemap.functions.numbers import squared
 from tastemap.kernels.neighbors import GUESSES_SCHEMA, RATING_RECORD, guess_block
 from tastemap.operators import scoring
 from tastemap.operators.blocks import LookupTable
-from tastemap.operators.neighbors import NeighborSearch
+from tastemap.operators.neighbors import NeighborSearch, neighbor_ids
 from tastemap.operators.ordering import top_per_group
 from tastemap.operators.rating_index import SearchLimits
 from tastemap.operators.ratings import PAIR
@@ -40,7 +40,9 @@ def hide_ratings(
     Users with fewer ratings than that are left as they are, or left out unless ``keep_others``.
     """
     lowest = top_per_group(ratings.select(PAIR), ["user_id"], ["item_id"], n_hidden)
-    cutoffs = lowest.where(F.col("rank") == n_hidden).select("user_id", F.col("item_id").alias("last"))
+    cutoffs = lowest.where(F.col("rank") == n_hidden).select(
+        "user_id", F.col("item_id").alias("last")
+    )
     is_hidden = F.coalesce(F.col("item_id") <= F.col("last"), F.lit(False))
     return ratings.join(skew_safe(cutoffs), "user_id", "left" if keep_others else "inner").select(
         *PAIR,
@@ -104,7 +106,7 @@ class Holdout:
         questions = hidden.groupBy("user_id").agg(
             own["item_id"].alias("item_ids"), own["actual"].alias("actuals")
         )
-        requests = lists.withColumn("neighbor_ids", F.col("neighbors.neighbor_id")).drop("neighbors")
+        requests = lists.select("user_id", "variant", neighbor_ids())
         answers, oversized = self._voters(ratings).serve(
             requests.join(questions, "user_id"),
             F.explode_outer("neighbor_ids"),
@@ -166,6 +168,17 @@ class Holdout:
         )
 
 
+def hit_summary(hit_rates: DataFrame) -> DataFrame:
+    """One row for a table of users' hits: totals, the share with a hit, and how early it came."""
+    return hit_rates.agg(
+        F.count("*").alias("n_users"),
+        F.coalesce(F.sum("n_recommended"), F.lit(0)).alias("n_recommended"),
+        F.coalesce(F.sum("n_hits"), F.lit(0)).alias("n_hits"),
+        F.avg(F.signum("n_hits")).alias("hit_rate"),
+        F.avg(F.coalesce(1 / F.col("first_hit_rank"), F.lit(0.0))).alias("mean_reciprocal_rank"),
+    )
+
+
 def carried(by: Sequence[str]) -> Column:
     """``predicted``, or where it is missing that of the previous hidden item, or else 0."""
     so_far = Window.partitionBy(*by).orderBy("item_id").rowsBetween(Window.unboundedPreceding, 0)

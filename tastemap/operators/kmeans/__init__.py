@@ -9,7 +9,8 @@ same results. :mod:`.broadcast` advances many models in each pass over the data,
 a model passes its size check. :mod:`.joined` keeps the centres in a table and has no size limit.
 """
 
+from tastemap.operators.kmeans.online import absorb
 from tastemap.operators.kmeans.settings import KMeansSettings
-from tastemap.operators.kmeans.training import Validation, absorb, assign, fit, refine
+from tastemap.operators.kmeans.training import Validation, assign, fit, refine
 
 __all__ = ["KMeansSettings", "Validation", "absorb", "assign", "fit", "refine"]

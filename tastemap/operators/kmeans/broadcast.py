@@ -1,4 +1,10 @@
-"""K-means with broadcast centres, many models per pass. Callers check the models' size first."""
+"""K-means with broadcast centres, many models per pass. Callers check the models' size first.
+
+The vectors are cached in *blocks*. One iteration is one Spark job: every block sums its vectors by
+nearest centre, the sums are shuffled by model and turned into means, and the new centres are
+collected. A job advances a whole *wave* of models, as many as the broadcast limit allows. Within
+it, small models that train on the same rows form a *stack* that is multiplied as one matrix.
+"""
 
 import functools
 import itertools
@@ -70,6 +76,7 @@ def assign(vectors: DataFrame, centers: DataFrame) -> DataFrame:
 
 
 def _message(stack: int, *arrays: object) -> pa.RecordBatch:
+    """A stack's arrays as a single row, which Spark moves without looking inside."""
     body = pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
     return pa.record_batch([pa.array([stack], pa.int32()), pa.array([body])], ["stack", "body"])
 
@@ -171,7 +178,7 @@ class BroadcastTrainer:
         return stacks
 
     def _pass(self, stacks: dict[int, Models], measure: Callable, combine: Callable) -> dict:
-        """One Spark job: ``measure`` each stack on each block, and ``combine`` each stack's parts."""
+        """One Spark job: ``measure`` each stack on each block, and ``combine`` its parts."""
         plain = {at: tuple(models) for at, models in stacks.items()}
         shared = self._spark.sparkContext.broadcast((self._dims, plain))
 
@@ -182,6 +189,7 @@ class BroadcastTrainer:
 
             @functools.lru_cache(maxsize=2)
             def side(fold: int | None, validates: bool) -> Block:
+                """The block's vectors in a fold, or those outside it."""
                 in_fold = vectors["fold"].to_numpy() == fold
                 return Block(vectors.filter(in_fold == validates), dims)
 

@@ -50,7 +50,9 @@ def assign(vectors: DataFrame, centers: DataFrame) -> DataFrame:
 def _member_means(vectors: DataFrame, centers: DataFrame) -> DataFrame:
     members = materialize(assign(vectors, centers).select("id", "cluster_id"))
     sizes = per_cluster(members.groupBy("cluster_id").count())
-    totals = vectors.join(members, "id").groupBy("cluster_id", "dim").agg(F.sum("value").alias("total"))
+    totals = vectors.join(members, "id").groupBy("cluster_id", "dim").agg(
+        F.sum("value").alias("total")
+    )
     means = totals.join(sizes, "cluster_id").select(
         "cluster_id", "dim", (F.col("total") / F.col("count")).alias("coord")
     )
@@ -88,7 +90,9 @@ class JoinTrainer:
 
     def _run_one(self, trial: Trial) -> Outcome:
         vectors = self._vectors
-        seeds = small_table(vectors.sparkSession, enumerate(trial.seed_ids), "cluster_id long, id long")
+        seeds = small_table(
+            vectors.sparkSession, enumerate(trial.seed_ids), "cluster_id long, id long"
+        )
         start = vectors.join(seeds, "id").select("cluster_id", "dim", F.col("value").alias("coord"))
         centers = self.refine(materialize(start), trial.held_out)
         validates = self._in_fold(trial.held_out)

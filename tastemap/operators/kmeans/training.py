@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.errors import NotEnoughDataError
-from tastemap.functions.joins import per_cluster
 from tastemap.operators.kmeans import broadcast, joined
 from tastemap.operators.kmeans.seeding import FixedStarts, RandomStarts
 from tastemap.operators.kmeans.settings import KMeansSettings
 from tastemap.operators.splits import Folds
 from tastemap.session import concurrently
 from tastemap.sources.tables import small_table
-from tastemap.sources.workspace import materialize
 
 # Cross-validation has models enough to keep this many Spark jobs going at once.
 VALIDATION_LANES = 3
@@ -52,23 +50,6 @@ def fit(vectors: DataFrame, k: int, settings: KMeansSettings = KMeansSettings())
         return min(outcomes, key=lambda outcome: outcome.training_cost).centers()
 
 
-def absorb(vectors: DataFrame, centers: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One step of online k-means: each centre becomes the mean of all the vectors it has received.
-
-    ``counts`` holds each centre's ``n_vectors`` so far. Returns the new centres and counts.
-    """
-    members = materialize(assign(vectors, centers))
-    gains = members.groupBy("cluster_id").agg(F.count("*").alias("n_new"))
-    n_total = F.col("n_vectors") + F.coalesce("n_new", F.lit(0))
-    sizes = per_cluster(counts.join(gains, "cluster_id", "left").withColumn("n_total", n_total))
-    kept = F.when(F.col("n_total") > 0, F.col("n_vectors") / F.col("n_total")).otherwise(1)
-    old = centers.join(sizes, "cluster_id").select("cluster_id", "dim", F.col("coord") * kept)
-    new = vectors.join(members, "id").join(sizes, "cluster_id")
-    parts = old.union(new.select("cluster_id", "dim", F.col("value") / F.col("n_total")))
-    moved = parts.toDF(*centers.columns).groupBy("cluster_id", "dim").agg(F.sum("coord").alias("coord"))
-    return moved, sizes.select("cluster_id", F.col("n_total").alias("n_vectors"))
-
-
 class Validation(contextlib.AbstractContextManager):
     """Cross-validates k-means with up to ``max_k`` centres on the vectors whose id is in ``folds``.
 
@@ -86,8 +67,14 @@ class Validation(contextlib.AbstractContextManager):
     ):
         vectors = vectors.join(folds.rows.select("id", "fold"), "id")
         self._spark = vectors.sparkSession
+
+        def choose_starts() -> FixedStarts | RandomStarts:
+            if fixed_start:
+                return FixedStarts(folds, max_k)
+            return RandomStarts(vectors, max_k, settings)
+
         self._starts, self._trainer = concurrently(
-            lambda: FixedStarts(folds, max_k) if fixed_start else RandomStarts(vectors, max_k, settings),
+            choose_starts,
             lambda: _trainer(vectors, max_k, settings, lanes=VALIDATION_LANES),
         )
 

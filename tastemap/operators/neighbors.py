@@ -2,6 +2,9 @@
 
 The distance of two users is ``(sum of squared rating gaps + penalty) / n`` over the n items that
 both rated. It is infinite if they share none.
+
+Searches return *lists*: one row per user, with an array of at most k ``neighbors``. :func:`edges`
+spells them out. See :mod:`.rating_index` for how hot items are kept from making the work quadratic.
 """
 
 import functools
@@ -24,6 +27,11 @@ def list_key(rows: DataFrame) -> list[str]:
     return [name for name in ("user_id", "variant") if name in rows.columns]
 
 
+def neighbor_ids() -> Column:
+    """The ids on a list, nearest first."""
+    return F.col("neighbors.neighbor_id").alias("neighbor_ids")
+
+
 def as_neighbors(ratings: DataFrame) -> DataFrame:
     return ratings.select(
         F.col("user_id").alias("neighbor_id"), "item_id", F.col("rating").alias("neighbor_rating")

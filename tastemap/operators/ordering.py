@@ -34,7 +34,9 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        .withColumns(
+            {"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+        )
     )
     ranges = sorted(ranged.groupBy("range_no").agg(F.min("serial"), F.count("*")).collect())
     starts = itertools.accumulate((size for *_, size in ranges), initial=0)
@@ -58,7 +60,11 @@ def counting(first: Column | int, last: Column | int, rows: DataFrame, name: str
 
 
 def first_unrated(
-    users: DataFrame, candidates: DataFrame, order: Sequence[Column | str], ratings: DataFrame, n: int
+    users: DataFrame,
+    candidates: DataFrame,
+    order: Sequence[Column | str],
+    ratings: DataFrame,
+    n: int,
 ) -> DataFrame:
     """For each user, the first ``n`` candidates of their ``cluster_id`` that they have not rated.
 
@@ -66,7 +72,8 @@ def first_unrated(
     rated m of the cluster's items finds their answer among its first m + n.
     """
     users, listed = concurrently(
-        functools.partial(materialize, users), lambda: with_position(candidates, "cluster_id", *order)
+        functools.partial(materialize, users),
+        functools.partial(with_position, candidates, "cluster_id", *order),
     )
     spans = listed.groupBy("cluster_id").agg(
         F.min("position").alias("first"), F.max("position").alias("last")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastemap.kernels.matching import MEMBER_RECORD, Crowd
@@ -62,29 +62,38 @@ class RatingIndex:
         while len(groups) > limits.profiles:
             hot_keys = hot_keys[: len(hot_keys) // 2]
             numbered, groups = self._group_by_profile(hot_keys)
+        self.crowd = self._as_crowd(hot_keys, groups, lowest_ids)
 
-        profiles = [[np.nan] * len(hot_keys), *(group.ratings for group in groups)]
-        members = [group.members for group in groups]
-        members.insert(0, list(set(lowest_ids).difference(*members)))
-        members = [np.array(ids, np.int64) for ids in members]
-        self.crowd = Crowd(hot_keys, np.array(profiles), members, self._depth)
         self.ordinary = ratings.where(~F.col(key).isin(hot_keys.to_pylist()))
-        rows = self.ordinary.withColumn("profile", F.lit(0))
-        if groups:
+        if numbered is None:
+            rows = self.ordinary.withColumn("profile", F.lit(0))
+        else:
             rows = self.ordinary.join(numbered, member, "left").fillna(0, ["profile"])
         rows = rows.withColumnRenamed(member, "member")
         self.lookup = LookupTable(rows, key, MEMBER_RECORD, n_ratings, limits.block_work)
 
+    def _as_crowd(self, hot_keys: pa.Array, groups: list[Row], lowest_ids: list[int]) -> Crowd:
+        """Put the empty profile first. Low ids that no other profile lists must be its members."""
+        listed = [group.members for group in groups]
+        members = [list(set(lowest_ids).difference(*listed)), *listed]
+        profiles = np.array([[np.nan] * len(hot_keys), *(group.ratings for group in groups)])
+        return Crowd(hot_keys, profiles, [np.array(ids, np.int64) for ids in members], self._depth)
+
     def _largest_keys(self) -> pa.Array:
-        large = self._ratings.groupBy(self._key).count().where(F.col("count") > self._limits.hot_size)
-        largest = large.orderBy(F.desc("count"), self._key).limit(self._limits.hot_keys)
+        largest = (
+            self._ratings.groupBy(self._key)
+            .count()
+            .where(F.col("count") > self._limits.hot_size)
+            .orderBy(F.desc("count"), self._key)
+            .limit(self._limits.hot_keys)
+        )
         return largest.toArrow()[self._key].combine_chunks()
 
     def _lowest_ids(self) -> list[int]:
         ids = self._ratings.select(self._member).distinct()
         return [id_ for (id_,) in ids.orderBy(self._member).take(self._depth)]
 
-    def _group_by_profile(self, hot_keys: pa.Array) -> tuple[DataFrame | None, list]:
+    def _group_by_profile(self, hot_keys: pa.Array) -> tuple[DataFrame | None, list[Row]]:
         """Each member's profile number, and each profile's ratings and lowest members."""
         if not len(hot_keys):
             return None, []
@@ -103,4 +112,5 @@ class RatingIndex:
             .take(self._limits.profiles + 1)
         )
         hashes = F.lit(np.array([group.hash for group in groups], np.int64))
-        return profiled.select(member, F.array_position(hashes, F.col("hash")).alias("profile")), groups
+        number = F.array_position(hashes, F.col("hash"))
+        return profiled.select(member, number.alias("profile")), groups

@@ -24,7 +24,7 @@ def positive_ratings(log: DataFrame) -> DataFrame:
 
 
 def latest() -> list[Column]:
-    """The aggregates ``rating, ts`` of the greatest ``ts`` (null is lowest), then highest rating."""
+    """Aggregates that pick the greatest ``ts`` (null is lowest), then the highest ``rating``."""
     winner = F.max(F.struct("ts", "rating"))
     return [winner["rating"].alias("rating"), winner["ts"].alias("ts")]
 
@@ -122,8 +122,8 @@ def history_quantiles(
     log: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99), accuracy: int = 2000
 ) -> DataFrame:
     """Approximate percentiles of items per user and of users per item."""
-    pairs = positive_ratings(log).select(F.col("user_id").alias("user"), F.col("item_id").alias("item"))
-    counts = pairs.distinct().unpivot([], ["user", "item"], "side", "id").groupBy("side", "id").count()
+    pairs = positive_ratings(log).select(PAIR).distinct().toDF("user", "item")
+    counts = pairs.unpivot([], ["user", "item"], "side", "id").groupBy("side", "id").count()
     quantiles = F.percentile_approx("count", [each / 100 for each in percentiles], accuracy)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)).cast("array<long>"), quantiles)
     return (
@@ -165,12 +165,13 @@ def histories(ratings: DataFrame) -> DataFrame:
 
 def sparse_vectors(ratings: DataFrame) -> DataFrame:
     """One sparse vector per user, as wide as the largest item id. Item ids must start at 1."""
+    sq_norm = F.aggregate("item_ratings", F.lit(0.0), lambda total, stars: total + squared(stars))
     return histories(ratings).select(
         "user_id",
         ratings.agg(F.max("item_id")).scalar().alias("width"),
         F.transform("item_ids", lambda item_id: item_id - 1).alias("indices"),
         F.col("item_ratings").alias("weights"),
-        F.aggregate("item_ratings", F.lit(0.0), lambda total, r: total + squared(r)).alias("sq_norm"),
+        sq_norm.alias("sq_norm"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemap import defaults
 from tastemap.functions.numbers import fraction
 from tastemap.kernels.neighbors import SCORE_SCHEMA, score_block
-from tastemap.operators.neighbors import NeighborSearch, as_neighbors, edges, list_key
+from tastemap.operators.neighbors import NeighborSearch, as_neighbors, edges, list_key, neighbor_ids
 from tastemap.operators.ordering import top_per_group
 from tastemap.operators.rating_index import RatingIndex, SearchLimits
 from tastemap.operators.ratings import PAIR, ratings_of
@@ -57,7 +57,7 @@ class ItemScorer:
         lower item.
         """
         exclude = (self._ratings.limit(0) if exclude is None else exclude).select(PAIR)
-        requests = lists.select("user_id", F.col("neighbors.neighbor_id").alias("neighbor_ids"))
+        requests = lists.select("user_id", neighbor_ids())
         scored, rest = self._index.lookup.serve(
             requests.unionByName(exclude, allowMissingColumns=True),
             F.explode_outer("neighbor_ids"),

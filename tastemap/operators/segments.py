@@ -69,7 +69,9 @@ def moves(before: DataFrame, reassigned: DataFrame) -> DataFrame:
     old = before.select("user_id", F.col("cluster_id").alias("old_cluster_id"))
     return (
         old.join(reassigned, "user_id", "full")
-        .groupBy("old_cluster_id", F.coalesce("cluster_id", "old_cluster_id").alias("new_cluster_id"))
+        .groupBy(
+            "old_cluster_id", F.coalesce("cluster_id", "old_cluster_id").alias("new_cluster_id")
+        )
         .agg(F.count("*").alias("n_users"))
     )
 

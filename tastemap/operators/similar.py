@@ -32,7 +32,9 @@ def similar_vectors(
     """
     rows = materialize(
         vectors.groupBy("id").agg(
-            F.collect_list("dim").alias("dims"), F.collect_list("value").alias("values"), fingerprint()
+            F.collect_list("dim").alias("dims"),
+            F.collect_list("value").alias("values"),
+            fingerprint(),
         )
     )
     # Of any number of copies, only the lowest ids can be on a list, and only one may lead a cell.

@@ -28,7 +28,8 @@ def split_name(
     id_column: str, test_fraction: float = defaults.TEST_FRACTION, seed: int = defaults.SEED
 ) -> Column:
     """'train' or 'test'. An id keeps its side whatever other rows come and go."""
-    return F.when(is_train(id_column, test_fraction, seed), "train").otherwise("test").alias("split")
+    trains = is_train(id_column, test_fraction, seed)
+    return F.when(trains, "train").otherwise("test").alias("split")
 
 
 class Folds(NamedTuple):

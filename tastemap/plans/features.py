@@ -11,7 +11,9 @@ from tastemap.sources.store import Store
 
 
 def _as_scaled_features(vectors: DataFrame) -> DataFrame:
-    return vectors.select("id", F.col("dim").cast("int"), "value").toDF("item_id", "feature_no", "scaled")
+    return vectors.select("id", F.col("dim").cast("int"), "value").toDF(
+        "item_id", "feature_no", "scaled"
+    )
 
 
 def feature_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

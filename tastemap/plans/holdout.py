@@ -1,10 +1,12 @@
 """Judging the recommenders on ratings that were hidden from them."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap import defaults
-from tastemap.operators import holdout, segments
+from tastemap.operators import content, holdout, segments
 from tastemap.operators.factorization import FactorizationTrainer
 from tastemap.operators.holdout import Holdout, Variant
 from tastemap.operators.ratings import PAIR, ratings_of
@@ -27,12 +29,14 @@ def hide_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requesting user's hidden ratings beside the neighbour model's predictions."""
     data = Dataset(spark, data_dir)
-    guesses = Holdout(data.requester_ratings()).neighbor_predictions(data.ratings, [defaults.NEIGHBORS])
+    guesses = Holdout(data.requester_ratings()).neighbor_predictions(
+        data.ratings, [defaults.NEIGHBORS]
+    )
     return guesses.select(*PAIR, "actual", "support", "predicted")
 
 
 def carry_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A prediction for every hidden rating and k, repeating the previous one where there is none."""
+    """A prediction for every hidden rating and k, repeating the last where there is none."""
     data = Dataset(spark, data_dir)
     guesses = Holdout(data.requester_ratings()).neighbor_predictions(data.ratings)
     filled = holdout.carried(["user_id", "k"]).alias("predicted")
@@ -44,7 +48,9 @@ def holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requesting users' hold-out error and coverage for each neighbour count."""
     data = Dataset(spark, data_dir)
     errors = Holdout(data.requester_ratings()).neighbor_errors(data.ratings)
-    return mark_best(errors.select("k", "n_hidden", "n_predicted", "mse", "rmse"), "mse", decimals=9)
+    return mark_best(
+        errors.select("k", "n_hidden", "n_predicted", "mse", "rmse"), "mse", decimals=9
+    )
 
 
 def holdout_error_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +83,41 @@ def holdout_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each requesting user's hidden items come back among their 8 recommendations."""
     data = Dataset(spark, data_dir)
-    split, model = Holdout(data.requester_ratings()), NeighborRecommender(data.ratings)
+    split = Holdout(data.requester_ratings())
+    return split.hit_rate(_neighbor_recommendations(data, split))
+
+
+def compare_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each recommender's top 8 bring back the requesting users' hidden items.
+
+    Their own errors are in different units. This is one scale on which all three can be compared.
+    """
+    data = Dataset(spark, data_dir)
+    split = Holdout(data.requester_ratings())
+    visible = split.visible
+
+    def from_segments() -> DataFrame:
+        members = data.segments(split.histories("zero"))
+        return segments.recommend(visible, members, data["user_centers"])
+
+    def from_content() -> DataFrame:
+        training = data.ratings.join(split.hidden, PAIR, "left_anti")
+        return content.recommend(visible, materialize(data.item_clusters()), training)
+
+    lists = concurrently(
+        lambda: _neighbor_recommendations(data, split), from_segments, from_content
+    )
+    summaries = (
+        holdout.hit_summary(split.hit_rate(best)).select(F.lit(model).alias("model"), "*")
+        for model, best in zip(("knn", "segment", "content"), lists)
+    )
+    return functools.reduce(DataFrame.unionByName, summaries)
+
+
+def _neighbor_recommendations(data: Dataset, split: Holdout) -> DataFrame:
+    model = NeighborRecommender(data.ratings)
     lists = model.search.nearest(split.histories("drop"))
-    return split.hit_rate(model.scorer.score(lists, defaults.LIST_LENGTH, split.visible))
+    return model.scorer.score(lists, defaults.LIST_LENGTH, split.visible)
 
 
 def approx_holdout_error(
@@ -90,7 +128,9 @@ def approx_holdout_error(
     eligible = materialize(holdout.eligible_users(ratings))
     n_eligible = eligible.count()
     sample = eligible.where(split_hash("user_id") / 2**32 * n_eligible < sample_users)
-    guesses = Holdout(ratings_of(ratings, sample)).neighbor_predictions(ratings, [defaults.NEIGHBORS])
+    guesses = Holdout(ratings_of(ratings, sample)).neighbor_predictions(
+        ratings, [defaults.NEIGHBORS]
+    )
     return guesses.agg(
         F.lit(n_eligible).cast("long").alias("n_eligible"),
         F.count_distinct("user_id").alias("n_sampled"),

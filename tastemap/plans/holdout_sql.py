@@ -76,6 +76,42 @@ HOLDOUT_HIT_RATE = sql.query(
     LEFT JOIN best USING (user_id) LEFT JOIN hidden USING (user_id, item_id) GROUP BY user_id""",
 )
 
+COMPARE_HIT_RATES = sql.query(
+    sql.RATED,
+    sql.hidden_ratings(mask="drop"),
+    sql.neighbor_lists(),
+    sql.scores(),
+    sql.segments(rated="own"),
+    sql.ITEM_CLUSTERS,
+    """likes AS (
+        SELECT item_id AS id, count(*) AS n_liked
+        FROM rated ANTI JOIN hidden USING (user_id, item_id) WHERE rating = 5 GROUP BY ALL)""",
+    """offers AS (
+        SELECT 'knn' AS model, user_id, item_id, score FROM scores
+        UNION ALL
+        SELECT 'segment', user_id, item_id, coord
+        FROM segments JOIN user_centers USING (cluster_id) WHERE coord > 0
+        UNION ALL
+        SELECT 'content', user_id, member.id, coalesce(n_liked, 0)
+        FROM (SELECT user_id, min(item_id) AS id FROM own WHERE rating = 5 GROUP BY ALL)
+        JOIN clusters USING (id) JOIN clusters member USING (cluster_id)
+        LEFT JOIN likes ON likes.id = member.id)""",
+    """lists AS (
+        SELECT *, row_number() OVER (PARTITION BY model, user_id ORDER BY score DESC, item_id) rank
+        FROM offers ANTI JOIN own USING (user_id, item_id) QUALIFY rank <= 8)""",
+    """per_user AS (
+        SELECT model, count(rank) AS listed, count(actual) AS hits,
+            min(rank) FILTER (actual IS NOT NULL) AS first_hit
+        FROM (SELECT DISTINCT unnest(['knn', 'segment', 'content']) AS model, user_id FROM hidden)
+        LEFT JOIN lists USING (model, user_id) LEFT JOIN hidden USING (user_id, item_id)
+        GROUP BY model, user_id)""",
+    """SELECT model, count(hits) AS n_users, coalesce(sum(listed), 0)::BIGINT AS n_recommended,
+        coalesce(sum(hits), 0)::BIGINT AS n_hits, avg(sign(hits)) AS hit_rate,
+        avg(if(hits = 0, 0, 1 / first_hit)) AS mean_reciprocal_rank
+    FROM unnest(['knn', 'segment', 'content']) models(model) LEFT JOIN per_user USING (model)
+    GROUP BY model""",
+)
+
 CENTROID_HOLDOUT_ERROR = sql.query(
     sql.RATED,
     sql.hidden_ratings(users="rated"),

@@ -53,8 +53,10 @@ def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_recommend_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the 8 most liked items of their seed's cluster that they have not rated."""
     data = Dataset(spark, data_dir)
-    ratings, clusters = concurrently(lambda: data.ratings, lambda: materialize(data.item_clusters()))
-    best = content.recommend(ratings, clusters)
+    ratings, clusters = concurrently(
+        lambda: data.ratings, lambda: materialize(data.item_clusters())
+    )
+    best = content.recommend(ratings, clusters, ratings)
     return best.select("user_id", "rank", "item_id", "seed_item_id", "cluster_id", "n_liked")
 
 
@@ -68,7 +70,9 @@ def _publish_centers(data: Dataset, store: Store, centers: DataFrame, n_features
     """Store centres, and spell them out with the size of their clusters as read back."""
     stored = store.publish("item_centers", as_item_centers(centers))
     members = kmeans.assign(data.item_vectors(), from_stored_centers(stored))
-    return content.spelled_out(stored, content.cluster_costs(members, stored).drop("cost"), n_features)
+    return content.spelled_out(
+        stored, content.cluster_costs(members, stored).drop("cost"), n_features
+    )
 
 
 def fit_item_centers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,7 +83,9 @@ def fit_item_centers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _publish_centers(data, store, centers, features.width(data.scaler))
 
 
-def refine_item_centers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refine_item_centers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The stored item centres after training on, stored in their own layout."""
     data = Dataset(spark, data_dir)
     centers = kmeans.refine(data.item_vectors(), data.item_centers())
@@ -88,7 +94,7 @@ def refine_item_centers(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def item_cv_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation cost of each of ten folds for 2 to 10 clusters, from fixed starting centres."""
+    """The validation cost of each of ten folds for 2 to 10 clusters, from fixed starts."""
     data = Dataset(spark, data_dir)
     vectors, folds = concurrently(
         data.item_vectors, lambda: splits.training_folds(data.item_ids(), defaults.ITEM_FOLDS)

@@ -26,7 +26,9 @@ _COST_GRID = (
     """first_rows AS MATERIALIZED (
         SELECT model, place AS cluster_id, dim, value AS coord
         FROM training JOIN listed USING (id) WHERE place < model % 100)""",
-    sql.trained_centers("listed", "first_rows", "(model, id) IN (SELECT (model, id) FROM training)"),
+    sql.trained_centers(
+        "listed", "first_rows", "(model, id) IN (SELECT (model, id) FROM training)"
+    ),
     sql.nearest_centers("placed", "listed", "trained"),
     """costs AS (
         SELECT fold, model % 100 AS k, sum(sq_distance) AS cost,
@@ -82,7 +84,7 @@ REFINE_ITEM_CENTERS = sql.query(
     sql.ITEM_VECTORS,
     sql.trained_centers("item_vectors", "item_start"),
     sql.nearest_centers("placed", "item_vectors", "trained"),
-    "widest AS (SELECT max(dim) FROM (SELECT dim FROM item_vectors UNION SELECT dim FROM item_start))",
+    "widest AS (SELECT max(dim) FROM (FROM item_vectors UNION ALL BY NAME FROM item_start))",
     """SELECT cluster_id, dim::INT AS feature_no, coalesce(coord, 0) AS coord,
         (SELECT count(*) FROM placed WHERE placed.cluster_id = grid.cluster_id) AS n_items
     FROM (SELECT DISTINCT cluster_id, unnest(range(1, (FROM widest) + 1)) AS dim

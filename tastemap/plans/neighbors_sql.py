@@ -52,7 +52,9 @@ NEIGHBOR_RATINGS = sql.query(
     FROM own_lists l JOIN rated r ON r.user_id = l.neighbor_id""",
 )
 
-ITEM_SCORES = sql.query(*_FILLED, "SELECT user_id, item_id, support, mean_rating, score FROM scores")
+ITEM_SCORES = sql.query(
+    *_FILLED, "SELECT user_id, item_id, support, mean_rating, score FROM scores"
+)
 
 TOP_ITEMS = sql.query(
     *_FILLED,

@@ -70,10 +70,12 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_vectors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Each user's sparse rating vector, stored. Item ids below 1 have no index and are set aside."""
+    """Each user's sparse rating vector, stored. Item ids below 1 are set aside."""
     store, current = Store(spark, out_dir), Dataset(spark, data_dir).ratings
     store.set_aside("ratings_without_index", current.where(F.col("item_id") < 1), strict)
-    return store.publish("user_vectors", ratings.sparse_vectors(current.where(F.col("item_id") >= 1)))
+    return store.publish(
+        "user_vectors", ratings.sparse_vectors(current.where(F.col("item_id") >= 1))
+    )
 
 
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:

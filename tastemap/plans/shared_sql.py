@@ -163,7 +163,7 @@ members_{step} AS MATERIALIZED (
 def _parsed(field: str, pattern: str, sql_type: str) -> str:
     text = f"trim({field}, {_SPACE})"
     value = f"TRY_CAST({text} AS {sql_type})"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def _integer(field: str) -> str:

@@ -26,4 +26,5 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that each of the ten cross-validation folds trains on."""
     items = Dataset(spark, data_dir).valid_features().select("item_id")
-    return splits.training_folds(items, defaults.ITEM_FOLDS).training_rows().select("fold", "item_id")
+    folds = splits.training_folds(items, defaults.ITEM_FOLDS)
+    return folds.training_rows().select("fold", "item_id")

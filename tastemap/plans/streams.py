@@ -12,46 +12,60 @@ from tastemap.sources.workspace import materialize
 from tastemap.streaming import items, ratings, users
 
 
-def stream_load_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_load_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Arriving rating lines as a typed table, with each positive rating exactly once."""
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     return ratings.load_ratings(data.stream("rating_lines"), store).catch_up()
 
 
-def stream_latest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_latest_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each user's latest rating of each item in the live feed."""
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     return ratings.keep_latest_ratings(data.stream("rating_feed"), store).catch_up()
 
 
-def stream_daily_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The live feed's volume, users, items, mean rating and lateness per day of rating."""
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     return ratings.profile_days(data.stream("rating_feed"), store).catch_up()
 
 
-def stream_assign_new_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_assign_new_items(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """A cluster for each arriving item, from the catalogue's scaler and the stored centres."""
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     lines = data.stream("feature_lines")
     return items.assign_new_items(lines, data.scaler, data["item_centers"], store).catch_up()
 
 
-def stream_update_item_centers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_update_item_centers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The item centres after following the arriving items, without a full retraining."""
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     lines = data.stream("feature_lines")
     return items.update_item_centers(lines, data.scaler, data["item_centers"], store).catch_up()
 
 
-def stream_user_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_user_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The up-to-date segment of each user whose ratings arrive on the feed."""
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     feed = data.stream("rating_feed")
     return users.keep_segments(feed, data.current_ratings(), data["user_centers"], store).catch_up()
 
 
-def stream_nearest_neighbors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_nearest_neighbors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The test users' neighbour lists, kept up to date while everybody's ratings change."""
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     feed = data.stream("rating_feed")
@@ -59,14 +73,18 @@ def stream_nearest_neighbors(spark: SparkSession, data_dir: str, out_dir: str |
     return job.catch_up().drop("mse")
 
 
-def stream_serve_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_serve_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The answer to each arriving list request: the caller's 8 best unrated items."""
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     model = NeighborRecommender(data.ratings)
     return users.serve_recommendations(data.stream("rec_requests"), model, store).catch_up()
 
 
-def stream_prediction_error(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_prediction_error(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The stored segment model's daily error on the ratings that arrive."""
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     feed, segments = data.stream("rating_feed"), materialize(data.segments(data.current_ratings()))

@@ -10,7 +10,8 @@ STREAM_LOAD_RATINGS = sql.query(
 
 STREAM_LATEST_RATINGS = sql.query(
     sql.EVENTS,
-    """SELECT user_id, item_id, rating, ts, count(*) OVER (PARTITION BY user_id, item_id) AS n_events
+    """SELECT user_id, item_id, rating, ts,
+        count(*) OVER (PARTITION BY user_id, item_id) AS n_events
     FROM events QUALIFY row_number() OVER (
         PARTITION BY user_id, item_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1""",
 )
@@ -67,8 +68,10 @@ STREAM_PREDICTION_ERROR = sql.query(
     sql.RATED,
     sql.EVENTS,
     sql.segments(),
-    """SELECT received_at::DATE AS received_day, count(*) AS n_events, count(cluster_id) AS n_scored,
+    """SELECT received_at::DATE AS received_day, count(*) AS n_events,
+        count(cluster_id) AS n_scored,
         sqrt(avg((coalesce(coord, 0) - rating) ** 2) FILTER (cluster_id IS NOT NULL)) AS rmse
-    FROM events LEFT JOIN segments USING (user_id) LEFT JOIN user_centers USING (cluster_id, item_id)
+    FROM events LEFT JOIN segments USING (user_id)
+    LEFT JOIN user_centers USING (cluster_id, item_id)
     GROUP BY ALL""",
 )

@@ -32,7 +32,8 @@ SEGMENT_ITEM_RATINGS = sql.query(
 
 SEGMENT_RECOMMEND = sql.query(
     *_SEGMENTS,
-    """SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY coord DESC, item_id) AS rank,
+    """SELECT user_id,
+        row_number() OVER (PARTITION BY user_id ORDER BY coord DESC, item_id) AS rank,
         item_id, title, coord AS predicted
     FROM segments JOIN user_centers USING (cluster_id) ANTI JOIN rated USING (user_id, item_id)
     LEFT JOIN item_titles USING (item_id)

@@ -43,7 +43,9 @@ class Table:
 
     def has(self, label: object) -> bool:
         """Whether a write with this label was committed."""
-        return files.exists(self.spark, f"{self.path}/*-{{snapshot,append,upsert}}-{label}/_SUCCESS")
+        return files.exists(
+            self.spark, f"{self.path}/*-{{snapshot,append,upsert}}-{label}/_SUCCESS"
+        )
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or its rows that match some key columns in ``only``."""
@@ -55,7 +57,7 @@ class Table:
         columns = rows.columns
         needs_merge = len(commits) > 1 and _kind(commits[0]) == "upsert"
         if needs_merge and self._merge is None:
-            raise ValueError(f"{self.path} holds upserts, so it must be opened with their merge rule.")
+            raise ValueError(f"{self.path} holds upserts, so open it with their merge rule.")
         if needs_merge:
             folder = F.substring_index("_metadata.file_path", "/", -2)
             rows = rows.withColumn("commit_no", F.substring_index(folder, "-", 1).cast("long"))
@@ -76,7 +78,7 @@ class Table:
             self._write(rows, self._next_number(), "snapshot")
 
     def add(self, rows: DataFrame, label: object = None) -> None:
-        """Append or upsert one batch, unless its ``label`` shows that it is in the table already."""
+        """Append or upsert one batch, unless its ``label`` shows that the table has it."""
         self.add_all({label: rows})
 
     def add_all(self, batches: Mapping[object, DataFrame]) -> None:

@@ -69,6 +69,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal out a scan of too few splits to all cores, by ``keys`` if given, ahead of costly work."""
+    """Deal out a scan of too few splits to all cores, by ``keys`` if given, before costly work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -14,7 +14,9 @@ from tastemap.streaming.runner import StreamJob
 def _accept(parsed: DataFrame, batch_id: int, store: Store) -> DataFrame:
     """Set bad lines aside, and give each of the others an ``id``, since an item may come twice."""
     store.table("rejected_feature_lines").add(formats.rejected(parsed), batch_id)
-    return materialize(formats.well_formed(parsed).withColumn("id", F.monotonically_increasing_id()))
+    return materialize(
+        formats.well_formed(parsed).withColumn("id", F.monotonically_increasing_id())
+    )
 
 
 def assign_new_items(
@@ -52,7 +54,9 @@ def update_item_centers(
 
     def every_coordinate() -> DataFrame:
         stored = table.read()
-        return content.spelled_out(stored.drop("n_vectors"), _counts(stored), features.width(scaler))
+        return content.spelled_out(
+            stored.drop("n_vectors"), _counts(stored), features.width(scaler)
+        )
 
     return StreamJob("item_centers", formats.parse_features(lines), store, commit, every_coordinate)
 

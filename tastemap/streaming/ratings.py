@@ -42,7 +42,7 @@ def keep_latest_ratings(feed: DataFrame, store: Store) -> StreamJob:
 
 
 def profile_days(feed: DataFrame, store: Store) -> StreamJob:
-    """Upsert volume, users, items, mean rating and lateness per day of rating into ``daily_profile``.
+    """Upsert volume, users, items, mean rating and lateness per day into ``daily_profile``.
 
     A stream cannot count distinct values, and a day's users are too many for one state row. So each
     event is a sighting of itself, its user and its item, and first sightings are counted.

@@ -47,7 +47,9 @@ class StoredNeighbors:
     row, so upserting it drops the neighbours that have left it.
     """
 
-    def __init__(self, store: Store, start: DataFrame, users: DataFrame, k: int = defaults.NEIGHBORS):
+    def __init__(
+        self, store: Store, start: DataFrame, users: DataFrame, k: int = defaults.NEIGHBORS
+    ):
         self._users, self._k = users.select("user_id"), k
         self._ratings = store.table("current_ratings", ratings.current_ratings)
         self._lists = store.table("neighbor_lists", newest_by("user_id"))

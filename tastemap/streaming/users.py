@@ -48,7 +48,7 @@ def keep_neighbors(
 def serve_recommendations(
     requests: DataFrame, model: NeighborRecommender, store: Store, n: int = defaults.LIST_LENGTH
 ) -> StreamJob:
-    """Append to ``answers`` the caller's best unrated items, for each request that names no item."""
+    """Append to ``answers`` the caller's best unrated items, for each request without an item."""
     answers = store.table("answers")
 
     def commit(calls: DataFrame, batch_id: int) -> None:

@@ -33,7 +33,9 @@ def nearest(histories: Histories, user: int, k: int, penalty: int, pad: bool) ->
         shared = own.keys() & theirs.keys()
         if other != user and (shared or pad):
             gaps = sum((own[item] - theirs[item]) ** 2 for item in shared)
-            found.append(((gaps + penalty) / len(shared) if shared else math.inf, other, len(shared)))
+            found.append(
+                ((gaps + penalty) / len(shared) if shared else math.inf, other, len(shared))
+            )
     return sorted(found)[:k]
 
 

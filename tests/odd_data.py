@@ -1,4 +1,4 @@
-"""A small data folder full of odd rows. All of it, the corrupted lines too, is made up for tests."""
+"""A small data folder full of odd rows and corrupted lines, all made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -78,6 +78,9 @@ def tables() -> dict[str, list[tuple]]:
         for cluster in (3, 8, 20)
         for number in (1, 2, rng.choice([4, 6]), 11)
     ]
+    # Further centres copy another one, lie far away or sit at the origin.
+    item_centers += [(5, number, coord) for _, number, coord in item_centers[:4]] + [(30, 1, 99.0)]
+    user_centers += [(7, item, coord) for _, item, coord in user_centers[:12]] + [(11, 1, 0.0)]
     return {
         "ratings": ratings + ratings[:60],
         "rating_feed": feed + feed[:30],
@@ -92,9 +95,8 @@ def tables() -> dict[str, list[tuple]]:
             for number in range(120)
         ],
         "test_users": [(1,), (1,), (-3,), (200,), (300,), (999,), (2**62,)],
-        # The last centres of each kind copy another one, sit at the origin or lie far away.
-        "item_centers": item_centers + [(5, n, c) for _, n, c in item_centers[:4]] + [(30, 1, 99.0)],
-        "user_centers": user_centers + [(7, i, c) for _, i, c in user_centers[:12]] + [(11, 1, 0.0)],
+        "item_centers": item_centers,
+        "user_centers": user_centers,
     }
 
 

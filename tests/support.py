@@ -75,12 +75,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows in any order, doubles to nine significant digits."""
 
     def layout(table: pa.Table) -> list:
-        return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+        return [
+            (field.name, getattr(field.type, "value_type", field.type)) for field in table.schema
+        ]
 
     assert layout(actual) == layout(expected)
     assert len(actual) == len(expected)
     flat = [field for field in actual.schema if not pa.types.is_list(field.type)]
-    order = [(f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))]
+    order = [
+        (f.name, "ascending") for f in sorted(flat, key=lambda f: pa.types.is_floating(f.type))
+    ]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         ours, theirs = actual[field.name], expected[field.name]

@@ -45,5 +45,6 @@ def test_smallest_is_a_prefix_of_the_full_sort(pairs, count):
 
 @given(st.lists(st.integers(1, 50), min_size=1), st.integers(1, 9))
 def test_equal_fractions_are_equal_doubles(tenths, copies):
-    once, often = sum(t / 10 for t in tenths), np.cumsum([t / 10 for t in tenths[::-1] * copies])[-1]
+    once = sum(t / 10 for t in tenths)
+    often = np.cumsum([t / 10 for t in tenths[::-1] * copies])[-1]
     assert arrays.fraction(once, len(tenths)) == arrays.fraction(often, len(tenths) * copies)

@@ -8,7 +8,8 @@ from pyspark.ml.linalg import Vectors
 from tastemap.errors import NotEnoughDataError
 from tastemap.operators import features, kmeans, segments, selection, splits
 from tastemap.operators.kmeans import KMeansSettings
-from tastemap.operators.vectors import as_user_centers, user_vectors
+from tastemap.operators.ratings import sparse_vectors
+from tastemap.operators.vectors import as_user_centers, ml_vector, user_vectors
 from tastemap.sources.tables import SCHEMAS, small_table
 from tests import brute_force
 from tests.support import dense, rows
@@ -55,7 +56,9 @@ def test_refining_and_assigning_match_numpy(spark, settings, width, fill):
 @both_trainers
 def test_ties_go_to_the_lower_id_despite_floating_point(spark, settings):
     vectors = long_form(spark, np.array([[0.3, 0.7, x / 10] for x in range(20)]))
-    centers = long_form(spark, np.array([[0.1, 0.7, 0], [0.5, 0.7, 0], [0.3, 0.9, 0]]), CENTER_SCHEMA)
+    centers = long_form(
+        spark, np.array([[0.1, 0.7, 0], [0.5, 0.7, 0], [0.3, 0.9, 0]]), CENTER_SCHEMA
+    )
     assert set(rows(kmeans.assign(vectors, centers, settings), "cluster_id")) == {(0,)}
 
 
@@ -79,8 +82,9 @@ def test_costs_depend_on_neither_partitioning_nor_wave_size(spark):
     vectors = long_form(spark, sparse_points(3, 120, 30, 0.1))
     folds = splits.training_folds(vectors.select("id"), 2)
     roomy = KMeansSettings(iterations=2, starts=3)
+    tight = roomy._replace(broadcast_cells=400)
     results = []
-    for table, settings in ((vectors, roomy), (vectors.repartition(5), roomy._replace(broadcast_cells=400))):
+    for table, settings in ((vectors, roomy), (vectors.repartition(5), tight)):
         with kmeans.Validation(table, folds, 4, settings) as validation:
             results.append(rows(validation.costs([(0, 3), (0, 4), (1, 4)])))
     assert results[0] == results[1]
@@ -114,13 +118,20 @@ def test_a_centre_counts_non_raters_as_zero(spark, hand_ratings):
     ]
 
 
+def test_user_vectors_convert_to_spark_ml(hand_ratings):
+    stored = sparse_vectors(hand_ratings).where("user_id = 2")
+    vector = stored.select(ml_vector(stored.width, stored.indices, stored.weights)).first()[0]
+    assert vector == Vectors.sparse(7, [0, 1, 2, 3], [4, 3, 5, 2])
+
+
 @pytest.mark.parametrize("center", [False, True])
 def test_scaling_matches_spark_ml(spark, center):
     points = sparse_points(5, 30, 6, 0.5)
     points[:, 3], points[:, 4] = 0.1, 0
     items = [(i, [(d + 1, v) for d, v in enumerate(row) if v]) for i, row in enumerate(points)]
     entries = features.feature_entries(small_table(spark, items, SCHEMAS["item_features"]))
-    scaled = (features.standardize if center else features.scale)(entries, features.fit_scaler(entries))
+    transform = features.standardize if center else features.scale
+    scaled = transform(entries, features.fit_scaler(entries))
 
     table = spark.createDataFrame([(Vectors.dense(row),) for row in points], ["raw"])
     scaler = StandardScaler(withMean=center, inputCol="raw", outputCol="scaled").fit(table)
@@ -131,7 +142,8 @@ def test_scaling_matches_spark_ml(spark, center):
 def test_folds_are_equal_and_the_remainder_always_trains(spark):
     eleven = spark.range(100).where(splits.is_train("id")).orderBy("id").limit(11)
     folds = splits.training_folds(eleven, 5)
-    assert [fold for _, fold in rows(folds.rows, "position", "fold")] == [*sorted([*range(5)] * 2), None]
+    in_order = [fold for _, fold in rows(folds.rows, "position", "fold")]
+    assert in_order == [0, 0, 1, 1, 2, 2, 3, 3, 4, 4, None]
     assert rows(folds.training_rows().groupBy("fold").count()) == [(fold, 9) for fold in range(5)]
     with pytest.raises(NotEnoughDataError):
         splits.training_folds(eleven, 12)

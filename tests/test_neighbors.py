@@ -83,7 +83,8 @@ def test_missing_predictions_repeat_the_previous_one(spark):
 @pytest.mark.parametrize("strain", STRAINED)
 def test_limits_never_change_the_result(spark, strain, penalty, pad, step):
     histories = brute_force.random_histories(step, n_users=150, n_items=120, n_hot=2, step=step)
-    ratings, limits = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA), STRAINED[strain]
+    ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
+    limits = STRAINED[strain]
     truth = {user: brute_force.nearest(histories, user, 9, penalty, pad) for user in histories}
     chosen = {user: [other for _, other, _ in found] for user, found in truth.items()}
 
@@ -102,7 +103,9 @@ def test_limits_never_change_the_result(spark, strain, penalty, pad, step):
     ]
     expected = []
     for user, neighbors in sorted(chosen.items()):
-        unseen = [s for s in brute_force.ranked_items(histories, neighbors) if s[0] not in histories[user]]
+        unseen = [
+            s for s in brute_force.ranked_items(histories, neighbors) if s[0] not in histories[user]
+        ]
         expected += [(user, r, i, round(float(s), 6)) for r, (i, s) in enumerate(unseen[:3], 1)]
     assert best == expected
 
@@ -110,7 +113,9 @@ def test_limits_never_change_the_result(spark, strain, penalty, pad, step):
 def test_an_item_that_everybody_rated_is_never_paired_up(spark):
     """Pairing these raters would make 900 million rows."""
     stars = (F.col("id") % 5 + 1.0).alias("rating")
-    ratings = spark.range(30_000).select(F.col("id").alias("user_id"), F.lit(55).alias("item_id"), stars)
+    ratings = spark.range(30_000).select(
+        F.col("id").alias("user_id"), F.lit(55).alias("item_id"), stars
+    )
     graph = edges(NeighborSearch(ratings, 3).nearest(ratings))
     assert graph.count() == 90_000
     assert rows(graph.where("user_id = 7"), "neighbor_id", "distance") == [(2, 5), (12, 5), (17, 5)]
@@ -120,7 +125,9 @@ def test_approximate_graph_has_exact_distances_and_most_true_neighbors(spark):
     rng, items = random.Random(3), range(150)
     popularity = [1 / (item + 2) for item in items]
     histories = {
-        user: {i: rng.randint(4, 10) / 2 for i in rng.choices(items, popularity, k=rng.randint(1, 25))}
+        user: {
+            i: rng.randint(4, 10) / 2 for i in rng.choices(items, popularity, k=rng.randint(1, 25))
+        }
         for user in range(400)
     }
     ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
@@ -129,9 +136,12 @@ def test_approximate_graph_has_exact_distances_and_most_true_neighbors(spark):
 
     hits = 0
     for user in histories:
-        everyone = [(round(d, 6), o, n) for d, o, n in brute_force.nearest(histories, user, 400, 5, False)]
+        everyone = [
+            (round(d, 6), o, n) for d, o, n in brute_force.nearest(histories, user, 400, 5, False)
+        ]
         found = [(distance, other, n) for owner, _, other, n, distance in graph if owner == user]
         assert found == sorted(set(found) & set(everyone))
-        assert [rank for owner, rank, *_ in graph if owner == user] == list(range(1, len(found) + 1))
+        ranks = [rank for owner, rank, *_ in graph if owner == user]
+        assert ranks == list(range(1, len(found) + 1))
         hits += sum(distance <= everyone[:16][-1][0] for distance, *_ in found)
     assert hits >= 0.8 * 16 * len(histories)

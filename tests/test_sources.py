@@ -32,7 +32,9 @@ def test_the_last_positive_line_wins_and_bad_lines_are_set_aside(store, tmp_path
     text = "1::2::3::9\r\n\n1::2::4.5::1::tv\n1::2::0::10\n1::x::3::4\n5000000001::2::1"
     (tmp_path / "ratings.dat").write_bytes(text.encode())
     assert rows(Loader(store).ratings(tmp_path)) == [(1, 2, 4.5), (5000000001, 2, 1.0)]
-    assert rows(store.read("rejected_rating_lines")) == [(2, "", "blank"), (5, "1::x::3::4", "bad_id")]
+    assert rows(store.read("rejected_rating_lines")) == [
+        (2, "", "blank"), (5, "1::x::3::4", "bad_id")
+    ]
     with pytest.raises(MalformedInputError):
         Loader(store, strict=True).ratings(tmp_path / "ratings.dat")
 
@@ -67,7 +69,9 @@ def test_a_rerun_replaces_a_table_and_a_failed_one_does_not(spark, store):
     store.publish("numbers", spark.range(5))
     store.publish("numbers", spark.range(2))
     with pytest.raises(Exception, match="stopped"):
-        store.publish("numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull()))
+        store.publish(
+            "numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull())
+        )
     assert rows(store.read("numbers")) == [(0,), (1,)]
     assert rows(store.publish("numbers", spark.range(1))) == [(0,)]
 

@@ -81,7 +81,8 @@ def test_text_files_are_loaded_as_they_arrive(spark, tmp_path):
     inbox, store = tmp_path / "inbox", Store(spark, tmp_path / "out")
     inbox.mkdir()
     # The broken line is made up for this test.
-    for name, text in (("a.dat", "1::2::3::-3\n1::2\n"), ("b.dat", "1::2::3::-3\n4::5::0\n4::6::1")):
+    files = {"a.dat": "1::2::3::-3\n1::2\n", "b.dat": "1::2::3::-3\n4::5::0\n4::6::1"}
+    for name, text in files.items():
         (inbox / name).write_text(text)
         loaded = jobs.load_arriving_ratings(spark, inbox, store.folder)
     assert rows(loaded) == [(1, 2, 3.0, -3, 7), (1, 2, 3.0, -3, 7), (4, 6, 1.0, None, None)]

@@ -11,7 +11,14 @@ from tastemap.operators.factorization import Factorization
 from tastemap.operators.kmeans import KMeansSettings
 from tastemap.operators.similar import similar_vectors
 from tastemap.operators.vectors import user_vectors
-from tastemap.plans import end_to_end, end_to_end_sql, holdout, item_clusters, rating_log, user_segments
+from tastemap.plans import (
+    end_to_end,
+    end_to_end_sql,
+    holdout,
+    item_clusters,
+    rating_log,
+    user_segments,
+)
 from tastemap.plans import factorization as als_plans
 from tastemap.plans.dataset import Dataset
 from tastemap.sources.store import Store
@@ -52,10 +59,13 @@ def test_segmenting_users_publishes_one_consistent_model(spark, odd_dir, tmp_pat
     costs = store.read("user_validation_costs").toPandas()
     assert len(costs) == 6
     assert set(members.best_k) == {costs.groupby("k").cost.sum().idxmin()}
-    assert members.user_id.nunique() == len(members) == store.read("ratings_profile").first().n_users
+    assert members.user_id.is_unique
+    assert len(members) == store.read("ratings_profile").first().n_users
     assert members[members.split == "test"].fold.isna().all()
     assert set(members.fold.value_counts()) == {(members.split == "train").sum() // 3}
-    assert set(members.cluster_id) <= {c for (c,) in rows(store.read("predicted_ratings"), "cluster_id")}
+    assert set(members.cluster_id) <= {
+        c for (c,) in rows(store.read("predicted_ratings"), "cluster_id")
+    }
     reported = dict(rows(store.read("user_split_costs"), "split", "cost"))
     assert reported == pytest.approx(members.groupby("split").sq_distance.sum().to_dict())
 
@@ -80,7 +90,9 @@ def test_users_get_the_cluster_of_their_seed(spark, odd_dir):
 
 def test_error_curves(spark, odd_dir):
     paths = table_path(odd_dir, "rating_lines"), table_path(odd_dir, "feature_lines")
-    curves = jobs.trace_error_curves(spark, *paths, user_ks=[2, 3], item_ks=[2, 3, 4], settings=QUICK)
+    curves = jobs.trace_error_curves(
+        spark, *paths, user_ks=[2, 3], item_ks=[2, 3, 4], settings=QUICK
+    )
     curves = curves.toPandas().sort_values("k").groupby("model")
     assert curves.size().to_dict() == {"knn": 11, "user_clusters": 2, "item_clusters": 3}
     tuned = run_sql(odd_dir, end_to_end_sql.KNN_TUNE).sort_by("k")
@@ -119,14 +131,16 @@ def test_factorization_beats_the_mean_on_hidden_ratings(spark):
 def test_tuning_the_factorization(spark):
     data = Dataset(spark, sample_data("sf0.01"))
     grid = als_plans.als_tune(spark, data.data_dir).toPandas()
-    spread = data.current_ratings().where("ts % 10 IN (6, 7)").agg(F.stddev_pop("rating")).first()[0]
+    validation = data.current_ratings().where("ts % 10 IN (6, 7)")
+    spread = validation.agg(F.stddev_pop("rating")).first()[0]
     assert len(grid) == 4
     assert list(grid[grid.is_best].valid_rmse) == [grid.valid_rmse.min()]
     assert grid.valid_rmse.min() < spread
 
 
 def test_all_models_are_compared_on_the_same_ratings(spark):
-    models = holdout.compare_recommenders(spark, sample_data("sf0.01")).toPandas().set_index("model")
+    comparison = holdout.compare_recommenders(spark, sample_data("sf0.01"))
+    models = comparison.toPandas().set_index("model")
     assert models.n_common.nunique() == models.n_hidden.nunique() == 1
     assert models.n_predicted["mean"] == models.n_predicted["centroid"] == models.n_hidden["knn"]
     assert models.rmse["als"] < models.rmse["mean"] < models.rmse["centroid"]
@@ -156,14 +170,18 @@ def test_pruned_factor_search_is_exact(spark):
     assert rows(factorization.recommend(model, ratings, n=3, cell_size=16).drop("score")) == [
         (user, rank, item)
         for user in range(25)
-        for rank, item in enumerate([i for i in np.argsort(-scores[user]) if not rated[user, i]][:3], 1)
+        for rank, item in enumerate(
+            [i for i in np.argsort(-scores[user]) if not rated[user, i]][:3], 1
+        )
     ]
 
 
 @pytest.mark.parametrize("fan_out", [128, 5], ids=["one cell", "two levels"])
 def test_similar_items_are_nearly_the_true_ones(spark, fan_out):
     vectors = Dataset(spark, sample_data("sf0.01")).item_vectors()
-    copies = vectors.where("id = 1").withColumn("id", F.explode(F.sequence(F.lit(5000), F.lit(5400))))
+    copies = vectors.where("id = 1").withColumn(
+        "id", F.explode(F.sequence(F.lit(5000), F.lit(5400)))
+    )
     vectors = vectors.unionByName(copies)
     ids = np.array(rows(vectors.select("id").distinct())).ravel()
     points = dense(vectors, range(1, 97))
@@ -203,11 +221,23 @@ def test_sampled_holdout_error_is_close_to_the_full_one(spark):
     assert sampled.mse == pytest.approx(full.mse, rel=0.1)
 
 
+def test_tuning_for_one_user_can_carry_missing_predictions(spark, hand_ratings, tmp_path):
+    _write_ratings_file(hand_ratings, tmp_path)
+    errors = jobs.tune_neighbors(spark, tmp_path, ks=[2, 3], n_hidden=1, users=[1], carry=True)
+    assert rows(errors, "k", "rmse", "is_best") == [(2, 5.0, False), (3, 0.666667, True)]
+
+
+def _write_ratings_file(ratings, folder):
+    (folder / "ratings.dat").write_text("".join(f"{u}::{i}::{r}\n" for u, i, r in rows(ratings)))
+
+
 def test_command_line_runs_a_recommender_on_text_files(spark, hand_ratings, tmp_path, monkeypatch):
     monkeypatch.setattr("tastemap.__main__.start_session", lambda: spark)
-    (tmp_path / "ratings.dat").write_text("".join(f"{u}::{i}::{r}\n" for u, i, r in rows(hand_ratings)))
+    _write_ratings_file(hand_ratings, tmp_path)
     (tmp_path / "movies.dat").write_text("5::Harbour (2001)::Drama\n")
-    settings = ["--k", "3", "--users", "[1]", "--exclude-seen", "True", "--out-dir", f"{tmp_path}/out"]
+    settings = [
+        "--k", "3", "--users", "[1]", "--exclude-seen", "True", "--out-dir", f"{tmp_path}/out"
+    ]
     main(["recommend_from_neighbors", str(tmp_path), str(tmp_path), *settings])
     stored = Store(spark, tmp_path / "out").read("recommendations")
     assert rows(stored) == [(1, 1, 5, "Harbour (2001)", 2, 3.666667), (1, 2, 4, None, 1, 2.333333)]
