@@ -82,14 +82,23 @@ class LookupTable:
         self._packed = packed if self._is_small else materialize(packed)
 
     def serve(
-        self, requests: DataFrame, keys: Column, kernel: Kernel, schema: pa.Schema
+        self,
+        requests: DataFrame,
+        keys: Column,
+        kernel: Kernel,
+        schema: pa.Schema,
+        max_share: float = 1 / 2,
     ) -> BlockResult:
         """Call ``kernel`` on all requests of a block of users, and the rows with their ``keys``.
 
-        ``keys`` gives one key per request, or explodes into several.
+        ``keys`` gives one key per request, or explodes into several. A user with more work than
+        ``max_share`` of a block is handed back as oversized.
         """
         keys = keys.alias(self._key)
-        deal = self._deal_evenly(requests) if self._is_small else self._deal_by_work(requests, keys)
+        if self._is_small:
+            deal = self._deal_evenly(requests)
+        else:
+            deal = self._deal_by_work(requests, keys, max_share)
         wanted = deal.requests.select("block", keys)
         return BlockResult(self._run(deal, wanted, kernel, schema), deal.oversized)
 
@@ -116,7 +125,7 @@ class LookupTable:
         block = F.pmod(F.hash("user_id"), F.lit(n_blocks))
         return _Deal(requests.withColumn("block", block), n_blocks)
 
-    def _deal_by_work(self, requests: DataFrame, keys: Column) -> _Deal:
+    def _deal_by_work(self, requests: DataFrame, keys: Column, max_share: float) -> _Deal:
         """Weigh each user by the rows that they look up.
 
         Users with the same anchor, the key that brings them most rows, want largely the same rows.
@@ -131,7 +140,7 @@ class LookupTable:
                 F.max_by(F.hash(self._key), size).alias("anchor"),
             )
         )
-        fits = F.col("work") <= self._block_work // 2
+        fits = F.col("work") <= max_share * self._block_work
         work, n_oversized = users.agg(F.sum(F.when(fits, F.col("work"))), F.count_if(~fits)).first()
         n_blocks = max(self._cores, math.ceil((work or 0) / self._block_work))
         n_parties = F.sum("work") / (PARTY_SHARE * self._block_work)

@@ -24,6 +24,9 @@ from tastemap.sources.workspace import materialize
 
 MASKS = ("zero", "drop")
 
+# Past this share of a block, joining a user's few items beats scanning the neighbours' histories.
+MAX_SCANNED_SHARE = 1 / 100
+
 
 class Variant(NamedTuple):
     """How a user searches with hidden ratings: they count as 0 ('zero') or not at all ('drop')."""
@@ -112,6 +115,7 @@ class Holdout:
             F.explode_outer("neighbor_ids"),
             functools.partial(guess_block, ks=np.array(ks)),
             GUESSES_SCHEMA,
+            MAX_SCANNED_SHARE,
         )
         guesses = (
             answers.select("user_id", "variant", F.inline("guesses"))

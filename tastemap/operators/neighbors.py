@@ -114,7 +114,8 @@ class NeighborSearch:
         if k < 1:
             raise ValueError("k must be at least 1.")
         self.ratings, self.k = ratings.select("user_id", "item_id", "rating"), k
-        self.index = RatingIndex(self.ratings, "item_id", "user_id", k, limits, can_pad=True)
+        # One more than k, because the user may be among them.
+        self.index = RatingIndex(self.ratings, "item_id", "user_id", limits, n_candidates=k + 1)
 
     def nearest(
         self, histories: DataFrame, penalty: float = defaults.OVERLAP_PENALTY, pad: bool = False

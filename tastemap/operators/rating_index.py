@@ -19,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tastemap.functions.joins import restricted_to
 from tastemap.kernels.matching import MEMBER_RECORD, Crowd
 from tastemap.operators.blocks import BLOCK_WORK, LookupTable
 from tastemap.operators.ordering import top_per_group
+from tastemap.operators.vectors import fingerprint
 from tastemap.session import concurrently
 from tastemap.sources.workspace import materialize
 
@@ -38,10 +40,17 @@ class SearchLimits(NamedTuple):
     block_work: int = BLOCK_WORK
 
 
+class _HotKeys(NamedTuple):
+    crowd: Crowd
+    profile_numbers: DataFrame | None
+    leaves_large_keys: bool
+
+
 class RatingIndex:
-    """Indexes ``ratings``, a stored table, by ``key``, for lists of up to ``longest`` members.
+    """Indexes ``ratings``, a stored table, by ``key``.
 
-    The crowd takes in members without any hot rating only if they ``can_pad`` a list.
+    Give ``n_candidates`` if a list is always settled by that many of any equally good members.
+    Members who share nothing with the asker can then fill it up, and surplus copies are left out.
     """
 
     def __init__(
@@ -49,61 +58,73 @@ class RatingIndex:
         ratings: DataFrame,
         key: str,
         member: str,
-        longest: int,
         limits: SearchLimits,
-        can_pad: bool = False,
+        n_candidates: int | None = None,
     ):
-        self._ratings, self._key, self._member, self._limits = ratings, key, member, limits
-        self._depth = max(limits.profile_depth, longest + 1)
-        n_ratings, hot_keys, lowest_ids = concurrently(
-            ratings.count, self._largest_keys, self._lowest_ids if can_pad else list
-        )
-        numbered, groups = self._group_by_profile(hot_keys)
-        while len(groups) > limits.profiles:
-            hot_keys = hot_keys[: len(hot_keys) // 2]
-            numbered, groups = self._group_by_profile(hot_keys)
-        self.crowd = self._as_crowd(hot_keys, groups, lowest_ids)
-
-        self.ordinary = ratings.where(~F.col(key).isin(hot_keys.to_pylist()))
-        if numbered is None:
+        self._key, self._member, self._limits = key, member, limits
+        self._n_candidates = n_candidates
+        self._depth = max(limits.profile_depth, n_candidates or 0)
+        n_ratings, hot = concurrently(ratings.count, lambda: self._find_hot_keys(ratings))
+        if hot.leaves_large_keys and n_candidates:
+            ratings = materialize(self._without_surplus_copies(ratings))
+            hot = self._find_hot_keys(ratings)
+
+        self.crowd = hot.crowd
+        self.ordinary = ratings.where(~F.col(key).isin(hot.crowd.hot_keys.to_pylist()))
+        if hot.profile_numbers is None:
             rows = self.ordinary.withColumn("profile", F.lit(0))
         else:
-            rows = self.ordinary.join(numbered, member, "left").fillna(0, ["profile"])
+            rows = self.ordinary.join(hot.profile_numbers, member, "left").fillna(0, ["profile"])
         rows = rows.withColumnRenamed(member, "member")
         self.lookup = LookupTable(rows, key, MEMBER_RECORD, n_ratings, limits.block_work)
 
-    def _as_crowd(self, hot_keys: pa.Array, groups: list[Row], lowest_ids: list[int]) -> Crowd:
-        """Put the empty profile first. Low ids that no other profile lists must be its members."""
+    def _find_hot_keys(self, ratings: DataFrame) -> _HotKeys:
+        """Treat as many of the largest keys as hot as leaves the profiles few."""
+        large, lowest_ids = concurrently(
+            lambda: self._largest_keys(ratings), lambda: self._lowest_ids(ratings)
+        )
+        hot_keys = large[: self._limits.hot_keys]
+        numbers, groups = self._group_by_profile(ratings, hot_keys.to_pylist())
+        while len(groups) > self._limits.profiles:
+            hot_keys = hot_keys[: len(hot_keys) // 2]
+            numbers, groups = self._group_by_profile(ratings, hot_keys.to_pylist())
+
+        # The empty profile comes first. Low ids that no other profile lists must be its members.
+        profiles = np.array([[np.nan] * len(hot_keys), *(group.ratings for group in groups)])
         listed = [group.members for group in groups]
         members = [list(set(lowest_ids).difference(*listed)), *listed]
-        profiles = np.array([[np.nan] * len(hot_keys), *(group.ratings for group in groups)])
-        return Crowd(hot_keys, profiles, [np.array(ids, np.int64) for ids in members], self._depth)
+        crowd = Crowd(hot_keys, profiles, [np.array(ids, np.int64) for ids in members], self._depth)
+        return _HotKeys(crowd, numbers, leaves_large_keys=len(hot_keys) < len(large))
 
-    def _largest_keys(self) -> pa.Array:
+    def _largest_keys(self, ratings: DataFrame) -> pa.Array:
         largest = (
-            self._ratings.groupBy(self._key)
+            ratings.groupBy(self._key)
             .count()
             .where(F.col("count") > self._limits.hot_size)
             .orderBy(F.desc("count"), self._key)
-            .limit(self._limits.hot_keys)
+            .limit(self._limits.hot_keys + 1)
         )
         return largest.toArrow()[self._key].combine_chunks()
 
-    def _lowest_ids(self) -> list[int]:
-        ids = self._ratings.select(self._member).distinct()
+    def _lowest_ids(self, ratings: DataFrame) -> list[int]:
+        if not self._n_candidates:
+            return []
+        ids = ratings.select(self._member).distinct()
         return [id_ for (id_,) in ids.orderBy(self._member).take(self._depth)]
 
-    def _group_by_profile(self, hot_keys: pa.Array) -> tuple[DataFrame | None, list[Row]]:
+    def _group_by_profile(
+        self, ratings: DataFrame, hot_keys: list
+    ) -> tuple[DataFrame | None, list[Row]]:
         """Each member's profile number, and each profile's ratings and lowest members."""
-        if not len(hot_keys):
+        if not hot_keys:
             return None, []
-        key, member, hot_keys = F.col(self._key), self._member, hot_keys.to_pylist()
+        key, member = F.col(self._key), self._member
         under = (F.max(F.when(key == hot, F.col("rating"))) for hot in hot_keys)
-        ratings = F.array(*(F.coalesce(rating, F.lit(np.nan)) for rating in under))
+        profile = F.array(*(F.coalesce(rating, F.lit(np.nan)) for rating in under))
         profiled = materialize(
-            self._ratings.where(key.isin(hot_keys))
+            ratings.where(key.isin(hot_keys))
             .groupBy(member)
-            .agg(ratings.alias("ratings"), F.xxhash64(ratings).alias("hash"))
+            .agg(profile.alias("ratings"), F.xxhash64(profile).alias("hash"))
         )
         groups = (
             top_per_group(profiled, ["hash"], [member], self._depth)
@@ -114,3 +135,10 @@ class RatingIndex:
         hashes = F.lit(np.array([group.hash for group in groups], np.int64))
         number = F.array_position(hashes, F.col("hash"))
         return profiled.select(member, number.alias("profile")), groups
+
+    def _without_surplus_copies(self, ratings: DataFrame) -> DataFrame:
+        """Of members with the very same ratings, such as a herd of bots, keep the lowest ids."""
+        member = self._member
+        fingerprints = ratings.groupBy(member).agg(fingerprint(self._key, "rating"))
+        needed = top_per_group(fingerprints, ["fingerprint"], [member], self._n_candidates)
+        return restricted_to(ratings, needed.select(member))

@@ -46,7 +46,7 @@ class ItemScorer:
     def __init__(self, ratings: DataFrame, limits: SearchLimits = SearchLimits()):
         self._ratings = ratings
         histories = ratings.withColumnRenamed("user_id", "neighbor_id")
-        self._index = RatingIndex(histories, "neighbor_id", "item_id", defaults.LIST_LENGTH, limits)
+        self._index = RatingIndex(histories, "neighbor_id", "item_id", limits)
 
     def score(
         self, lists: DataFrame, n: int | None = None, exclude: DataFrame | None = None

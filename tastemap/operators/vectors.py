@@ -42,7 +42,7 @@ def ml_vector(width: Column, indices: Column, weights: Column) -> Column:
     return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
 
 
-def fingerprint() -> Column:
+def fingerprint(dim: str = "dim", value: str = "value") -> Column:
     """An aggregate over the rows of a vector that is the same for equal vectors."""
-    entry = F.when(F.col("value") != 0, F.xxhash64("dim", "value")).otherwise(0)
+    entry = F.when(F.col(value) != 0, F.xxhash64(dim, value)).otherwise(0)
     return F.bit_xor(entry).alias("fingerprint")

@@ -1,6 +1,7 @@
 """Every job with a fixed result against its SQL statement, on sample data and on odd rows."""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,20 +14,30 @@ def _stated_jobs():
         if importlib.util.find_spec(f"{job.__module__}_sql"):
             statements = importlib.import_module(f"{job.__module__}_sql")
             if hasattr(statements, name.upper()):
-                yield pytest.param(job, getattr(statements, name.upper()), id=name)
+                yield name, (job, getattr(statements, name.upper()))
 
 
-every_stated_job = pytest.mark.parametrize(("job", "sql"), list(_stated_jobs()))
+STATED_JOBS = dict(_stated_jobs())
 
 
-@every_stated_job
-def test_on_odd_rows(spark, odd_dir, job, sql):
-    expected = run_sql(odd_dir, sql)
-    assert len(expected)
-    assert_same_rows(job(spark, odd_dir).toArrow(), expected)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir):
+    """Run the selected cases side by side, since on so few rows each leaves most cores idle."""
+    folders = {"odd_rows": odd_dir, "sample_data": sample_data("sf0.001")}
+
+    def run(name, data):
+        job, sql = STATED_JOBS[name]
+        return job(spark, folders[data]).toArrow(), run_sql(folders[data], sql)
 
+    cases = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(run, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
-@every_stated_job
-def test_on_sample_data(spark, job, sql):
-    data_dir = sample_data("sf0.001")
-    assert_same_rows(job(spark, data_dir).toArrow(), run_sql(data_dir, sql))
+
+@pytest.mark.parametrize("data", ["odd_rows", "sample_data"])
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_sql(request, outcomes, name, data):
+    actual, expected = outcomes[request.node].result()
+    assert len(expected)
+    assert_same_rows(actual, expected)

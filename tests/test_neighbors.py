@@ -110,6 +110,19 @@ def test_limits_never_change_the_result(spark, strain, penalty, pad, step):
     assert best == expected
 
 
+def test_a_herd_of_identical_users_is_indexed_only_as_far_as_needed(spark):
+    histories = brute_force.random_histories(5, n_users=60, n_items=40, n_hot=1)
+    histories |= dict.fromkeys(range(-20, 900, 10), {item: 3.5 for item in range(12)})
+    ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
+    search = NeighborSearch(ratings, 4, SearchLimits(hot_size=30, hot_keys=2))
+    assert search.index.ordinary.count() < ratings.count() / 3
+    assert rows(edges(search.nearest(ratings, pad=True)), "user_id", "rank", "neighbor_id") == [
+        (user, rank, other)
+        for user in sorted(histories)
+        for rank, (_, other, _) in enumerate(brute_force.nearest(histories, user, 4, 5, True), 1)
+    ]
+
+
 def test_an_item_that_everybody_rated_is_never_paired_up(spark):
     """Pairing these raters would make 900 million rows."""
     stars = (F.col("id") % 5 + 1.0).alias("rating")
