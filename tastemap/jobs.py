@@ -57,7 +57,7 @@ def load_features_file(
 
 
 def load_arriving_ratings(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
-    """Append the positive ratings in a folder's new text files to ``ratings``, exactly once."""
+    """Append the positive ratings in a folder's new text files to ``loaded_ratings``, once."""
     return load_ratings(stream_lines(spark, inbox), Store(spark, out_dir)).catch_up()
 
 

@@ -13,6 +13,8 @@ MATCH_SCHEMA = pa.schema({"id": "int64", "match_id": "int64", "distance": "doubl
 PREDICTION_SCHEMA = pa.schema({"user_id": "int64", "item_id": "int64", "score": "double"})
 
 REQUESTS_AT_ONCE = 256
+# Equal distances must tie even if they were summed in different cells.
+DISTANCE_DECIMALS = 11
 
 
 def factor_record(n_factors: int) -> np.dtype:
@@ -58,7 +60,7 @@ def closest_in_cells(requests: pa.Table, cells: KeyedRows, n: int) -> pa.Table:
 
             row, best = _lowest_per_row(half_norms - asking @ members.T, n, ids)
             distance = np.sqrt(((asking[row] - members[best]) ** 2).sum(axis=1) + elsewhere[row])
-            found.append((part["id"].to_numpy()[row], ids[best], distance))
+            found.append((part["id"].to_numpy()[row], ids[best], distance.round(DISTANCE_DECIMALS)))
     return stacked(found, MATCH_SCHEMA)
 
 

@@ -108,7 +108,9 @@ def approximate_profile(log: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct users, items and pairs, within about 1%, from one scan and no shuffle."""
 
     def distinct(value: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(value, sketch_bits))
+        # A sketch's estimate depends on the order of its input until it has been through a union.
+        sketch = F.hll_sketch_agg(value, sketch_bits)
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return positive_ratings(log).agg(
         F.count("*").alias("n_rows"),

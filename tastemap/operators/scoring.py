@@ -58,8 +58,10 @@ class ItemScorer:
         """
         exclude = (self._ratings.limit(0) if exclude is None else exclude).select(PAIR)
         requests = lists.select("user_id", neighbor_ids())
+        # Arrow is slow to write long runs of null lists, so the bans get empty ones.
+        bans = exclude.withColumn("neighbor_ids", F.array().cast("array<long>"))
         scored, rest = self._index.lookup.serve(
-            requests.unionByName(exclude, allowMissingColumns=True),
+            requests.unionByName(bans, allowMissingColumns=True),
             F.explode_outer("neighbor_ids"),
             functools.partial(score_block, crowd=self._index.crowd, n=n),
             SCORE_SCHEMA,

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tastemap.operators import content, features, kmeans
 from tastemap.operators.vectors import as_item_centers, from_stored_centers
 from tastemap.sources import formats
-from tastemap.sources.store import Store
+from tastemap.sources.store import Store, Table
 from tastemap.sources.workspace import materialize
 from tastemap.streaming.runner import StreamJob
 
 
-def _accept(parsed: DataFrame, batch_id: int, store: Store) -> DataFrame:
+def _accept(parsed: DataFrame, batch_id: int, quarantine: Table) -> DataFrame:
     """Set bad lines aside, and give each of the others an ``id``, since an item may come twice."""
-    store.table("rejected_feature_lines").add(formats.rejected(parsed), batch_id)
+    quarantine.add(formats.rejected(parsed), batch_id)
     return materialize(
         formats.well_formed(parsed).withColumn("id", F.monotonically_increasing_id())
     )
@@ -22,11 +22,11 @@ def _accept(parsed: DataFrame, batch_id: int, store: Store) -> DataFrame:
 def assign_new_items(
     lines: DataFrame, scaler: DataFrame, item_centers: DataFrame, store: Store
 ) -> StreamJob:
-    """Append the nearest centre of each arriving line to ``item_assignments``."""
-    table = store.table("item_assignments")
+    """Append each line's nearest centre to ``item_assignments``, or it to ``unassigned_lines``."""
+    table, quarantine = store.table("item_assignments"), store.table("unassigned_lines")
 
     def commit(parsed: DataFrame, batch_id: int) -> None:
-        items = _accept(parsed, batch_id, store)
+        items = _accept(parsed, batch_id, quarantine)
         vectors = features.scale(features.feature_entries(items, "id"), scaler)
         members = kmeans.assign(vectors, from_stored_centers(item_centers))
         table.add(items.join(members, "id").drop("id", "features"), batch_id)
@@ -40,14 +40,15 @@ def update_item_centers(
     """Let each centre follow the mean of all the vectors that it has received.
 
     Each batch replaces ``moving_item_centers``, which holds ``n_vectors`` beside each coordinate.
+    Malformed lines go to ``unabsorbed_lines``.
     """
-    table = store.table("moving_item_centers")
+    table, quarantine = store.table("moving_item_centers"), store.table("unabsorbed_lines")
     table.start_with(item_centers.withColumn("n_vectors", F.lit(0).cast("long")))
 
     def commit(parsed: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             return
-        items, stored = _accept(parsed, batch_id, store), table.read()
+        items, stored = _accept(parsed, batch_id, quarantine), table.read()
         vectors = features.scale(features.feature_entries(items, "id"), scaler)
         centers, counts = kmeans.absorb(vectors, from_stored_centers(stored), _counts(stored))
         table.replace(as_item_centers(centers).join(counts, "cluster_id"), batch_id)

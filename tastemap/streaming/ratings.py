@@ -22,8 +22,8 @@ def usable_events(feed: DataFrame) -> DataFrame:
 
 
 def load_ratings(lines: DataFrame, store: Store) -> StreamJob:
-    """Append each positive rating to ``ratings``, and bad lines to ``rejected_rating_lines``."""
-    table, quarantine = store.table("ratings"), store.table("rejected_rating_lines")
+    """Append each positive rating to ``loaded_ratings``, and bad lines to ``unloaded_lines``."""
+    table, quarantine = store.table("loaded_ratings"), store.table("unloaded_lines")
 
     def commit(parsed: DataFrame, batch_id: int) -> None:
         bucket = times.timestamp_bucket(F.col("ts")).alias("bucket")
@@ -35,10 +35,10 @@ def load_ratings(lines: DataFrame, store: Store) -> StreamJob:
 
 
 def keep_latest_ratings(feed: DataFrame, store: Store) -> StreamJob:
-    """Upsert each pair's latest rating, and its number of events, into ``latest_ratings``."""
+    """Upsert each pair's latest rating, and its number of events, into ``live_ratings``."""
     pairs = usable_events(feed).groupBy(PAIR).agg(*latest(), F.count("*").alias("n_events"))
-    table = store.table("latest_ratings", newest_by(*PAIR))
-    return StreamJob("latest_ratings", pairs, store, table.add, table.read, "update")
+    table = store.table("live_ratings", newest_by(*PAIR))
+    return StreamJob("live_ratings", pairs, store, table.add, table.read, "update")
 
 
 def profile_days(feed: DataFrame, store: Store) -> StreamJob:

@@ -43,19 +43,28 @@ def merge_daily_batches(start: DataFrame, feed: DataFrame, store: Store) -> Data
 class StoredNeighbors:
     """The neighbour lists of some ``users``, kept current as everybody's ratings change.
 
-    Writes ``current_ratings``, which begins as ``start``, and ``neighbor_lists``. A list is one
-    row, so upserting it drops the neighbours that have left it.
+    Writes ``<name>_ratings``, which begins as ``start``, and ``<name>_lists``. A list is one row,
+    so upserting it drops the neighbours that have left it. Users without a stored list get one now.
     """
 
     def __init__(
-        self, store: Store, start: DataFrame, users: DataFrame, k: int = defaults.NEIGHBORS
+        self,
+        store: Store,
+        name: str,
+        start: DataFrame,
+        users: DataFrame,
+        k: int = defaults.NEIGHBORS,
     ):
         self._users, self._k = users.select("user_id"), k
-        self._ratings = store.table("current_ratings", ratings.current_ratings)
-        self._lists = store.table("neighbor_lists", newest_by("user_id"))
+        self._ratings = store.table(f"{name}_ratings", ratings.current_ratings)
+        self._lists = store.table(f"{name}_lists", newest_by("user_id"))
         self._ratings.start_with(start)
         if not self._lists.exists():
             self._lists.start_with(self._search(self._histories()))
+            return
+        newcomers = self._histories().join(self.lists(), "user_id", "left_anti")
+        if not newcomers.isEmpty():
+            self._lists.add(self._search(newcomers))
 
     def lists(self) -> DataFrame:
         return self._lists.read()

@@ -19,13 +19,13 @@ from tastemap.streaming.upserts import StoredNeighbors
 def keep_segments(
     feed: DataFrame, start: DataFrame, user_centers: DataFrame, store: Store
 ) -> StreamJob:
-    """Upsert the segment of each user with new ratings into ``user_clusters``.
+    """Upsert the segment of each user with new ratings into ``live_segments``.
 
-    The histories live in ``current_ratings``, which begins as ``start``. Redelivered events change
+    The histories live in ``live_histories``, which begins as ``start``. Redelivered events change
     nothing there, so the stream itself keeps no state.
     """
-    ratings = store.table("current_ratings", current_ratings)
-    members = store.table("user_clusters", newest_by("user_id"))
+    ratings = store.table("live_histories", current_ratings)
+    members = store.table("live_segments", newest_by("user_id"))
     ratings.start_with(start)
 
     def commit(events: DataFrame, batch_id: int) -> None:
@@ -34,14 +34,14 @@ def keep_segments(
         sizes = histories.groupBy("user_id").agg(F.count("*").alias("n_items"))
         members.add(sizes.join(assign_segments(histories, user_centers), "user_id"), batch_id)
 
-    return StreamJob("user_clusters", positive_ratings(feed), store, commit, members.read)
+    return StreamJob("live_segments", positive_ratings(feed), store, commit, members.read)
 
 
 def keep_neighbors(
     feed: DataFrame, start: DataFrame, users: DataFrame, store: Store, k: int = defaults.NEIGHBORS
 ) -> StreamJob:
-    """Keep the stored neighbour lists of ``users`` current. The result is their edges."""
-    stored = StoredNeighbors(store, start, users, k)
+    """Keep the lists of ``users`` in ``live_neighbor_lists`` current. The result is their edges."""
+    stored = StoredNeighbors(store, "live_neighbor", start, users, k)
     return StreamJob("neighbors", feed, store, stored.apply, lambda: edges(stored.lists()))
 
 

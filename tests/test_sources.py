@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.errors import MalformedInputError, NotEnoughDataError
+from tastemap.plans.features import scale_features
+from tastemap.plans.rating_log import user_vectors
 from tastemap.sources.lines import read_lines
 from tastemap.sources.loaders import Loader
 from tastemap.sources.store import COMPACT_AFTER, Store, newest_by
@@ -65,6 +67,16 @@ def test_missing_or_useless_input_is_an_error(store, tmp_path):
         load.ratings(tmp_path)
 
 
+@pytest.mark.parametrize(
+    ("job", "quarantine"),
+    [(user_vectors, "ratings_without_index"), (scale_features, "invalid_vectors")],
+)
+def test_unusable_rows_fail_a_strict_job_and_are_kept(spark, odd_dir, store, job, quarantine):
+    with pytest.raises(MalformedInputError):
+        job(spark, odd_dir, store.folder, strict=True)
+    assert store.read(quarantine).count() > 0
+
+
 def test_a_rerun_replaces_a_table_and_a_failed_one_does_not(spark, store):
     store.publish("numbers", spark.range(5))
     store.publish("numbers", spark.range(2))
@@ -87,6 +99,8 @@ def test_upserts_survive_replays_and_compaction(spark, store):
     reopened.add(batch(0), 0)
     assert rows(reopened.read()) == sorted((n % 3, n) for n in range(COMPACT_AFTER + 2)[-3:])
     assert len({Path(name).parent for name in reopened.read().inputFiles()}) == 2
+    with pytest.raises(ValueError, match="merge rule"):
+        store.read("values")
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):

@@ -2,13 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tastemap import jobs
 from tastemap.operators import features
+from tastemap.operators.neighbors import edges
 from tastemap.plans import ingest, neighbors, rating_log, rating_log_sql, streams, streams_sql
 from tastemap.plans.dataset import Dataset
 from tastemap.sources import formats
 from tastemap.sources.store import Store, Table
+from tastemap.streaming.upserts import StoredNeighbors
 from tests import odd_data
 from tests.support import assert_same_rows, dense, rows, run_sql, write_table
 
@@ -86,7 +89,7 @@ def test_text_files_are_loaded_as_they_arrive(spark, tmp_path):
         (inbox / name).write_text(text)
         loaded = jobs.load_arriving_ratings(spark, inbox, store.folder)
     assert rows(loaded) == [(1, 2, 3.0, -3, 7), (1, 2, 3.0, -3, 7), (4, 6, 1.0, None, None)]
-    assert rows(store.read("rejected_rating_lines")) == [("a.dat", "1::2", "too_few_fields")]
+    assert rows(store.read("unloaded_lines")) == [("a.dat", "1::2", "too_few_fields")]
 
 
 def test_applying_the_same_input_again_changes_nothing(spark, odd_dir, tmp_path):
@@ -96,3 +99,10 @@ def test_applying_the_same_input_again_changes_nothing(spark, odd_dir, tmp_path)
     first = neighbors.refresh_neighbors(spark, odd_dir, tmp_path).dropna(subset="new_rank")
     again = neighbors.refresh_neighbors(spark, odd_dir, tmp_path)
     assert rows(again) == rows(first.withColumn("old_rank", first.new_rank))
+
+
+def test_users_added_later_get_a_stored_list(spark, hand_ratings, tmp_path):
+    store, start = Store(spark, tmp_path), hand_ratings.withColumn("ts", F.lit(0))
+    StoredNeighbors(store, "watched", start, hand_ratings.where("user_id = 1"), k=1)
+    reopened = StoredNeighbors(store, "watched", start, hand_ratings.where("user_id < 3"), k=1)
+    assert rows(edges(reopened.lists()), "user_id", "neighbor_id") == [(1, 2), (2, 1)]

@@ -9,6 +9,7 @@ from tastemap.__main__ import main
 from tastemap.operators import factorization, kmeans
 from tastemap.operators.factorization import Factorization
 from tastemap.operators.kmeans import KMeansSettings
+from tastemap.operators.ratings import approximate_profile
 from tastemap.operators.similar import similar_vectors
 from tastemap.operators.vectors import user_vectors
 from tastemap.plans import (
@@ -213,6 +214,12 @@ def test_estimates_of_the_rating_log(spark):
         assert low <= n_ratings <= high
 
 
+def test_estimates_ignore_repeats_and_row_order(spark):
+    log = Dataset(spark, sample_data("sf0.01"))["ratings"]
+    jumbled = log.union(log).repartition(3).sortWithinPartitions("ts")
+    assert approximate_profile(jumbled).first()[1:] == approximate_profile(log).first()[1:]
+
+
 def test_sampled_holdout_error_is_close_to_the_full_one(spark):
     full = holdout.approx_holdout_error(spark, sample_data("sf0.01")).first()
     sampled = holdout.approx_holdout_error(spark, sample_data("sf0.01"), sample_users=600).first()
