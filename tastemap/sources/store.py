@@ -7,6 +7,7 @@ at a time.
 """
 
 import functools
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tastemap.session import concurrently
 from tastemap.sources import files
 from tastemap.sources.workspace import new_output_folder
 
+log = logging.getLogger(__name__)
+
 # An upserted table is folded into a new snapshot once this many batches lie on top of the last.
 COMPACT_AFTER = 16
 
@@ -93,7 +96,14 @@ class Table:
         if self._merge and len(self._live_commits()) > COMPACT_AFTER:
             self.replace(self.read())
 
-    def _write(self, rows: DataFrame, number: int, kind: str, label=None, partition_by=()) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        number: int,
+        kind: str,
+        label: object = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         name = f"{number:08d}-{kind}" if label is None else f"{number:08d}-{kind}-{label}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
@@ -138,6 +148,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_output_folder(spark)
+        log.info("Tables are stored in %s", self.folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"

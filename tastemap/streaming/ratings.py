@@ -1,7 +1,7 @@
 """Streams of ratings: loading them, keeping the latest, and monitoring the feed.
 
-No event may be dropped for being late, so there are no watermarks and the state of the feed jobs
-grows with the feed. Run them with Spark's RocksDB state store, as the command line does.
+By default no event is dropped for being late, so there is no watermark and the ids that have been
+seen pile up in the stream's state. Use Spark's RocksDB state store, as the command line does.
 """
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,18 @@ from tastemap.streaming.runner import StreamJob
 LATE_AFTER_SECONDS = 3600
 
 
-def usable_events(feed: DataFrame) -> DataFrame:
-    """The events with both ids and a real rating, each once however often it is delivered."""
-    return positive_ratings(feed).dropDuplicates(["event_id"])
+def usable_events(feed: DataFrame, horizon: str | None = None) -> DataFrame:
+    """The events with both ids and a real rating, each once however often it is delivered.
+
+    If the feed delivers every copy within a ``horizon`` of its ``received_at``, such as "7 days",
+    saying so lets the stream forget older ids. Anything that comes later still is then dropped.
+    """
+    events = positive_ratings(feed)
+    if horizon is None:
+        return events.dropDuplicates(["event_id"])
+    received = F.timestamp_seconds(times.epoch_seconds(F.col("received_at")))
+    marked = events.withColumn("received", received).withWatermark("received", horizon)
+    return marked.dropDuplicates(["event_id", "received"]).drop("received")
 
 
 def load_ratings(lines: DataFrame, store: Store) -> StreamJob:
@@ -34,11 +43,22 @@ def load_ratings(lines: DataFrame, store: Store) -> StreamJob:
     return StreamJob("load_ratings", formats.parse_ratings(lines), store, commit, table.read)
 
 
-def keep_latest_ratings(feed: DataFrame, store: Store) -> StreamJob:
-    """Upsert each pair's latest rating, and its number of events, into ``live_ratings``."""
-    pairs = usable_events(feed).groupBy(PAIR).agg(*latest(), F.count("*").alias("n_events"))
-    table = store.table("live_ratings", newest_by(*PAIR))
-    return StreamJob("live_ratings", pairs, store, table.add, table.read, "update")
+def merge_latest(rows: DataFrame) -> DataFrame:
+    """The merge rule of ``live_ratings``: the latest rating wins, and event counts add up."""
+    return rows.groupBy(PAIR).agg(*latest(), F.sum("n_events").alias("n_events"))
+
+
+def keep_latest_ratings(feed: DataFrame, store: Store, horizon: str | None = None) -> StreamJob:
+    """Upsert each pair's latest rating, and its number of events, into ``live_ratings``.
+
+    The pairs live in the table alone. The stream's state holds only event ids.
+    """
+    table = store.table("live_ratings", merge_latest)
+
+    def commit(events: DataFrame, batch_id: int) -> None:
+        table.add(merge_latest(events.withColumn("n_events", F.lit(1))), batch_id)
+
+    return StreamJob("live_ratings", usable_events(feed, horizon), store, commit, table.read)
 
 
 def profile_days(feed: DataFrame, store: Store) -> StreamJob:

@@ -61,7 +61,11 @@ def serve_recommendations(
 
 
 def watch_prediction_error(
-    feed: DataFrame, segments: DataFrame, user_centers: DataFrame, store: Store
+    feed: DataFrame,
+    segments: DataFrame,
+    user_centers: DataFrame,
+    store: Store,
+    horizon: str | None = None,
 ) -> StreamJob:
     """Score arriving ratings against the segment model. The result is its ``rmse`` per day.
 
@@ -87,4 +91,4 @@ def watch_prediction_error(
         rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))
         return days.read().withColumn("rmse", rmse).drop("squared_error")
 
-    return StreamJob("prediction_error", usable_events(feed), store, commit, daily_error)
+    return StreamJob("prediction_error", usable_events(feed, horizon), store, commit, daily_error)

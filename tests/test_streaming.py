@@ -1,5 +1,7 @@
 """Streams and upserts end the same however their input is cut, and across crashes and restarts."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tastemap.plans import ingest, neighbors, rating_log, rating_log_sql, stream
 from tastemap.plans.dataset import Dataset
 from tastemap.sources import formats
 from tastemap.sources.store import Store, Table
+from tastemap.streaming.ratings import keep_latest_ratings
 from tastemap.streaming.upserts import StoredNeighbors
 from tests import odd_data
 from tests.support import assert_same_rows, dense, rows, run_sql, write_table
@@ -92,6 +95,19 @@ def test_text_files_are_loaded_as_they_arrive(spark, tmp_path):
     assert rows(store.read("unloaded_lines")) == [("a.dat", "1::2", "too_few_fields")]
 
 
+def test_a_redelivery_horizon_bounds_the_state(spark, tmp_path):
+    events = [(day, 1, 1, 4.0, day, datetime(2025, 1, day)) for day in range(1, 21)]
+    feed = tmp_path / "rating_feed.parquet"
+    for name, arriving in (("a.parquet", events[:10]), ("b.parquet", events[8:])):
+        write_table(feed / name, "rating_feed", arriving)
+        stream = Dataset(spark, str(tmp_path)).stream("rating_feed")
+        job = keep_latest_ratings(stream, Store(spark, tmp_path / "out"), horizon="3 days")
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    assert rows(job.result()) == [(1, 1, 4.0, 20, 20)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+
+
 def test_applying_the_same_input_again_changes_nothing(spark, odd_dir, tmp_path):
     catalog = rows(ingest.merge_item_titles(spark, odd_dir, tmp_path))
     assert rows(ingest.merge_item_titles(spark, odd_dir, tmp_path)) == catalog
