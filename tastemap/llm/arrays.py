@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -90,26 +91,46 @@ def is_visible(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & (data - 0x09 > 4)
 
 
-def word_hashes(texts: pa.Array, in_word=is_visible) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the 64-bit hash of every word, in order. Words are runs of ``in_word`` bytes."""
-    data, offsets = framed(texts, b"", b"\n")
-    edges = np.flatnonzero(np.diff(in_word(data), prepend=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    loads = octets(data)
-
-    def lane(start: np.ndarray, n_left: np.ndarray) -> np.ndarray:
-        unused = (8 * np.maximum(8 - n_left, 0)).astype(np.uint64)
-        return avalanche((loads[start] << unused) + n_left.astype(np.uint64) * PRIMES[0])
-
-    hashes = lane(starts, lengths)
-    long_words = np.flatnonzero(lengths > 8)
-    n_more = (lengths[long_words] - 1) >> 3
-    firsts = offsets_of(n_more)[:-1]
-    word = np.repeat(long_words, n_more)
-    skipped = 8 * (np.arange(len(word)) - np.repeat(firsts, n_more) + 1)
-    lanes = lane(starts[word] + skipped, lengths[word] - skipped)
-    hashes[long_words] += np.add.reduceat(lanes, firsts)
-    return np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets))), hashes
+class Words(NamedTuple):
+    """Where the words of a batch of texts lie, in order. ``loads`` are the :func:`octets`."""
+
+    loads: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, in_word=is_visible) -> "Words":
+        """The maximal runs of bytes that ``in_word`` accepts. It must not accept a line feed."""
+        data, offsets = framed(texts, b"", b"\n")
+        edges = np.flatnonzero(np.diff(in_word(data), prepend=False))
+        starts = edges[::2]
+        rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
+        return cls(octets(data), rows, starts, edges[1::2] - starts)
+
+    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of every word, or of its first ``max_bytes``, eight bytes at a time."""
+
+        def lane(start: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            unused = (8 * np.maximum(8 - n_left, 0)).astype(np.uint64)
+            return avalanche((self.loads[start] << unused) + n_left.astype(np.uint64) * PRIMES[0])
+
+        lengths = self.lengths.clip(max=max_bytes) if max_bytes else self.lengths
+        hashes = lane(self.starts, lengths)
+        long_words = np.flatnonzero(lengths > 8)
+        n_more = (lengths[long_words] - 1) >> 3
+        firsts = offsets_of(n_more)[:-1]
+        word = np.repeat(long_words, n_more)
+        skipped = 8 * (np.arange(len(word)) - np.repeat(firsts, n_more) + 1)
+        lanes = lane(self.starts[word] + skipped, lengths[word] - skipped)
+        hashes[long_words] += np.add.reduceat(lanes, firsts)
+        return hashes
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every word that white space sets apart."""
+    words = Words.of(texts)
+    return words.rows, words.hashes()
 
 
 def window_hashes(

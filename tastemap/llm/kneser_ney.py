@@ -62,15 +62,14 @@ class KneserNeyModel:
         return cls(materialize(arrays), order)
 
     def score(self, docs: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
-        """``doc_id, n_tokens, perplexity`` of every whole text, its end counting as a token.
+        """``doc_id, n_tokens, log_loss`` of every whole text, in nats, its end being a token.
 
-        Ids have to be unique. A language that the model has not seen gets perplexity 256.
+        Ids have to be unique. In a language that the model has not seen, all bytes are as likely.
         """
         n_entries = self.arrays.agg(F.sum(F.size("keys"))).first()[0] or 0
         losses = self._looked_up if 0 < n_entries <= broadcast_entries else self._joined
-        perplexity = F.exp(F.col("log_loss") / F.col("n_tokens"))
         scores = losses(_keyed(docs, F.col("doc_id").cast("long")))
-        return scores.select("doc_id", "n_tokens", F.round(perplexity, 6).alias("perplexity"))
+        return scores.withColumn("log_loss", F.round("log_loss", 4))
 
     def _looked_up(self, texts: DataFrame) -> DataFrame:
         """Score by binary search in the arrays, which every worker holds."""

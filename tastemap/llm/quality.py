@@ -20,11 +20,13 @@ SYMBOLS = b"#*$%&|<>"
 NOT_WORD_CHARACTERS = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))
 
 # Quartiles of log perplexity are read from a histogram with this many bins per unit.
-BINS_PER_NAT = 1000
+BINS_PER_NAT = 100
 # The distance between the quartiles of a normal distribution, in deviations.
 QUARTILE_RANGE = 1.349
-# A band reaches at least this far from the median, also where most documents are copies of one.
-NARROWEST_BAND = 0.1
+# Keeps a band open where most documents of a language are copies of one.
+LEAST_DEVIATION = 0.2
+# The perplexity of fewer words than this varies more, so their band is wider.
+STEADY_WORDS = 200
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -72,13 +74,13 @@ def _repeated_words(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return covered
 
 
-def perplexity_bands(scored: DataFrame, deviations: float) -> DataFrame:
-    """Per ``lang``, the ``lower`` and ``upper`` perplexity that lie ``deviations`` from the median.
+def language_norms(scored: DataFrame) -> DataFrame:
+    """Per ``lang``, the ``median`` and the ``deviation`` of ``log_perplexity``.
 
-    The deviation comes from the quartiles of log perplexity, so junk hardly widens the band, and a
+    The deviation comes from the quartiles, so junk hardly widens a band that is based on it, and a
     clean corpus does not lose a fixed share of itself.
     """
-    bin_no = F.round(F.log("perplexity") * BINS_PER_NAT).alias("bin_no")
+    bin_no = F.round(F.col("log_perplexity") * BINS_PER_NAT).alias("bin_no")
     language = Window.partitionBy("lang")
     share = F.sum("count").over(language.orderBy("bin_no")) / F.sum("count").over(language)
     histogram = scored.groupBy("lang", bin_no).count().withColumn("share", share)
@@ -87,21 +89,21 @@ def perplexity_bands(scored: DataFrame, deviations: float) -> DataFrame:
         return F.min(F.when(F.col("share") >= q, F.col("bin_no"))) / BINS_PER_NAT
 
     deviation = (quantile(0.75) - quantile(0.25)) / QUARTILE_RANGE
-    reach = F.greatest(deviations * deviation, F.lit(NARROWEST_BAND))
     return histogram.groupBy("lang").agg(
-        F.exp(quantile(0.5) - reach).alias("lower"), F.exp(quantile(0.5) + reach).alias("upper")
+        quantile(0.5).alias("median"),
+        F.greatest(deviation, F.lit(LEAST_DEVIATION)).alias("deviation"),
     )
 
 
 def judge_quality(
-    docs: DataFrame, model: KneserNeyModel | None = None, deviations: float = 4.0
+    docs: DataFrame, model: KneserNeyModel | None = None, deviations: float = 3.5
 ) -> DataFrame:
     """Per document of ``doc_id, text, lang``: its measures, perplexity, band and verdict.
 
     ``base_failed`` marks fewer than 20 words, or over 30% repeated words. The other documents set
-    their language's band, and are ``kept`` if their perplexity lies in it: gibberish lies above,
-    and menus, padding and other formulaic text below. Without a ``model``, one is counted from all
-    of ``docs``.
+    their language's band, and are ``kept`` if their perplexity per word lies in it: gibberish lies
+    above, and menus and other formulaic text below. Without a ``model``, one is counted from all of
+    ``docs``.
 
     A null text is empty, and so fails. A null language is a language. Rows without an id are
     ignored, and of rows that share one, the greatest text stands for it. Texts are read whole,
@@ -112,7 +114,7 @@ def judge_quality(
 
 
 def drop_low_quality(
-    docs: DataFrame, model: KneserNeyModel | None = None, deviations: float = 4.0
+    docs: DataFrame, model: KneserNeyModel | None = None, deviations: float = 3.5
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns."""
     docs = one_row_per_id(docs, "doc_id", "text", "lang")
@@ -129,10 +131,19 @@ def _verdicts(texts: DataFrame, model: KneserNeyModel | None, deviations: float)
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
         .join(model.score(texts), "doc_id")
         .join(texts.select("doc_id", "lang"), "doc_id")
+        .withColumn("log_perplexity", F.col("log_loss") / (F.col("n_words") + 1))
     )
-    bands = materialize(perplexity_bands(scored.where(~F.col("base_failed")), deviations))
-    banded = scored.join(broadcast_if_small(bands), scored.lang.eqNullSafe(bands.lang), "left")
-    kept = ~F.col("base_failed") & F.col("perplexity").between(F.col("lower"), F.col("upper"))
-    return banded.select(
-        "doc_id", *MEASURES, "base_failed", kept.alias("kept"), "perplexity", "lower", "upper"
+    norms = materialize(language_norms(scored.where(~F.col("base_failed"))))
+    joined = scored.join(broadcast_if_small(norms), scored.lang.eqNullSafe(norms.lang), "left")
+    widening = F.sqrt(F.greatest(STEADY_WORDS / (F.col("n_words") + 1), F.lit(1.0)))
+    reach = deviations * F.col("deviation") * widening
+    in_band = F.abs(F.col("log_perplexity") - F.col("median")) <= reach
+    return joined.select(
+        "doc_id",
+        *MEASURES,
+        "base_failed",
+        (~F.col("base_failed") & in_band).alias("kept"),
+        F.exp("log_perplexity").alias("perplexity"),
+        F.exp(F.col("median") - reach).alias("lower"),
+        F.exp(F.col("median") + reach).alias("upper"),
     )

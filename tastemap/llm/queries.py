@@ -14,6 +14,7 @@ from tastemap.llm import (
     quality,
     repeats,
     tokenizing,
+    toxicity,
     voronoi_knn,
 )
 from tastemap.llm.tables import read_corpus_table
@@ -24,6 +25,7 @@ DEMONSTRATION_SECRET = "demonstration only"
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
+TOXIC_FROM = 0.3
 
 BEST_MATCHES_SQL = """
 WITH vectors AS (
@@ -96,6 +98,21 @@ def packing_layout(
     return packing.pack_pieces(digested, SEQUENCE_LENGTH)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt without the labels of a held-out quarter of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = toxicity.fit_classifier(docs.where(~held_out), labels.where("toxic = 1"), prior)
+    return toxicity.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def repeat_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing all repeated 200-byte strings takes from each document, and what is left."""
     cleaned = repeats.remove_repeats(read_corpus_table(spark, data_dir, "documents"), length=200)
