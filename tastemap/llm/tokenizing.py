@@ -1,7 +1,8 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import os
-from collections.abc import Iterator
+import re
+import struct
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -15,60 +16,84 @@ from tastemap.llm.arrays import chunks, flat_bytes, offsets_of
 from tastemap.sources.workspace import spread
 
 ID_BYTES = 4
-# A worker remembers two generations of this many words, about 130 MB in all.
-CACHED_WORDS = 400_000
-LONGEST_CACHED_WORD = 64
-ENCODED_AT_ONCE = 4096
+CACHE_BYTES = 48 << 20
+
+# Latin letters and the punctuation after them. Most distinct words differ only in that and in case.
+LETTERS = "".join(filter(re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]").match, map(chr, range(256))))
+PLAIN_WORD = f"^(?P<letters>[{LETTERS}]+)(?P<marks>[.,;:!?#$%&*]*)$"
+# A tokenizer is used word by word only if that makes no difference to this text.
+PROBE = f" One  two,\n\n3\tFOUR?!\r\n\x0b's\x0c. Éß;: five#$%&*. {LETTERS} "
+
+
+class _Remembered:
+    """The ids of the strings seen so far. When full, it keeps the earliest, which are the common."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode = encode
+        self._strings, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids_of(self, strings: pa.Array) -> pa.Array:
+        if self._strings.nbytes + self._ids.nbytes > CACHE_BYTES:
+            half = len(self._strings) // 2
+            self._strings, self._ids = self._strings[:half], self._ids[:half]
+        coded = strings.dictionary_encode()
+        asked_as = pc.index_in(self._strings, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._strings) + np.arange(len(new))
+        ids = [_packed(self._encode(string)) for string in new.to_numpy(zero_copy_only=False)]
+        self._strings = pa.concat_arrays([self._strings, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.binary())])
+        return self._ids.take(places[coded.indices.to_numpy()])
 
 
 class Encoder:
     """Encodes texts to little-endian 32-bit ids, each distinct word once where that is the same."""
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        probe = " One  two,\n\n3\tfour\r\n\x0b's\x0c. "
-        self._drops_space = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
+        self._model = self._tokenizer.model
+        self._spelling = str.maketrans({letter: self._prepared(letter) for letter in LETTERS})
+        self._letters, self._others = _Remembered(self._encode_letters), _Remembered(self._encode)
+        self._by_word = [_packed(self._encode(PROBE))] == self._encode_words(pa.array([PROBE]))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        texts = texts.fill_null("")
-        if not self._drops_space:
-            return self._encode(texts.to_pylist())
+        texts = texts.cast(pa.string()).fill_null("")
+        if self._by_word:
+            return self._encode_words(texts)
+        return [_packed(self._encode(text)) for text in texts.to_pylist()]
+
+    def _encode_words(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
+        letters, marks = pc.extract_regex(words.dictionary, PLAIN_WORD).flatten()
+        heads = self._letters.ids_of(pc.ascii_lower(letters.fill_null("")))
+        tails = self._others.ids_of(pc.coalesce(marks, words.dictionary))
+        ids = pc.binary_join_element_wise(heads, tails, b"").cast(pa.large_binary())
         data, offsets = flat_bytes(ids.take(words.indices))
         bounds = offsets[offsets_of(split.value_lengths().to_numpy())]
         return [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._recent) > CACHED_WORDS:
-            self._older, self._recent = self._recent, {}
-        recent, older = self._recent, self._older
-        found = list(map(recent.get, words))
-        missed = [at for at, ids in enumerate(found) if ids is None]
-        for at in missed:
-            found[at] = older.get(words[at])
-        unknown = [at for at in missed if found[at] is None]
-        for at, ids in zip(unknown, self._encode([words[at] for at in unknown])):
-            found[at] = ids
-        recent.update(
-            (words[at], found[at]) for at in missed if len(words[at]) <= LONGEST_CACHED_WORD
-        )
-        return found
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, "<u4").tobytes()
-            for first in range(0, len(texts), ENCODED_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[first : first + ENCODED_AT_ONCE], add_special_tokens=False
-            )
-        ]
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_letters(self, letters: str) -> list[int]:
+        """A run of letters needs no splitting, so it can go straight to the tokenizer's model."""
+        return [token.id for token in self._model.tokenize(letters.translate(self._spelling))]
+
+    def _prepared(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        return letter if splitter is None else splitter.pre_tokenize_str(letter)[0][0]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(

@@ -80,10 +80,11 @@ def test_a_piece_that_cannot_fit_is_refused():
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_agrees_with_the_tokenizer(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 5)
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 500)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder = tokenizing.Encoder(tokenizer.to_str())
     texts = [" It's ΟΔΟΣ é ́x\xa0y\x1cz\n\n12 a<|endoftext|>b 日本 ", "", "\t", "x" * 300]
+    texts.append("Über, ÉTÉ!! straße%%% J\u030c. <|ENDOFTEXT|> don't. .Dot a×b")
     for batch in (texts, [prose(0, 50)], texts, texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
         encoded = encoder.encode(pa.array(batch))
