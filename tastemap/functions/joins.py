@@ -18,11 +18,20 @@ def per_cluster(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows)
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of the size is within the session's broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
 def restricted_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of ``keys``, a table of some of their columns with any repeats.
 
-    Joining on a struct hides the key from the planner. Neither the keys' deduplication nor a later
-    aggregate can then share the join's partitions, which leaves Spark free to split a skewed one.
+    Few keys make a plain semi-join. Many are joined as a struct, so that neither their
+    deduplication nor a later aggregate shares the join's partitions, and Spark can split a skewed one.
     """
+    if is_broadcastable(keys):
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
     wanted = keys.distinct().select(F.struct(*keys.columns).alias("wanted"))
     return rows.join(wanted, F.struct(*keys.columns) == F.col("wanted")).drop("wanted")

@@ -15,12 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap import defaults
-from tastemap.operators import catalog, content, features, holdout, kmeans, selection, splits
+from tastemap.operators import (
+    catalog,
+    content,
+    features,
+    holdout,
+    kmeans,
+    segments,
+    selection,
+    splits,
+)
 from tastemap.operators.factorization import FactorizationTrainer
 from tastemap.operators.kmeans import KMeansSettings
-from tastemap.operators.ratings import PAIR, profile, ratings_of
+from tastemap.operators.ratings import PAIR, current_ratings, profile, ratings_of
 from tastemap.operators.scoring import NeighborRecommender
-from tastemap.operators.vectors import as_item_centers, as_user_centers, user_vectors
+from tastemap.operators.vectors import (
+    as_item_centers,
+    as_user_centers,
+    from_stored_centers,
+    user_vectors,
+)
 from tastemap.session import concurrently
 from tastemap.sources.lines import stream_lines
 from tastemap.sources.loaders import Loader
@@ -173,28 +187,80 @@ def recommend_from_content(
     liked: float = defaults.LIKED_RATING,
     settings: KMeansSettings = KMeansSettings(),
     strict: bool = False,
+    users: DataFrame | Iterable[int] | None = None,
 ) -> DataFrame:
     """Cluster the items, and point each user to the cluster of an item that they liked.
 
     A user's recommendations are all items of that cluster. Spelled out they would be a good part of
     users times items, so the two sides are published instead: ``item_clusters`` and ``user_seeds``.
-    Both are returned, told apart by ``kind``.
+    Both are returned, told apart by ``kind``. The lists of a few ``users`` are spelled out in
+    ``content_recommendations``. The model is stored for :func:`serve_content`.
     """
     store = Store(spark, out_dir)
     load = Loader(store, strict)
 
     def publish_clusters() -> DataFrame:
         vectors = _item_vectors(load, features_path)
-        members = kmeans.assign(vectors, kmeans.fit(vectors, k, settings), settings)
+        centers = store.publish("item_centers", as_item_centers(kmeans.fit(vectors, k, settings)))
+        members = kmeans.assign(vectors, from_stored_centers(centers), settings)
         return store.publish("item_clusters", members.withColumnRenamed("id", "item_id"))
 
     clusters, ratings = concurrently(
         publish_clusters, lambda: load.ratings(ratings_path, required=False)
     )
     seeds = store.publish("user_seeds", content.seed_clusters(ratings, clusters, liked))
-    users = seeds.select(F.lit("user"), "user_id", "seed_item_id", "cluster_id")
+    if users is not None:
+        chosen = ratings_of(seeds, _user_table(spark, users))
+        store.publish("content_recommendations", content.cluster_members(chosen, clusters))
+    pointers = seeds.select(F.lit("user"), "user_id", "seed_item_id", "cluster_id")
     items = clusters.select(F.lit("item"), "item_id", F.lit(None), "cluster_id")
-    return users.union(items).toDF("kind", "id", "seed_item_id", "cluster_id")
+    return pointers.union(items).toDF("kind", "id", "seed_item_id", "cluster_id")
+
+
+def serve_segments(
+    spark: SparkSession,
+    model_dir: str,
+    ratings: DataFrame | str,
+    requests: DataFrame | str,
+    out_dir: str | None = None,
+    n: int = defaults.LIST_LENGTH,
+) -> DataFrame:
+    """Answer rating and list requests from stored user segments, without refitting them.
+
+    ``model_dir`` is the output of :func:`segment_users` or of a job that wrote ``user_centers``.
+    The rating log and the requests are tables or their Parquet paths. Writes ``segment_answers``.
+    """
+    model, requests = Store(spark, model_dir), _table(spark, requests)
+    centers = model.read("user_centers" if model.has("user_centers") else "predicted_ratings")
+    centers = centers.withColumnRenamed("predicted", "coord")
+    histories = materialize(current_ratings(ratings_of(_table(spark, ratings), requests)))
+    answers = segments.answer_requests(requests, histories, centers, n)
+    return Store(spark, out_dir).publish("segment_answers", answers)
+
+
+def serve_content(
+    spark: SparkSession,
+    model_dir: str,
+    item_features: DataFrame | str,
+    ratings: DataFrame | str,
+    users: DataFrame | str,
+    out_dir: str | None = None,
+    liked: float = defaults.LIKED_RATING,
+) -> DataFrame:
+    """List all items in the cluster of an item that each of a few users liked, from a stored model.
+
+    ``model_dir`` is the output of a job that wrote ``feature_statistics`` and ``item_centers``. The
+    other inputs are tables or their Parquet paths. Writes ``served_item_clusters`` and
+    ``content_recommendations``.
+    """
+    model, store = Store(spark, model_dir), Store(spark, out_dir)
+    scaler, centers = model.read("feature_statistics"), from_stored_centers(model.read("item_centers"))
+    entries = features.feature_entries(_table(spark, item_features).where(features.is_valid_vector()))
+    members = kmeans.assign(_scaled(entries, scaler), centers).withColumnRenamed("id", "item_id")
+    clusters = store.publish("served_item_clusters", members)
+    histories = current_ratings(ratings_of(_table(spark, ratings), _table(spark, users)))
+    seeds = content.seed_clusters(histories, clusters, liked)
+    return store.publish("content_recommendations", content.cluster_members(seeds, clusters))
 
 
 def measure_factorization(
@@ -261,6 +327,10 @@ def trace_error_curves(
     )
 
 
+def _table(spark: SparkSession, given: DataFrame | str) -> DataFrame:
+    return given if isinstance(given, DataFrame) else spark.read.parquet(str(given))
+
+
 def _user_table(spark: SparkSession, users: DataFrame | Iterable[int] | None) -> DataFrame | None:
     if users is None or isinstance(users, DataFrame):
         return users
@@ -269,8 +339,14 @@ def _user_table(spark: SparkSession, users: DataFrame | Iterable[int] | None) ->
 
 def _item_vectors(load: Loader, path: str, center: bool = False) -> DataFrame:
     entries = materialize(features.feature_entries(load.features(path)))
-    scaler = load.store.publish("feature_statistics", features.fit_scaler(entries))
-    return materialize((features.standardize if center else features.scale)(entries, scaler))
+    scaler = features.fit_scaler(entries)
+    if center:
+        scaler = scaler.withColumn("is_centered", F.lit(True))
+    return materialize(_scaled(entries, load.store.publish("feature_statistics", scaler)))
+
+
+def _scaled(entries: DataFrame, scaler: DataFrame) -> DataFrame:
+    return (features.standardize if "is_centered" in scaler.columns else features.scale)(entries, scaler)
 
 
 def _cross_validate(

@@ -1,7 +1,5 @@
 """Array helpers shared by the kernels."""
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,36 +16,11 @@ def columns(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy(zero_copy_only=False) for name in names]
 
 
-def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each element of a column of lists, and the elements."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return np.arange(len(lists)).repeat(lengths), pc.list_flatten(lists).to_numpy()
-
-
-def stacked(parts: Sequence[Sequence[np.ndarray]], schema: pa.Schema) -> pa.Table:
-    """One table from parts that each hold an array for every column."""
-    if not parts:
-        return schema.empty_table()
-    return pa.table([np.concatenate(column) for column in zip(*parts)], schema=schema)
-
-
-def renumbered(*id_arrays: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct ids in ascending order, and each given array as positions among them."""
-    encoded = pc.dictionary_encode(pa.array(np.concatenate(id_arrays)))
-    ids, position = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    ends = np.cumsum([len(each) for each in id_arrays])
-    return ids, np.split(position[encoded.indices.to_numpy()], ends[:-1])
-
-
-def run_bounds(*keys: np.ndarray) -> np.ndarray:
-    """Where each stretch of sorted rows with equal keys starts, followed by the number of rows."""
-    changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0)) + 1
-    return np.concatenate(([0], changes, [len(keys[0])])) if len(keys[0]) else np.array([0])
-
-
-def runs(*keys: np.ndarray) -> Iterator[slice]:
-    bounds = run_bounds(*keys).tolist()
-    return map(slice, bounds, bounds[1:])
+def flattened(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """For columns of equally long lists: the row of each element, then each column's elements."""
+    lengths = pc.list_value_length(table[names[0]]).fill_null(0).to_numpy()
+    elements = (pc.list_flatten(table[name]).to_numpy() for name in names)
+    return [np.arange(len(table)).repeat(lengths), *elements]
 
 
 def spans(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -58,46 +31,13 @@ def spans(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def sum_by_key(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct non-negative keys in ascending order, and the sum of each one's weights."""
+    """Add up a sparse array: its distinct non-negative places in order, and the sum at each."""
     bits = len(keys).bit_length()
     if keys.max(initial=0) >> (63 - bits):
-        return _sum_in_order(keys, weights, np.argsort(keys))
-    # Sorting keys with their positions in the low bits is several times faster than argsort.
-    tagged = np.sort(keys << bits | np.arange(len(keys)))
-    return _sum_in_order(keys, weights, tagged & (2**bits - 1))
-
-
-def merge_sums(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`sum_by_key` over pairs of keys and weights that each are in order already."""
-    keys, weights = map(np.concatenate, zip(*parts))
-    return _sum_in_order(keys, weights, np.argsort(keys, kind="stable"))
-
-
-def _sum_in_order(keys: np.ndarray, weights: np.ndarray, order: np.ndarray) -> tuple:
+        order = np.argsort(keys)
+    else:
+        # Sorting keys with their positions in the low bits is several times faster than argsort.
+        order = np.sort(keys << bits | np.arange(len(keys))) & (2**bits - 1)
     keys = keys.take(order)
     is_first = np.diff(keys, prepend=-1) != 0
-    totals = np.bincount(is_first.cumsum(), weights.take(order))[1:]
-    return keys.take(is_first.nonzero()[0]), totals
-
-
-def smallest(count: int, values: np.ndarray, ties: np.ndarray) -> np.ndarray:
-    """Positions of the ``count`` lowest values, in the order of value and then of ``ties``."""
-    if len(values) <= count:
-        return np.lexsort((ties, values))
-    kept = (values <= np.partition(values, count - 1)[count - 1]).nonzero()[0]
-    return kept[np.lexsort((ties[kept], values[kept]))[:count]]
-
-
-class Tally:
-    """Counts and sums by key without sorting, for keys below a known size."""
-
-    def __init__(self, size: int):
-        self._last_seen = np.empty(size, np.intp)
-
-    def __call__(self, keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct keys, how often each occurs, and the sum of its weights."""
-        positions = np.arange(len(keys))
-        self._last_seen[keys] = positions
-        group = self._last_seen.take(keys)
-        leaders = (group == positions).nonzero()[0]
-        return keys[leaders], np.bincount(group)[leaders], np.bincount(group, weights)[leaders]
+    return keys[is_first], np.bincount(is_first.cumsum(), weights.take(order))[1:].astype(float)

@@ -1,12 +1,31 @@
-"""The two halves of a k-means iteration: summing one block of vectors, and moving the centres."""
+"""The two halves of a k-means iteration: summing a block of vectors, and adding up such sums.
+
+Centres and sums are rows of ``stack, kind, dim, slots, values``: what some centres hold in one
+dimension. Any subset of the dimensions can be worked on alone.
+"""
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from tastemap.kernels.arrays import columns, flattened, spans, sum_by_key
+
+ROW_LAYOUT = pa.schema(
+    {
+        "stack": pa.int32(),
+        "kind": pa.int32(),
+        "dim": pa.int64(),
+        "slots": pa.list_(pa.int32()),
+        "values": pa.list_(pa.float64()),
+    }
+)
 
-from tastemap.kernels.arrays import flattened, merge_sums, spans, sum_by_key
+# Kinds of rows: coordinates before the last step, the sums of the members since, and one block's
+# part of these. Then, over some dimensions: members, squared sums, and sums times coordinates.
+BEFORE, TOTAL, PART, COUNT, SQUARE, OVERLAP = range(6)
 
 # Squared distances that agree this closely are a tie that floating point has blurred.
 TIE_TOLERANCE = 1e-12
@@ -14,112 +33,184 @@ TIE_TOLERANCE = 1e-12
 DENSE_FILL = 1 / 12
 # The distances worked on at once, chosen to stay in the processor's cache.
 SLAB = 24_000
-# Partial sums are folded together whenever this many have piled up.
-MERGE_AFTER = 1 << 23
+# Partial sums are folded together whenever this many bytes of them have piled up.
+FOLD_AFTER = 1 << 26
 
 
-class Models(NamedTuple):
+class Stack(NamedTuple):
     """Models with the same ``k`` side by side: centre j of model m has slot ``m * k + j``."""
 
+    number: int
     k: int
     held_out: int | None
     """The fold that they are not trained on."""
     moving: np.ndarray
     """Whether each model has yet to converge."""
-    cells: np.ndarray
-    """The ascending places of the listed coordinates, ``dimension * n_slots + slot``."""
-    coords: np.ndarray
+    counts: np.ndarray
+    """A centre is its total over its count, or stays where it was before if that is 0."""
+    sq_norms: np.ndarray
+
+    @classmethod
+    def at_start(cls, number: int, k: int, held_out: int | None, sq_norms: np.ndarray) -> "Stack":
+        moving = np.ones(len(sq_norms) // k, bool)
+        return cls(number, k, held_out, moving, np.zeros(len(sq_norms)), sq_norms)
 
     @property
     def n_slots(self) -> int:
-        return self.k * len(self.moving)
+        return len(self.counts)
 
-    def locate(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The dimension and the slot of each cell."""
-        dims = cells // self.n_slots
-        return dims, cells - dims * self.n_slots
+    def coordinates(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the slot and the value of each non-zero coordinate that the rows stand for."""
+        divisors = np.full((OVERLAP + 1, self.n_slots), np.inf)
+        divisors[BEFORE, self.counts == 0] = 1
+        divisors[TOTAL, self.counts > 0] = self.counts[self.counts > 0]
+        row, slots, values = flattened(rows, "slots", "values")
+        coords = values / divisors[rows["kind"].to_numpy()[row], slots]
+        listed = coords.nonzero()[0]
+        return row[listed], slots[listed], coords[listed]
 
+    def as_rows(self, kind: int, dims: np.ndarray, cells: np.ndarray, values: np.ndarray) -> pa.Table:
+        """Rows from ascending ``cells``, each being ``position in dims * n_slots + slot``."""
+        places, slots = np.divmod(cells, self.n_slots)
+        offsets = np.flatnonzero(np.diff(places, prepend=-1, append=-2)).astype(np.int32)
+        return pa.table(
+            {
+                "stack": np.full(len(offsets) - 1, self.number, np.int32),
+                "kind": np.full(len(offsets) - 1, kind, np.int32),
+                "dim": dims[places[offsets[:-1]]],
+                "slots": pa.ListArray.from_arrays(offsets, slots.astype(np.int32)),
+                "values": pa.ListArray.from_arrays(offsets, values.astype(float)),
+            }
+        )
 
-class Sums(NamedTuple):
-    """What some vectors add to the cells of their nearest centres, and how many each slot gets."""
+    def per_slot(self, kind: int, slots: np.ndarray, weights: np.ndarray | None = None) -> pa.Table:
+        sums = np.bincount(slots, weights, self.n_slots)
+        return self.as_rows(kind, np.zeros(1, np.int64), np.arange(self.n_slots), sums)
 
-    cells: np.ndarray
-    totals: np.ndarray
-    counts: np.ndarray
+    def moved(self, counts: np.ndarray, squares: np.ndarray, overlaps: np.ndarray, tolerance: float):
+        """The stack after a step. A model stops once none of its centres moves far."""
+        members = np.maximum(counts, 1)
+        sq_norms = np.where(counts > 0, squares / members**2, self.sq_norms)
+        shifts = (1 + 1e-15) * (sq_norms + self.sq_norms) - 2 * overlaps / members
+        moves = (counts > 0) & (shifts > tolerance**2)
+        moving = moves.reshape(-1, self.k).any(axis=1)
+        return self._replace(moving=moving, counts=counts, sq_norms=sq_norms)
+
+
+def start(number: int, k: int, held_out: int | None, seeds: pa.Table) -> tuple[Stack, pa.Table]:
+    """A stack whose centres are the given vectors, ``k`` to a model, and its rows."""
+    slots, listed, values = flattened(seeds, "dims", "values")
+    stack = Stack.at_start(number, k, held_out, np.bincount(slots, values**2, len(seeds)))
+    dims, places = _numbered(listed)
+    return stack, stack.as_rows(BEFORE, dims, *sum_by_key(places * len(seeds) + slots, values))
+
+
+def _numbered(dims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    coded = pa.array(dims).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
 
 
 class Block:
-    """Vectors, given as lists of ``dims`` and ``values`` over sorted known dimensions.
+    """Vectors, given as lists of ``dims`` and ``values``.
 
     Dimensions that many of them have are multiplied as a dense matrix. In the others, each non-zero
     meets just the centres that list its dimension.
     """
 
-    def __init__(self, vectors: pa.Table | pa.RecordBatch, known_dims: np.ndarray):
-        n_rows, width = len(vectors), len(known_dims)
-        rows, values = flattened(vectors["values"])
-        dims = np.searchsorted(known_dims, flattened(vectors["dims"])[1])
+    def __init__(self, vectors: pa.Table):
+        rows, listed, values = flattened(vectors, "dims", "values")
+        self._vectors = vectors
+        self._dims, dims = _numbered(listed)
         self._entries = rows, dims, values
-        self._sq_norms = np.bincount(rows, values**2, n_rows)
+        self._sq_norms = np.bincount(rows, values**2, len(vectors))
 
-        usage = np.bincount(dims, minlength=width)
-        self._is_dense = np.maximum(usage, usage.mean()) >= DENSE_FILL * n_rows
+        usage = np.maximum(np.bincount(dims), len(dims) / max(len(self._dims), 1))
+        self._is_dense = usage >= DENSE_FILL * len(vectors)
         self._dense_column = self._is_dense.cumsum() - 1
         dense = self._is_dense[dims]
-        self._dense = np.zeros((n_rows, self._is_dense.sum()))
+        self._dense = np.zeros((len(vectors), self._is_dense.sum()))
         self._dense[rows[dense], self._dense_column[dims[dense]]] = values[dense]
         self._sparse = rows[~dense], dims[~dense], values[~dense]
 
-    def nearest(self, models: Models) -> tuple[np.ndarray, np.ndarray]:
+    def sq_distances(self, stack: Stack, centers: pa.Table) -> np.ndarray:
+        """From every slot to every vector."""
+        scores = np.hstack([scores for _, scores in self._scores(stack, centers)])
+        return np.maximum(scores + self._sq_norms, 0)
+
+    def nearest(self, stack: Stack, centers: pa.Table) -> pa.Table:
+        """Per model and vector, the ``label`` of the first nearest centre and the distance to it."""
+        labels, excess = self._labels(stack, centers)
+        model, row = np.divmod(np.arange(labels.size), labels.shape[1])
+        return pa.table(
+            {
+                "stack": np.full(labels.size, stack.number, np.int32),
+                "model": model,
+                "id": self._vectors["id"].take(row),
+                "fold": self._vectors["fold"].take(row),
+                "label": labels.ravel(),
+                "sq_distance": np.maximum(excess + self._sq_norms, 0).ravel(),
+            }
+        )
+
+    def own_and_next(self, stack: Stack, centers: pa.Table) -> pa.Table:
+        """Per vector, the distance to the slot that its ``fold`` names, and to the nearest other."""
+        slots = self._vectors["fold"].to_numpy()
+        excess = np.empty((2, len(slots)))
+        for rows, scores in self._scores(stack, centers):
+            own = slots[rows], np.arange(scores.shape[1])
+            excess[0, rows], scores[own] = scores[own], np.inf
+            excess[1, rows] = scores.min(axis=0)
+        return pa.table([slots, *np.maximum(excess + self._sq_norms, 0)], ["label", "own", "next"])
+
+    def sums(self, stack: Stack, centers: pa.Table) -> pa.Table:
+        """Models that have converged get nothing, which leaves their centres where they are."""
+        first_slots = np.arange(0, stack.n_slots, stack.k)[:, None]
+        slots = (self._labels(stack, centers)[0] + first_slots)[stack.moving]
+        if self._is_dense.all():
+            totals = np.zeros((len(self._dims), stack.n_slots))
+            for rows in self._slabs(stack.n_slots):
+                members = np.zeros((rows.stop - rows.start, stack.n_slots))
+                np.put_along_axis(members, slots[:, rows].T, 1, axis=1)
+                totals += self._dense[rows].T @ members
+            cells = np.flatnonzero(totals)
+            parts = cells, totals.ravel()[cells]
+        else:
+            rows, dims, values = self._entries
+            cells = dims * stack.n_slots + slots.take(rows, axis=1)
+            parts = sum_by_key(cells.ravel(), np.tile(values, len(slots)))
+        counts = stack.per_slot(COUNT, slots.ravel())
+        return pa.concat_tables([stack.as_rows(PART, self._dims, *parts), counts])
+
+    def _labels(self, stack: Stack, centers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Per model and vector: the first nearest centre, and ``distance² - norm²`` to it."""
-        k, n_models = models.k, len(models.moving)
+        k, n_models = stack.k, len(stack.moving)
         countdown = np.arange(k, 0, -1, dtype=np.min_scalar_type(k))[:, None]
         labels = np.empty((n_models, len(self._dense)), np.intp)
         excess = np.empty(labels.shape)
-        for rows, scores in self._scores(models):
+        for rows, scores in self._scores(stack, centers):
             scores = scores.reshape(n_models, k, -1)
             excess[:, rows] = best = scores.min(axis=1)
             best += TIE_TOLERANCE * (self._sq_norms[rows] + np.abs(best))
             labels[:, rows] = k - ((scores <= best[:, None]) * countdown).max(axis=1)
         return labels, excess
 
-    def costs(self, models: Models) -> np.ndarray:
-        """Each model's sum of squared distances."""
-        return np.maximum(self.nearest(models)[1] + self._sq_norms, 0).sum(axis=1)
-
-    def sums(self, models: Models) -> Sums:
-        """Models that have converged get nothing, which leaves their centres where they are."""
-        first_slots = np.arange(0, models.n_slots, models.k)[:, None]
-        slots = (self.nearest(models)[0] + first_slots)[models.moving]
-        counts = np.bincount(slots.ravel(), minlength=models.n_slots)
-        if not self._is_dense.all():
-            rows, dims, values = self._entries
-            cells = dims * models.n_slots + slots.take(rows, axis=1)
-            return Sums(*sum_by_key(cells.ravel(), np.tile(values, len(slots))), counts)
-
-        totals = np.zeros((len(self._is_dense), models.n_slots))
-        for rows in self._slabs(models.n_slots):
-            members = np.zeros((rows.stop - rows.start, models.n_slots))
-            np.put_along_axis(members, slots[:, rows].T, 1, axis=1)
-            totals += self._dense[rows].T @ members
-        cells = np.flatnonzero(totals)
-        return Sums(cells, totals.ravel()[cells], counts)
-
-    def _scores(self, models: Models) -> Iterator[tuple[slice, np.ndarray]]:
+    def _scores(self, stack: Stack, centers: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
         """``|centre|² - 2 centre · vector`` as slots by vectors, a few vectors at a time."""
-        center_dims, slots = models.locate(models.cells)
-        norms = np.bincount(slots, models.coords**2, models.n_slots)[:, None]
-        weights, dense = -2 * models.coords, np.flatnonzero(self._is_dense.take(center_dims))
-        dense_weights = np.zeros((models.n_slots, self._dense.shape[1]))
+        places = pc.index_in(centers["dim"], pa.array(self._dims)).fill_null(-1).to_numpy()
+        used = np.argsort(places)[(places < 0).sum() :]
+        row, slots, coords = stack.coordinates(centers.take(used))
+        center_dims = places[used][row]
+        weights, dense = -2 * coords, np.flatnonzero(self._is_dense.take(center_dims))
+        dense_weights = np.zeros((stack.n_slots, self._dense.shape[1]))
         dense_weights[slots[dense], self._dense_column[center_dims[dense]]] = weights[dense]
 
         entry_rows, entry_dims, values = self._sparse
-        listings = np.bincount(center_dims, minlength=len(self._is_dense))
+        listings = np.bincount(center_dims, minlength=len(self._dims))
         sizes, ends = listings.take(entry_dims), listings.cumsum().take(entry_dims)
-        slots = slots.astype(np.min_scalar_type(models.n_slots))
-        for rows in self._slabs(models.n_slots):
+        slots = slots.astype(np.min_scalar_type(stack.n_slots))
+        for rows in self._slabs(stack.n_slots):
             scores = dense_weights @ self._dense[rows].T
-            scores += norms
+            scores += stack.sq_norms[:, None]
             own = slice(*entry_rows.searchsorted([rows.start, rows.stop]))
             met = spans(ends[own], sizes[own])
             places = slots.take(met) * np.intp(scores.shape[1])
@@ -133,27 +224,33 @@ class Block:
         return map(slice, starts, starts[1:])
 
 
-def add_up(parts: Iterable[Sums]) -> Sums:
-    """The sum of any number of parts, holding only a bounded share of them at a time."""
+def add_up(stack: Stack, tables: Iterable[pa.Table]) -> pa.Table:
+    """The next rows of a stack in some dimensions, from its last rows and the blocks' parts there."""
+    pile, size = [], 0
+    for table in tables:
+        pile.append(table.cast(ROW_LAYOUT))
+        size += table.nbytes
+        if size > FOLD_AFTER:
+            pile, size = _folded(stack, pa.concat_tables(pile), PART), 0
+    return pa.concat_tables(_folded(stack, pa.concat_tables(pile), TOTAL))
 
-    def merged(some: list[Sums]) -> Sums:
-        listed = merge_sums(*((part.cells, part.totals) for part in some))
-        return Sums(*listed, sum(part.counts for part in some))
 
-    waiting, size = [], 0
-    for part in parts:
-        waiting.append(part)
-        size += len(part.cells) + len(part.counts)
-        if size > MERGE_AFTER:
-            waiting, size = [merged(waiting)], 0
-    return merged(waiting)
+def _folded(stack: Stack, rows: pa.Table, kind: int) -> list[pa.Table]:
+    listed, kinds = columns(rows, "dim", "kind")
+    dims, places = _numbered(listed)
 
+    def summed(which: np.ndarray, row: np.ndarray, slots: np.ndarray, values: np.ndarray) -> tuple:
+        return sum_by_key(places[which][row] * stack.n_slots + slots, values)
 
-def advance(models: Models, sums: Sums, tolerance: float) -> Models:
-    """Move each centre that has members to their mean. A model stops once none moves far."""
-    stays = sums.counts[models.locate(models.cells)[1]] == 0
-    means = sums.totals / sums.counts[models.locate(sums.cells)[1]]
-    cells, coords = merge_sums((sums.cells, means), (models.cells[stays], models.coords[stays]))
-    either, steps = merge_sums((cells, coords), (models.cells, -models.coords))
-    shifts = np.bincount(models.locate(either)[1], steps**2, models.n_slots).reshape(-1, models.k)
-    return models._replace(moving=shifts.max(axis=1) > tolerance**2, cells=cells, coords=coords)
+    cells, totals = summed(kinds == PART, *flattened(rows.filter(kinds == PART), "slots", "values"))
+    old_cells, coords = summed(kinds <= TOTAL, *stack.coordinates(rows.filter(kinds <= TOTAL)))
+    at = old_cells.searchsorted(cells)
+    before = np.append(coords, 0)[at] * (np.append(old_cells, -1)[at] == cells)
+    slots = cells % stack.n_slots
+    return [
+        stack.as_rows(BEFORE, dims, old_cells, coords),
+        stack.as_rows(kind, dims, cells, totals),
+        stack.per_slot(COUNT, *flattened(rows.filter(kinds == COUNT), "slots", "values")[1:]),
+        stack.per_slot(SQUARE, slots, totals**2),
+        stack.per_slot(OVERLAP, slots, totals * before),
+    ]

@@ -1,81 +1,107 @@
-"""Dense comparisons of the requests in a block with one bounded cell of candidates each."""
+"""Matrix products between a few requests and one bounded cell of candidates.
 
-from collections.abc import Iterator
+Each function prepares a cell, and returns a function that answers a batch of requests against it.
+"""
+
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
-from tastemap.kernels.arrays import columns, flattened, runs, stacked
-from tastemap.kernels.packing import KeyedRows
+from tastemap.kernels.arrays import columns, flattened, fraction
 
-ENTRY_RECORD = np.dtype([("id", "<i8"), ("dim", "<i8"), ("value", "<f8")])
-MATCH_SCHEMA = pa.schema({"id": "int64", "match_id": "int64", "distance": "double"})
-PREDICTION_SCHEMA = pa.schema({"user_id": "int64", "item_id": "int64", "score": "double"})
+Answer = Callable[[pa.RecordBatch], dict[str, np.ndarray]]
 
-REQUESTS_AT_ONCE = 256
+KEYS_AT_ONCE = 1024
 # Equal distances must tie even if they were summed in different cells.
 DISTANCE_DECIMALS = 11
 
 
-def factor_record(n_factors: int) -> np.dtype:
-    return np.dtype([("item_id", "<i8"), ("bias", "<f8"), ("factors", "<f8", (n_factors,))])
-
-
-def _by_cell(requests: pa.Table, cells: KeyedRows) -> Iterator[tuple[list[pa.Table], np.ndarray]]:
-    """Each cell's requests, a few at a time, with the records in that cell."""
-    requests = requests.sort_by("cell")
-    ends, sizes = cells.locate(requests["cell"])
-    for own in runs(*columns(requests, "cell")):
-        starts = range(own.start, own.stop, REQUESTS_AT_ONCE)
-        parts = [requests[start : min(start + REQUESTS_AT_ONCE, own.stop)] for start in starts]
-        yield parts, cells.records[ends[own.start] - sizes[own.start] : ends[own.start]]
-
-
-def _lowest_per_row(costs: np.ndarray, n: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of the ``n`` lowest finite costs in each row. Ties go to the lower id."""
+def lowest_per_row(costs: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``n`` lowest finite costs in each row. Ties go to the first."""
     last = min(n, costs.shape[1]) - 1
     limits = np.minimum(np.partition(costs, last, axis=1)[:, [last]], np.finfo(float).max)
-    row, column = np.nonzero(costs <= limits)
-    column = column[np.lexsort((ids[column], costs[row, column], row))]
-    kept = np.arange(len(row)) - np.searchsorted(row, row) < n
-    return row[kept], column[kept]
-
-
-def closest_in_cells(requests: pa.Table, cells: KeyedRows, n: int) -> pa.Table:
-    """For each request ``id, cell, dims, values``, the ``n`` closest vectors in its cell."""
-    found = []
-    for parts, entries in _by_cell(requests, cells):
-        ids, member = np.unique(entries["id"], return_inverse=True)
-        dims, column = np.unique(entries["dim"], return_inverse=True)
-        members = np.zeros((len(ids), len(dims)))
-        members[member, column] = entries["value"]
-        half_norms = (members**2).sum(axis=1) / 2
-        for part in parts:
-            (row, dim), (_, value) = flattened(part["dims"]), flattened(part["values"])
-            column = np.searchsorted(dims[:-1], dim)
-            shared = dims[column] == dim
-            asking = np.zeros((len(part), len(dims)))
-            asking[row[shared], column[shared]] = value[shared]
-            elsewhere = np.bincount(row[~shared], value[~shared] ** 2, len(part))
-
-            row, best = _lowest_per_row(half_norms - asking @ members.T, n, ids)
-            distance = np.sqrt(((asking[row] - members[best]) ** 2).sum(axis=1) + elsewhere[row])
-            found.append((part["id"].to_numpy()[row], ids[best], distance.round(DISTANCE_DECIMALS)))
-    return stacked(found, MATCH_SCHEMA)
-
-
-def best_in_cells(requests: pa.Table, cells: KeyedRows, n: int) -> pa.Table:
-    """For each request ``user_id, cell, bias, factors, rated``, its cell's ``n`` best new items."""
-    found = []
-    for parts, items in _by_cell(requests, cells):
-        items = items[np.argsort(items["item_id"])]
-        item_ids, item_factors = items["item_id"], np.ascontiguousarray(items["factors"].T)
-        for part in parts:
-            user_ids, user_bias = columns(part, "user_id", "bias")
-            user_factors = flattened(part["factors"])[1].reshape(len(part), -1)
-            scores = user_factors @ item_factors + items["bias"] + user_bias[:, None]
-            row, rated = flattened(part["rated"])
-            scores[row, np.searchsorted(item_ids, rated)] = -np.inf
-            row, best = _lowest_per_row(-scores, n, item_ids)
-            found.append((user_ids[row], item_ids[best], scores[row, best]))
-    return stacked(found, PREDICTION_SCHEMA)
+    below, tied = costs < limits, costs == limits
+    room = n - below.sum(axis=1, keepdims=True)
+    return np.nonzero(below | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)))
+
+
+def _dense(n_rows: int, entries: list[np.ndarray], keys: np.ndarray) -> tuple:
+    """Sparse rows over some sorted keys: 1 where a row lists a key, and the values."""
+    rows, listed, values = (part[np.isin(entries[1], keys)] for part in entries)
+    present, matrix = np.zeros((2, n_rows, len(keys)))
+    present[rows, keys.searchsorted(listed)], matrix[rows, keys.searchsorted(listed)] = 1, values
+    return present, matrix
+
+
+def closest_vectors(cell: pa.Table, n: int) -> Answer:
+    """For each ``id, dims, values``, the ``n`` closest such vectors."""
+    cell = cell.sort_by("id")
+    entries = flattened(cell, "dims", "values")
+    dims = np.unique(entries[1])
+    _, members = _dense(len(cell), entries, dims)
+    half_norms = (members**2).sum(axis=1) / 2
+
+    def answer(requests: pa.RecordBatch) -> dict[str, np.ndarray]:
+        rows, listed, values = own = flattened(requests, "dims", "values")
+        _, asking = _dense(len(requests), own, dims)
+        elsewhere = np.bincount(rows, ~np.isin(listed, dims) * values**2, len(requests))
+        row, best = lowest_per_row(half_norms - asking @ members.T, n)
+        distance = np.sqrt(((asking[row] - members[best]) ** 2).sum(axis=1) + elsewhere[row])
+        return {
+            "id": requests["id"].to_numpy()[row],
+            "match_id": cell["id"].to_numpy()[best],
+            "distance": distance.round(DISTANCE_DECIMALS),
+        }
+
+    return answer
+
+
+def best_predictions(cell: pa.Table, n: int) -> Answer:
+    """For each ``user_id, bias, factors, rated``, the ``n`` best items that are not yet rated."""
+    cell = cell.sort_by("item_id")
+    item_ids, item_bias = columns(cell, "item_id", "bias")
+    item_factors = flattened(cell, "factors")[1].reshape(len(cell), -1)
+
+    def answer(requests: pa.RecordBatch) -> dict[str, np.ndarray]:
+        user_ids, user_bias = columns(requests, "user_id", "bias")
+        user_factors = flattened(requests, "factors")[1].reshape(len(requests), -1)
+        scores = user_factors @ item_factors.T + item_bias + user_bias[:, None]
+        row, rated = flattened(requests, "rated")
+        scores[row, item_ids.searchsorted(rated)] = -np.inf
+        row, best = lowest_per_row(-scores, n)
+        return {"user_id": user_ids[row], "item_id": item_ids[best], "score": scores[row, best]}
+
+    return answer
+
+
+def cheapest_profiles(cell: pa.Table, n: int, power: int, cost: Callable) -> Answer:
+    """For each ``asked, keys, values, setting, bar``, the ``n`` cheapest profiles up to its bar.
+
+    ``cost`` gives a fraction from the number of shared keys, the sum of the differences under them
+    raised to ``power``, and the setting. The binomial formula makes that sum a matrix product.
+    """
+    cell = cell.sort_by("lowest")
+    entries = flattened(cell, "keys", "values")
+
+    def answer(requests: pa.RecordBatch) -> dict[str, np.ndarray]:
+        own = flattened(requests, "keys", "values")
+        shared = np.intersect1d(own[1], entries[1])
+        counts, totals = np.zeros((2, len(requests), len(cell)))
+        for keys in np.split(shared, range(KEYS_AT_ONCE, len(shared), KEYS_AT_ONCE)):
+            (has_a, a), (has_b, b) = _dense(len(requests), own, keys), _dense(len(cell), entries, keys)
+            left = [math.comb(power, j) * has_a * (-a) ** (power - j) for j in range(power + 1)]
+            totals += np.hstack(left) @ np.hstack([has_b * b**j for j in range(power + 1)]).T
+            counts += has_a @ has_b.T
+        setting, bar = (column[:, None] for column in columns(requests, "setting", "bar"))
+        costs = fraction(*cost(np.maximum(counts, 1), totals, setting))
+        row, best = lowest_per_row(np.where((counts > 0) & (costs <= bar), costs, np.inf), n)
+        return {
+            "asked": requests["asked"].to_numpy()[row],
+            "profile": cell["profile"].to_numpy()[best],
+            "size": cell["size"].to_numpy()[best],
+            "cost": costs[row, best],
+        }
+
+    return answer

@@ -1,168 +1,41 @@
-"""Blocked joins: bring a group of users together with all the rows that they look up.
+"""Comparing many requests with bounded cells of candidates, where that is a matrix product."""
 
-Finding neighbours joins each rating to all ratings of the same item, and scoring joins each
-neighbour to their whole history. Both joins are about a hundred times larger than their input,
-only to be summed and cut to a short list. So the joined rows are never made. Users are dealt into
-blocks of bounded work, each looked-up row is shuffled to a block once however many of its users
-want it, and a kernel sums and ranks in place.
-"""
-
-import math
 from collections.abc import Callable
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tastemap.functions.joins import skew_safe
-from tastemap.kernels.packing import KeyedRows, pack_runs
-from tastemap.sources.workspace import materialize
-
-# The rows that an average block looks up, counting a row again for each user who wants it.
-BLOCK_WORK = 8_000_000
-# What a user costs, in rows, before looking anything up. It bounds the users in a block.
-USER_WORK = 200
-# The requests in an average block when each stands alone.
-BLOCK_REQUESTS = 32_000
-# Those who want the same rows are kept together, in parties of at most this share of a block.
-PARTY_SHARE = 1 / 8
-# Beyond this many blocks, a task handles several of them one after another.
-MAX_PARTITIONS = 200_000
-
-Kernel = Callable[[pa.Table, KeyedRows], pa.Table]
-
-
-class BlockResult(NamedTuple):
-    rows: DataFrame
-    oversized: DataFrame | None
-    """Users whose own work is too much for a block. The caller serves them with plain joins."""
+from tastemap.kernels.vectors import Answer
+from tastemap.operators.ordering import counting
 
+# A cell that more requests visit is copied, and each copy gets a share of about this many.
+SHARE_REQUESTS = 4096
+REQUESTS_AT_ONCE = 256
 
-class _Deal(NamedTuple):
-    requests: DataFrame
-    """The requests that fit, each with its ``block``."""
-    n_blocks: int
-    oversized: DataFrame | None = None
 
-
-def _into_blocks(
-    rows: DataFrame, together: str, apart: str, n_parties: Column, n_blocks: int
+def answer_in_cells(
+    requests: DataFrame, candidates: DataFrame, kernel: Callable[[pa.Table], Answer], schema: str
 ) -> DataFrame:
-    """Add a ``block``. Rows equal in ``together`` go to at most ``n_parties`` different ones."""
-    parties = rows.groupBy(together).agg(F.ceil(n_parties).alias("n_parties"))
-    party = F.pmod(F.xxhash64(apart), F.col("n_parties"))
-    block = F.pmod(F.hash(together, party), F.lit(n_blocks))
-    return rows.join(skew_safe(parties), together).select(*rows.columns, block.alias("block"))
-
-
-class LookupTable:
-    """The ``record`` columns of some rows, packed by ``key``. ``max_rows`` bounds their number."""
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        key: str,
-        record: np.dtype,
-        max_rows: int,
-        block_work: int = BLOCK_WORK,
-    ):
-        self._key, self._record, self._block_work = key, record, block_work
-        self._cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._is_small = max_rows <= block_work
-        schema = f"{key} {rows.schema[key].dataType.simpleString()}, size long, records binary"
-        packed = (
-            rows.select(key, *record.names)
-            .hint("rebalance", key)
-            .sortWithinPartitions(key)
-            .mapInArrow(lambda batches: pack_runs(batches, key, record), schema)
-        )
-        self._packed = packed if self._is_small else materialize(packed)
-
-    def serve(
-        self,
-        requests: DataFrame,
-        keys: Column,
-        kernel: Kernel,
-        schema: pa.Schema,
-        max_share: float = 1 / 2,
-    ) -> BlockResult:
-        """Call ``kernel`` on all requests of a block of users, and the rows with their ``keys``.
-
-        ``keys`` gives one key per request, or explodes into several. A user with more work than
-        ``max_share`` of a block is handed back as oversized.
-        """
-        keys = keys.alias(self._key)
-        if self._is_small:
-            deal = self._deal_evenly(requests)
-        else:
-            deal = self._deal_by_work(requests, keys, max_share)
-        wanted = deal.requests.select("block", keys)
-        return BlockResult(self._run(deal, wanted, kernel, schema), deal.oversized)
-
-    def serve_each(
-        self, requests: DataFrame, askers: DataFrame, kernel: Kernel, schema: pa.Schema
-    ) -> DataFrame:
-        """Like :meth:`serve`, for requests that stand alone and name one key of bounded size.
-
-        Each request is given the row of ``askers`` with its id, which is that table's first column.
-        """
-        asker, requests = askers.columns[0], materialize(requests)
-        n_requests = requests.count()
-        n_blocks = max(self._cores, math.ceil(n_requests / BLOCK_REQUESTS))
-        n_parties = F.count("*") / max(PARTY_SHARE * n_requests / n_blocks, 1)
-        dealt = _into_blocks(requests, self._key, asker, n_parties, n_blocks)
-        deal = _Deal(dealt.join(askers, asker), n_blocks)
-        return self._run(deal, dealt.select("block", self._key), kernel, schema)
-
-    def _deal_evenly(self, requests: DataFrame) -> _Deal:
-        """No block can receive more than the whole table, so with a small one only users count."""
-        n_users = requests.agg(F.approx_count_distinct("user_id", 0.1)).first()[0]
-        per_core = math.ceil(n_users * USER_WORK / self._block_work / self._cores)
-        n_blocks = self._cores * max(per_core, 1)
-        block = F.pmod(F.hash("user_id"), F.lit(n_blocks))
-        return _Deal(requests.withColumn("block", block), n_blocks)
-
-    def _deal_by_work(self, requests: DataFrame, keys: Column, max_share: float) -> _Deal:
-        """Weigh each user by the rows that they look up.
-
-        Users with the same anchor, the key that brings them most rows, want largely the same rows.
-        """
-        size = F.coalesce("size", F.lit(1))
-        users = materialize(
-            requests.select("user_id", keys)
-            .join(self._packed.select(self._key, "size"), self._key, "left")
-            .groupBy("user_id")
-            .agg(
-                (F.sum(size) + USER_WORK).alias("work"),
-                F.max_by(F.hash(self._key), size).alias("anchor"),
-            )
-        )
-        fits = F.col("work") <= max_share * self._block_work
-        work, n_oversized = users.agg(F.sum(F.when(fits, F.col("work"))), F.count_if(~fits)).first()
-        n_blocks = max(self._cores, math.ceil((work or 0) / self._block_work))
-        n_parties = F.sum("work") / (PARTY_SHARE * self._block_work)
-        dealt = _into_blocks(users.where(fits), "anchor", "user_id", n_parties, n_blocks)
-        return _Deal(
-            requests.join(materialize(dealt.select("user_id", "block")), "user_id"),
-            n_blocks,
-            users.where(~fits).select("user_id") if n_oversized else None,
-        )
-
-    def _run(self, deal: _Deal, wanted: DataFrame, kernel: Kernel, schema: pa.Schema) -> DataFrame:
-        key, record = self._key, self._record
-
-        def by_block(rows: DataFrame) -> GroupedData:
-            # Both sides share the requests' lineage, so each gets column identities of its own.
-            fresh = rows.toDF(*rows.columns)
-            partitions = min(deal.n_blocks, MAX_PARTITIONS)
-            return fresh.repartitionById(partitions, "block").groupBy("block")
-
-        def on_block(requests: pa.Table, packed: pa.Table) -> pa.Table:
-            return kernel(requests, KeyedRows(packed, key, record))
-
-        found = self._packed.join(wanted.distinct(), key)
-        blocks = by_block(deal.requests).cogroup(by_block(found))
-        return blocks.applyInArrow(on_block, from_arrow_schema(schema))
+    """Let each request, named by its first column, meet the candidates with the same ``cell``."""
+    n_shares = F.ceil(F.count("*") / SHARE_REQUESTS).alias("n_shares")
+    shares = skew_safe(requests.groupBy("cell").agg(n_shares))
+    share = F.pmod(F.xxhash64(requests.columns[0]), F.col("n_shares"))
+    asking = requests.join(shares, "cell").withColumn("share", share)
+    offered = counting(0, F.col("n_shares") - 1, candidates.join(shares, "cell"), "share")
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def on_share(asking: pa.Table, cell: pa.Table) -> pa.Table:
+        if not len(asking) or not len(cell):
+            return layout.empty_table()
+        answers = map(kernel(cell), asking.to_batches(REQUESTS_AT_ONCE))
+        return pa.concat_tables(pa.table(answer, layout) for answer in answers)
+
+    def by_share(rows: DataFrame) -> GroupedData:
+        # Both sides share the requests' lineage, so each gets column identities of its own.
+        return rows.toDF(*rows.columns).groupBy("cell", "share")
+
+    return by_share(asking).cogroup(by_share(offered)).applyInArrow(on_share, schema)

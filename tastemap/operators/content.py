@@ -8,6 +8,7 @@ from tastemap.functions.joins import per_cluster
 from tastemap.operators import features
 from tastemap.operators.ordering import first_unrated
 from tastemap.operators.ratings import PAIR
+from tastemap.sources.workspace import materialize
 
 
 def liked_items(ratings: DataFrame, liked: float = defaults.LIKED_RATING) -> DataFrame:
@@ -62,7 +63,7 @@ def cold_start_ratings(ratings: DataFrame, item_clusters: DataFrame) -> DataFram
     per_item = ratings.groupBy("item_id").agg(
         F.count("*").alias("n"), F.sum("rating").alias("total")
     )
-    items = item_clusters.join(per_item, "item_id", "left")
+    items = materialize(item_clusters.join(per_item, "item_id", "left"))
     totals = items.groupBy("cluster_id").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"),
         (F.sum("total") / F.sum("n")).alias("predicted"),

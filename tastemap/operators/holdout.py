@@ -4,19 +4,16 @@ import functools
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap import defaults
-from tastemap.functions.joins import restricted_to, skew_safe
+from tastemap.functions.joins import skew_safe
 from tastemap.functions.numbers import squared
-from tastemap.kernels.neighbors import GUESSES_SCHEMA, RATING_RECORD, guess_block
 from tastemap.operators import scoring
-from tastemap.operators.blocks import LookupTable
-from tastemap.operators.neighbors import NeighborSearch, neighbor_ids
+from tastemap.operators.matching import SearchLimits
+from tastemap.operators.neighbors import NeighborSearch
 from tastemap.operators.ordering import top_per_group
-from tastemap.operators.rating_index import SearchLimits
 from tastemap.operators.ratings import PAIR
 from tastemap.session import concurrently
 from tastemap.sources.tables import small_table
@@ -24,9 +21,6 @@ from tastemap.sources.workspace import materialize
 
 MASKS = ("zero", "drop")
 
-# Past this share of a block, joining a user's few items beats scanning the neighbours' histories.
-MAX_SCANNED_SHARE = 1 / 100
-
 
 class Variant(NamedTuple):
     """How a user searches with hidden ratings: they count as 0 ('zero') or not at all ('drop')."""
@@ -104,36 +98,8 @@ class Holdout:
         )
         searches = [(self.histories(mask), penalty) for mask, penalty in variants]
         lists = search.nearest_for_variants(searches, pad=True)
-
-        own = F.sort_array(F.collect_list(F.struct("item_id", "actual")))
-        questions = hidden.groupBy("user_id").agg(
-            own["item_id"].alias("item_ids"), own["actual"].alias("actuals")
-        )
-        requests = lists.select("user_id", "variant", neighbor_ids())
-        answers, oversized = self._voters(ratings).serve(
-            requests.join(questions, "user_id"),
-            F.explode_outer("neighbor_ids"),
-            functools.partial(guess_block, ks=np.array(ks)),
-            GUESSES_SCHEMA,
-            MAX_SCANNED_SHARE,
-        )
-        guesses = (
-            answers.select("user_id", "variant", F.inline("guesses"))
-            .withColumn("predicted", F.when(F.col("support") > 0, F.col("score")))
-            .drop("score")
-        )
-        if oversized is None:
-            return guesses
-        pairs = hidden.join(oversized, "user_id").join(lists.drop("neighbors"), "user_id")
-        return guesses.unionByName(scoring.predict(pairs, lists, ratings, ks))
-
-    def _voters(self, ratings: DataFrame) -> LookupTable:
-        """Everybody's ratings of the items that somebody hides."""
-        relevant = restricted_to(ratings, self.hidden.select("item_id"))
-        relevant = relevant.withColumnRenamed("user_id", "neighbor_id")
-        return LookupTable(
-            relevant, "neighbor_id", RATING_RECORD, ratings.count(), self._limits.block_work
-        )
+        pairs = hidden.withColumn("variant", F.explode(F.lit(list(range(len(variants))))))
+        return scoring.predict(pairs, lists, ratings, ks)
 
     def neighbor_errors(
         self,

@@ -4,13 +4,12 @@ Vectors are long tables of ``id, dim, value`` and centres are long tables of
 ``cluster_id, dim, coord``. What is not listed is 0, and an all-zero vector or centre lists one 0.
 
 Spark ML's k-means cannot start from given centres, keeps them dense, and runs one fit at a time,
-whereas cross-validation with restarts takes hundreds of fits. So there are two trainers with the
-same results. :mod:`.broadcast` advances many models in each pass over the data, and is used while
-a model passes its size check. :mod:`.joined` keeps the centres in a table and has no size limit.
+whereas cross-validation with restarts takes hundreds of fits. :mod:`.trainer` advances many sparse
+models in each pass over the data, whatever their size.
 """
 
 from tastemap.operators.kmeans.online import absorb
 from tastemap.operators.kmeans.settings import KMeansSettings
-from tastemap.operators.kmeans.training import Validation, assign, fit, refine
+from tastemap.operators.kmeans.training import Validation, assign, fit, own_and_next, refine
 
-__all__ = ["KMeansSettings", "Validation", "absorb", "assign", "fit", "refine"]
+__all__ = ["KMeansSettings", "Validation", "absorb", "assign", "fit", "own_and_next", "refine"]

@@ -1,10 +1,7 @@
-"""What both k-means trainers take and return."""
+"""The settings of a k-means fit."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
 from tastemap import defaults
 
 
@@ -13,28 +10,5 @@ class KMeansSettings(NamedTuple):
     tolerance: float = defaults.KMEANS_TOLERANCE
     starts: int = defaults.KMEANS_STARTS
     seed: int = defaults.SEED
-    broadcast_cells: int = 48_000_000
-    """The most coordinates ever broadcast or collected at once. Larger models stay in tables."""
-
-    @property
-    def broadcast_rows(self) -> int:
-        """The same limit for table rows, which weigh several times more than packed coordinates."""
-        return self.broadcast_cells // 8
-
-
-class Trial(NamedTuple):
-    """One fit: the fold that it leaves out, if any, and the vectors that start as its centres."""
-
-    held_out: int | None
-    seed_ids: tuple[int, ...]
-
-    @property
-    def k(self) -> int:
-        return len(self.seed_ids)
-
-
-class Outcome(NamedTuple):
-    trial: Trial
-    training_cost: float
-    validation_cost: float
-    centers: Callable[[], DataFrame]
+    broadcast_cells: int = 5_000_000
+    """The most coordinates ever broadcast or collected at once, 60 MB. More stay in tables."""

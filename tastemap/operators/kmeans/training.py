@@ -1,53 +1,82 @@
-"""Assigning, fitting and cross-validating, each by the trainer that the model's size allows."""
+"""Assigning, fitting and cross-validating."""
 
 import contextlib
+import functools
+import itertools
+import math
 from collections.abc import Sequence
-from operator import itemgetter
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.errors import NotEnoughDataError
-from tastemap.operators.kmeans import broadcast, joined
+from tastemap.functions.joins import per_cluster
+from tastemap.functions.numbers import squared
+from tastemap.kernels import kmeans as kernels
 from tastemap.operators.kmeans.seeding import FixedStarts, RandomStarts
 from tastemap.operators.kmeans.settings import KMeansSettings
+from tastemap.operators.kmeans.trainer import Models, Trainer, gathered, with_broadcast_centers
 from tastemap.operators.splits import Folds
 from tastemap.session import concurrently
 from tastemap.sources.tables import small_table
+from tastemap.sources.workspace import materialize
 
 # Cross-validation has models enough to keep this many Spark jobs going at once.
-VALIDATION_LANES = 3
+VALIDATION_LANES = 4
 
 
 def assign(
     vectors: DataFrame, centers: DataFrame, settings: KMeansSettings = KMeansSettings()
 ) -> DataFrame:
     """``id, cluster_id, sq_distance`` of each vector's nearest centre. Ties go to the lower id."""
-    size = centers.count()
-    if not size:
-        raise NotEnoughDataError("There is no centre to assign to.")
-    way = broadcast if size <= settings.broadcast_rows else joined
-    return way.assign(vectors, centers)
+    cluster_ids, models = _as_model(centers, settings)
+    nearest = _measured(_unfolded(vectors), cluster_ids, models, settings, "nearest")
+    return nearest.select("id", "cluster_id", "sq_distance")
+
+
+def own_and_next(
+    vectors: DataFrame, centers: DataFrame, squares: Column, settings: KMeansSettings = KMeansSettings()
+) -> DataFrame:
+    """Per vector with a ``cluster_id``, its squared distance to its ``own`` centre and the ``next``.
+
+    ``squares`` stands in for the squared coordinates. With the members' mean squares, the results
+    are the mean squared distances to all members.
+    """
+    if centers.isEmpty():
+        return small_table(centers.sparkSession, [], "cluster_id long, own double, next double")
+    cluster_ids, models = _as_model(centers, settings, squares)
+    slot = F.array_position(F.lit(np.array(cluster_ids)), F.col("cluster_id")) - 1
+    measured = _measured(vectors.withColumn("fold", slot), cluster_ids, models, settings, "own_and_next")
+    return measured.drop("label")
+
+
+def _measured(
+    vectors: DataFrame, cluster_ids: list[int], models: Models, settings: KMeansSettings, what: str
+) -> DataFrame:
+    if isinstance(models.rows, pa.Table):
+        rows, _ = with_broadcast_centers(gathered(vectors), *models, what)
+    else:
+        with Trainer(vectors, settings) as trainer:
+            rows = materialize(trainer.measure(models, what))
+    return rows.withColumn("cluster_id", F.lit(np.array(cluster_ids))[F.col("label")])
 
 
 def refine(
     vectors: DataFrame, centers: DataFrame, settings: KMeansSettings = KMeansSettings()
 ) -> DataFrame:
     """Train on from given centres. They keep their ids, and one without members stays put."""
-    k = centers.select("cluster_id").distinct().count()
-    with contextlib.closing(_trainer(_unfolded(vectors), k, settings, centers)) as trainer:
-        return trainer.refine(centers)
+    cluster_ids, start = _as_model(centers, settings)
+    with Trainer(_unfolded(vectors), settings) as trainer, trainer.converged(start) as models:
+        return trainer.centers(models, 0, 0, cluster_ids)
 
 
 def fit(vectors: DataFrame, k: int, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
     """Centres 0 to ``k - 1`` from the cheapest of several random starts."""
-    vectors = _unfolded(vectors)
-    starts, trainer = concurrently(
-        lambda: RandomStarts(vectors, k, settings), lambda: _trainer(vectors, k, settings)
-    )
-    with contextlib.closing(trainer):
-        outcomes = trainer.run(starts.trials(None, k))
-        return min(outcomes, key=lambda outcome: outcome.training_cost).centers()
+    with Trainer(_unfolded(vectors), settings) as trainer:
+        with trainer.converged(_started(RandomStarts(trainer, k), [(None, k)])) as models:
+            return trainer.centers(models, 0, _cheapest(trainer.costs(models)[0]), range(k))
 
 
 class Validation(contextlib.AbstractContextManager):
@@ -66,48 +95,62 @@ class Validation(contextlib.AbstractContextManager):
         fixed_start: bool = False,
     ):
         vectors = vectors.join(folds.rows.select("id", "fold"), "id")
-        self._spark = vectors.sparkSession
-
-        def choose_starts() -> FixedStarts | RandomStarts:
-            if fixed_start:
-                return FixedStarts(folds, max_k)
-            return RandomStarts(vectors, max_k, settings)
-
-        self._starts, self._trainer = concurrently(
-            choose_starts,
-            lambda: _trainer(vectors, max_k, settings, lanes=VALIDATION_LANES),
-        )
+        trainer = self._trainer = Trainer(vectors, settings, VALIDATION_LANES)
+        self._starts = FixedStarts(trainer, folds, max_k) if fixed_start else RandomStarts(trainer, max_k)
+        self._wave_size = max(settings.broadcast_cells // (settings.starts * trainer.cells(max_k)), 1)
 
     def __exit__(self, *error: object) -> None:
-        self._trainer.close()
+        self._trainer.__exit__(*error)
 
     def costs(self, grid: Sequence[tuple[int, int]]) -> DataFrame:
-        """``fold, k, cost``: each fold's cost under the k centres that were fitted without it."""
-        trials = [trial for fold, k in grid for trial in self._starts.trials(fold, k)]
-        starts = {cell: [] for cell in grid}
-        for trial, training_cost, validation_cost, _ in self._trainer.run(trials):
-            starts[trial.held_out, trial.k].append((training_cost, validation_cost))
-        cheapest = [(*cell, min(tried, key=itemgetter(0))[1]) for cell, tried in starts.items()]
-        return small_table(self._spark, cheapest, "fold long, k long, cost double")
+        """``fold, k, cost``: each fold's cost under the k centres that were fitted without it.
+
+        All starts of a fit share their passes over the data, and so do as many fits as are small
+        together. Several such waves run side by side.
+        """
+        waves = itertools.batched(grid, min(self._wave_size, math.ceil(len(grid) / VALIDATION_LANES)))
+        costs = concurrently(*(functools.partial(self._wave_costs, wave) for wave in waves))
+        return small_table(self._trainer.spark, itertools.chain(*costs), "fold long, k long, cost double")
+
+    def _wave_costs(self, wave: Sequence[tuple[int, int]]) -> list[tuple]:
+        with self._trainer.converged(_started(self._starts, wave)) as models:
+            costs = self._trainer.costs(models)
+        return [(*fit, starts[_cheapest(starts), 1]) for fit, starts in zip(wave, costs)]
+
+
+def _cheapest(costs: np.ndarray) -> int:
+    """The first start whose training cost is the lowest, but for the order of its additions."""
+    return int(np.argmax(costs[:, 0] <= costs[:, 0].min() * (1 + kernels.TIE_TOLERANCE)))
 
 
 def _unfolded(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("fold", F.lit(None).cast("long"))
 
 
-def _trainer(
-    vectors: DataFrame,
-    max_k: int,
-    settings: KMeansSettings,
-    centers: DataFrame | None = None,
-    lanes: int = 1,
-) -> broadcast.BroadcastTrainer | joined.JoinTrainer:
-    """The broadcast trainer if both the dimensions and the largest possible model are small."""
-    dims = vectors.select("dim")
-    if centers is not None:
-        dims = dims.union(centers.select("dim"))
-    usage = dims.groupBy("dim").count().limit(settings.broadcast_rows + 1).toArrow()
-    size = broadcast.model_size(max_k, usage["count"].to_numpy())
-    if len(usage) > settings.broadcast_rows or size > settings.broadcast_cells:
-        return joined.JoinTrainer(vectors, settings)
-    return broadcast.BroadcastTrainer(vectors, usage, settings, lanes)
+def _started(starts: FixedStarts | RandomStarts, fits: Sequence[tuple[int | None, int]]) -> Models:
+    """One stack for each held-out fold and k, holding all its starts."""
+    started = [
+        kernels.start(number, k, fold, pa.concat_tables(starts.seeds(fold, k)))
+        for number, (fold, k) in enumerate(fits)
+    ]
+    return Models([stack for stack, _ in started], pa.concat_tables(rows for _, rows in started))
+
+
+def _as_model(
+    centers: DataFrame, settings: KMeansSettings, squares: Column | None = None
+) -> tuple[list[int], Models]:
+    """The sorted ids of some centres, and these as one model, collected only if they are small."""
+    squares = squared(F.col("coord")) if squares is None else squares
+    summary = centers.groupBy("cluster_id").agg(F.sum(squares), F.count("*"))
+    if not (clusters := sorted(summary.collect())):
+        raise NotEnoughDataError("There is no centre to assign to.")
+    cluster_ids, sq_norms, sizes = zip(*clusters)
+    slots = small_table(centers.sparkSession, enumerate(cluster_ids), "slot int, cluster_id long")
+    rows = (
+        centers.join(per_cluster(slots), "cluster_id")
+        .groupBy(F.lit(0).alias("stack"), F.lit(kernels.BEFORE).alias("kind"), "dim")
+        .agg(F.collect_list("slot").alias("slots"), F.collect_list("coord").alias("values"))
+    )
+    stack = kernels.Stack.at_start(0, len(clusters), None, np.array(sq_norms))
+    is_small = sum(sizes) <= settings.broadcast_cells
+    return list(cluster_ids), Models([stack], rows.toArrow() if is_small else rows)

@@ -4,34 +4,36 @@ The distance of two users is ``(sum of squared rating gaps + penalty) / n`` over
 both rated. It is infinite if they share none.
 
 Searches return *lists*: one row per user, with an array of at most k ``neighbors``. :func:`edges`
-spells them out. See :mod:`.rating_index` for how hot items are kept from making the work quadratic.
+spells them out. See :mod:`.matching` for how hot items are kept from making the work quadratic.
 """
 
 import functools
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap import defaults
 from tastemap.functions.numbers import fraction, squared
-from tastemap.kernels.neighbors import LIST_SCHEMA, NEIGHBOR_SCHEMA, nearest_in_block
+from tastemap.operators.crowd import Objective
+from tastemap.operators.matching import Matcher, SearchLimits
 from tastemap.operators.ordering import top_per_group
-from tastemap.operators.rating_index import RatingIndex, SearchLimits
 from tastemap.sources.workspace import materialize
 
 
+def _least_gaps(ours: Column, theirs: Column) -> Column:
+    gap = F.greatest(ours["low"] - theirs["high"], theirs["low"] - ours["high"], F.lit(0.0))
+    return F.sum(F.when(ours["in_all"] & theirs["in_all"], squared(gap)).otherwise(0.0))
+
+
+DISTANCE = Objective(2, lambda n_common, gaps, penalty: (gaps + penalty, n_common), _least_gaps)
+
+
 def list_key(rows: DataFrame) -> list[str]:
     """The columns that tell neighbour lists apart: the user, and the variant if there is one."""
     return [name for name in ("user_id", "variant") if name in rows.columns]
 
 
-def neighbor_ids() -> Column:
-    """The ids on a list, nearest first."""
-    return F.col("neighbors.neighbor_id").alias("neighbor_ids")
-
-
 def as_neighbors(ratings: DataFrame) -> DataFrame:
     return ratings.select(
         F.col("user_id").alias("neighbor_id"), "item_id", F.col("rating").alias("neighbor_rating")
@@ -101,21 +103,53 @@ def list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return old.join(new, key, "full")
 
 
+def patched_lists(lists: DataFrame, changed: DataFrame, among_changed: DataFrame, k: int) -> DataFrame:
+    """Old ``lists`` with the ``changed`` users taken out, and the nearest among those put in.
+
+    Users beyond the end of a full list are unknown, so it is returned only if it ends no later.
+    """
+    gone = changed.select(F.col("user_id").alias("neighbor_id"))
+    known = edges(lists).join(gone, "neighbor_id", "left_anti").unionByName(edges(among_changed))
+    neighbor = F.struct("neighbor_id", "n_common", "mse", "distance").alias("neighbor")
+    in_order = F.sort_array(F.collect_list(F.struct("distance", neighbor)))
+    patched = known.groupBy("user_id").agg(F.slice(in_order["neighbor"], 1, k).alias("neighbors"))
+
+    def end(name: str) -> Column:
+        last = F.get(name, k - 1)
+        return F.struct(last["distance"].alias("distance"), last["neighbor_id"].alias("id"))
+
+    old = lists.join(among_changed, "user_id", "left_semi").withColumnRenamed("neighbors", "old")
+    holds = (F.size("old") < k) | ((F.size("neighbors") == k) & (end("neighbors") <= end("old")))
+    return patched.join(old, "user_id").where(holds).drop("old")
+
+
+def _segment(ratings: DataFrame) -> Column:
+    return F.lit(ratings.segment if "segment" in ratings.columns else 0).cast("long")
+
+
 class NeighborSearch:
     """Finds the ``k`` nearest users among ``ratings``, any number of times.
 
     ``ratings`` holds one ``user_id, item_id, rating`` per user and item. It is read repeatedly, so
-    it should be a stored table.
+    it should be a stored table. If it and the histories have a ``segment``, neighbours are sought
+    within that. Unless ``exact``, some who share only hot items may be missed.
     """
 
     def __init__(
-        self, ratings: DataFrame, k: int = defaults.NEIGHBORS, limits: SearchLimits = SearchLimits()
+        self,
+        ratings: DataFrame,
+        k: int = defaults.NEIGHBORS,
+        limits: SearchLimits = SearchLimits(),
+        exact: bool = True,
     ):
         if k < 1:
             raise ValueError("k must be at least 1.")
-        self.ratings, self.k = ratings.select("user_id", "item_id", "rating"), k
-        # One more than k, because the user may be among them.
-        self.index = RatingIndex(self.ratings, "item_id", "user_id", limits, n_candidates=k + 1)
+        self.ratings, self.k, self._exact = ratings, k, exact
+        ids = (F.col(name).cast("long") for name in ("item_id", "user_id"))
+        self._raters = ratings.select(_segment(ratings), *ids, "rating").toDF(
+            "segment", "key", "member", "value"
+        )
+        self.matcher = Matcher(self._raters, DISTANCE, limits)
 
     def nearest(
         self, histories: DataFrame, penalty: float = defaults.OVERLAP_PENALTY, pad: bool = False
@@ -132,40 +166,32 @@ class NeighborSearch:
     ) -> DataFrame:
         """Search for several pairs of histories and penalty at once, numbered by ``variant``."""
         numbered = (
-            histories.select("user_id", "item_id", "rating", F.lit(number).alias("variant"))
-            for number, (histories, _) in enumerate(variants)
+            histories.select(
+                F.col("user_id").cast("long"),
+                F.lit(number).alias("variant"),
+                _segment(histories).alias("segment"),
+                F.lit(float(penalty)).alias("setting"),
+                F.col("item_id").cast("long").alias("key"),
+                F.col("rating").alias("own"),
+            )
+            for number, (histories, penalty) in enumerate(variants)
         )
-        queries = functools.reduce(DataFrame.unionByName, numbered)
-        penalties = [float(penalty) for _, penalty in variants]
-        search = functools.partial(
-            nearest_in_block, crowd=self.index.crowd, k=self.k, penalties=penalties, pad=pad
+        # Of the k + 1 lowest ids, enough are neither the user nor on the list already.
+        users = self._raters.select("segment", "member").distinct()
+        lists = self.matcher.best(
+            functools.reduce(DataFrame.union, numbered),
+            self.k,
+            allowed=F.col("member") != F.col("user_id"),
+            fillers=top_per_group(users, ["segment"], ["member"], self.k + 1) if pad else None,
+            exact=self._exact,
         )
-        found = self.index.lookup.serve(queries, F.col("item_id"), search, LIST_SCHEMA)
-        lists = materialize(found.rows)
-        proven, unproven = lists.where("is_proven").drop("is_proven"), lists.where("NOT is_proven")
-        if found.oversized is None and unproven.isEmpty():
-            return proven
-        rest = queries.join(unproven, list_key(queries), "left_semi")
-        if found.oversized is not None:
-            rest = rest.unionByName(queries.join(found.oversized, "user_id", "left_semi"))
-        return proven.unionByName(materialize(self._by_join(materialize(rest), penalties, pad)))
-
-    def _by_join(self, queries: DataFrame, penalties: list[float], pad: bool) -> DataFrame:
-        key, order = list_key(queries), ["distance", "neighbor_id"]
-        owners = queries.select(key).distinct()
-        distances = user_distances(queries, self.ratings, F.lit(penalties)[F.col("variant")])
-        nearest = top_per_group(distances, key, order, self.k)
-        if pad:
-            # Of the k + 1 lowest ids, enough are neither the user nor on the list already.
-            lowest_ids = np.sort(np.concatenate(self.index.crowd.members))[: self.k + 1]
-            fillers = (
-                owners.withColumn("neighbor_id", F.explode(F.lit(lowest_ids)))
-                .where(F.col("neighbor_id") != F.col("user_id"))
-                .join(nearest, [*key, "neighbor_id"], "left_anti")
-                .withColumns({"n_common": F.lit(0), "mse": F.lit(0.0), "distance": F.lit(np.inf)})
+
+        def neighbor(match: Column) -> Column:
+            return F.struct(
+                match["member"].alias("neighbor_id"),
+                match["count"].alias("n_common"),
+                (match["total"] / F.greatest(match["count"], F.lit(1))).alias("mse"),
+                match["cost"].alias("distance"),
             )
-            nearest = top_per_group(nearest.drop("rank").unionByName(fillers), key, order, self.k)
-        neighbor = F.struct(*NEIGHBOR_SCHEMA.names).alias("neighbor")
-        ranked = F.collect_list(F.when(F.col("rank").isNotNull(), F.struct("rank", neighbor)))
-        neighbors = F.sort_array(ranked)["neighbor"].alias("neighbors")
-        return owners.join(nearest, key, "left").groupBy(key).agg(neighbors)
+
+        return lists.select("user_id", "variant", F.transform("best", neighbor).alias("neighbors"))

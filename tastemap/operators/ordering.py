@@ -12,6 +12,10 @@ from tastemap.session import concurrently
 from tastemap.sources.tables import small_table
 from tastemap.sources.workspace import materialize
 
+# Spark cuts groups before the shuffle only up to this length. Longer ones are cut in salted parts.
+EARLY_CUT_LIMIT = 1000
+SALTS = 256
+
 
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, name: str = "rank"
@@ -21,8 +25,11 @@ def top_per_group(
     Spark cuts every group to ``n`` rows before the shuffle, so a huge group costs no more than a
     small one.
     """
-    ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col(name) <= n).withColumn(name, F.col(name).cast("long"))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))
+    for keys in ([*by, salt], by) if n > EARLY_CUT_LIMIT else (by,):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        rows = rows.withColumn(name, rank).where(F.col(name) <= n)
+    return rows.withColumn(name, F.col(name).cast("long"))
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:

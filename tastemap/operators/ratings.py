@@ -181,6 +181,5 @@ def first_rating(ratings: DataFrame) -> DataFrame:
     return ratings.orderBy(PAIR).limit(1)
 
 
-def nth_user(ratings: DataFrame, n: int) -> DataFrame:
-    """The ``user_id`` that is ``n``-th lowest, counting from 1; no row if there are fewer."""
-    return ratings.select("user_id").distinct().orderBy("user_id").offset(n - 1).limit(1)
+def lowest_users(ratings: DataFrame, n: int) -> list[int]:
+    return [user for (user,) in ratings.select("user_id").distinct().orderBy("user_id").take(n)]

@@ -4,7 +4,6 @@ An item that m of a user's neighbours rated scores their mean rating plus ``m /
 Every neighbour counts alike, and scores are not clipped, so they can pass the top of the scale.
 """
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,17 +11,22 @@ from pyspark.sql import functions as F
 
 from tastemap import defaults
 from tastemap.functions.numbers import fraction
-from tastemap.kernels.neighbors import SCORE_SCHEMA, score_block
-from tastemap.operators.neighbors import NeighborSearch, as_neighbors, edges, list_key, neighbor_ids
-from tastemap.operators.ordering import top_per_group
-from tastemap.operators.rating_index import RatingIndex, SearchLimits
+from tastemap.operators.crowd import Objective
+from tastemap.operators.matching import Matcher, SearchLimits
+from tastemap.operators.neighbors import NeighborSearch, as_neighbors, edges, list_key
 from tastemap.operators.ratings import PAIR, ratings_of
 from tastemap.session import concurrently
 from tastemap.sources.workspace import materialize
 
+NEGATED_SCORE = Objective(
+    power=1,
+    cost=lambda support, total, length: (-(total * length + support * support), support * length),
+    best_total=lambda _, theirs: F.count("*") * F.max(theirs["high"]),
+)
+
 
 def _score(total: Column, support: Column, n_neighbors: Column) -> Column:
-    return fraction(total * n_neighbors + support * support, support * n_neighbors)
+    return -fraction(*NEGATED_SCORE.cost(support, total, n_neighbors))
 
 
 def _with_length(lists: DataFrame) -> DataFrame:
@@ -40,56 +44,52 @@ def votes(pairs: DataFrame, lists: DataFrame, ratings: DataFrame) -> DataFrame:
     return asked.join(as_neighbors(ratings), ["neighbor_id", "item_id"])
 
 
+def all_scores(lists: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``user_id, item_id, support, mean_rating, score`` of all that a list's neighbours rated."""
+    total, support = F.sum("neighbor_rating"), F.count("*")
+    return (
+        neighbor_ratings(_with_length(lists), ratings)
+        .groupBy(PAIR)
+        .agg(
+            support.alias("support"),
+            (total / support).alias("mean_rating"),
+            _score(total, support, F.max("n_neighbors")).alias("score"),
+        )
+    )
+
+
 class ItemScorer:
-    """Scores the items that the neighbours on a list rated in ``ratings``, a stored table."""
+    """Finds the best of the items that a list's neighbours rated in ``ratings``, a stored table."""
 
     def __init__(self, ratings: DataFrame, limits: SearchLimits = SearchLimits()):
-        self._ratings = ratings
-        histories = ratings.withColumnRenamed("user_id", "neighbor_id")
-        self._index = RatingIndex(histories, "neighbor_id", "item_id", limits)
+        histories = ratings.selectExpr(
+            "0L AS segment", "user_id AS key", "item_id AS member", "rating AS value"
+        )
+        self._matcher = Matcher(histories, NEGATED_SCORE, limits)
 
-    def score(
-        self, lists: DataFrame, n: int | None = None, exclude: DataFrame | None = None
-    ) -> DataFrame:
-        """``user_id, item_id, support, mean_rating, score``, without the pairs in ``exclude``.
+    def score(self, lists: DataFrame, n: int, exclude: DataFrame | None = None) -> DataFrame:
+        """Each user's ``n`` best of :func:`all_scores`, with their ``rank``.
 
-        With ``n``, only each user's ``n`` best are returned, with their ``rank``. Ties go to the
-        lower item.
+        Ties go to the lower item, and the pairs in ``exclude`` are left out.
         """
-        exclude = (self._ratings.limit(0) if exclude is None else exclude).select(PAIR)
-        requests = lists.select("user_id", neighbor_ids())
-        # Arrow is slow to write long runs of null lists, so the bans get empty ones.
-        bans = exclude.withColumn("neighbor_ids", F.array().cast("array<long>"))
-        scored, rest = self._index.lookup.serve(
-            requests.unionByName(bans, allowMissingColumns=True),
-            F.explode_outer("neighbor_ids"),
-            functools.partial(score_block, crowd=self._index.crowd, n=n),
-            SCORE_SCHEMA,
+        requests = lists.selectExpr(
+            "user_id",
+            "0 AS variant",
+            "0L AS segment",
+            "double(size(neighbors)) AS setting",
+            "explode(neighbors.neighbor_id) AS key",
+            "0D AS own",
         )
-        if len(self._index.crowd.hot_keys):
-            scored = materialize(scored)
-            unproven = scored.where("NOT is_proven").select("user_id")
-            rest = unproven if rest is None else rest.union(unproven)
-
-        entries = scored.where("is_proven").select("user_id", F.posexplode("items"))
-        scores = entries.select("user_id", (F.col("pos") + 1).cast("long").alias("rank"), "col.*")
-        if rest is not None:
-            joined = self._by_join(lists.join(rest, "user_id")).join(exclude, PAIR, "left_anti")
-            if n is not None:
-                joined = top_per_group(joined, ["user_id"], [F.desc("score"), "item_id"], n)
-            scores = scores.unionByName(joined, allowMissingColumns=True)
-        return scores.drop("rank") if n is None else scores
-
-    def _by_join(self, lists: DataFrame) -> DataFrame:
-        total, support = F.sum("neighbor_rating"), F.count("*")
-        return (
-            neighbor_ratings(_with_length(lists), self._ratings)
-            .groupBy(PAIR)
-            .agg(
-                support.alias("support"),
-                (total / support).alias("mean_rating"),
-                _score(total, support, F.max("n_neighbors")).alias("score"),
-            )
+        if exclude is not None:
+            exclude = exclude.selectExpr("user_id", "0 AS variant", "item_id AS member")
+        best = self._matcher.best(materialize(requests), n, bans=exclude)
+        return best.select("user_id", F.posexplode("best")).select(
+            "user_id",
+            (F.col("pos") + 1).cast("long").alias("rank"),
+            F.col("col.member").alias("item_id"),
+            F.col("col.count").alias("support"),
+            (F.col("col.total") / F.col("col.count")).alias("mean_rating"),
+            (-F.col("col.cost")).alias("score"),
         )
 
 
@@ -119,7 +119,10 @@ class NeighborRecommender:
         if users is not None:
             histories = materialize(ratings_of(histories, users))
         lists = self.search.nearest(histories, penalty, pad)
-        return self.scorer.score(lists, n, histories if exclude_seen else None)
+        if n is not None:
+            return self.scorer.score(lists, n, histories if exclude_seen else None)
+        scores = all_scores(lists, self.search.ratings)
+        return scores.join(histories, PAIR, "left_anti") if exclude_seen else scores
 
 
 def predict(pairs: DataFrame, lists: DataFrame, ratings: DataFrame, ks: Sequence[int]) -> DataFrame:

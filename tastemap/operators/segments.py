@@ -4,14 +4,16 @@ A centre averages in 0 for members who did not rate an item, so on sparse data i
 below one star. They rank items well, but are no estimate in stars.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap import defaults
 from tastemap.functions.joins import per_cluster
 from tastemap.operators import kmeans
 from tastemap.operators.ordering import first_unrated
+from tastemap.operators.ratings import PAIR, latest
 from tastemap.operators.vectors import from_stored_centers, user_vectors
+from tastemap.sources.workspace import materialize
 
 
 def assign_segments(ratings: DataFrame, user_centers: DataFrame) -> DataFrame:
@@ -58,10 +60,41 @@ def recommend(
     return first_unrated(users, candidates, [F.desc("predicted"), "item_id"], ratings, n)
 
 
+def answer_requests(
+    requests: DataFrame, ratings: DataFrame, user_centers: DataFrame, n: int = defaults.LIST_LENGTH
+) -> DataFrame:
+    """A 'rating' row for each request with a user and an item, and 'list' rows for a user alone."""
+    members = materialize(assign_segments(ratings, user_centers))
+    requests = requests.select("request_id", *PAIR)
+    single = centroid_ratings(requests.dropna(subset=PAIR), members, user_centers)
+    callers = requests.where(F.col("item_id").isNull()).drop("item_id")
+    lists = callers.join(recommend(ratings, members, user_centers, n), "user_id")
+    both = lists.withColumn("kind", F.lit("list")).unionByName(
+        single.withColumn("kind", F.lit("rating")), allowMissingColumns=True
+    )
+    return both.select("kind", "request_id", "user_id", "cluster_id", "item_id", "rank", "predicted")
+
+
+def daily_costs(ratings: DataFrame, user_centers: DataFrame) -> DataFrame:
+    """Each user's ``cost`` at the end of each ``received_day`` of theirs, and their ``base_cost``.
+
+    Ratings without a day were there before, and alone make the base. A cost is the squared distance
+    to the nearest centre.
+    """
+    days = ratings.select("user_id", F.explode(F.array("received_day", F.lit(None))).alias("day"))
+    states = materialize(days.distinct().withColumn("id", F.monotonically_increasing_id()))
+    is_known = F.col("received_day").isNull() | (F.col("received_day") <= F.col("day"))
+    known = states.join(ratings, "user_id").where(is_known).groupBy("id", "item_id").agg(*latest())
+    vectors = states.join(known, "id", "left").select("id", "item_id", "rating").fillna(0)
+    members = kmeans.assign(vectors.toDF("id", "dim", "value"), from_stored_centers(user_centers))
+    base = F.max(F.when(F.col("day").isNull(), F.col("sq_distance"))).over(Window.partitionBy("user_id"))
+    costs = states.join(members, "id").select("user_id", "day", "sq_distance", base)
+    return costs.toDF("user_id", "received_day", "cost", "base_cost").dropna(subset="received_day")
+
+
 def ratings_within_segments(ratings: DataFrame, segments: DataFrame) -> DataFrame:
-    """Give each segment its own copy of every item, so that only its members can be neighbours."""
-    item_in_segment = F.concat_ws(":", "cluster_id", "item_id").alias("item_id")
-    return ratings.join(segments, "user_id").select("user_id", item_in_segment, "rating")
+    """Each rating with its user's ``segment``, to which a neighbour search then keeps."""
+    return ratings.join(segments.selectExpr("user_id", "cluster_id AS segment"), "user_id")
 
 
 def moves(before: DataFrame, reassigned: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Approximate nearest vectors by descending through ever larger random samples.
 
-A few hundred vectors lead the top level, and each level below has ``fan_out`` times as many, down
-to all vectors. A leader belongs to the cell of its nearest leader one level up. Each vector
-descends through the cells of its ``probes`` nearest leaders, so the work is ``n log n``, and
-nothing is trained or broadcast. This is cluster pruning (Chierichetti et al., PODS 2007).
+A few vectors lead the top level, and each level below has up to ``fan_out`` times as many, down to
+all vectors. A leader belongs to the cell of its nearest leader one level up. Each vector descends
+through the cells of its ``probes`` nearest leaders, so the work is ``n log n``, and nothing is
+trained or broadcast. This is cluster pruning (Chierichetti et al., PODS 2007).
 """
 
 import functools
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap import defaults
-from tastemap.kernels.vectors import ENTRY_RECORD, MATCH_SCHEMA, closest_in_cells
-from tastemap.operators.blocks import LookupTable
+from tastemap.kernels.vectors import closest_vectors
+from tastemap.operators.blocks import answer_in_cells
 from tastemap.operators.ordering import counting, top_per_group
 from tastemap.operators.vectors import fingerprint
 from tastemap.sources.workspace import materialize
@@ -39,19 +39,20 @@ def similar_vectors(
     )
     # Of any number of copies, only the lowest ids can be on a list, and only one may lead a cell.
     candidates = materialize(top_per_group(rows, ["fingerprint"], ["id"], n + 1, "copy_no"))
-    is_original = F.col("copy_no") == 1
-    n_distinct, n_entries = candidates.agg(F.count_if(is_original), F.sum(F.size("dims"))).first()
-    n_levels = math.ceil(math.log(max(n_distinct / (4 * probes * fan_out), 1), fan_out))
+    originals = candidates.where(F.col("copy_no") == 1)
+    draw = F.shiftrightunsigned("fingerprint", 11) / 2**53
+    n_distinct, lowest_draw = originals.agg(F.count("*"), F.min(draw)).first()
+    n_levels = max(math.ceil(math.log(max(n_distinct, 1), fan_out)), 2)
 
     visits = rows.select("id", F.lit(0).cast("long").alias("match_id"), F.lit(1).alias("rank"))
-    for level in range(n_levels, 0, -1):
-        leaders = candidates.where(is_original & (F.col("fingerprint") % fan_out**level == 0))
+    for level in range(1, n_levels):
+        share = max(n_distinct, 1) ** (level / n_levels - 1)
+        leaders = originals.where(draw <= max(share, lowest_draw or 0))
         # Every cell holds at least its leader, so visiting more than n fills any list.
         beam = max(probes, n + 1)
-        visits = materialize(_nearest(_search(rows, visits, leaders, beam, n_entries), beam))
-    matches = _search(rows, visits, candidates, n + 1, n_entries or 0)
-    nearest = _nearest(matches.where(F.col("id") != F.col("match_id")), n)
-    return _nearest(_both_ways(nearest), n) if n_levels else nearest
+        visits = materialize(_nearest(_search(rows, visits, leaders, beam), beam))
+    matches = _search(rows, visits, candidates, n + 1)
+    return _nearest(_both_ways(_nearest(matches.where(F.col("id") != F.col("match_id")), n)), n)
 
 
 def _both_ways(matches: DataFrame) -> DataFrame:
@@ -65,25 +66,19 @@ def _nearest(matches: DataFrame, n: int) -> DataFrame:
     return top_per_group(matches, ["id"], ["distance", "match_id"], n)
 
 
-def _search(
-    rows: DataFrame, visits: DataFrame, candidates: DataFrame, n: int, max_entries: int
-) -> DataFrame:
+def _search(rows: DataFrame, visits: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
     """Each vector's ``n`` closest candidates in every cell that it visits."""
     homes = visits.where(F.col("rank") == 1).select("id", "match_id")
     members = candidates.join(homes, "id")
     n_pieces = F.ceil(F.count("*") / PIECE_SIZE).alias("n_pieces")
     sizes = materialize(members.groupBy("match_id").agg(n_pieces))
-    cell = F.xxhash64("match_id", "piece").alias("cell")
-
-    entries = (
-        members.join(sizes, "match_id")
-        .withColumn("piece", F.pmod(F.xxhash64("fingerprint"), F.col("n_pieces")))
-        .select(cell, "id", F.inline(F.arrays_zip("dims", "values")).alias("dim", "value"))
-    )
-    pieces = counting(0, F.col("n_pieces") - 1, visits.join(sizes, "match_id"), "piece")
-    return LookupTable(entries, "cell", ENTRY_RECORD, max_entries).serve_each(
-        pieces.select("id", cell),
-        rows.drop("fingerprint"),
-        functools.partial(closest_in_cells, n=n),
-        MATCH_SCHEMA,
+    layout = "id", F.xxhash64("match_id", "piece").alias("cell"), "dims", "values"
+
+    piece = F.pmod(F.xxhash64("fingerprint"), F.col("n_pieces"))
+    visited = counting(0, F.col("n_pieces") - 1, visits.join(sizes, "match_id"), "piece")
+    return answer_in_cells(
+        visited.join(rows, "id").select(*layout),
+        members.join(sizes, "match_id").withColumn("piece", piece).select(*layout),
+        functools.partial(closest_vectors, n=n),
+        "id long, match_id long, distance double",
     )

@@ -1,9 +1,7 @@
 """Users, items and their centres in the common layout that clustering works on."""
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def user_vectors(ratings: DataFrame) -> DataFrame:
@@ -27,21 +25,6 @@ def as_item_centers(centers: DataFrame) -> DataFrame:
     return centers.select("cluster_id", F.col("dim").cast("int").alias("feature_no"), "coord")
 
 
-def ml_vector(width: Column, indices: Column, weights: Column) -> Column:
-    """A sparse Spark ML vector, for handing stored user vectors on to its estimators.
-
-    Only the JSON reader builds one without a Python function or a dense copy.
-    """
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        width.alias("size"),
-        indices.alias("indices"),
-        weights.alias("values"),
-    )
-    wrapped = F.to_json(F.struct(sparse.alias("vector")))
-    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
-
-
 def fingerprint(dim: str = "dim", value: str = "value") -> Column:
     """An aggregate over the rows of a vector that is the same for equal vectors."""
     entry = F.when(F.col(value) != 0, F.xxhash64(dim, value)).otherwise(0)

@@ -5,8 +5,8 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastemap import defaults
-from tastemap.operators import content, features, kmeans, selection, splits
+from tastemap import defaults, jobs
+from tastemap.operators import cluster_reports, content, features, kmeans, selection, splits
 from tastemap.operators.vectors import as_item_centers, from_stored_centers
 from tastemap.plans.dataset import Dataset
 from tastemap.session import concurrently
@@ -66,6 +66,18 @@ def cold_start_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.cold_start_ratings(data.current_ratings(), data.item_clusters())
 
 
+def describe_item_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that set each stored item cluster apart, and its most typical titles."""
+    data = Dataset(spark, data_dir)
+    members = data.item_clusters().withColumnRenamed("item_id", "id")
+    traits, typical = cluster_reports.describe(data.item_vectors(), members)
+    titled = typical.join(data["item_titles"].withColumnRenamed("item_id", "id"), "id", "left")
+    both = titled.withColumn("kind", F.lit("item")).unionByName(
+        traits.withColumn("kind", F.lit("feature")), allowMissingColumns=True
+    )
+    return both.select("cluster_id", "kind", "rank", "id", "title", "value")
+
+
 def _publish_centers(data: Dataset, store: Store, centers: DataFrame, n_features: int) -> DataFrame:
     """Store centres, and spell them out with the size of their clusters as read back."""
     stored = store.publish("item_centers", as_item_centers(centers))
@@ -83,6 +95,19 @@ def fit_item_centers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _publish_centers(data, store, centers, features.width(data.scaler))
 
 
+def serve_content_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Newly fitted item clusters, and each test user's full list from that model as stored."""
+    data, store = Dataset(spark, data_dir), Store(spark, out_dir)
+    centers = kmeans.fit(data.item_vectors(), defaults.ITEM_CLUSTERS)
+    store.publish("feature_statistics", data.scaler)
+    store.publish("item_centers", as_item_centers(centers))
+    inputs = data["item_features"], data["ratings"], data["test_users"]
+    lists = jobs.serve_content(spark, store.folder, *inputs, store.folder)
+    items = store.read("served_item_clusters").select(F.lit("item").alias("kind"), "item_id", "cluster_id")
+    listed = lists.select(F.lit("recommendation").alias("kind"), "*")
+    return listed.unionByName(items, allowMissingColumns=True)
+
+
 def refine_item_centers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

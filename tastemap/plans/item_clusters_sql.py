@@ -112,3 +112,21 @@ KMEANS_TEST_COST = sql.query(
     FROM unnest(['train', 'test']) sides(split) LEFT JOIN placed ON split = {sql.split("id")}
     GROUP BY split""",
 )
+
+DESCRIBE_ITEM_CLUSTERS = sql.query(
+    sql.ITEM_CLUSTERS,
+    """centred AS (
+        SELECT cluster_id, id, dim, value, avg(value) OVER (PARTITION BY cluster_id, dim) AS own,
+            avg(value) OVER (PARTITION BY dim) AS overall
+        FROM item_vectors JOIN clusters USING (id)),
+    listed AS (
+        SELECT cluster_id, 'feature' AS kind, dim::BIGINT AS id, any_value(own - overall) AS value
+        FROM centred JOIN stats ON dim = feature_no WHERE std > 0 GROUP BY cluster_id, dim
+        UNION ALL
+        SELECT cluster_id, 'item', id, sum((value - own) ** 2) FROM centred GROUP BY ALL)""",
+    """SELECT cluster_id, kind,
+        row_number() OVER (PARTITION BY cluster_id, kind
+            ORDER BY round(if(kind = 'item', value, -abs(value)), 9), id) AS rank,
+        id, title, value
+    FROM listed LEFT JOIN item_titles ON kind = 'item' AND id = item_id QUALIFY rank <= 8""",
+)

@@ -8,6 +8,7 @@ from tastemap.functions import times
 from tastemap.operators import ratings
 from tastemap.plans.dataset import Dataset
 from tastemap.sources.store import Store
+from tastemap.sources.workspace import materialize
 from tastemap.streaming.upserts import merge_daily_batches
 
 
@@ -81,8 +82,9 @@ def user_vectors(
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample to look at: the first rating, and all ratings of the fifth user."""
     data = Dataset(spark, data_dir)
-    usable = ratings.positive_ratings(data["ratings"])
-    first = ratings.first_rating(data.current_ratings(ratings.nth_user(usable, 1)))
-    fifth = data.current_ratings(ratings.nth_user(usable, 5))
+    lowest = ratings.lowest_users(ratings.positive_ratings(data["ratings"]), 5)
+    chosen = data["ratings"].where(F.col("user_id").isin(lowest[::4]))
+    current = materialize(ratings.current_ratings(chosen))
+    first, fifth = ratings.first_rating(current), current.where(F.col("user_id").isin(lowest[4:]))
     labelled = first.select(F.lit("first_rating").alias("kind"), "*")
     return labelled.union(fifth.select(F.lit("fifth_user"), "*")).drop("ts")

@@ -89,3 +89,12 @@ def stream_prediction_error(
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     feed, segments = data.stream("rating_feed"), materialize(data.segments(data.current_ratings()))
     return users.watch_prediction_error(feed, segments, data["user_centers"], store).catch_up()
+
+
+def stream_segment_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: float = 1.2
+) -> DataFrame:
+    """The stored segments' daily cost on users with new ratings, as a trigger for retraining."""
+    data, store = Dataset(spark, data_dir), Store(spark, out_dir)
+    feed, start = data.stream("rating_feed"), data.current_ratings()
+    return users.watch_drift(feed, start, data["user_centers"], store, limit).catch_up()

@@ -75,3 +75,25 @@ STREAM_PREDICTION_ERROR = sql.query(
     LEFT JOIN user_centers USING (cluster_id, item_id)
     GROUP BY ALL""",
 )
+
+STREAM_SEGMENT_DRIFT = sql.query(
+    sql.EVENTS,
+    f"""states AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS id
+        FROM (SELECT DISTINCT user_id, received_at::DATE AS received_day FROM events),
+            unnest([true, false]) sides(is_fed)),
+    known AS (
+        SELECT id, item_id, rating
+        FROM states JOIN (FROM ratings UNION ALL BY NAME FROM events) USING (user_id)
+        WHERE {sql.USABLE} AND (received_at IS NULL OR is_fed AND received_at::DATE <= received_day)
+        QUALIFY row_number() OVER (
+            PARTITION BY id, item_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1),
+    vectors AS (
+        SELECT id, item_id AS dim, coalesce(rating, 0) AS value
+        FROM states LEFT JOIN known USING (id))""",
+    sql.nearest_centers("placed", "vectors", sql.USER_START),
+    """SELECT received_day, count(DISTINCT user_id) AS n_users,
+        sum(sq_distance) FILTER (is_fed) AS cost, cost / n_users AS mean_cost,
+        sum(sq_distance) FILTER (NOT is_fed) AS base_cost, cost / nullif(base_cost, 0) AS drift
+    FROM states JOIN placed USING (id) GROUP BY received_day""",
+)

@@ -9,16 +9,9 @@ from pyspark.util import inheritable_thread_target
 
 CONCURRENT_JOBS = 8
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def start_session() -> SparkSession:
-    """A session that keeps stream state on disk, unless the cluster chooses otherwise."""
-    spark = SparkSession.builder.appName("tastemap").getOrCreate()
-    if not spark.sparkContext.getConf().contains(STATE_STORE_SETTING):
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    return spark
+    return SparkSession.builder.appName("tastemap").getOrCreate()
 
 
 def concurrently(*actions: Callable[[], object]) -> list:
@@ -31,4 +24,7 @@ def concurrently(*actions: Callable[[], object]) -> list:
             pool.submit(inheritable_thread_target(spark)(contextvars.copy_context().run), action)
             for action in actions
         ]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -1,13 +1,13 @@
-"""Path lookups through Hadoop, so that they work on every file system Spark can read."""
+"""File operations through Hadoop, so that they work on every file system Spark can read."""
 
+import contextlib
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -22,10 +22,39 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names that match a glob pattern, last first, fetched only as far as they are read."""
+def parent_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the folders that hold the matches of a glob pattern."""
     system, location = _locate(spark, pattern)
-    return (status.getPath().getName() for status in reversed(system.globStatus(location) or []))
+    return [status.getPath().getParent().getName() for status in system.globStatus(location) or []]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with contextlib.closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = _locate(spark, path)
+    with contextlib.closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.delete(location, True)
 
 
 class TransientFolder:

@@ -1,134 +1,177 @@
-"""Result tables: Parquet folders that are replaced, appended to or upserted in whole commits.
+"""Result tables: plain Parquet folders that a rerun replaces, and tables that grow by commits.
 
-Each write goes to a new numbered subfolder of the table and counts once Spark has put its
-``_SUCCESS`` marker there. A job that stops midway therefore leaves the table as it was, a batch
-that is replayed is recognised by its label, and nothing is ever deleted. A table has one writer
-at a time.
+Everything is written to a staging folder and then renamed into place, so a job that stops midway
+leaves a table as it was. What a write supersedes is deleted if the same run wrote it. Anything
+older is never deleted, but kept under ``_superseded``. A table has one writer at a time.
 """
 
 import functools
+import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import re
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemap.errors import MalformedInputError
-from tastemap.functions.joins import restricted_to
+from tastemap.functions.joins import is_broadcastable, restricted_to
 from tastemap.session import concurrently
 from tastemap.sources import files
 from tastemap.sources.workspace import new_output_folder
 
 log = logging.getLogger(__name__)
 
-# An upserted table is folded into a new snapshot once this many batches lie on top of the last.
+# The newest commits of a table are folded into one when there are more than this many.
 COMPACT_AFTER = 16
+FEWEST_BUCKETS = 8
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
+class Commit(NamedTuple):
+    """A folder that stands for the batches ``first`` to ``last``."""
+
+    first: int
+    last: int
+    n_buckets: int = 0
+    label: str = ""
+
+    def covers(self, other: "Commit") -> bool:
+        return self != other and self.first <= other.first and other.last <= self.last
+
+
 class Table:
-    """The latest snapshot in a folder, and the batches committed after it.
+    """A table that takes batches, each at the cost of its own size and at most once.
 
-    Without ``merge``, batches are appended. With it they are upserted: ``merge`` gets all rows,
-    each with its ``commit_no``, and returns one row per key. A batch, which must itself hold
-    each key once, then costs only its own size to write.
+    Without ``merge``, batches are appended, and the folder is ordinary partitioned Parquet. With it
+    they are upserted: ``merge`` gets rows with their ``commit_no``, and returns one per key. A batch
+    must itself hold each key once. If ``bucket_by`` names a column of that key, the bulk of the
+    table is partitioned by it, and looking up a few keys reads only their buckets.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge | None = None):
-        self.spark = spark
-        self.path = path
-        self._merge = merge
-        self._schema = None
+    def __init__(self, store: "Store", name: str, merge: Merge | None, bucket_by: str | None):
+        self.spark, self.path = store.spark, store.path(name)
+        self._store, self._merge, self._bucket_by = store, merge, bucket_by
 
     def exists(self) -> bool:
-        return bool(self._live_commits())
+        return bool(self._commits())
 
     def has(self, label: object) -> bool:
         """Whether a write with this label was committed."""
-        return files.exists(
-            self.spark, f"{self.path}/*-{{snapshot,append,upsert}}-{label}/_SUCCESS"
-        )
+        is_recent = any(commit.label == str(label) for commit in self._commits())
+        return is_recent or files.exists(self.spark, f"{self.path}/_labels/{label}")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or its rows that match some key columns in ``only``."""
-        commits = self._live_commits()
-        if not commits:
+        """The table until its next write, or its rows that match some key columns in ``only``."""
+        if not (commits := self._live()):
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in commits))
-        columns = rows.columns
-        needs_merge = len(commits) > 1 and _kind(commits[0]) == "upsert"
-        if needs_merge and self._merge is None:
-            raise ValueError(f"{self.path} holds upserts, so open it with their merge rule.")
-        if needs_merge:
-            folder = F.substring_index("_metadata.file_path", "/", -2)
-            rows = rows.withColumn("commit_no", F.substring_index(folder, "-", 1).cast("long"))
-        if only is not None:
-            rows = restricted_to(rows, only)
-        return (self._merge(rows) if needs_merge else rows).select(columns)
-
-    def replace(
-        self, rows: DataFrame, label: object = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Make ``rows`` the whole table, and return it as stored."""
-        self._write(rows, self._next_number(), "snapshot", label, partition_by)
-        return self.read().select(rows.columns)
+        return self._read(commits, only)
+
+    def replace(self, rows: DataFrame, label: object = "") -> None:
+        """Make ``rows`` the whole table."""
+        self._write(rows, Commit(0, self._next_number(), self._n_buckets(), str(label)))
+        self._expire()
 
     def start_with(self, rows: DataFrame) -> None:
-        """Write the first snapshot, unless an earlier run did."""
+        """Write the first rows, unless an earlier run did."""
         if not self.exists():
-            self._write(rows, self._next_number(), "snapshot")
+            self.replace(rows)
 
-    def add(self, rows: DataFrame, label: object = None) -> None:
+    def add(self, rows: DataFrame, label: object = "") -> None:
         """Append or upsert one batch, unless its ``label`` shows that the table has it."""
         self.add_all({label: rows})
 
     def add_all(self, batches: Mapping[object, DataFrame]) -> None:
         """Commit labelled batches whose order does not matter side by side."""
-        pending = [label for label in batches if label is None or not self.has(label)]
-        kind = "upsert" if self._merge else "append"
+        pending = [label for label in batches if label == "" or not self.has(label)]
         writes = (
-            functools.partial(self._write, batches[label], number, kind, label)
+            functools.partial(self._write, batches[label], Commit(number, number, 0, str(label)))
             for number, label in enumerate(pending, self._next_number())
         )
         concurrently(*writes)
-        if self._merge and len(self._live_commits()) > COMPACT_AFTER:
-            self.replace(self.read())
-
-    def _write(
-        self,
-        rows: DataFrame,
-        number: int,
-        kind: str,
-        label: object = None,
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        name = f"{number:08d}-{kind}" if label is None else f"{number:08d}-{kind}-{label}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}", partitionBy=list(partition_by) or None)
-        self._schema = rows.schema
-
-    def _newest_first(self) -> Iterator[str]:
-        """The names of all writes, the unfinished ones included."""
-        return files.names_descending(self.spark, f"{self.path}/[0-9]*")
-
-    def _live_commits(self) -> list[str]:
-        """The names of the finished writes, newest first, back to the latest snapshot."""
-        commits = []
-        for name in self._newest_first():
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                commits.append(name)
-                if _kind(name) == "snapshot":
-                    break
-        return commits
-
-    def _next_number(self) -> int:
-        return int(next(self._newest_first(), "0").split("-")[0]) + 1
+        if len(commits := self._live()) > COMPACT_AFTER:
+            self._compact(commits)
+
+    def _compact(self, commits: list[Commit]) -> None:
+        """Fold the newest commits, up to one that dwarfs them, so rows are rewritten log n times."""
+        folded, size = [], 0
+        for commit in reversed(commits):
+            own_size = files.size(self.spark, self._folder(commit))
+            if len(folded) >= COMPACT_AFTER // 2 and own_size > 2 * size:
+                break
+            folded, size = [commit, *folded], size + own_size
+        self._write(self._read(folded), Commit(folded[0].first, folded[-1].last, self._n_buckets()))
+        self._expire()
+
+    def _read(self, commits: list[Commit], only: DataFrame | None = None) -> DataFrame:
+        described = files.read_text(self.spark, f"{self._folder(commits[-1])}/_schema.json")
+        schema = StructType.fromJson(json.loads(described))
+        number = F.regexp_extract("_metadata.file_path", r".*/upserts-\d+-(\d+)", 1).cast("long")
+
+        def scan(*some: Commit) -> DataFrame:
+            rows = self.spark.read.schema(schema).parquet(*map(self._folder, some))
+            if only is not None and "key_bucket" in rows.columns and self._bucket_by in only.columns:
+                buckets = only.select(self._bucket(some[0])).distinct().collect()
+                rows = rows.where(F.col("key_bucket").isin([bucket for (bucket,) in buckets]))
+            return rows.select(*schema.names, number.alias("commit_no"))
+
+        def merged(rows: DataFrame) -> DataFrame:
+            rows = rows if only is None else restricted_to(rows, only)
+            return (self._merge(rows) if self._merge and commits[1:] else rows).select(schema.names)
+
+        bulk, loose = scan(commits[0]), [commit for commit in commits[1:] if not commit.n_buckets]
+        later = [scan(c) for c in commits[1:] if c.n_buckets] + ([scan(*loose)] if loose else [])
+        if not later:
+            return merged(bulk)
+        changes = functools.reduce(DataFrame.union, later)
+        if self._bucket_by is None or only is not None or not is_broadcastable(changes):
+            return merged(bulk.union(changes))
+        # Rows under keys without changes need no shuffle.
+        keys = changes.select(self._bucket_by)
+        untouched = bulk.join(keys, self._bucket_by, "left_anti").select(schema.names)
+        return untouched.union(merged(restricted_to(bulk, keys).unionByName(changes)))
+
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        notes, partition_by = {"_schema.json": rows.schema.json()}, []
+        if commit.n_buckets:
+            rows = rows.withColumn("key_bucket", self._bucket(commit)).hint("rebalance", "key_bucket")
+            partition_by = ["key_bucket"]
+        self._store.put(self._folder(commit), rows, partition_by, notes)
+
+    def _expire(self) -> None:
+        for commit in set(self._commits()).difference(self._live()):
+            if commit.label:
+                files.write_text(self.spark, f"{self.path}/_labels/{commit.label}", "")
+            self._store.retire(self._folder(commit))
+
+    def _bucket(self, commit: Commit) -> Column:
+        return F.pmod(F.xxhash64(F.col(self._bucket_by).cast("long")), F.lit(commit.n_buckets))
+
+    def _n_buckets(self) -> int:
+        wanted = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), FEWEST_BUCKETS)
+        return wanted if self._bucket_by else 0
+
+    def _folder(self, commit: Commit) -> str:
+        prefix = "upserts-" if self._merge else "commit="
+        return f"{self.path}/{prefix}{commit.first:08d}-{commit.last:08d}-{commit.n_buckets}-{commit.label}"
+
+    def _commits(self) -> list[Commit]:
+        names = files.parent_names(self.spark, f"{self.path}/*/_schema.json")
+        if self._merge is None and any(name.startswith("upserts") for name in names):
+            raise ValueError(f"{self.path} holds upserts, so open it with their merge rule.")
+        fields = (re.search(r"(\d+)-(\d+)-(\d+)-(.*)", name).groups() for name in names)
+        return sorted(Commit(*map(int, numbers), label) for *numbers, label in fields)
 
+    def _live(self) -> list[Commit]:
+        commits = self._commits()
+        return [commit for commit in commits if not any(other.covers(commit) for other in commits)]
 
-def _kind(commit_name: str) -> str:
-    return commit_name.split("-")[1]
+    def _next_number(self) -> int:
+        return max((commit.last for commit in self._commits()), default=0) + 1
 
 
 def newest_by(*key: str) -> Merge:
@@ -142,29 +185,63 @@ def newest_by(*key: str) -> Merge:
     return merge
 
 
+def summed_by(key: str, *sums: str) -> Merge:
+    """The upsert rule for running totals: each batch holds what it adds."""
+    return lambda rows: rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in sums))
+
+
 class Store:
     """The output folder of a job: ``folder``, or else a new one in the shared folder."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_output_folder(spark)
+        self._written: set[str] = set()
         log.info("Tables are stored in %s", self.folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, merge: Merge | None = None) -> Table:
-        return Table(self.spark, self.path(name), merge)
+    def table(self, name: str, merge: Merge | None = None, bucket_by: str | None = None) -> Table:
+        return Table(self, name, merge, bucket_by)
+
+    def has(self, name: str) -> bool:
+        """Whether a table of this name was published."""
+        return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self.spark.read.parquet(self.path(name)) if self.has(name) else self.table(name).read()
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table with ``rows``, and return it as stored."""
-        return self.table(name).replace(rows, partition_by=partition_by)
+        """Replace a plain Parquet table with ``rows``, and return it as stored."""
+        self.put(self.path(name), rows, partition_by)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def set_aside(self, name: str, rows: DataFrame, strict: bool = False) -> None:
         """Keep unusable rows in a table of their own. If ``strict``, any such row is an error."""
         stored = self.publish(name, rows)
         if strict and (example := stored.first()):
             raise MalformedInputError(f"Unusable input such as {example}; see {self.path(name)}.")
+
+    def put(
+        self, path: str, rows: DataFrame, partition_by: Sequence[str], notes: Mapping | None = None
+    ) -> None:
+        """Write Parquet, and some small text files, so that all appears at ``path`` at once."""
+        staged = self.path(f"_staging/{uuid.uuid4().hex}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(staged, partitionBy=list(partition_by) or None)
+        for name, text in (notes or {}).items():
+            files.write_text(self.spark, f"{staged}/{name}", text)
+        if files.exists(self.spark, path):
+            self.retire(path)
+        files.move(self.spark, staged, path)
+        self._written.add(path)
+
+    def retire(self, path: str) -> None:
+        """Delete a superseded folder if this very object wrote it, and otherwise keep it aside."""
+        if path in self._written:
+            self._written.remove(path)
+            files.delete(self.spark, path)
+        else:
+            name = path.removeprefix(self.folder)
+            files.move(self.spark, path, self.path(f"_superseded{name}-{uuid.uuid4().hex}"))

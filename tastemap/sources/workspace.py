@@ -56,6 +56,31 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         folder.discard()
 
 
+@contextlib.contextmanager
+def relay(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a version of :func:`materialize` for loops, where each table replaces the last."""
+    folders: list[TransientFolder] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(TransientFolder(spark, shared_folder(spark)))
+        stored = _written(rows, spark, folders[-1])
+        while len(folders) > 1:
+            folders.pop(0).discard()
+        return stored
+
+    try:
+        yield store
+    finally:
+        for folder in folders:
+            folder.discard()
+
+
+def _written(rows: DataFrame, spark: SparkSession, folder: TransientFolder) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, to be read in their session or in ``spark``.
 
@@ -63,9 +88,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     gives the planner the table's true size. The table lasts until the application ends.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scratch(spark).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, spark, _scratch(spark))
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams of ratings: loading them, keeping the latest, and monitoring the feed.
 
 By default no event is dropped for being late, so there is no watermark and the ids that have been
-seen pile up in the stream's state. Use Spark's RocksDB state store, as the command line does.
+seen pile up in the stream's state. That state is kept in RocksDB, off the heap.
 """
 
 from pyspark.sql import DataFrame

@@ -9,6 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tastemap.sources.store import Store
 from tastemap.sources.workspace import materialize, scratch_scope
 
+# Unless the session says otherwise, state is kept on disk and checkpointed by its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -27,6 +35,9 @@ class StreamJob:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the stream with the arguments of Spark's ``trigger``, and leave it running."""
+        settings = self.stream.sparkSession.conf
+        for name, value in STATE_SETTINGS.items():
+            settings.set(name, settings.get(name, value))
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", self.store.path(f"_checkpoints/{self.name}"))
         return (writer.trigger(**trigger) if trigger else writer).start()

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap import defaults
-from tastemap.functions.joins import restricted_to
 from tastemap.operators import ratings
-from tastemap.operators.neighbors import NeighborSearch
+from tastemap.operators.neighbors import NeighborSearch, patched_lists
 from tastemap.session import concurrently
 from tastemap.sources.store import Store, newest_by
 from tastemap.sources.workspace import materialize
@@ -25,7 +24,7 @@ def merge_daily_batches(start: DataFrame, feed: DataFrame, store: Store) -> Data
     order of the days does not matter and they are written side by side. Days that are in the table
     already are skipped. Writes ``current_ratings``, ``daily_batches`` and ``unusable_events``.
     """
-    table = store.table("current_ratings", ratings.merge_tracking_changes)
+    table = store.table("current_ratings", ratings.merge_tracking_changes, "user_id")
     usable = ratings.positive_ratings(feed).withColumn("day", F.col("received_at").cast("date"))
     arriving = usable.groupBy("day", *ratings.PAIR).agg(*ratings.latest())
     arriving = arriving.withColumn("change", F.lit("inserted")).hint("rebalance", "day")
@@ -43,8 +42,9 @@ def merge_daily_batches(start: DataFrame, feed: DataFrame, store: Store) -> Data
 class StoredNeighbors:
     """The neighbour lists of some ``users``, kept current as everybody's ratings change.
 
-    Writes ``<name>_ratings``, which begins as ``start``, and ``<name>_lists``. A list is one row,
-    so upserting it drops the neighbours that have left it. Users without a stored list get one now.
+    The ratings begin as ``start``, and are kept by user in ``<name>_ratings`` and by item in
+    ``<name>_raters``. A list is one row of ``<name>_lists``, so upserting it drops the neighbours
+    that have left it. Users without a stored list get one now.
     """
 
     def __init__(
@@ -56,13 +56,15 @@ class StoredNeighbors:
         k: int = defaults.NEIGHBORS,
     ):
         self._users, self._k = users.select("user_id"), k
-        self._ratings = store.table(f"{name}_ratings", ratings.current_ratings)
-        self._lists = store.table(f"{name}_lists", newest_by("user_id"))
-        self._ratings.start_with(start)
+        self._by_user = store.table(f"{name}_ratings", ratings.current_ratings, "user_id")
+        self._by_item = store.table(f"{name}_raters", ratings.current_ratings, "item_id")
+        self._lists = store.table(f"{name}_lists", newest_by("user_id"), "user_id")
+        self._by_user.start_with(start)
+        self._by_item.start_with(self._by_user.read())
         if not self._lists.exists():
-            self._lists.start_with(self._search(self._histories()))
+            self._lists.start_with(self._search(self._histories(users)))
             return
-        newcomers = self._histories().join(self.lists(), "user_id", "left_anti")
+        newcomers = self._histories(users.join(self.lists(), "user_id", "left_anti"))
         if not newcomers.isEmpty():
             self._lists.add(self._search(newcomers))
 
@@ -70,18 +72,28 @@ class StoredNeighbors:
         return self._lists.read()
 
     def apply(self, events: DataFrame, label: object) -> None:
-        """Take in new ratings, and search again for the users who rate one of their items."""
+        """Take in new ratings, and update the lists of the users who rate one of their items.
+
+        Only distances to the users behind the new ratings are computed again. All raters are
+        searched just for those users themselves, and for lists that this leaves short.
+        """
         if self._lists.has(label):
             return
-        events = ratings.positive_ratings(events)
-        self._ratings.add(ratings.current_ratings(events), label)
-        histories = self._histories()
-        touched = restricted_to(histories, events.select("item_id"))
-        self._lists.add(self._search(ratings.ratings_of(histories, touched)), label)
+        changes = materialize(ratings.current_ratings(events))
+        concurrently(lambda: self._by_user.add(changes, label), lambda: self._by_item.add(changes, label))
+        raters = self._by_item.read(only=changes.select("item_id"))
+        touched = materialize(ratings.ratings_of(raters, self._users).select("user_id").distinct())
+        histories, changed = concurrently(lambda: self._histories(touched), lambda: self._histories(changes))
+
+        bystanders = histories.join(changes, "user_id", "left_anti")
+        among_changed = NeighborSearch(changed, self._k).nearest(bystanders)
+        lists = materialize(patched_lists(self._lists.read(touched), changes, among_changed, self._k))
+        rest = materialize(histories.join(lists, "user_id", "left_anti"))
+        self._lists.add(lists if rest.isEmpty() else lists.union(self._search(rest)), label)
 
-    def _histories(self) -> DataFrame:
-        return materialize(self._ratings.read(only=self._users))
+    def _histories(self, users: DataFrame) -> DataFrame:
+        return materialize(self._by_user.read(only=users.select("user_id")).drop("ts"))
 
     def _search(self, histories: DataFrame) -> DataFrame:
-        relevant = materialize(self._ratings.read(only=histories.select("item_id")).drop("ts"))
+        relevant = materialize(self._by_item.read(only=histories.select("item_id")).drop("ts"))
         return NeighborSearch(relevant, self._k).nearest(histories)

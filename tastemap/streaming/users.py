@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tastemap import defaults
 from tastemap.functions.numbers import squared
 from tastemap.operators.neighbors import edges
-from tastemap.operators.ratings import current_ratings, positive_ratings
+from tastemap.operators.ratings import PAIR, current_ratings, latest, positive_ratings
 from tastemap.operators.scoring import NeighborRecommender
-from tastemap.operators.segments import assign_segments, centroid_ratings
-from tastemap.sources.store import Store, newest_by
+from tastemap.operators.segments import assign_segments, centroid_ratings, daily_costs
+from tastemap.sources.store import Store, newest_by, summed_by
 from tastemap.sources.workspace import materialize
 from tastemap.streaming.ratings import usable_events
 from tastemap.streaming.runner import StreamJob
@@ -24,8 +24,8 @@ def keep_segments(
     The histories live in ``live_histories``, which begins as ``start``. Redelivered events change
     nothing there, so the stream itself keeps no state.
     """
-    ratings = store.table("live_histories", current_ratings)
-    members = store.table("live_segments", newest_by("user_id"))
+    ratings = store.table("live_histories", current_ratings, "user_id")
+    members = store.table("live_segments", newest_by("user_id"), "user_id")
     ratings.start_with(start)
 
     def commit(events: DataFrame, batch_id: int) -> None:
@@ -72,10 +72,7 @@ def watch_prediction_error(
     Each batch adds its sums to ``daily_errors``. Users in no segment are counted but not scored.
     """
     sums = ["n_events", "n_scored", "squared_error"]
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("received_day").agg(*(F.sum(name).alias(name) for name in sums))
-
+    add_up = summed_by("received_day", *sums)
     days = store.table("daily_errors", add_up)
 
     def commit(events: DataFrame, batch_id: int) -> None:
@@ -92,3 +89,45 @@ def watch_prediction_error(
         return days.read().withColumn("rmse", rmse).drop("squared_error")
 
     return StreamJob("prediction_error", usable_events(feed, horizon), store, commit, daily_error)
+
+
+def watch_drift(
+    feed: DataFrame, start: DataFrame, user_centers: DataFrame, store: Store, limit: float
+) -> StreamJob:
+    """Follow how well the segments fit each day's active users, against their fit before the feed.
+
+    ``drift_ratings`` begins as ``start`` and keeps each day's latest ratings, because an event that
+    arrives out of order changes its user's later days too. A batch redoes only its own users in
+    ``drift_users``, adds the difference to ``drift_days``, and publishes the days whose drift
+    exceeds ``limit`` as ``drifting_days``.
+    """
+
+    def latest_per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PAIR, "received_day").agg(*latest())
+
+    add_up = summed_by("received_day", "n_users", "cost", "base_cost")
+    ratings = store.table("drift_ratings", latest_per_day, "user_id")
+    costs = store.table("drift_users", newest_by("user_id", "received_day"), "user_id")
+    days = store.table("drift_days", add_up)
+    ratings.start_with(start.withColumn("received_day", F.lit(None).cast("date")))
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        sums = ((sign * F.col(name)).alias(name) for name in ("cost", "base_cost"))
+        return rows.select("received_day", F.lit(sign).alias("n_users"), *sums)
+
+    def commit(events: DataFrame, batch_id: int) -> None:
+        dated = events.withColumn("received_day", F.col("received_at").cast("date"))
+        ratings.add(latest_per_day(dated), batch_id)
+        users = events.select("user_id")
+        fresh = materialize(daily_costs(materialize(ratings.read(only=users)), user_centers))
+        stale = costs.read(only=users) if costs.exists() else fresh.limit(0)
+        days.add(add_up(signed(fresh, 1).union(signed(stale, -1))), batch_id)
+        costs.add(fresh, batch_id)
+        store.publish("drifting_days", drift().where(F.col("drift") > limit))
+
+    def drift() -> DataFrame:
+        mean_cost = (F.col("cost") / F.col("n_users")).alias("mean_cost")
+        ratio = F.try_divide("cost", "base_cost").alias("drift")
+        return days.read().select("received_day", "n_users", "cost", mean_cost, "base_cost", ratio)
+
+    return StreamJob("segment_drift", positive_ratings(feed), store, commit, drift)

@@ -1,12 +1,10 @@
 """Properties of the array helpers."""
 
-from collections import Counter
-
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemap.kernels import arrays
+from tastemap.kernels import arrays, vectors
 
 settings.register_profile("patient", deadline=None, database=None)
 settings.load_profile("patient")
@@ -27,20 +25,11 @@ def test_sum_by_key(pairs):
     assert list(zip(*arrays.sum_by_key(*pairs))) == _totals(*pairs)
 
 
-@given(st.lists(_keyed(st.integers(0, 9)), max_size=3))
-def test_a_tally_remembers_nothing_between_calls(calls):
-    tally = arrays.Tally(10)
-    for keys, weights in calls:
-        distinct, counts, totals = tally(keys, weights)
-        assert dict(zip(distinct, counts)) == Counter(keys)
-        assert sorted(zip(distinct, totals)) == _totals(keys, weights)
-
-
-@given(_keyed(st.integers(0, 3)), st.integers(1, 6))
-def test_smallest_is_a_prefix_of_the_full_sort(pairs, count):
-    values, ties = pairs
-    best = arrays.smallest(count, values, ties)
-    assert list(zip(values[best], ties[best])) == sorted(zip(values, ties))[:count]
+@given(st.lists(st.sampled_from([0.0, 1.0, 2.0, np.inf]), min_size=1), st.integers(1, 6))
+def test_the_lowest_are_a_prefix_of_the_stable_sort(costs, count):
+    _, best = vectors.lowest_per_row(np.array([costs]), count)
+    in_order = [at for at in np.argsort(costs, kind="stable") if costs[at] < np.inf]
+    assert list(best) == sorted(in_order[:count])
 
 
 @given(st.lists(st.integers(1, 50), min_size=1), st.integers(1, 9))

@@ -1,25 +1,26 @@
-"""Both k-means trainers against plain NumPy, and the folds and scaling that feed them."""
+"""Both plans of the k-means trainer against plain NumPy, and the folds and scaling that feed them."""
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tastemap.errors import NotEnoughDataError
 from tastemap.operators import features, kmeans, segments, selection, splits
 from tastemap.operators.kmeans import KMeansSettings
-from tastemap.operators.ratings import sparse_vectors
-from tastemap.operators.vectors import as_user_centers, ml_vector, user_vectors
+from tastemap.operators.kmeans.trainer import Trainer
+from tastemap.operators.vectors import as_user_centers, user_vectors
 from tastemap.sources.tables import SCHEMAS, small_table
 from tests import brute_force
 from tests.support import dense, rows
 
 CENTER_SCHEMA = "cluster_id long, dim long, coord double"
 
-both_trainers = pytest.mark.parametrize(
+both_plans = pytest.mark.parametrize(
     "settings",
     [KMeansSettings(iterations=3), KMeansSettings(iterations=3, broadcast_cells=0)],
-    ids=["broadcast", "joined"],
+    ids=["broadcast", "routed"],
 )
 
 
@@ -37,7 +38,7 @@ def sparse_points(seed, n_rows, width, fill):
     return points
 
 
-@both_trainers
+@both_plans
 @pytest.mark.parametrize(("width", "fill"), [(6, 0.8), (300, 0.01)], ids=["dense", "sparse"])
 def test_refining_and_assigning_match_numpy(spark, settings, width, fill):
     points = sparse_points(1, 200, width, fill)
@@ -53,7 +54,7 @@ def test_refining_and_assigning_match_numpy(spark, settings, width, fill):
     np.testing.assert_allclose(nearest, distances.min(axis=1), atol=1e-6)
 
 
-@both_trainers
+@both_plans
 def test_ties_go_to_the_lower_id_despite_floating_point(spark, settings):
     vectors = long_form(spark, np.array([[0.3, 0.7, x / 10] for x in range(20)]))
     centers = long_form(
@@ -62,7 +63,7 @@ def test_ties_go_to_the_lower_id_despite_floating_point(spark, settings):
     assert set(rows(kmeans.assign(vectors, centers, settings), "cluster_id")) == {(0,)}
 
 
-@both_trainers
+@both_plans
 def test_validation_leaves_the_fold_out(spark, settings):
     points = sparse_points(2, 90, 40, 0.05)
     vectors = long_form(spark, points)
@@ -118,10 +119,31 @@ def test_a_centre_counts_non_raters_as_zero(spark, hand_ratings):
     ]
 
 
-def test_user_vectors_convert_to_spark_ml(hand_ratings):
-    stored = sparse_vectors(hand_ratings).where("user_id = 2")
-    vector = stored.select(ml_vector(stored.width, stored.indices, stored.weights)).first()[0]
-    assert vector == Vectors.sparse(7, [0, 1, 2, 3], [4, 3, 5, 2])
+def test_starts_are_drawn_from_the_whole_table(spark):
+    """Three vectors among 30,000 lie far out. No small sample of the table would hold them all."""
+    value = F.when(F.col("id") % 10_000 == 77, 1000.0 * F.col("id")).otherwise(F.col("id") / 1e5)
+    vectors = spark.range(30_000).select("id", F.lit(0).cast("long").alias("dim"), value.alias("value"))
+    centers = kmeans.fit(vectors, 4, KMeansSettings(iterations=0, starts=1))
+    assert rows(centers, "coord")[1:] == [(77e3,), (10_077e3,), (20_077e3,)]
+
+
+def test_one_large_model_is_added_up_by_several_tasks(spark, monkeypatch):
+    tasks, added_by_range = [], Trainer.added_by_range
+
+    def count_tasks(*arguments):
+        added = added_by_range(*arguments)
+        tasks.append(added.groupBy(F.spark_partition_id()).agg(F.count_distinct("dim")).collect())
+        return added
+
+    monkeypatch.setattr(Trainer, "added_by_range", count_tasks)
+    monkeypatch.setattr("tastemap.operators.kmeans.trainer.RANGE_CELLS", 200)
+    monkeypatch.setattr("tastemap.kernels.kmeans.FOLD_AFTER", 0)
+    points = sparse_points(1, 200, 300, 0.01)
+    start = long_form(spark, points[:4], CENTER_SCHEMA)
+    settings = KMeansSettings(iterations=1, broadcast_cells=0)
+    centers = kmeans.refine(long_form(spark, points), start, settings)
+    np.testing.assert_allclose(dense(centers, range(300)), brute_force.lloyd(points, points[:4], 1))
+    assert len(tasks[0]) >= 4 and all(n_dims < 100 for _, n_dims in tasks[0])
 
 
 @pytest.mark.parametrize("center", [False, True])

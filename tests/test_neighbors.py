@@ -7,21 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators import holdout, selection
-from tastemap.operators.approximate_graph import active_users, approximate_lists
+from tastemap.operators.approximate_graph import ACTIVE, approximate_lists, search_pools
 from tastemap.operators.holdout import Holdout, Variant
+from tastemap.operators.matching import SearchLimits
 from tastemap.operators.neighbors import NeighborSearch, edges, mutual_edges
-from tastemap.operators.rating_index import SearchLimits
 from tastemap.operators.scoring import ItemScorer, NeighborRecommender
 from tastemap.sources.tables import small_table
 from tests import brute_force
-from tests.support import RATING_SCHEMA, rows, session_settings
+from tests.support import RATING_SCHEMA, rows
 
 # Limits so tight that small data takes the paths meant for large and skewed data.
 STRAINED = {
-    "hot items and a hot user": SearchLimits(hot_size=30),
-    "too many profiles": SearchLimits(hot_size=5, profiles=20),
-    "short queues": SearchLimits(hot_size=30, profile_depth=1),
-    "oversized users": SearchLimits(hot_size=30, block_work=700),
+    "two hot items and a hot user": (2, SearchLimits(hot_size=30)),
+    "four hot items in small tiles": (4, SearchLimits(hot_size=30, tile_size=30)),
+    "ten hot items": (10, SearchLimits(hot_size=30, tile_size=100)),
+    "many hot users": (2, SearchLimits(hot_size=5, tile_size=40)),
+    "heavy users, no broadcast": (2, SearchLimits(hot_size=30, task_meetings=400, broadcast_rows=0)),
 }
 
 
@@ -54,9 +55,8 @@ def test_recommendations_by_hand(hand_ratings):
     assert rows(model.recommend(user, exclude_seen=True), "rank", "item_id") == [(1, 5), (2, 4)]
 
 
-@pytest.mark.parametrize("block_work", [1000, 1], ids=["in blocks", "by plain joins"])
-def test_holdout_errors_by_hand(hand_ratings, block_work):
-    split = Holdout(hand_ratings.where("user_id = 1"), 1, SearchLimits(block_work=block_work))
+def test_holdout_errors_by_hand(hand_ratings):
+    split = Holdout(hand_ratings.where("user_id = 1"), 1)
     errors = split.neighbor_errors(hand_ratings, [2, 3], [Variant("zero"), Variant("drop")])
     assert rows(errors, "mask", "k", "n_predicted", "mse", "carry_mse") == [
         ("drop", 2, 1, 0.25, 0.25),
@@ -82,19 +82,15 @@ def test_missing_predictions_repeat_the_previous_one(spark):
 @pytest.mark.parametrize(("penalty", "pad", "step"), [(5, True, 2), (0, False, 10)])
 @pytest.mark.parametrize("strain", STRAINED)
 def test_limits_never_change_the_result(spark, strain, penalty, pad, step):
-    histories = brute_force.random_histories(step, n_users=150, n_items=120, n_hot=2, step=step)
+    n_hot, limits = STRAINED[strain]
+    histories = brute_force.random_histories(step, 150, n_items=120, n_hot=n_hot, step=step)
     ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
-    limits = STRAINED[strain]
     truth = {user: brute_force.nearest(histories, user, 9, penalty, pad) for user in histories}
     chosen = {user: [other for _, other, _ in found] for user, found in truth.items()}
 
-    # Small Arrow batches cut the long lists into several cells.
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        lists = NeighborSearch(ratings, 9, limits).nearest(ratings, penalty, pad)
-        best = rows(
-            ItemScorer(ratings, limits).score(lists, 3, exclude=ratings),
-            *("user_id", "rank", "item_id", "score"),
-        )
+    lists = NeighborSearch(ratings, 9, limits).nearest(ratings, penalty, pad)
+    scores = ItemScorer(ratings, limits).score(lists, 3, exclude=ratings)
+    best = rows(scores, "user_id", "rank", "item_id", "score")
 
     assert rows(mutual_edges(lists, 9).drop("mse")) == [
         (user, rank, other, n_common, round(float(distance), 6), user in chosen[other])
@@ -110,12 +106,12 @@ def test_limits_never_change_the_result(spark, strain, penalty, pad, step):
     assert best == expected
 
 
-def test_a_herd_of_identical_users_is_indexed_only_as_far_as_needed(spark):
+def test_a_herd_of_identical_users_is_one_profile(spark):
     histories = brute_force.random_histories(5, n_users=60, n_items=40, n_hot=1)
     histories |= dict.fromkeys(range(-20, 900, 10), {item: 3.5 for item in range(12)})
     ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
-    search = NeighborSearch(ratings, 4, SearchLimits(hot_size=30, hot_keys=2))
-    assert search.index.ordinary.count() < ratings.count() / 3
+    search = NeighborSearch(ratings, 4, SearchLimits(hot_size=30))
+    assert search.matcher.crowd.profiles.where("size = 92").count() == 1
     assert rows(edges(search.nearest(ratings, pad=True)), "user_id", "rank", "neighbor_id") == [
         (user, rank, other)
         for user in sorted(histories)
@@ -123,6 +119,15 @@ def test_a_herd_of_identical_users_is_indexed_only_as_far_as_needed(spark):
     ]
 
 
+def test_a_queue_that_acquaintances_use_up_is_made_longer(spark):
+    """Users 1 to 20 agree with user 0 on the hot item, but not on the other that they share."""
+    histories = {0: {0: 5, 1: 5}} | {user: {0: 5, 1: 1} for user in range(1, 21)}
+    histories |= {user: {0: 5} for user in range(21, 40)}
+    ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
+    lists = NeighborSearch(ratings, 2, SearchLimits(hot_size=30)).nearest(ratings)
+    assert rows(edges(lists).where("user_id = 0"), "neighbor_id") == [(21,), (22,)]
+
+
 def test_an_item_that_everybody_rated_is_never_paired_up(spark):
     """Pairing these raters would make 900 million rows."""
     stars = (F.col("id") % 5 + 1.0).alias("rating")
@@ -145,7 +150,8 @@ def test_approximate_graph_has_exact_distances_and_most_true_neighbors(spark):
     }
     ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
     graph = rows(edges(approximate_lists(ratings, k=16)).drop("mse"))
-    assert active_users(NeighborSearch(ratings, 16), 5, 0.85).count() < 0.7 * len(histories)
+    active = search_pools(ratings, 0.8)[1].where(F.col("segment") == ACTIVE)
+    assert active.select("user_id").distinct().count() < 0.7 * len(histories)
 
     hits = 0
     for user in histories:

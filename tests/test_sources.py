@@ -78,14 +78,16 @@ def test_unusable_rows_fail_a_strict_job_and_are_kept(spark, odd_dir, store, job
 
 
 def test_a_rerun_replaces_a_table_and_a_failed_one_does_not(spark, store):
-    store.publish("numbers", spark.range(5))
+    Store(spark, store.folder).publish("numbers", spark.range(5))
     store.publish("numbers", spark.range(2))
     with pytest.raises(Exception, match="stopped"):
         store.publish(
             "numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "stopped").isNull())
         )
-    assert rows(store.read("numbers")) == [(0,), (1,)]
+    assert rows(spark.read.parquet(store.path("numbers"))) == [(0,), (1,)]
     assert rows(store.publish("numbers", spark.range(1))) == [(0,)]
+    (of_the_earlier_run,) = Path(store.path("_superseded")).iterdir()
+    assert spark.read.parquet(str(of_the_earlier_run)).count() == 5
 
 
 def test_upserts_survive_replays_and_compaction(spark, store):
@@ -103,6 +105,33 @@ def test_upserts_survive_replays_and_compaction(spark, store):
         store.read("values")
 
 
+def test_an_appended_table_stays_ordinary_parquet_in_few_folders(spark, store):
+    table = store.table("log")
+    table.add_all({number: spark.range(number, number + 1) for number in range(COMPACT_AFTER + 1)})
+    table.add(spark.range(99), label=3)
+    assert rows(spark.read.parquet(table.path), "id") == rows(spark.range(COMPACT_AFTER + 1))
+    assert len(list(Path(table.path).glob("commit=*"))) == 1
+
+
+def test_small_batches_read_only_their_buckets_and_leave_the_bulk_alone(spark, store):
+    def numbered(first, end, seed):
+        return spark.range(first, end).withColumn("value", F.xxhash64("id", F.lit(seed)))
+
+    table = store.table("values", newest_by("id"), bucket_by="id")
+    table.start_with(numbered(0, 20_000, seed=0))
+    (bulk,) = Path(table.path).iterdir()
+    table.add_all({n: numbered(n, n + 1, seed=1) for n in range(COMPACT_AFTER)})
+    assert bulk.exists() and len(list(Path(table.path).glob("upserts-*"))) == 2
+    expected = numbered(0, COMPACT_AFTER, seed=1).union(numbered(COMPACT_AFTER, 20_000, seed=0))
+    assert rows(table.read()) == rows(expected)
+
+    # Every bucket but the one asked for is deliberately corrupted.
+    (own,) = spark.read.parquet(str(bulk)).where("id = 77").select("key_bucket").first()
+    for part in bulk.glob(f"key_bucket=[!{own}]/*.parquet"):
+        part.write_text("not Parquet")
+    assert rows(table.read(only=spark.range(77, 78))) == rows(numbered(77, 78, seed=0))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope(spark):

@@ -13,6 +13,7 @@ from tastemap.plans import ingest, neighbors, rating_log, rating_log_sql, stream
 from tastemap.plans.dataset import Dataset
 from tastemap.sources import formats
 from tastemap.sources.store import Store, Table
+from tastemap.sources.tables import SCHEMAS, small_table
 from tastemap.streaming.ratings import keep_latest_ratings
 from tastemap.streaming.upserts import StoredNeighbors
 from tests import odd_data
@@ -27,6 +28,7 @@ ARRIVING = {
     "stream_nearest_neighbors": "rating_feed",
     "stream_serve_recommendations": "rec_requests",
     "stream_prediction_error": "rating_feed",
+    "stream_segment_drift": "rating_feed",
 }
 
 
@@ -45,9 +47,9 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
         write_table(data / f"{arriving}.parquet" / "b.parquet", arriving, rest)
         write = Table._write
 
-        def write_and_crash(table, batch, number, kind, label=None, partition_by=()):
-            write(table, batch, number, kind, label, partition_by)
-            if label is not None:
+        def write_and_crash(table, batch, commit):
+            write(table, batch, commit)
+            if commit.label:
                 raise InterruptedError("crash after a labelled write")
 
         with monkeypatch.context() as patch:
@@ -105,7 +107,9 @@ def test_a_redelivery_horizon_bounds_the_state(spark, tmp_path):
         query = job.start(availableNow=True)
         query.awaitTermination()
     assert rows(job.result()) == [(1, 1, 4.0, 20, 20)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 3
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
 
 
 def test_applying_the_same_input_again_changes_nothing(spark, odd_dir, tmp_path):
@@ -122,3 +126,21 @@ def test_users_added_later_get_a_stored_list(spark, hand_ratings, tmp_path):
     StoredNeighbors(store, "watched", start, hand_ratings.where("user_id = 1"), k=1)
     reopened = StoredNeighbors(store, "watched", start, hand_ratings.where("user_id < 3"), k=1)
     assert rows(edges(reopened.lists()), "user_id", "neighbor_id") == [(1, 2), (2, 1)]
+
+
+def test_a_new_rating_of_a_popular_item_redoes_only_the_lists_it_spoils(spark, tmp_path, monkeypatch):
+    """Everybody rated item 55, and users 2n and 2n + 1 are each other's nearest."""
+    given = [(user, item, 4.0, 0) for user in range(40) for item in (55, 100 + user // 2)]
+    start = small_table(spark, given, SCHEMAS["ratings"])
+    stored = StoredNeighbors(Store(spark, tmp_path), "watched", start, start, k=1)
+    searched, search = [], stored._search
+
+    def note_users(histories):
+        searched.extend(rows(histories.select("user_id").distinct()))
+        return search(histories)
+
+    monkeypatch.setattr(stored, "_search", note_users)
+    stored.apply(small_table(spark, [(10, 55, 0.5, 1)], SCHEMAS["ratings"]), "one")
+    assert searched == [(10,), (11,)]
+    nearest = dict(rows(edges(stored.lists()), "user_id", "neighbor_id"))
+    assert nearest == {user: user ^ 1 for user in range(40)} | {11: 0}

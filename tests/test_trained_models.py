@@ -25,7 +25,7 @@ from tastemap.plans.dataset import Dataset
 from tastemap.sources.store import Store
 from tastemap.sources.tables import small_table, table_path
 from tests import brute_force
-from tests.support import database, dense, rows, run_sql, sample_data
+from tests.support import database, dense, rows, run_sql, sample_data, write_table
 
 QUICK = KMeansSettings(iterations=4, starts=2)
 
@@ -102,22 +102,29 @@ def test_error_curves(spark, odd_dir):
         assert list(curve.index[curve.is_best]) == [curve.error.idxmin()]
 
 
-def test_the_user_grid_resumes_without_refitting(spark, odd_dir, tmp_path, monkeypatch):
-    fitted, costs = [], kmeans.Validation.costs
+def test_the_user_grid_resumes_inside_a_fold_and_notices_new_ratings(spark, tmp_path, monkeypatch):
+    fitted, costs, stop_at = [], kmeans.Validation.costs, [(2, 3)]
 
-    def stop_once_at_the_third_fold(validation, grid):
-        fitted.append(grid[0][0])
-        if fitted == [0, 1, 2]:
-            raise InterruptedError
+    def stop_once(validation, grid):
+        if grid == stop_at:
+            raise InterruptedError(stop_at.pop())
+        fitted.extend(grid)
         return costs(validation, grid)
 
-    monkeypatch.setattr(kmeans.Validation, "costs", stop_once_at_the_third_fold)
+    def run(scale):
+        given = [(user, user * item % 7, scale * item, 0) for user in range(40) for item in (1, 2)]
+        write_table(tmp_path / str(scale) / "ratings.parquet", "ratings", given)
+        settings = KMeansSettings(iterations=1, starts=1)
+        return user_segments.user_cv_grid(spark, tmp_path / str(scale), tmp_path, [2, 3], settings)
+
+    monkeypatch.setattr(kmeans.Validation, "costs", stop_once)
     with pytest.raises(InterruptedError):
-        user_segments.user_cv_grid(spark, odd_dir, tmp_path, [2, 3], QUICK)
-    grid = user_segments.user_cv_grid(spark, odd_dir, tmp_path, [2, 3], QUICK)
-    assert fitted == [0, 1, 2, 2, 3, 4]
-    assert rows(grid, "fold", "k") == [(fold, k) for fold in range(5) for k in (2, 3)]
-    assert grid.where("is_best").count() == 5
+        run(1.0)
+    grid = run(1.0).toPandas()
+    whole = [(fold, k) for fold in range(5) for k in (2, 3)]
+    assert sorted(fitted) == sorted(zip(grid.fold, grid.k)) == whole
+    assert grid.is_best.sum() == 5
+    assert run(2.0).toPandas().cost.sum() == pytest.approx(4 * grid.cost.sum())
 
 
 def test_factorization_beats_the_mean_on_hidden_ratings(spark):
@@ -177,7 +184,7 @@ def test_pruned_factor_search_is_exact(spark):
     ]
 
 
-@pytest.mark.parametrize("fan_out", [128, 5], ids=["one cell", "two levels"])
+@pytest.mark.parametrize("fan_out", [128, 5], ids=["two levels", "five levels"])
 def test_similar_items_are_nearly_the_true_ones(spark, fan_out):
     vectors = Dataset(spark, sample_data("sf0.01")).item_vectors()
     copies = vectors.where("id = 1").withColumn(
