@@ -4,10 +4,12 @@
    Documents with equal sets go on as one.
 2. Retained values are inverted into lists. Similar sketches share most values, so each is listed
    only under its rarest ones, which keeps common phrases from making long lists.
-3. Every list is first compared with its most central member. Only members that this leaves in
-   other components are then compared further, so a large group of near copies costs linear work.
+3. The members of a short list are paired with each other, and those of a long one with its most
+   central member only, so a large group of near copies costs linear work.
 4. A pair is dropped if the sketch of its union makes it clearly dissimilar, and is otherwise
    decided on the full sets.
+5. A member that a long list's leader failed to link may still be like another member. These few
+   are settled exactly, in bounded tiles that return a spanning forest rather than pairs.
 
 Sets of up to k shingles are their own sketch and are handled exactly. For larger ones each filter
 leaves a margin that a pair right at the threshold fails about once in a million times.
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tastemap.functions.joins import skew_safe
@@ -29,8 +31,10 @@ from tastemap.llm.tables import broadcast_if_small, one_row_per_id
 from tastemap.sources.workspace import materialize, spread
 
 MARGIN_DEVIATIONS = 5.0
-# A long list is compared in tiles of about this many members.
-TILE_MEMBERS = 256
+SHORT_LIST = 8
+# One side of a tile holds about this many shingles, each document counting for some more.
+TILE_SHINGLES, DOCUMENT_WEIGHT = 500_000, 500
+COLUMNS_AT_ONCE = 4096
 
 
 def near_duplicate_classes(
@@ -110,12 +114,11 @@ class _Search:
         distinct = self._sketches.join(broadcast_if_small(copies), "doc_id", "left_anti")
         lists = self._inverted_lists(distinct)
 
-        with_leader = lists.withColumnRenamed("leader", "other")
-        tried = self._candidates(with_leader)
-        roots = connected_components(self._links(tried))
-        untried = self._candidates(_across_components(lists, roots), without=tried)
-        if not untried.isEmpty():
-            roots = connected_components(self._links(untried).union(roots))
+        roots = connected_components(self._links(self._candidates(lists)))
+        unsettled = self._unsettled(lists.where(F.col("size") > SHORT_LIST), roots)
+        if not unsettled.isEmpty():
+            sets = unsettled.join(self._full_sets(unsettled.select("doc_id")), "doc_id")
+            roots = connected_components(_links_in_tiles(sets, self._percent).union(roots))
 
         placed = members.join(roots, F.col("first_copy") == F.col("node"), "left")
         component = F.coalesce("root", "first_copy")
@@ -142,7 +145,7 @@ class _Search:
         return drawn * share - MARGIN_DEVIATIONS * deviation - 1e-9
 
     def _inverted_lists(self, sketches: DataFrame) -> DataFrame:
-        """``value, size, leader, member`` for the lists of two members or more.
+        """``value, member, size, leader, fewest_shingles`` for the lists of two members or more.
 
         A member is a document with ``n_left``: how many of its retained values are this one or
         more common. If this is the rarest value that two sketches share, they share no more.
@@ -167,26 +170,33 @@ class _Search:
         listed = materialize(listed.select("value", member.alias("member")))
 
         heads = listed.groupBy("value").agg(
-            F.count("*").alias("size"), F.min("member").alias("leader")
+            F.count("*").alias("size"),
+            F.min("member").alias("leader"),
+            F.min("member.n_shingles").alias("fewest_shingles"),
         )
         return materialize(listed.join(skew_safe(heads.where(F.col("size") > 1)), "value"))
 
-    def _candidates(self, meetings: DataFrame, without: DataFrame | None = None) -> DataFrame:
-        """The pairs ``a < b`` of a ``member`` and an ``other`` whose overlap may be large enough."""
+    def _may_match(self, size: Column, other_size: Column, overlap: Column) -> Column:
+        """Whether sets of these sizes may be similar if their sketches share at most ``overlap``."""
+        larger = F.greatest(size, other_size)
+        common = (size + other_size) * self._percent / (100 + self._percent)
+        fits = 100 * F.least(size, other_size) >= self._percent * larger
+        return fits & (overlap >= self._fewest_retained(common / larger, larger))
+
+    def _candidates(self, lists: DataFrame) -> DataFrame:
+        """The pairs ``a < b`` that a list brings together, if their overlap may be large enough."""
+        is_short = F.col("size") <= SHORT_LIST
+        short = lists.where(is_short).groupBy("value").agg(F.collect_list("member").alias("all"))
+        firsts = short.select("all", F.posexplode("all").alias("at", "member"))
+        later = F.explode(F.slice("all", F.col("at") + 2, SHORT_LIST)).alias("other")
+        meetings = firsts.select("member", later).union(lists.where(~is_short).select("member", "leader"))
+
         ids = F.col("member.doc_id"), F.col("other.doc_id")
         sizes = F.col("member.n_shingles"), F.col("other.n_shingles")
-        larger = F.greatest(*sizes)
-        common = (sizes[0] + sizes[1]) * self._percent / (100 + self._percent)
         overlap = F.least("member.n_left", "other.n_left")
-        possible = meetings.where(
-            (ids[0] != ids[1])
-            & (100 * F.least(*sizes) >= self._percent * larger)
-            & (overlap >= self._fewest_retained(common / larger, larger))
-        )
-        pairs = possible.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
-        if without is not None:
-            pairs = pairs.join(without, ["a", "b"], "left_anti")
-        return materialize(pairs)
+        possible = meetings.where((ids[0] != ids[1]) & self._may_match(*sizes, overlap))
+        pairs = possible.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
+        return materialize(pairs.distinct())
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """The pairs that pass the estimate from their union's sketch, and then the exact test."""
@@ -196,47 +206,104 @@ class _Search:
         estimate = F.size(F.array_intersect(union_sketch, both)) / F.size(union_sketch)
         largest_union = F.floor(total * 100 / (100 + self._percent))
         fewest = self._fewest_retained(F.lit(self._percent / 100), largest_union)
-        likely = _with_sets(pairs, self._sketches, lambda involved: involved)
-        likely = likely.where(estimate * F.least(largest_union, F.lit(self._k)) >= fewest)
+        sketched = _with_sets(pairs, _rows_of(self._sketches, _ends(pairs)))
+        likely = sketched.where(estimate * F.least(largest_union, F.lit(self._k)) >= fewest)
+        likely = materialize(likely.select("a", "b"))
 
-        compared = _with_sets(
-            materialize(likely.select("a", "b")),
-            self._texts,
-            lambda involved: materialize(shingle_sets(involved, self._words)),
-        )
         linked = (100 + self._percent) * F.size(both).cast("long") >= self._percent * total
-        return compared.where(linked).select("a", "b")
+        return _with_sets(likely, self._full_sets(_ends(likely))).where(linked).select("a", "b")
 
+    def _full_sets(self, ids: DataFrame) -> DataFrame:
+        return materialize(shingle_sets(_rows_of(self._texts, ids), self._words))
 
-def _with_sets(pairs: DataFrame, source: DataFrame, to_sets) -> DataFrame:
-    """Add ``n_a, values_a, n_b, values_b``, made only from the rows that the pairs mention."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    sets = to_sets(source.join(broadcast_if_small(ids), "doc_id", "left_semi"))
-    sets = sets.select("doc_id", "n_shingles", "values")
-    return pairs.join(sets.toDF("a", "n_a", "values_a"), "a").join(
-        sets.toDF("b", "n_b", "values_b"), "b"
-    )
+    def _unsettled(self, lists: DataFrame, roots: DataFrame) -> DataFrame:
+        """``group, doc_id, root, is_outsider``: the members of lists with a possible link to find.
+
+        An outsider is not in its leader's component, though it might match the list's most
+        favourable member. Lists whose leaders are in one component form a group.
+        """
 
+        def with_root(rows: DataFrame, who: str, name: str) -> DataFrame:
+            doc_id = F.col(f"{who}.doc_id")
+            joined = rows.join(roots.toDF("node", "found"), doc_id == F.col("node"), "left")
+            return joined.withColumn(name, F.coalesce("found", doc_id)).drop("node", "found")
 
-def _across_components(lists: DataFrame, roots: DataFrame) -> DataFrame:
-    """Let each ``member`` outside its leader's component meet every ``other`` of another one."""
+        size = F.col("member.n_shingles")
+        best_size = F.greatest("fewest_shingles", F.ceil(size * self._percent / 100))
+        hopeful = self._may_match(size, best_size, F.col("member.n_left"))
+        is_outsider = (hopeful & (F.col("root") != F.col("group"))).alias("is_outsider")
+        placed = with_root(with_root(lists, "member", "root"), "leader", "group")
+        placed = materialize(placed.select("value", "group", "member.doc_id", "root", is_outsider))
+        open_lists = skew_safe(placed.where("is_outsider").select("value").distinct())
+        members = placed.join(open_lists, "value").groupBy("group", "doc_id", "root")
+        return materialize(members.agg(F.max("is_outsider").alias("is_outsider")))
 
-    def with_component(rows: DataFrame, who: str) -> DataFrame:
-        doc_id = F.col(f"{who}.doc_id")
-        joined = rows.join(roots, doc_id == F.col("node"), "left")
-        return joined.withColumn(f"{who}_root", F.coalesce("root", doc_id)).drop("node", "root")
 
-    followers = lists.where((F.col("size") > 2) & (F.col("member") != F.col("leader")))
-    placed = materialize(with_component(with_component(followers, "member"), "leader"))
-    n_tiles = F.ceil(F.col("size") / TILE_MEMBERS)
-    outsiders = placed.where(F.col("member_root") != F.col("leader_root")).select(
-        "value", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"), "member", "member_root"
-    )
-    others = placed.select(
-        "value",
-        F.pmod(F.xxhash64("member.doc_id"), n_tiles).alias("tile"),
-        F.col("member").alias("other"),
-        F.col("member_root").alias("other_root"),
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+
+
+def _rows_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(ids), "doc_id", "left_semi")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    sets = sets.select("doc_id", "n_shingles", "values")
+    with_first = pairs.join(sets.toDF("a", "n_a", "values_a"), "a")
+    return with_first.join(sets.toDF("b", "n_b", "values_b"), "b")
+
+
+def _links_in_tiles(members: DataFrame, min_percent: int) -> DataFrame:
+    """Links that connect the roots just as all links of each group's outsiders would."""
+    weight = (F.col("n_shingles") + DOCUMENT_WEIGHT) / TILE_SHINGLES
+    grids = members.groupBy("group").agg(
+        F.ceil(F.sum(F.when(F.col("is_outsider"), weight))).alias("n_rows"),
+        F.ceil(F.sum(weight)).alias("n_columns"),
     )
-    meetings = outsiders.join(others, ["value", "tile"])
-    return meetings.where(F.col("member_root") != F.col("other_root"))
+    members = members.join(materialize(grids), "group")
+
+    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return rows.select(
+            F.col("group").alias("group"),
+            F.pmod(F.xxhash64("doc_id"), F.col(f"n_{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
+            *(F.col(name).alias(name) for name in ("root", "values")),
+        ).groupBy("group", "row", "column")
+
+    def link(outsiders: pa.Table, others: pa.Table) -> pa.Table:
+        similar = _similar(outsiders["values"], others["values"], min_percent)
+        return _spanning_forest(similar, outsiders["root"].to_numpy(), others["root"].to_numpy())
+
+    met = tiles(members.where("is_outsider"), "row", "column").cogroup(tiles(members, "column", "row"))
+    return met.applyInArrow(link, "a long, b long")
+
+
+def _similar(left: pa.ChunkedArray, right: pa.ChunkedArray, min_percent: int) -> np.ndarray:
+    """Which sets on the left are similar to which on the right, by a product of 0/1 matrices."""
+    sizes = [pc.list_value_length(sets).to_numpy().astype(np.int64) for sets in (left, right)]
+    values = [pc.list_flatten(sets) for sets in (left, right)]
+    shared = pc.unique(values[0].filter(pc.is_in(values[0], pc.unique(values[1]))))
+    places = [pc.index_in(side, shared).fill_null(-1).to_numpy() for side in values]
+
+    def matrix(side: int, first: int) -> np.ndarray:
+        held = np.zeros((len(sizes[side]), min(COLUMNS_AT_ONCE, len(shared) - first)), np.float32)
+        inside = (places[side] >= first) & (places[side] < first + COLUMNS_AT_ONCE)
+        held[np.repeat(np.arange(len(held)), sizes[side])[inside], places[side][inside] - first] = 1
+        return held
+
+    common = np.zeros((len(left), len(right)))
+    for first in range(0, len(shared), COLUMNS_AT_ONCE):
+        common += matrix(0, first) @ matrix(1, first).T
+    return (100 + min_percent) * common >= min_percent * (sizes[0][:, None] + sizes[1])
+
+
+def _spanning_forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """One link from each id to the lowest that it reaches through the matrix of links."""
+    rows, columns = np.nonzero(linked)
+    ends = rows, columns + len(left)
+    ids = np.concatenate([left, right])
+    lowest = ids.copy()
+    while (lowest[ends[0]] != lowest[ends[1]]).any():
+        np.minimum.at(lowest, ends[0], lowest[ends[1]])
+        np.minimum.at(lowest, ends[1], lowest[ends[0]])
+    return pa.table({"a": lowest[lowest < ids], "b": ids[lowest < ids]})

@@ -32,9 +32,12 @@ def edited(text, n_edits, seed):
     return " ".join(found)
 
 
-def test_classes_equal_brute_force_around_the_threshold(spark):
+def test_classes_equal_brute_force_around_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHORT_LIST", 2)
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 5000)
     texts = [edited(prose(n, n), i * n // 150, i) for n in (15, 80, 300, 1500) for i in range(12)]
     texts += [prose(7, 100) + " " + prose(100 + i, i) for i in range(50)]
+    texts += [edited(edited(prose(9, 100), 3, i // 3), 2 + i % 4, 50 + i) for i in range(45)]
     sliding = words(prose(8, 500))
     texts += [" ".join(sliding[at : at + 200]) for at in range(0, 300, 20)]
     texts += ["One", "ONE", "É", "é", "a b c d e f", "a b c d e", "a b c d", "one two", "two one"]
