@@ -75,20 +75,21 @@ def relay(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
             folder.discard()
 
 
-def _written(rows: DataFrame, spark: SparkSession, folder: TransientFolder) -> DataFrame:
+def _written(rows: DataFrame, spark: SparkSession, folder: TransientFolder, **options: str) -> DataFrame:
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, to be read in their session or in ``spark``.
 
     This cuts the lineage in a way that survives lost executors, holds no executor memory, and
     gives the planner the table's true size. The table lasts until the application ends.
+    ``options`` are those of the Parquet writer.
     """
     spark = spark or rows.sparkSession
-    return _written(rows, spark, _scratch(spark))
+    return _written(rows, spark, _scratch(spark), **options)
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
