@@ -28,7 +28,7 @@ from tastemap.functions.joins import skew_safe
 from tastemap.llm.arrays import chunks, list_array, run_starts, window_hashes, word_hashes
 from tastemap.llm.components import connected_components
 from tastemap.llm.tables import broadcast_if_small, one_row_per_id
-from tastemap.sources.workspace import materialize, spread
+from tastemap.sources.workspace import materialize, scratch_scope, spread
 
 MARGIN_DEVIATIONS = 5.0
 SHORT_LIST = 8
@@ -60,8 +60,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The one row that :func:`near_duplicate_classes` keeps of each class, with all its columns."""
     docs = one_row_per_id(docs, "doc_id", "text")
-    classes = _Search(docs, shingle_words, min_percent, sketch_size).classes()
-    dropped = materialize(classes.where(~F.col("kept")).select("doc_id"))
+    with scratch_scope(docs.sparkSession) as keep:
+        classes = _Search(docs, shingle_words, min_percent, sketch_size).classes()
+        dropped = keep(classes.where("NOT kept").select("doc_id"))
     return docs.join(broadcast_if_small(dropped), docs.doc_id == dropped.doc_id, "left_anti")
 
 

@@ -25,7 +25,8 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048, seed: int = 0) -> Dat
             F.struct("*").alias("row"),
             F.col("length").cast("long"),
             uniform(F.lit(seed), "doc_id", "piece").alias("draw"),
-        )
+        ),
+        compression="zstd",
     )
     histogram = dict(rows.groupBy("length").count().collect())
     schema = ", ".join(f"{name} long" for name in Run._fields)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemap.llm.arrays import PRIMES, chunks, window_hashes, word_hashes
 from tastemap.llm.kneser_ney import KneserNeyModel
 from tastemap.llm.tables import broadcast_if_small, one_row_per_id
-from tastemap.sources.workspace import materialize, spread
+from tastemap.sources.workspace import materialize, scratch_scope, spread
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -118,8 +118,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns."""
     docs = one_row_per_id(docs, "doc_id", "text", "lang")
-    verdicts = _verdicts(docs, model, deviations)
-    rejected = materialize(verdicts.where(~F.col("kept")).select("doc_id"))
+    with scratch_scope(docs.sparkSession) as keep:
+        rejected = keep(_verdicts(docs, model, deviations).where("NOT kept").select("doc_id"))
     return docs.join(broadcast_if_small(rejected), docs.doc_id == rejected.doc_id, "left_anti")
 
 
