@@ -15,9 +15,10 @@ A list that reaches beyond the end of its queue is made again with a longer one,
 
 import functools
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.joins import skew_safe
@@ -32,6 +33,8 @@ KEY = ["segment", "key"]
 ENTRIES = "array<struct<member: long, value: double, profile: long>>"
 
 QUEUE_GROWTH = 5
+# A task works through this many partitions, each of whose sums fit the processor's cache.
+PARTITIONS_PER_TASK = 32
 MAX_PARTITIONS = 200_000
 
 
@@ -42,7 +45,7 @@ class SearchLimits(NamedTuple):
     """Every key with more members than this is hot, which bounds the arrays of the others."""
     tile_size: int = 4096
     """The profiles that are compared with each other at once."""
-    task_meetings: int = 2_000_000
+    task_meetings: int = 8_000_000
     """The meetings of an average task. An asker with more than that is spread over all tasks."""
     broadcast_rows: int = 1_000_000
     """The members of a table of up to this many rows are broadcast, about 50 MB."""
@@ -56,13 +59,14 @@ class Matcher:
 
     def __init__(self, table: DataFrame, objective: Objective, limits: SearchLimits):
         self._table, self._objective, self._limits = table, objective, limits
-        self._sizes = materialize(table.groupBy("key").agg(F.count("*").alias("size")))
-        self._is_hot = F.col("size") > limits.hot_size
-        self._n_rows, self._n_hot = self._sizes.agg(F.sum("size"), F.count_if(self._is_hot)).first()
+        sizes = table.groupBy(KEY).agg(F.count("*").alias("size"))
+        is_hot = F.sum("size").over(Window.partitionBy("key")) > limits.hot_size
+        self._keys = materialize(sizes.withColumn("is_hot", is_hot))
+        self._n_rows, self._n_hot = self._keys.agg(F.sum("size"), F.count_if("is_hot")).first()
 
     @functools.cached_property
     def crowd(self) -> Crowd | None:
-        hot_rows = self._table.join(self._sizes.where(self._is_hot), "key", "left_semi")
+        hot_rows = self._table.join(self._keys.where("is_hot"), KEY, "left_semi")
         return Crowd(hot_rows, self._objective, self._limits.tile_size) if self._n_hot else None
 
     def best(
@@ -84,50 +88,62 @@ class Matcher:
         askers, crowd = concurrently(lambda: self._askers(requests), lambda: self.crowd)
         found, depth = [], (n + 1) * (2 if exact else 1)
         while True:
-            offers, ends = [], askers.select(ASKER)
-            if bans is not None:
-                banned = F.array(_entry(F.col("member"), F.lit(None)))
-                offers.append(_offer(bans.join(askers, ASKER, "left_semi"), banned, is_ban=True))
-            if fillers is not None:
-                offers.append(_offer(askers.join(self._filling(fillers), "segment"), F.col("few")))
-            if crowd:
-                queues = crowd.queues(askers, depth, exact)
-                queue = F.transform("queue", lambda each: _entry(each["member"], each["profile"]))
-                offers.append(_offer(askers.join(queues, "asked"), queue))
-                ends = askers.join(queues, "asked", "left").select(*ASKER, "end")
-
-            lists = ends.join(materialize(self._lists(askers, requests, offers, n, allowed)), ASKER, "left")
+            queues = crowd.queues(askers, depth, exact) if crowd else None
+            offers = list(self._offers(askers, n, queues, bans, fillers))
+            lists = materialize(self._lists(askers, requests, offers, n, allowed))
+            lists = askers.join(lists, ASKER, "left")
             lists = lists.withColumn("best", F.coalesce("best", F.array()))
             if not (crowd and exact):
                 return lists.select(*ASKER, "best")
-            last = F.struct(*(F.get(f"best.{name}", n - 1).alias(name) for name in ("cost", "member")))
-            is_proven = F.col("end").isNull() | (last["cost"].isNotNull() & (last <= F.col("end")))
-            found.append(lists.where(is_proven).select(*ASKER, "best"))
-            unproven = lists.where(~is_proven)
+
+            cost, member = F.get("best.cost", n - 1), F.get("best.member", n - 1)
+            ends_in_time = F.struct(cost.alias("cost"), member.alias("member")) <= F.col("end")
+            is_proven = F.col("end").isNull() | (cost.isNotNull() & ends_in_time)
+            unproven = lists.join(queues, "asked").where(~is_proven)
             if not unproven.count():
-                return functools.reduce(DataFrame.union, found)
-            askers = materialize(askers.join(unproven, ASKER, "left_semi"))
+                return functools.reduce(DataFrame.union, found, lists.select(*ASKER, "best"))
+            askers = materialize(unproven.select(askers.columns))
+            found.append(lists.join(askers, ASKER, "left_anti").select(*ASKER, "best"))
             requests = materialize(requests.join(askers, ASKER, "left_semi"))
             depth *= QUEUE_GROWTH
 
     def _askers(self, requests: DataFrame) -> DataFrame:
-        """Each asker's number of ``meetings``, and their profile as ``terms`` with its id."""
-        meetings = F.sum(F.when(~self._is_hot, F.col("size")).otherwise(0)).alias("meetings")
+        """Each asker's ``meetings``, the size of their ``largest`` key, and their profile."""
+        meetings = F.sum(F.when(~F.col("is_hot"), F.col("size")).otherwise(0)).alias("meetings")
+        profile = [hot_terms("own", F.col("is_hot"))] if self._n_hot else []
         askers = (
-            requests.join(self._sizes, "key", "left")
+            requests.join(self._keys, KEY, "left")
             .groupBy(*ASKER, "segment", "setting")
-            .agg(meetings, hot_terms("own", self._is_hot))
+            .agg(meetings, F.max("size").alias("largest"), *profile)
         )
-        return materialize(askers.withColumn("asked", F.xxhash64("terms", "setting")))
+        if self._n_hot:
+            askers = askers.withColumn("asked", F.xxhash64("terms", "setting"))
+        return materialize(askers.fillna(0, ["largest"]))
 
     def _with_profile(self, members: DataFrame) -> DataFrame:
         if self.crowd:
             return members.join(self.crowd.members, ["segment", "member"], "left")
         return members.withColumn("profile", F.lit(None).cast("long"))
 
-    def _filling(self, fillers: DataFrame) -> DataFrame:
-        few = F.collect_list(_entry(F.col("member"), F.col("profile"))).alias("few")
-        return self._with_profile(fillers).groupBy("segment").agg(few)
+    def _offers(
+        self,
+        askers: DataFrame,
+        n: int,
+        queues: DataFrame | None,
+        bans: DataFrame | None,
+        fillers: DataFrame | None,
+    ) -> Iterator[DataFrame]:
+        if queues is not None:
+            queue = F.transform("queue", lambda each: _entry(each["member"], each["profile"]))
+            queues = queues.select("asked", queue.alias("entries"))
+            yield _offer(askers.join(queues, "asked"))
+        if bans is not None:
+            bans = bans.withColumn("entries", F.array(_entry(F.col("member"), F.lit(None))))
+            yield _offer(bans.join(askers, ASKER, "left_semi"), is_ban=True)
+        if fillers is not None:
+            few = F.collect_list(_entry(F.col("member"), F.col("profile"))).alias("entries")
+            filling = self._with_profile(fillers).groupBy("segment").agg(few)
+            yield _offer(askers.where(F.col("largest") <= n).join(filling, "segment"))
 
     def _lists(
         self,
@@ -137,15 +153,20 @@ class Matcher:
         n: int,
         allowed: Column | None,
     ) -> DataFrame:
-        """Rank what the askers meet under their ordinary keys together with what they are offered."""
-        limits, cores = self._limits, askers.sparkSession.sparkContext.defaultParallelism
+        """Rank what the askers meet under their ordinary keys, and what they are offered."""
+        limits, spark = self._limits, askers.sparkSession
+        # With fewer partitions than the session's, a join would shuffle the pairs to get that many.
+        width = max(
+            spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+        )
         is_heavy = F.col("meetings") > limits.task_meetings
         work, n_heavy = askers.agg(F.sum(F.col("meetings") + 3 * n), F.count_if(is_heavy)).first()
-        n_tasks = min(cores * math.ceil((work or 1) / limits.task_meetings / cores), MAX_PARTITIONS)
+        loads = (work or 1) / limits.task_meetings / width
+        n_partitions = min(width * math.ceil(loads * PARTITIONS_PER_TASK), MAX_PARTITIONS)
 
-        wanted = self._sizes.where(~self._is_hot).join(requests.select("key").distinct(), "key")
+        wanted = self._keys.where("NOT is_hot").join(requests.select(KEY).distinct(), KEY)
         entries = F.collect_list(F.struct("member", "value", "profile")).alias("entries")
-        members = self._with_profile(self._table.join(wanted, "key", "left_semi"))
+        members = self._with_profile(self._table.join(wanted, KEY, "left_semi"))
         members = members.groupBy(KEY).agg(entries)
         is_small = (self._n_rows or 0) <= limits.broadcast_rows
         members = F.broadcast(members) if is_small else skew_safe(members)
@@ -155,16 +176,19 @@ class Matcher:
             return looked_up.withColumn("entries", F.coalesce("entries", "offered")).drop("offered")
 
         def gathered(rows: DataFrame) -> DataFrame:
-            return rows.repartition(n_tasks, *ASKER)
+            return rows.repartition(n_partitions, *ASKER)
 
         no_offer = F.lit(None).cast(ENTRIES).alias("offered"), F.lit(False).alias("is_ban")
-        rows = functools.reduce(DataFrame.union, offers, requests.select(*ASKER, *KEY, "own", *no_offer))
+        # A constant would be folded out of the grouping, which then no longer fits the partitions.
+        variant = F.explode(F.array("variant")).alias("variant")
+        rows = requests.select("user_id", variant, *KEY, "own", *no_offer)
+        rows = functools.reduce(DataFrame.union, offers, rows)
         heavy = askers.where(is_heavy)
         light = rows.join(heavy, ASKER, "left_anti") if n_heavy else rows
         light = met(gathered(light)) if is_small else gathered(met(light))
-        lists = self._ranked(light, askers, n, allowed)
+        lists = self._ranked(light, askers, n, allowed).coalesce(width * math.ceil(loads))
         if n_heavy:
-            spread = met(rows.join(heavy, ASKER, "left_semi").repartition(n_tasks, *KEY))
+            spread = met(rows.join(heavy, ASKER, "left_semi").repartition(n_partitions, *KEY))
             lists = lists.union(self._ranked(spread, heavy, n, allowed))
         return lists
 
@@ -187,21 +211,23 @@ class Matcher:
                 F.max("is_ban").alias("is_ban"),
             )
             .where(~F.col("is_ban") & (F.lit(True) if allowed is None else allowed))
-            .join(askers.select(*ASKER, "setting", "terms"), ASKER)
+            .join(askers, ASKER)
         )
         if self.crowd:
             theirs = self.crowd.profiles.select("profile", F.map_from_entries("terms").alias("hot"))
             shared = F.transform("terms", lambda own: term(F.col("hot")[own["key"]], own["value"]))
+            have_profiles = F.col("hot").isNotNull() & (F.size("terms") > 0)
             pairs = (
                 pairs.join(theirs, "profile", "left")
-                .withColumn("shared", F.when(F.col("hot").isNotNull(), F.array_compact(shared)))
+                .withColumn("shared", F.when(have_profiles, F.array_compact(shared)))
                 .withColumns(_with_terms(F.col("shared")))
             )
         ratio = fraction(*cost(F.col("count"), F.col("total"), F.col("setting")))
         price = F.when(F.col("count") > 0, ratio).otherwise(float("inf")).alias("cost")
         priced = pairs.select(*ASKER, price, "member", "count", "total")
         best = F.sort_array(F.collect_list(F.struct("cost", "member", "count", "total")))
-        return top_per_group(priced, ASKER, ["cost", "member"], n).groupBy(ASKER).agg(best.alias("best"))
+        cheapest = top_per_group(priced, ASKER, ["cost", "member"], n)
+        return cheapest.groupBy(ASKER).agg(best.alias("best"))
 
 
 def _with_terms(terms: Column) -> dict[str, Column]:
@@ -218,7 +244,7 @@ def _entry(member: Column, profile: Column) -> Column:
     return F.struct(member.alias("member"), no_value, profile.cast("long").alias("profile"))
 
 
-def _offer(askers: DataFrame, entries: Column, is_ban: bool = False) -> DataFrame:
-    """Rows like requests, but with their entries given. Their keys match nothing, and spread evenly."""
-    no_key = F.col("user_id").alias("segment"), F.lit(None).cast("long").alias("key")
-    return askers.select(*ASKER, *no_key, F.lit(0.0), entries, F.lit(is_ban))
+def _offer(askers: DataFrame, is_ban: bool = False) -> DataFrame:
+    """Rows like requests, but with their ``entries`` given. Their keys match nothing."""
+    spread_key = F.col("user_id").alias("segment"), F.lit(None).cast("long").alias("key")
+    return askers.select(*ASKER, *spread_key, F.lit(0.0), "entries", F.lit(is_ban))

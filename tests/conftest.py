@@ -14,6 +14,8 @@ HAND_RATINGS = {
     6: {3: 4, 5: 2},
 }
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -27,6 +29,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.default.parallelism", "2")
         # On a few hundred rows, compiling and recording plans takes longer than running them.
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.codegen.wholeStage", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.maxPlanStringLength", "1000")

@@ -22,7 +22,7 @@ STRAINED = {
     "four hot items in small tiles": (4, SearchLimits(hot_size=30, tile_size=30)),
     "ten hot items": (10, SearchLimits(hot_size=30, tile_size=100)),
     "many hot users": (2, SearchLimits(hot_size=5, tile_size=40)),
-    "heavy users, no broadcast": (2, SearchLimits(hot_size=30, task_meetings=400, broadcast_rows=0)),
+    "heavy users, shuffled": (2, SearchLimits(hot_size=30, task_meetings=400, broadcast_rows=0)),
 }
 
 
@@ -128,6 +128,21 @@ def test_a_queue_that_acquaintances_use_up_is_made_longer(spark):
     assert rows(edges(lists).where("user_id = 0"), "neighbor_id") == [(21,), (22,)]
 
 
+def test_an_item_is_hot_in_all_segments_though_small_in_each(spark):
+    histories = brute_force.random_histories(7, n_users=600, n_items=30, n_hot=1)
+    ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
+    fenced = ratings.withColumn("segment", F.col("user_id") % 120)
+    search = NeighborSearch(fenced, 2, SearchLimits(hot_size=300))
+    assert search.matcher.crowd.members.count() == sum(0 in own for own in histories.values())
+
+    def nearest(user):
+        segment = {other: own for other, own in histories.items() if (other - user) % 120 == 0}
+        return [other for _, other, _ in brute_force.nearest(segment, user, 2, 5, True)]
+
+    found = search.nearest(fenced, pad=True).select("user_id", "neighbors.neighbor_id")
+    assert rows(found) == [(user, nearest(user)) for user in sorted(histories)]
+
+
 def test_an_item_that_everybody_rated_is_never_paired_up(spark):
     """Pairing these raters would make 900 million rows."""
     stars = (F.col("id") % 5 + 1.0).alias("rating")

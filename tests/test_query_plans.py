@@ -6,8 +6,11 @@ import io
 from pyspark.sql import functions as F
 
 from tastemap.operators.holdout import hide_ratings
+from tastemap.operators.matching import SearchLimits
+from tastemap.operators.neighbors import NeighborSearch
 from tastemap.operators.ratings import current_ratings, ratings_of
 from tastemap.plans import rating_log
+from tastemap.sources.workspace import materialize
 from tests.support import sample_data, session_settings
 
 # No broadcasts, and partitions that count as skewed at a few kilobytes.
@@ -47,7 +50,8 @@ def test_hiding_ratings_splits_a_hot_user(spark):
 
 def test_choosing_users_splits_a_hot_one_even_before_an_aggregate(spark):
     users = spark.range(500).select((F.col("id") % 100).alias("user_id"))
-    chosen = ratings_of(log_with_a_hot_user(spark), users)
+    with session_settings(spark, AS_IF_LARGE):
+        chosen = ratings_of(log_with_a_hot_user(spark), users)
     assert "skew=true" in executed_plan(current_ratings(chosen))
 
 
@@ -55,3 +59,24 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = executed_plan(rating_log.approx_ratings_profile(spark, sample_data("sf0.001")))
     assert "GreaterThan(rating,0.0)" in plan
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double>" in plan
+
+
+def test_meetings_are_summed_and_ranked_where_they_are_made(hand_ratings, monkeypatch):
+    """No shuffle and no Python lies between exploding the raters and the finished lists."""
+    plans = []
+
+    def note_plan(frame):
+        plans.append(executed_plan(frame))
+        return materialize(frame)
+
+    search = NeighborSearch(hand_ratings, 2, SearchLimits(broadcast_rows=0, task_meetings=200))
+    monkeypatch.setattr("tastemap.operators.matching.materialize", note_plan)
+    search.nearest(hand_ratings)
+    after_exploding = plans[-1][: plans[-1].index("Generate")]
+    assert "WindowGroupLimit" in after_exploding and "Exchange" not in after_exploding, plans[-1]
+    assert "InArrow" not in plans[-1]
+
+
+def test_the_sample_rows_come_from_one_small_table(spark):
+    plan = executed_plan(rating_log.sample_rows(spark, sample_data("sf0.001")))
+    assert "ratings.parquet" not in plan
