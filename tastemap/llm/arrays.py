@@ -91,6 +91,11 @@ def is_visible(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & (data - 0x09 > 4)
 
 
+def is_alphanumeric(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII letters or digits, or belong to a character beyond ASCII."""
+    return ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
+
+
 class Words(NamedTuple):
     """Where the words of a batch of texts lie, in order. ``loads`` are the :func:`octets`."""
 

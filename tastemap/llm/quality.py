@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemap.llm.arrays import PRIMES, chunks, window_hashes, word_hashes
+from tastemap.llm.arrays import PRIMES, Words, chunks, is_alphanumeric, window_hashes, word_hashes
 from tastemap.llm.kneser_ney import KneserNeyModel
 from tastemap.llm.tables import broadcast_if_small, one_row_per_id
 from tastemap.sources.workspace import materialize, scratch_scope, spread
@@ -28,14 +28,15 @@ LEAST_DEVIATION = 0.2
 # The perplexity of fewer words than this varies more, so their band is wider.
 STEADY_WORDS = 200
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_terms")
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """Per row: words, their code points, markup symbols, repeated lines and repeated words.
 
     A line is repeated if it has a word and equals an earlier line. A word is repeated if it lies
-    in a window of eight words that occurs more than once in the text.
+    in a window of eight words that occurs more than once in the text. ``n_terms`` counts the runs
+    of letters and digits, which padding a text with separators does not raise.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,6 +47,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
                 np.bincount(rows, minlength=len(chunk)),
                 *np.array([_byte_measures(text) for text in texts], np.int64).T,
                 np.bincount(rows[_repeated_words(rows, hashes)], minlength=len(chunk)),
+                np.bincount(Words.of(chunk["text"], is_alphanumeric).rows, minlength=len(chunk)),
             ]
             yield pa.record_batch([chunk["doc_id"], *columns], names=["doc_id", *MEASURES])
 
@@ -101,9 +103,8 @@ def judge_quality(
     """Per document of ``doc_id, text, lang``: its measures, perplexity, band and verdict.
 
     ``base_failed`` marks fewer than 20 words, or over 30% repeated words. The other documents set
-    their language's band, and are ``kept`` if their perplexity per word lies in it: gibberish lies
-    above, and menus and other formulaic text below. Without a ``model``, one is counted from all of
-    ``docs``.
+    their language's band, and are ``kept`` if their perplexity per term lies in it: gibberish and
+    menus lie above, and formulaic text below. Without a ``model``, one is counted from all ``docs``.
 
     A null text is empty, and so fails. A null language is a language. Rows without an id are
     ignored, and of rows that share one, the greatest text stands for it. Texts are read whole,
@@ -131,7 +132,7 @@ def _verdicts(texts: DataFrame, model: KneserNeyModel | None, deviations: float)
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
         .join(model.score(texts), "doc_id")
         .join(texts.select("doc_id", "lang"), "doc_id")
-        .withColumn("log_perplexity", F.col("log_loss") / (F.col("n_words") + 1))
+        .withColumn("log_perplexity", F.col("log_loss") / (F.col("n_terms") + 1))
     )
     norms = materialize(language_norms(scored.where(~F.col("base_failed"))))
     joined = scored.join(broadcast_if_small(norms), scored.lang.eqNullSafe(norms.lang), "left")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemap.llm.arrays import Words, chunks, list_array, run_starts
+from tastemap.llm.arrays import Words, chunks, is_alphanumeric, list_array, run_starts
 from tastemap.sources.workspace import materialize, spread
 
 # A word also counts under its first bytes, so that its inflections and compounds share evidence.
@@ -149,13 +149,9 @@ def features_of(texts: pa.Array, terms: np.ndarray) -> Features:
     return Features(len(texts), cells // width, cells % width, density.clip(max=1.0))
 
 
-def _is_alphanumeric(data: np.ndarray) -> np.ndarray:
-    return (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
-
-
 def _terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The row and the hash of each lower-case word and of each of its stems."""
-    words = Words.of(pc.utf8_lower(texts), _is_alphanumeric)
+    words = Words.of(pc.utf8_lower(texts), is_alphanumeric)
     hashes = [words.hashes(), *(words.hashes(n) + n for n in STEM_BYTES)]
     return np.tile(words.rows, len(hashes)), pa.array(np.concatenate(hashes).view(np.int64))
 

@@ -6,7 +6,7 @@ import pytest
 
 from tastemap.llm import quality
 from tastemap.llm.kneser_ney import KneserNeyModel
-from tests.llm.corpus import by_id, documents, odd_rows, prose, words
+from tests.llm.corpus import SYLLABLES, by_id, documents, odd_rows, prose, words
 from tests.support import rows
 
 
@@ -70,7 +70,9 @@ def test_measures_follow_their_definitions(spark):
     texts.append(f"{prose(2, 12)} {prose(3, 30)}\n{prose(2, 12)}")
     given = [*enumerate(texts), *by_id(odd_rows(100)).values()]
     expected = sorted((row[0], *measures(row[1])) for row in given)
-    assert rows(quality.text_measures(documents(spark, given))) == expected
+    measured = quality.text_measures(documents(spark, given))
+    assert rows(measured.drop("n_terms")) == expected
+    assert rows(measured.where("doc_id = 3"), "n_words", "n_terms") == [(3, 1)]
 
 
 def test_each_language_has_an_upper_and_a_lower_bound(spark):
@@ -79,17 +81,19 @@ def test_each_language_has_an_upper_and_a_lower_bound(spark):
     def gibberish():
         return " ".join("".join(draw.choices("bcdfghjqwxy0123", k=9)) for _ in range(250))
 
-    menu = " | - | ".join(words(prose(900, 90)))
+    menu = " | ".join(word for word in words(prose(900, 500)) if len(word) > 4)
+    babble = " ".join(draw.choices(SYLLABLES, k=250))
     given = [(i, prose(i, 150 + 2 * i)) for i in range(80)]
     given += [(200 + i, gibberish(), "noisy") for i in range(9)]
-    given += [(300, gibberish()), (301, menu), (302, prose(5, 19)), (303, prose(6, 30) * 3)]
+    given += [(300, gibberish()), (301, babble), (302, prose(5, 19)), (303, prose(6, 30) * 3)]
+    given += [(304, menu)]
     docs = documents(spark, given + odd_rows(1000))
     model = KneserNeyModel.fit(docs)
 
     verdicts = {row.doc_id: row for row in quality.judge_quality(docs, model).collect()}
     assert verdicts.keys() == by_id(given + odd_rows(1000)).keys()
     assert {i for i, row in verdicts.items() if row.base_failed} == {302, 303, 1000, 1001, 1002}
-    assert {i for i, row in verdicts.items() if not (row.kept or row.base_failed)} == {300, 301}
+    assert {i for i, row in verdicts.items() if not (row.kept or row.base_failed)} == {300, 301, 304}
     assert verdicts[300].perplexity > verdicts[300].upper
     assert verdicts[301].perplexity < verdicts[301].lower
 
