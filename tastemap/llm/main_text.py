@@ -138,9 +138,8 @@ def _common_substrings(
             streams.update(batch["stream"].to_pylist())
             host = batch["host"][:1]
         substrings, counts = _page_counts(list(streams), min_tokens, min_share / 2)
-        yield pa.record_batch(
-            {"host": host, "n_pages": [len(streams)], "substrings": [substrings], "counts": [counts]}
-        )
+        names = ["host", "n_pages", "substrings", "counts"]
+        yield pa.record_batch([host, [len(streams)], [substrings], [counts]], names)
 
     by_size = F.ceil(F.sum(F.octet_length("html")) / shard_bytes)
     n_shards = F.greatest(F.least(by_size, F.ceil(F.count("*") / FEWEST_PAGES_PER_SHARD)), F.lit(1))
@@ -155,7 +154,7 @@ def _common_substrings(
 def _page_counts(
     streams: list[bytes], length: int, min_share: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the substrings that ``min_share`` of the pages hold, and on how many they are."""
+    """The hashes of the substrings that ``min_share`` of the pages hold, and their page counts."""
     symbols = np.frombuffer(b"".join(streams), np.uint32)
     sizes = [len(stream) // symbols.itemsize for stream in streams]
     dense = pa.array(symbols).dictionary_encode().indices.to_numpy()

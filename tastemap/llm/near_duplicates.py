@@ -178,7 +178,7 @@ class _Search:
         return materialize(listed.join(skew_safe(heads.where(F.col("size") > 1)), "value"))
 
     def _may_match(self, size: Column, other_size: Column, overlap: Column) -> Column:
-        """Whether sets of these sizes may be similar if their sketches share at most ``overlap``."""
+        """Whether sets of these sizes may match if their sketches share at most ``overlap``."""
         larger = F.greatest(size, other_size)
         common = (size + other_size) * self._percent / (100 + self._percent)
         fits = 100 * F.least(size, other_size) >= self._percent * larger
@@ -190,7 +190,8 @@ class _Search:
         short = lists.where(is_short).groupBy("value").agg(F.collect_list("member").alias("all"))
         firsts = short.select("all", F.posexplode("all").alias("at", "member"))
         later = F.explode(F.slice("all", F.col("at") + 2, SHORT_LIST)).alias("other")
-        meetings = firsts.select("member", later).union(lists.where(~is_short).select("member", "leader"))
+        led = lists.where(~is_short).select("member", "leader")
+        meetings = firsts.select("member", later).union(led)
 
         ids = F.col("member.doc_id"), F.col("other.doc_id")
         sizes = F.col("member.n_shingles"), F.col("other.n_shingles")
@@ -275,8 +276,8 @@ def _links_in_tiles(members: DataFrame, min_percent: int) -> DataFrame:
         similar = _similar(outsiders["values"], others["values"], min_percent)
         return _spanning_forest(similar, outsiders["root"].to_numpy(), others["root"].to_numpy())
 
-    met = tiles(members.where("is_outsider"), "row", "column").cogroup(tiles(members, "column", "row"))
-    return met.applyInArrow(link, "a long, b long")
+    outside = tiles(members.where("is_outsider"), "row", "column")
+    return outside.cogroup(tiles(members, "column", "row")).applyInArrow(link, "a long, b long")
 
 
 def _similar(left: pa.ChunkedArray, right: pa.ChunkedArray, min_percent: int) -> np.ndarray:

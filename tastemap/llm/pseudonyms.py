@@ -52,7 +52,8 @@ def _characters(text: Column) -> Column:
 
 
 def _interleave(gaps: Column, values: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
+    pairs = F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value))
+    return F.array_join(pairs, "")
 
 
 def _digits(text: Column) -> Column:
@@ -114,7 +115,8 @@ def _iban(value: Column, cipher: Cipher) -> Column:
         def append(remainder: Column, character: Column) -> Column:
             return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
 
-        check = 98 - F.aggregate(_characters(F.concat(number, country, F.lit("00"))), F.lit(0), append)
+        rotated = _characters(F.concat(number, country, F.lit("00")))
+        check = 98 - F.aggregate(rotated, F.lit(0), append)
         return F.format_string("%s%02d%s", country, check, number)
 
     replacement = let(_scramble(account, cipher), checked)

@@ -26,7 +26,7 @@ PROBE = f" One  two,\n\n3\tFOUR?!\r\n\x0b's\x0c. Éß;: five#$%&*. {LETTERS} "
 
 
 class _Remembered:
-    """The ids of the strings seen so far. When full, it keeps the earliest, which are the common."""
+    """The ids of the strings seen so far. When full, it keeps the earliest and so commonest."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
         self._encode = encode

@@ -229,7 +229,8 @@ def _best_scores(asking: pa.Table, offered: pa.Table, width: int, n_best: int) -
             above, tied = scores > last, scores == last
             room = n_best - above.sum(axis=1, keepdims=True)
             query, row = np.nonzero(above | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)))
-            found.append(np.stack([batch["vec_id"].to_numpy()[query], ids[row], scores[query, row]]))
+            query_ids = batch["vec_id"].to_numpy()
+            found.append(np.stack([query_ids[query], ids[row], scores[query, row]]))
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
 

@@ -18,7 +18,8 @@ def sha256(text):
 
 
 def test_each_reply_is_an_example_with_only_itself_trainable(spark):
-    said = [("user", "Hi"), ("assistant", "Yes 𝄞"), ("user", "###"), ("assistant", "No"), ("user", "")]
+    said = [("user", "Hi"), ("assistant", "Yes 𝄞"), ("user", "###"), ("assistant", "No")]
+    said.append(("user", ""))
     given = [(1, turn, *row) for turn, row in enumerate(said)][::-1]
     examples = rows(chat.prefix_target_examples(turns(spark, [*given, (2, 0, "user", "alone")])))
     first = "### user:\nHi</turn>\n### assistant:\nYes 𝄞</turn>\n"

@@ -30,19 +30,20 @@ def test_repetition_alone_exposes_the_template_of_each_host(spark, shard_bytes):
     articles |= {i: (prose(i, 30), prose(5000, 60)) for i in range(4)}
     given = [(i, f"https://Big.example.org:8/{i}", unmarked_page(*a)) for i, a in articles.items()]
     given += [(400 + i, "http://big.example.org/", unmarked_page(*articles[9])) for i in range(99)]
-    given += [(600 + i, "http://other.example.org/", f"<p>{NOTICE}<p>{i}") for i in range(1)]
+    given += [(600, "http://other.example.org/", f"<p>{NOTICE}<p>0")]
     given += [(601, "http://other.example.org/b", "<h2>Unrelated</h2>")]
 
     found = extract_main_text(pages(spark, given), shard_bytes=shard_bytes)
     expected = {i: "\n\n".join(article) for i, article in articles.items()}
     expected |= {400 + i: expected[9] for i in range(99)}
-    assert dict(rows(found, "page_id", "text")) == expected | {600: f"{NOTICE}\n\n0", 601: "Unrelated"}
+    expected |= {600: f"{NOTICE}\n\n0", 601: "Unrelated"}
+    assert dict(rows(found, "page_id", "text")) == expected
 
 
 def test_an_article_loses_only_what_nearly_every_page_has(spark):
     def page(i):
-        quoted = f"<p>{prose(77, 60)}</p>" if i < 5 else ""
-        return f"<div>{prose(-i, 9)}</div><article><p>{prose(i, 20)}</p>{quoted}<p>{NOTICE}</article>"
+        quoted = f"<p>{prose(77, 60)}" if i < 5 else ""
+        return f"<div>{prose(-i, 9)}</div><article><p>{prose(i, 20)}{quoted}<p>{NOTICE}</article>"
 
     given = [(i, f"http://example.org/{i}", page(i)) for i in range(1, 11)]
     found = dict(rows(extract_main_text(pages(spark, given)), "page_id", "text"))

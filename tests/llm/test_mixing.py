@@ -63,7 +63,8 @@ def test_sources_reach_their_targets_and_the_mix_holds_what_the_report_says(spar
     weights = dict(zip(["Books", "web", "wordless", "zines", "éditions", None], [3, 1, 2] * 2))
     targets = shared_out(sizes, weights, 1.5 * sizes.total())
     for row in report.values():
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken <= 2 * row.size
     for source, target in targets.items():
         longest = max(row.size for row in report.values() if row.source == source)

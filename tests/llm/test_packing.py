@@ -107,7 +107,9 @@ def test_odd_rows_are_packed_and_assembled_without_loss(spark):
 def test_sample_documents(spark):
     folder = sample_data("sf0.001")
     table = pq.read_table(table_path(folder, "documents"))
-    pieces = list(expected_pieces(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()), 2048))
+    pieces = list(
+        expected_pieces(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()), 2048)
+    )
     found = rows(queries.packing_layout(spark, folder))
     assert [row[:5] for row in found] == sorted((*p[:4], zlib.crc32(p[4])) for p in pieces)
     fewest = math.ceil(sum(piece[3] for piece in pieces) / 2048)

@@ -99,5 +99,6 @@ def test_only_the_secret_brings_the_values_back(spark, cleaned):
 
 def test_the_network_permutes_its_domain(spark):
     symbols = F.array(*(F.col("id") % radix for radix in (7, 10, 3)))
-    permuted = rows(spark.range(210).select(feistel.permute(symbols, F.lit([7, 10, 3]), F.lit("k")).alias("p")))
-    assert permuted == rows(spark.range(210).select(symbols.alias("p")))
+    permuted = feistel.permute(symbols, F.lit([7, 10, 3]), F.lit("made-up key"))
+    before, after = zip(*spark.range(210).select(symbols, permuted).collect())
+    assert before != after and sorted(before) == sorted(after)

@@ -22,7 +22,8 @@ def textbook_model(counts):
     lower = textbook_model(Counter(gram[1:] for gram in counts))
     seen, discounts, contexts = Counter(counts.values()), [0], defaultdict(list)
     for n in (1, 2, 3):
-        d = seen[n] and seen[1] and n - (n + 1) * seen[n + 1] / seen[n] / (1 + 2 * seen[2] / seen[1])
+        ratio = seen[1] / max(seen[1] + 2 * seen[2], 1)
+        d = seen[n] and n - (n + 1) * ratio * seen[n + 1] / seen[n]
         discounts.append(d if 0 < d < n else n / 2)
     for gram, n in counts.items():
         contexts[gram[:-1]].append(n)

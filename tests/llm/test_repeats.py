@@ -47,8 +47,11 @@ def test_removal_equals_brute_force(spark, group_bytes):
     plain = prose(1, 300).replace("é", "e")
     texts = [plain[:199], plain[:199], "<" + plain[300:500] + ">", "(" + plain[300:500] + ")"]
     texts += [plain[600:700], plain[700:800], plain[600:800], "a" * 200, "b" * 201, "ab" * 40_000]
-    texts += [f"{prose(2, 50)} {prose(3, 20)} {prose(2, 50)}", "€" + prose(4, 60), "Ь" + prose(4, 60)]
-    texts += [prose(10 + i, i) + plain[900 + i : 1300 - 2 * i] + prose(99 + i, 9) for i in range(80)]
+    texts += [f"{prose(2, 50)} {prose(3, 20)} {prose(2, 50)}"]
+    texts += ["€" + prose(4, 60), "Ь" + prose(4, 60)]
+    texts += [
+        prose(10 + i, i) + plain[900 + i : 1300 - 2 * i] + prose(99 + i, 9) for i in range(80)
+    ]
     texts += [prose(5, 9000), prose(5, 9000).replace("kakaka", "edited"), *[prose(6, 70)] * 30]
     given_rows = [*enumerate(texts), *odd_rows(1000)]
     cleaned = repeats.remove_repeats(documents(spark, given_rows), 200, group_bytes)

@@ -42,5 +42,7 @@ def test_without_examples_every_text_scores_the_prior(spark):
 def test_held_out_accuracy_on_sample_documents(spark, scale, least):
     folder = sample_data(scale)
     scored = queries.toxicity_scores(spark, folder).where("held_out")
-    outcomes = rows(scored.join(read_corpus_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
+    outcomes = rows(
+        scored.join(read_corpus_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted"
+    )
     assert 2 * outcomes.count((1, 1)) / sum(map(sum, outcomes)) >= least
