@@ -1,20 +1,24 @@
 """From raw documents to packed training sequences, in five stages that each store their result."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm import near_duplicates, packing, pseudonyms, quality, queries, tokenizing
 from tastemap.llm.tables import read_corpus_table
+from tastemap.session import start_session
+from tastemap.sources.store import Store
 from tastemap.sources.workspace import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive, or outside their language's perplexity band."""
+    """Drop documents that are too short, repetitive, or outside their perplexity band."""
     return quality.drop_low_quality(docs)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of each group of texts that share 80% of their five-word shingles."""
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
@@ -55,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="where the table of sequences is published")
+    paths, spark = parser.parse_args(), start_session()
+    sequences = packing.assemble_sequences(run(spark, paths.data_dir))
+    Store(spark, paths.out_dir).publish("sequences", sequences)
+
+
+if __name__ == "__main__":
+    main()
