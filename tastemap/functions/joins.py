@@ -28,8 +28,8 @@ def is_broadcastable(rows: DataFrame) -> bool:
 def restricted_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of ``keys``, a table of some of their columns with any repeats.
 
-    Few keys make a plain semi-join. Many are joined as a struct, so that neither their
-    deduplication nor a later aggregate shares the join's partitions, and Spark can split a skewed one.
+    Few keys make a plain semi-join. Many are joined as a struct, so that no aggregate before or
+    after shares the join's partitions, and Spark can split a skewed one.
     """
     if is_broadcastable(keys):
         return rows.join(keys, keys.columns, "left_semi").select(rows.columns)

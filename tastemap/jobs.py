@@ -254,9 +254,10 @@ def serve_content(
     ``content_recommendations``.
     """
     model, store = Store(spark, model_dir), Store(spark, out_dir)
-    scaler, centers = model.read("feature_statistics"), from_stored_centers(model.read("item_centers"))
-    entries = features.feature_entries(_table(spark, item_features).where(features.is_valid_vector()))
-    members = kmeans.assign(_scaled(entries, scaler), centers).withColumnRenamed("id", "item_id")
+    valid = _table(spark, item_features).where(features.is_valid_vector())
+    vectors = _scaled(features.feature_entries(valid), model.read("feature_statistics"))
+    centers = from_stored_centers(model.read("item_centers"))
+    members = kmeans.assign(vectors, centers).withColumnRenamed("id", "item_id")
     clusters = store.publish("served_item_clusters", members)
     histories = current_ratings(ratings_of(_table(spark, ratings), _table(spark, users)))
     seeds = content.seed_clusters(histories, clusters, liked)
@@ -346,7 +347,8 @@ def _item_vectors(load: Loader, path: str, center: bool = False) -> DataFrame:
 
 
 def _scaled(entries: DataFrame, scaler: DataFrame) -> DataFrame:
-    return (features.standardize if "is_centered" in scaler.columns else features.scale)(entries, scaler)
+    transform = features.standardize if "is_centered" in scaler.columns else features.scale
+    return transform(entries, scaler)
 
 
 def _cross_validate(

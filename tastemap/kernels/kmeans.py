@@ -69,7 +69,9 @@ class Stack(NamedTuple):
         listed = coords.nonzero()[0]
         return row[listed], slots[listed], coords[listed]
 
-    def as_rows(self, kind: int, dims: np.ndarray, cells: np.ndarray, values: np.ndarray) -> pa.Table:
+    def as_rows(
+        self, kind: int, dims: np.ndarray, cells: np.ndarray, values: np.ndarray
+    ) -> pa.Table:
         """Rows from ascending ``cells``, each being ``position in dims * n_slots + slot``."""
         places, slots = np.divmod(cells, self.n_slots)
         offsets = np.flatnonzero(np.diff(places, prepend=-1, append=-2)).astype(np.int32)
@@ -87,7 +89,9 @@ class Stack(NamedTuple):
         sums = np.bincount(slots, weights, self.n_slots)
         return self.as_rows(kind, np.zeros(1, np.int64), np.arange(self.n_slots), sums)
 
-    def moved(self, counts: np.ndarray, squares: np.ndarray, overlaps: np.ndarray, tolerance: float):
+    def moved(
+        self, counts: np.ndarray, squares: np.ndarray, overlaps: np.ndarray, tolerance: float
+    ) -> "Stack":
         """The stack after a step. A model stops once none of its centres moves far."""
         members = np.maximum(counts, 1)
         sq_norms = np.where(counts > 0, squares / members**2, self.sq_norms)
@@ -138,7 +142,7 @@ class Block:
         return np.maximum(scores + self._sq_norms, 0)
 
     def nearest(self, stack: Stack, centers: pa.Table) -> pa.Table:
-        """Per model and vector, the ``label`` of the first nearest centre and the distance to it."""
+        """Per model and vector, the ``label`` of the first nearest centre and its distance."""
         labels, excess = self._labels(stack, centers)
         model, row = np.divmod(np.arange(labels.size), labels.shape[1])
         return pa.table(
@@ -153,7 +157,7 @@ class Block:
         )
 
     def own_and_next(self, stack: Stack, centers: pa.Table) -> pa.Table:
-        """Per vector, the distance to the slot that its ``fold`` names, and to the nearest other."""
+        """Per vector, the distance to the slot that its ``fold`` names, and to the next one."""
         slots = self._vectors["fold"].to_numpy()
         excess = np.empty((2, len(slots)))
         for rows, scores in self._scores(stack, centers):
@@ -225,7 +229,7 @@ class Block:
 
 
 def add_up(stack: Stack, tables: Iterable[pa.Table]) -> pa.Table:
-    """The next rows of a stack in some dimensions, from its last rows and the blocks' parts there."""
+    """A stack's next rows in some dimensions, from its last rows and the blocks' parts."""
     pile, size = [], 0
     for table in tables:
         pile.append(table.cast(ROW_LAYOUT))

@@ -90,7 +90,8 @@ def cheapest_profiles(cell: pa.Table, n: int, power: int, cost: Callable) -> Ans
         shared = np.intersect1d(own[1], entries[1])
         counts, totals = np.zeros((2, len(requests), len(cell)))
         for keys in np.split(shared, range(KEYS_AT_ONCE, len(shared), KEYS_AT_ONCE)):
-            (has_a, a), (has_b, b) = _dense(len(requests), own, keys), _dense(len(cell), entries, keys)
+            has_a, a = _dense(len(requests), own, keys)
+            has_b, b = _dense(len(cell), entries, keys)
             left = [math.comb(power, j) * has_a * (-a) ** (power - j) for j in range(power + 1)]
             totals += np.hstack(left) @ np.hstack([has_b * b**j for j in range(power + 1)]).T
             counts += has_a @ has_b.T

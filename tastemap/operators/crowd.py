@@ -102,7 +102,7 @@ class Crowd:
     def _further_visits(
         self, asking: DataFrame, offered: DataFrame, near: DataFrame, depth: int
     ) -> DataFrame:
-        """Each asker with its ``bar``, once for every other tile that might hold a better member."""
+        """Each asker with its ``bar``, once for every other tile that might beat it."""
         bars = near.groupBy("asked").agg(F.when(F.sum("size") >= depth, F.max("cost")).alias("bar"))
         barred = asking.join(bars, "asked", "left").fillna(float("inf"), ["bar"])
         bounds = (

@@ -76,16 +76,26 @@ def with_broadcast_centers(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stacks = [(Stack(*stack), rows) for stack, rows in shared.value]
-        for first in batches:
-            block = [first]
-            while sum(b.nbytes for b in block) < 32 * BLOCK_ENTRIES and (more := next(batches, None)):
-                block.append(more)
-            for table in _measure(pa.Table.from_batches(block), stacks, what):
+        for block in _in_blocks(batches):
+            for table in _measure(block, stacks, what):
                 yield from table.to_batches()
 
     return vectors.mapInArrow(measure, MEASURES[what]), shared.destroy
 
 
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join batches up to twice the usual size of a block, so that a dealt block stays whole."""
+    held, n_entries = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_entries += len(batch["dims"].flatten())
+        if n_entries > 2 * BLOCK_ENTRIES:
+            yield pa.Table.from_batches(held)
+            held, n_entries = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _needed_from(stack: Stack) -> int:
     """The lowest kind of rows that a block needs: earlier coordinates only if some centre stays."""
     return kernels.TOTAL if stack.counts.all() else kernels.BEFORE
@@ -142,7 +152,9 @@ class Trainer(contextlib.AbstractContextManager):
                     models = self._step(models, store)
             yield models
 
-    def centers(self, models: Models, number: int, model: int, cluster_ids: Sequence[int]) -> DataFrame:
+    def centers(
+        self, models: Models, number: int, model: int, cluster_ids: Sequence[int]
+    ) -> DataFrame:
         """One model as a table of its own, of ``cluster_id, dim, coord``."""
         stack = models.stacks[number]
         own = slice(model * stack.k, (model + 1) * stack.k)
@@ -155,7 +167,8 @@ class Trainer(contextlib.AbstractContextManager):
             return pa.record_batch(listed, ["cluster_id", "dim", "coord"])
 
         zeros = ids[stack.sq_norms[own] == 0]
-        at_origin = pa.table({"cluster_id": zeros, "dim": 0 * zeros + self._any_dim, "coord": 0.0 * zeros})
+        any_dim = np.full(len(zeros), self._any_dim)
+        at_origin = pa.table({"cluster_id": zeros, "dim": any_dim, "coord": np.zeros(len(zeros))})
         if isinstance(models.rows, pa.Table):
             listed = pa.table(spell_out(_by_stack(models.rows)(stack)))
             return self.spark.createDataFrame(pa.concat_tables([listed, at_origin]))
@@ -168,7 +181,8 @@ class Trainer(contextlib.AbstractContextManager):
         stacks, rows = models
         parts, release = self._on_blocks([s for s in stacks if s.moving.any()], rows, "sums")
         if self._is_small(rows) and self._stay_small(stacks, self._n_blocks):
-            own_rows = _by_stack(pa.concat_tables(t.cast(ROW_LAYOUT) for t in (rows, parts.toArrow())))
+            both = rows.cast(ROW_LAYOUT), parts.toArrow().cast(ROW_LAYOUT)
+            own_rows = _by_stack(pa.concat_tables(both))
             rows = pa.concat_tables(kernels.add_up(stack, [own_rows(stack)]) for stack in stacks)
         elif self._is_small(rows) and self._stay_small(stacks, 1):
             rows = self.added_by_range(stacks, rows, parts).toArrow()
@@ -198,7 +212,9 @@ class Trainer(contextlib.AbstractContextManager):
         largest = max(len(s.moving) * self.cells(s.k, self._n_blocks) for s in stacks)
         n_ranges = math.ceil(max(self._cores / len(stacks), largest / RANGE_CELLS))
 
-        def add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_up(
+            key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
             tables = (pa.table(batch).drop_columns("task") for batch in batches)
             yield from kernels.add_up(stacks[key[0].as_py() // n_ranges], tables).to_batches()
 

@@ -37,9 +37,11 @@ def assign(
 
 
 def own_and_next(
-    vectors: DataFrame, centers: DataFrame, squares: Column, settings: KMeansSettings = KMeansSettings()
+    vectors: DataFrame, centers: DataFrame, squares: Column, settings: KMeansSettings = KMeansSettings(
+        
+    )
 ) -> DataFrame:
-    """Per vector with a ``cluster_id``, its squared distance to its ``own`` centre and the ``next``.
+    """Per vector with a ``cluster_id``, the squared distance to its ``own`` and ``next`` centre.
 
     ``squares`` stands in for the squared coordinates. With the members' mean squares, the results
     are the mean squared distances to all members.
@@ -48,8 +50,8 @@ def own_and_next(
         return small_table(centers.sparkSession, [], "cluster_id long, own double, next double")
     cluster_ids, models = _as_model(centers, settings, squares)
     slot = F.array_position(F.lit(np.array(cluster_ids)), F.col("cluster_id")) - 1
-    measured = _measured(vectors.withColumn("fold", slot), cluster_ids, models, settings, "own_and_next")
-    return measured.drop("label")
+    slotted = vectors.withColumn("fold", slot)
+    return _measured(slotted, cluster_ids, models, settings, "own_and_next").drop("label")
 
 
 def _measured(
@@ -96,8 +98,11 @@ class Validation(contextlib.AbstractContextManager):
     ):
         vectors = vectors.join(folds.rows.select("id", "fold"), "id")
         trainer = self._trainer = Trainer(vectors, settings, VALIDATION_LANES)
-        self._starts = FixedStarts(trainer, folds, max_k) if fixed_start else RandomStarts(trainer, max_k)
-        self._wave_size = max(settings.broadcast_cells // (settings.starts * trainer.cells(max_k)), 1)
+        self._starts = (
+            FixedStarts(trainer, folds, max_k) if fixed_start else RandomStarts(trainer, max_k)
+        )
+        fit_cells = settings.starts * trainer.cells(max_k)
+        self._wave_size = max(settings.broadcast_cells // fit_cells, 1)
 
     def __exit__(self, *error: object) -> None:
         self._trainer.__exit__(*error)
@@ -108,9 +113,12 @@ class Validation(contextlib.AbstractContextManager):
         All starts of a fit share their passes over the data, and so do as many fits as are small
         together. Several such waves run side by side.
         """
-        waves = itertools.batched(grid, min(self._wave_size, math.ceil(len(grid) / VALIDATION_LANES)))
+        wave_size = min(self._wave_size, math.ceil(len(grid) / VALIDATION_LANES))
+        waves = itertools.batched(grid, wave_size)
         costs = concurrently(*(functools.partial(self._wave_costs, wave) for wave in waves))
-        return small_table(self._trainer.spark, itertools.chain(*costs), "fold long, k long, cost double")
+        return small_table(
+            self._trainer.spark, itertools.chain(*costs), "fold long, k long, cost double"
+        )
 
     def _wave_costs(self, wave: Sequence[tuple[int, int]]) -> list[tuple]:
         with self._trainer.converged(_started(self._starts, wave)) as models:

@@ -156,9 +156,8 @@ class Matcher:
         """Rank what the askers meet under their ordinary keys, and what they are offered."""
         limits, spark = self._limits, askers.sparkSession
         # With fewer partitions than the session's, a join would shuffle the pairs to get that many.
-        width = max(
-            spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-        )
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        width = max(usual, spark.sparkContext.defaultParallelism)
         is_heavy = F.col("meetings") > limits.task_meetings
         work, n_heavy = askers.agg(F.sum(F.col("meetings") + 3 * n), F.count_if(is_heavy)).first()
         loads = (work or 1) / limits.task_meetings / width

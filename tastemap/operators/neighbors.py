@@ -103,7 +103,9 @@ def list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return old.join(new, key, "full")
 
 
-def patched_lists(lists: DataFrame, changed: DataFrame, among_changed: DataFrame, k: int) -> DataFrame:
+def patched_lists(
+    lists: DataFrame, changed: DataFrame, among_changed: DataFrame, k: int
+) -> DataFrame:
     """Old ``lists`` with the ``changed`` users taken out, and the nearest among those put in.
 
     Users beyond the end of a full list are unknown, so it is returned only if it ends no later.

@@ -72,7 +72,8 @@ def answer_requests(
     both = lists.withColumn("kind", F.lit("list")).unionByName(
         single.withColumn("kind", F.lit("rating")), allowMissingColumns=True
     )
-    return both.select("kind", "request_id", "user_id", "cluster_id", "item_id", "rank", "predicted")
+    columns = ["kind", "request_id", "user_id", "cluster_id", "item_id", "rank", "predicted"]
+    return both.select(columns)
 
 
 def daily_costs(ratings: DataFrame, user_centers: DataFrame) -> DataFrame:
@@ -87,7 +88,8 @@ def daily_costs(ratings: DataFrame, user_centers: DataFrame) -> DataFrame:
     known = states.join(ratings, "user_id").where(is_known).groupBy("id", "item_id").agg(*latest())
     vectors = states.join(known, "id", "left").select("id", "item_id", "rating").fillna(0)
     members = kmeans.assign(vectors.toDF("id", "dim", "value"), from_stored_centers(user_centers))
-    base = F.max(F.when(F.col("day").isNull(), F.col("sq_distance"))).over(Window.partitionBy("user_id"))
+    own = Window.partitionBy("user_id")
+    base = F.max(F.when(F.col("day").isNull(), F.col("sq_distance"))).over(own)
     costs = states.join(members, "id").select("user_id", "day", "sq_distance", base)
     return costs.toDF("user_id", "received_day", "cost", "base_cost").dropna(subset="received_day")
 

@@ -95,7 +95,9 @@ def fit_item_centers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _publish_centers(data, store, centers, features.width(data.scaler))
 
 
-def serve_content_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def serve_content_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Newly fitted item clusters, and each test user's full list from that model as stored."""
     data, store = Dataset(spark, data_dir), Store(spark, out_dir)
     centers = kmeans.fit(data.item_vectors(), defaults.ITEM_CLUSTERS)
@@ -103,7 +105,7 @@ def serve_content_model(spark: SparkSession, data_dir: str, out_dir: str | None
     store.publish("item_centers", as_item_centers(centers))
     inputs = data["item_features"], data["ratings"], data["test_users"]
     lists = jobs.serve_content(spark, store.folder, *inputs, store.folder)
-    items = store.read("served_item_clusters").select(F.lit("item").alias("kind"), "item_id", "cluster_id")
+    items = store.read("served_item_clusters").drop("sq_distance").withColumn("kind", F.lit("item"))
     listed = lists.select(F.lit("recommendation").alias("kind"), "*")
     return listed.unionByName(items, allowMissingColumns=True)
 

@@ -48,9 +48,9 @@ class Table:
     """A table that takes batches, each at the cost of its own size and at most once.
 
     Without ``merge``, batches are appended, and the folder is ordinary partitioned Parquet. With it
-    they are upserted: ``merge`` gets rows with their ``commit_no``, and returns one per key. A batch
-    must itself hold each key once. If ``bucket_by`` names a column of that key, the bulk of the
-    table is partitioned by it, and looking up a few keys reads only their buckets.
+    they are upserted: ``merge`` gets rows with their ``commit_no``, and returns one per key. A
+    batch must itself hold each key once. If ``bucket_by`` names a column of that key, the bulk of
+    the table is partitioned by it, and looking up a few keys reads only their buckets.
     """
 
     def __init__(self, store: "Store", name: str, merge: Merge | None, bucket_by: str | None):
@@ -97,7 +97,7 @@ class Table:
             self._compact(commits)
 
     def _compact(self, commits: list[Commit]) -> None:
-        """Fold the newest commits, up to one that dwarfs them, so rows are rewritten log n times."""
+        """Fold the newest commits, up to one that dwarfs them, so old rows are rarely rewritten."""
         folded, size = [], 0
         for commit in reversed(commits):
             own_size = files.size(self.spark, self._folder(commit))
@@ -114,7 +114,8 @@ class Table:
 
         def scan(*some: Commit) -> DataFrame:
             rows = self.spark.read.schema(schema).parquet(*map(self._folder, some))
-            if only is not None and "key_bucket" in rows.columns and self._bucket_by in only.columns:
+            is_keyed = only is not None and self._bucket_by in only.columns
+            if is_keyed and "key_bucket" in rows.columns:
                 buckets = only.select(self._bucket(some[0])).distinct().collect()
                 rows = rows.where(F.col("key_bucket").isin([bucket for (bucket,) in buckets]))
             return rows.select(*schema.names, number.alias("commit_no"))
@@ -138,8 +139,8 @@ class Table:
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         notes, partition_by = {"_schema.json": rows.schema.json()}, []
         if commit.n_buckets:
-            rows = rows.withColumn("key_bucket", self._bucket(commit)).hint("rebalance", "key_bucket")
-            partition_by = ["key_bucket"]
+            rows = rows.withColumn("key_bucket", self._bucket(commit))
+            rows, partition_by = rows.hint("rebalance", "key_bucket"), ["key_bucket"]
         self._store.put(self._folder(commit), rows, partition_by, notes)
 
     def _expire(self) -> None:
@@ -157,7 +158,8 @@ class Table:
 
     def _folder(self, commit: Commit) -> str:
         prefix = "upserts-" if self._merge else "commit="
-        return f"{self.path}/{prefix}{commit.first:08d}-{commit.last:08d}-{commit.n_buckets}-{commit.label}"
+        first, last, n_buckets, label = commit
+        return f"{self.path}/{prefix}{first:08d}-{last:08d}-{n_buckets}-{label}"
 
     def _commits(self) -> list[Commit]:
         names = files.parent_names(self.spark, f"{self.path}/*/_schema.json")
@@ -210,7 +212,9 @@ class Store:
         return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)) if self.has(name) else self.table(name).read()
+        if self.has(name):
+            return self.spark.read.parquet(self.path(name))
+        return self.table(name).read()
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a plain Parquet table with ``rows``, and return it as stored."""

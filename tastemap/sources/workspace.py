@@ -75,7 +75,9 @@ def relay(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
             folder.discard()
 
 
-def _written(rows: DataFrame, spark: SparkSession, folder: TransientFolder, **options: str) -> DataFrame:
+def _written(
+    rows: DataFrame, spark: SparkSession, folder: TransientFolder, **options: str
+) -> DataFrame:
     path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

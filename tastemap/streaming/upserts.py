@@ -80,14 +80,19 @@ class StoredNeighbors:
         if self._lists.has(label):
             return
         changes = materialize(ratings.current_ratings(events))
-        concurrently(lambda: self._by_user.add(changes, label), lambda: self._by_item.add(changes, label))
+        concurrently(
+            lambda: self._by_user.add(changes, label), lambda: self._by_item.add(changes, label)
+        )
         raters = self._by_item.read(only=changes.select("item_id"))
         touched = materialize(ratings.ratings_of(raters, self._users).select("user_id").distinct())
-        histories, changed = concurrently(lambda: self._histories(touched), lambda: self._histories(changes))
+        histories, changed = concurrently(
+            lambda: self._histories(touched), lambda: self._histories(changes)
+        )
 
         bystanders = histories.join(changes, "user_id", "left_anti")
         among_changed = NeighborSearch(changed, self._k).nearest(bystanders)
-        lists = materialize(patched_lists(self._lists.read(touched), changes, among_changed, self._k))
+        old = self._lists.read(only=touched)
+        lists = materialize(patched_lists(old, changes, among_changed, self._k))
         rest = materialize(histories.join(lists, "user_id", "left_anti"))
         self._lists.add(lists if rest.isEmpty() else lists.union(self._search(rest)), label)
 

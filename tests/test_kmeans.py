@@ -1,4 +1,4 @@
-"""Both plans of the k-means trainer against plain NumPy, and the folds and scaling that feed them."""
+"""Both k-means plans against plain NumPy, and the folds and scaling that feed them."""
 
 import numpy as np
 import pytest
@@ -122,7 +122,9 @@ def test_a_centre_counts_non_raters_as_zero(spark, hand_ratings):
 def test_starts_are_drawn_from_the_whole_table(spark):
     """Three vectors among 30,000 lie far out. No small sample of the table would hold them all."""
     value = F.when(F.col("id") % 10_000 == 77, 1000.0 * F.col("id")).otherwise(F.col("id") / 1e5)
-    vectors = spark.range(30_000).select("id", F.lit(0).cast("long").alias("dim"), value.alias("value"))
+    vectors = spark.range(30_000).select(
+        "id", F.lit(0).cast("long").alias("dim"), value.alias("value")
+    )
     centers = kmeans.fit(vectors, 4, KMeansSettings(iterations=0, starts=1))
     assert rows(centers, "coord")[1:] == [(77e3,), (10_077e3,), (20_077e3,)]
 

@@ -128,7 +128,9 @@ def test_users_added_later_get_a_stored_list(spark, hand_ratings, tmp_path):
     assert rows(edges(reopened.lists()), "user_id", "neighbor_id") == [(1, 2), (2, 1)]
 
 
-def test_a_new_rating_of_a_popular_item_redoes_only_the_lists_it_spoils(spark, tmp_path, monkeypatch):
+def test_a_new_rating_of_a_popular_item_redoes_only_the_lists_it_spoils(
+    spark, tmp_path, monkeypatch
+):
     """Everybody rated item 55, and users 2n and 2n + 1 are each other's nearest."""
     given = [(user, item, 4.0, 0) for user in range(40) for item in (55, 100 + user // 2)]
     start = small_table(spark, given, SCHEMAS["ratings"])
