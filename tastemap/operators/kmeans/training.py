@@ -37,9 +37,10 @@ def assign(
 
 
 def own_and_next(
-    vectors: DataFrame, centers: DataFrame, squares: Column, settings: KMeansSettings = KMeansSettings(
-        
-    )
+    vectors: DataFrame,
+    centers: DataFrame,
+    squares: Column,
+    settings: KMeansSettings = KMeansSettings(),
 ) -> DataFrame:
     """Per vector with a ``cluster_id``, the squared distance to its ``own`` and ``next`` centre.
 

@@ -25,7 +25,6 @@ from tastemap.functions.joins import skew_safe
 from tastemap.functions.numbers import fraction
 from tastemap.operators.crowd import Crowd, Objective, hot_terms
 from tastemap.operators.ordering import top_per_group
-from tastemap.session import concurrently
 from tastemap.sources.workspace import materialize
 
 ASKER = ["user_id", "variant"]
@@ -62,12 +61,9 @@ class Matcher:
         sizes = table.groupBy(KEY).agg(F.count("*").alias("size"))
         is_hot = F.sum("size").over(Window.partitionBy("key")) > limits.hot_size
         self._keys = materialize(sizes.withColumn("is_hot", is_hot))
-        self._n_rows, self._n_hot = self._keys.agg(F.sum("size"), F.count_if("is_hot")).first()
-
-    @functools.cached_property
-    def crowd(self) -> Crowd | None:
-        hot_rows = self._table.join(self._keys.where("is_hot"), KEY, "left_semi")
-        return Crowd(hot_rows, self._objective, self._limits.tile_size) if self._n_hot else None
+        self._n_rows, n_hot = self._keys.agg(F.sum("size"), F.count_if("is_hot")).first()
+        hot_rows = table.join(self._keys.where("is_hot"), KEY, "left_semi")
+        self.crowd = Crowd(hot_rows, objective, limits.tile_size) if n_hot else None
 
     def best(
         self,
@@ -85,7 +81,7 @@ class Matcher:
         ``segment, member`` in ``fillers`` qualify even if they share nothing, at infinite cost.
         Unless ``exact``, some members who share only hot keys may be missed.
         """
-        askers, crowd = concurrently(lambda: self._askers(requests), lambda: self.crowd)
+        askers, crowd = self._askers(requests), self.crowd
         found, depth = [], (n + 1) * (2 if exact else 1)
         while True:
             queues = crowd.queues(askers, depth, exact) if crowd else None
@@ -110,13 +106,13 @@ class Matcher:
     def _askers(self, requests: DataFrame) -> DataFrame:
         """Each asker's ``meetings``, the size of their ``largest`` key, and their profile."""
         meetings = F.sum(F.when(~F.col("is_hot"), F.col("size")).otherwise(0)).alias("meetings")
-        profile = [hot_terms("own", F.col("is_hot"))] if self._n_hot else []
+        profile = [hot_terms("own", F.col("is_hot"))] if self.crowd else []
         askers = (
             requests.join(self._keys, KEY, "left")
             .groupBy(*ASKER, "segment", "setting")
             .agg(meetings, F.max("size").alias("largest"), *profile)
         )
-        if self._n_hot:
+        if self.crowd:
             askers = askers.withColumn("asked", F.xxhash64("terms", "setting"))
         return materialize(askers.fillna(0, ["largest"]))
 

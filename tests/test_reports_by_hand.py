@@ -20,11 +20,19 @@ TABLES = {
     "ratings": [(u, i, r, 5) for u, own in HISTORIES.items() for i, r in own.items()] + DIRT,
     "user_centers": [(0, 1, 5.0), (1, 9, 5.0)],
     # Items 1, 2, 7 and 20 form cluster 0, and items 9 and 21 cluster 1. Item 8 has no valid vector.
-    "item_features": [(i, []) for i in (1, 2, 7, 20)] + [(9, [(1, 3.0)]), (21, [(1, 3.0)]), (8, None)],
+    "item_features": [
+        *((item, []) for item in (1, 2, 7, 20)),
+        *((item, [(1, 3.0)]) for item in (9, 21)),
+        (8, None),
+    ],
     "item_centers": [(0, 1, 0.0), (1, 1, 2.0)],
     "item_titles": [(1, "One"), (2, " "), (7, "Seven"), (9, "Nine"), (20, "Twenty")],
     "rec_requests": [(1, 1, None, day(1)), (2, 4, None, day(1))],
-    "rating_feed": [(1, 4, 1, 5.0, 9, day(1)), (2, 5, 9, 3.0, 9, day(1)), (3, 4, 9, 1.0, 9, day(2))],
+    "rating_feed": [
+        (1, 4, 1, 5.0, 9, day(1)),
+        (2, 5, 9, 3.0, 9, day(1)),
+        (3, 4, 9, 1.0, 9, day(2)),
+    ],
 }
 
 EXPECTED = {
