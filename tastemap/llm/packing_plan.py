@@ -6,12 +6,13 @@ number of pieces.
 """
 
 import bisect
+import itertools
 from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-# Lengths are rounded up to this many classes, which gives about 5,600 patterns.
+# Lengths are rounded to this many classes, which gives about 5,600 patterns.
 LENGTH_CLASSES = 256
 
 
@@ -73,25 +74,33 @@ class _Plan:
 
     def __init__(self, histogram: Mapping[int, int], max_length: int):
         self.runs: list[Run] = []
-        self.left = dict(histogram)
+        self._left = dict(histogram)
         self._histogram = histogram
         self._max_length = max_length
         self._open: list[tuple[int, int, int]] = []
         self._n_sequences = 0
 
-    def add_sequences(self, lengths: list[int], count: int) -> None:
+    def _add_sequences(self, lengths: list[int], count: int) -> None:
         free, first = self._max_length, self._n_sequences
         self._n_sequences += count
         for length in lengths:
             free = self._place(length, free, first, count, 1)
         self._keep_open(free, first, count)
 
+    def repeat(self, classes: list[list[int]], repeats: int) -> None:
+        """Fill sequences exactly by a pattern, the last piece making up for the rounding."""
+        for chosen in itertools.product(*classes[:-1]):
+            lengths = [*chosen, self._max_length - sum(chosen)]
+            if count := min(repeats, *(self._left.get(n, 0) // lengths.count(n) for n in lengths)):
+                self._add_sequences(lengths, count)
+                repeats -= count
+
     def best_fit(self, length: int) -> None:
         """Put each remaining piece of this length where it leaves the least space."""
-        while left := self.left[length]:
+        while left := self._left[length]:
             at = bisect.bisect_left(self._open, (length,))
             if at == len(self._open):
-                self.add_sequences([], max(left // (self._max_length // length), 1))
+                self._add_sequences([], max(left // (self._max_length // length), 1))
             free, first, count = self._open.pop(at)
             each = min(free // length, left)
             used = min(count, left // each)
@@ -99,9 +108,9 @@ class _Plan:
             self._keep_open(free, first + used, count - used)
 
     def _place(self, length: int, free: int, first: int, count: int, each: int) -> int:
-        rank = self._histogram[length] - self.left[length]
+        rank = self._histogram[length] - self._left[length]
         self.runs.append(Run(length, rank, count * each, first, each, self._max_length - free))
-        self.left[length] -= count * each
+        self._left[length] -= count * each
         return free - each * length
 
     def _keep_open(self, free: int, first: int, count: int) -> None:
@@ -113,32 +122,17 @@ def plan_runs(histogram: Mapping[int, int], max_length: int) -> list[Run]:
     """A place for every piece, given how many there are of each length."""
     if any(length is None or not 1 <= length <= max_length for length in histogram):
         raise ValueError(f"Every piece needs a length from 1 to {max_length}.")
-    width = -(-max_length // LENGTH_CLASSES)
-    capacity = max_length // width
+    capacity = min(max_length, LENGTH_CLASSES)
     classes: list[list[int]] = [[] for _ in range(capacity + 1)]
     for length in sorted(histogram, reverse=True):
-        classes[min(-(-length // width), capacity)].append(length)
+        classes[max(round(length * capacity / max_length), 1)].append(length)
     counts = np.array([sum(histogram[length] for length in members) for members in classes])
 
     patterns = full_patterns(capacity)
     repeats = np.rint(fit_repeats(patterns, counts)).astype(np.int64)
     plan = _Plan(histogram, max_length)
     for index in np.flatnonzero(repeats):
-        _apply(plan, [classes[size] for size in patterns[index] if size], int(repeats[index]))
+        plan.repeat([classes[size] for size in patterns[index] if size], int(repeats[index]))
     for length in sorted(histogram, reverse=True):
         plan.best_fit(length)
     return plan.runs
-
-
-def _apply(plan: _Plan, slots: list[list[int]], repeats: int) -> None:
-    """Repeat a pattern with real lengths from each slot's class, for as long as pieces last."""
-    while repeats:
-        chosen: list[int] = []
-        for members in slots:
-            length = next((n for n in members if plan.left[n] > chosen.count(n)), None)
-            if length is None:
-                return
-            chosen.append(length)
-        count = min(repeats, *(plan.left[n] // chosen.count(n) for n in chosen))
-        plan.add_sequences(chosen, count)
-        repeats -= count

@@ -104,7 +104,7 @@ def judge_quality(
 
     ``base_failed`` marks fewer than 20 words, or over 30% repeated words. The other documents set
     their language's band, and are ``kept`` if their perplexity per term lies in it: gibberish and
-    menus lie above, and formulaic text below. Without a ``model``, one is counted from all ``docs``.
+    menus lie above, and formulaic text below. Without a ``model``, all ``docs`` make one.
 
     A null text is empty, and so fails. A null language is a language. Rows without an id are
     ignored, and of rows that share one, the greatest text stands for it. Texts are read whole,

@@ -58,9 +58,9 @@ def test_patterns_find_the_perfect_packing_that_best_fit_misses():
     assert planned({51: 600, 27: 600, 22: 600, 38: 500, 31: 1000}, 100) == 1100
 
 
-def test_a_realistic_histogram_is_packed_within_a_percent_of_the_bound():
+def test_a_realistic_histogram_is_packed_within_a_thousandth_of_the_bound():
     lengths = np.random.default_rng(0).lognormal(6.4, 0.9, 50_000).astype(int) % 2048 + 1
-    assert planned(Counter(lengths.tolist()), 2048) <= 1.01 * lengths.sum() / 2048
+    assert planned(Counter(lengths.tolist()), 2048) <= 1.001 * lengths.sum() / 2048
 
 
 def test_the_repeat_counts_are_optimal():

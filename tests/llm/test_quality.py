@@ -94,7 +94,8 @@ def test_each_language_has_an_upper_and_a_lower_bound(spark):
     verdicts = {row.doc_id: row for row in quality.judge_quality(docs, model).collect()}
     assert verdicts.keys() == by_id(given + odd_rows(1000)).keys()
     assert {i for i, row in verdicts.items() if row.base_failed} == {302, 303, 1000, 1001, 1002}
-    assert {i for i, row in verdicts.items() if not (row.kept or row.base_failed)} == {300, 301, 304}
+    out_of_band = {i for i, row in verdicts.items() if not (row.kept or row.base_failed)}
+    assert out_of_band == {300, 301, 304}
     assert verdicts[300].perplexity > verdicts[300].upper
     assert verdicts[301].perplexity < verdicts[301].lower
 
