@@ -87,19 +87,18 @@ class Matcher:
             queues = crowd.queues(askers, depth, exact) if crowd else None
             offers = list(self._offers(askers, n, queues, bans, fillers))
             lists = materialize(self._lists(askers, requests, offers, n, allowed))
-            lists = askers.join(lists, ASKER, "left")
-            lists = lists.withColumn("best", F.coalesce("best", F.array()))
+            found_nobody = askers.join(lists, ASKER, "left_anti").select(*ASKER, F.array())
+            lists = lists.union(found_nobody)
             if not (crowd and exact):
-                return lists.select(*ASKER, "best")
+                return lists
 
-            cost, member = F.get("best.cost", n - 1), F.get("best.member", n - 1)
-            ends_in_time = F.struct(cost.alias("cost"), member.alias("member")) <= F.col("end")
-            is_proven = F.col("end").isNull() | (cost.isNotNull() & ends_in_time)
-            unproven = lists.join(queues, "asked").where(~is_proven)
+            last = (F.get("best", n - 1)[name].alias(name) for name in ("cost", "member"))
+            ends = askers.join(queues.dropna(), "asked").join(lists.select(*ASKER, *last), ASKER)
+            unproven = ends.where("cost IS NULL OR struct(cost, member) > `end`")
             if not unproven.count():
-                return functools.reduce(DataFrame.union, found, lists.select(*ASKER, "best"))
+                return functools.reduce(DataFrame.union, found, lists)
             askers = materialize(unproven.select(askers.columns))
-            found.append(lists.join(askers, ASKER, "left_anti").select(*ASKER, "best"))
+            found.append(lists.join(askers, ASKER, "left_anti"))
             requests = materialize(requests.join(askers, ASKER, "left_semi"))
             depth *= QUEUE_GROWTH
 

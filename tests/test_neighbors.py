@@ -2,6 +2,7 @@
 
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,20 +80,32 @@ def test_missing_predictions_repeat_the_previous_one(spark):
     assert rows(filled) == [(1, 0.0), (2, 4.5), (3, 4.5), (4, 0.0)]
 
 
+@pytest.fixture(scope="module")
+def strained_runs(request, spark):
+    """Run the selected cases side by side, since on so few rows each leaves most cores idle."""
+
+    def run(strain, penalty, pad, step):
+        n_hot, limits = STRAINED[strain]
+        histories = brute_force.random_histories(step, 150, n_items=120, n_hot=n_hot, step=step)
+        ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
+        lists = NeighborSearch(ratings, 9, limits).nearest(ratings, penalty, pad)
+        scores = ItemScorer(ratings, limits).score(lists, 3, exclude=ratings)
+        graph = rows(mutual_edges(lists, 9).drop("mse"))
+        return histories, graph, rows(scores, "user_id", "rank", "item_id", "score")
+
+    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(run, **case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("penalty", "pad", "step"), [(5, True, 2), (0, False, 10)])
 @pytest.mark.parametrize("strain", STRAINED)
-def test_limits_never_change_the_result(spark, strain, penalty, pad, step):
-    n_hot, limits = STRAINED[strain]
-    histories = brute_force.random_histories(step, 150, n_items=120, n_hot=n_hot, step=step)
-    ratings = small_table(spark, brute_force.as_rows(histories), RATING_SCHEMA)
+def test_limits_never_change_the_result(request, strained_runs, strain, penalty, pad, step):
+    histories, graph, best = strained_runs[request.node].result()
     truth = {user: brute_force.nearest(histories, user, 9, penalty, pad) for user in histories}
     chosen = {user: [other for _, other, _ in found] for user, found in truth.items()}
-
-    lists = NeighborSearch(ratings, 9, limits).nearest(ratings, penalty, pad)
-    scores = ItemScorer(ratings, limits).score(lists, 3, exclude=ratings)
-    best = rows(scores, "user_id", "rank", "item_id", "score")
-
-    assert rows(mutual_edges(lists, 9).drop("mse")) == [
+    assert graph == [
         (user, rank, other, n_common, round(float(distance), 6), user in chosen[other])
         for user in sorted(truth)
         for rank, (distance, other, n_common) in enumerate(truth[user], 1)
