@@ -34,6 +34,13 @@ def chunks(
         starts = offsets_of(lengths + ROW_OVERHEAD)[:-1]
         for first, end in pairwise([*run_starts(starts // size), batch.num_rows]):
             yield batch.slice(first, end - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.functions.joins import skew_safe
-from tastemap.llm.arrays import chunks, framed, octets, run_starts, xxhash64
+from tastemap.llm.arrays import chunks, framed, octets, release_memory, run_starts, xxhash64
 from tastemap.sources.workspace import materialize, spread
 
 # Two bytes that UTF-8 never uses pad the start of a text and mark its end.
@@ -23,7 +23,7 @@ N_SYMBOLS = 256
 # An n-gram shares its long with the number of a row in a chunk.
 MAX_ORDER, ROW_BITS = 6, 16
 BLOCK_BYTES = 1 << 21
-PENDING_COUNTS = 2_000_000
+PENDING_COUNTS = 1_000_000
 
 ENTRIES_PER_ARRAY = 1 << 14
 # 12 bytes each, so 48 MB in every Python worker. A larger model is joined instead.
@@ -73,10 +73,8 @@ class KneserNeyModel:
 
     def _looked_up(self, texts: DataFrame) -> DataFrame:
         """Score by binary search in the arrays, which every worker holds."""
-        table = self.arrays.toArrow().sort_by("shard")
-        shared = texts.sparkSession.sparkContext.broadcast(
-            [table[name].combine_chunks().flatten().to_numpy() for name in ("keys", "values")]
-        )
+        shared = texts.sparkSession.sparkContext.broadcast(_end_to_end(self.arrays.toArrow()))
+        release_memory()
         order = self.order
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +130,14 @@ class KneserNeyModel:
         )
 
 
+def _end_to_end(arrays: pa.Table) -> list[np.ndarray]:
+    in_order = np.argsort(arrays["shard"].to_numpy())
+    return [
+        np.concatenate([arrays[name][row].values.to_numpy() for row in in_order])
+        for name in ("keys", "values")
+    ]
+
+
 def _keyed(docs: DataFrame, *more: Column) -> DataFrame:
     return spread(docs.select(F.xxhash64("lang").alias("language"), "text", *more))
 
@@ -181,6 +187,8 @@ def _count(docs: DataFrame, order: int) -> DataFrame:
                 pending.append(_counted(language, grams, run_starts(grams)))
         if pending:
             yield from added(pending)
+        pending.clear()
+        release_memory()
 
     partial = _keyed(docs).mapInArrow(count, "language long, gram long, n long")
     return partial.groupBy("language", "gram").agg(F.sum("n").alias("n"))
