@@ -38,7 +38,7 @@ def chunks(
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system. A Python worker outlives its task, and would keep it."""
+    """Hand freed memory back. A Python worker outlives its task, and would keep it."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 

@@ -49,7 +49,7 @@ class KneserNeyModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = 5) -> "KneserNeyModel":
-        """Count every n-gram of every ``text``, by ``lang``. Null is a language, and an empty text."""
+        """Count every n-gram of every ``text``, by ``lang``, of which null is one."""
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be from 1 to {MAX_ORDER}.")
         counts = materialize(_with_lower_orders(materialize(_count(docs, order)), order))
@@ -235,7 +235,8 @@ def _entries(counts: DataFrame) -> DataFrame:
 
     share = entry(_key(F.col("order"), F.col("gram")), F.col("n") - F.col("discount"))
     backoff = entry(_key(-F.col("order"), F.col("context")), F.col("freed"))
-    return rows.select(F.inline(F.array_compact(F.array(share, F.when(F.col("is_first"), backoff)))))
+    both = F.array(share, F.when(F.col("is_first"), backoff))
+    return rows.select(F.inline(F.array_compact(both)))
 
 
 def _last_bytes(gram: Column, n: int) -> Column:

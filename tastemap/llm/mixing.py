@@ -40,7 +40,7 @@ class Mixture:
 
     The sources share ``total_epochs`` times the size of the corpus by weight. None gives more than
     ``max_epochs`` times its own size; the excess goes to the others, again by weight. A source is
-    read in a seeded random order, round after round, up to the document boundary nearest to its
+    read in a seeded random order, epoch after epoch, up to the document boundary nearest to its
     target. That stream is cut into blocks of ``block_words``, a splitting tree settles how many
     blocks of each source every shard gets, the shard draws them from a permutation of the source's
     blocks, and shuffles its documents.
@@ -77,8 +77,8 @@ class Mixture:
         drawn = drawn.withColumn("draw", uniform(F.lit(self._seed), "doc_id"))
         ordered = with_running_start(drawn, "source_no", F.col("size"), "doc_id")
         middle = F.least(F.col("before") + F.col("size") / 2, F.col("source_size") - 0.5)
-        rounds = F.ceil(F.try_divide(F.col("target") - middle, F.col("source_size")))
-        return materialize(ordered.withColumn("n_copies", F.greatest(rounds, F.lit(0))))
+        epochs = F.ceil(F.try_divide(F.col("target") - middle, F.col("source_size")))
+        return materialize(ordered.withColumn("n_copies", F.greatest(epochs, F.lit(0))))
 
     @functools.cached_property
     def placements(self) -> DataFrame:
