@@ -26,21 +26,22 @@ BLOCK_BYTES = 1 << 21
 PENDING_COUNTS = 1_000_000
 
 ENTRIES_PER_ARRAY = 1 << 14
-# 12 bytes each, so 48 MB in every Python worker. A larger model is joined instead.
+# 12 bytes each, so 48 MB in every Python worker. The rarer entries of a larger model are joined.
 BROADCAST_ENTRIES = 4_000_000
 
 # For n-grams seen once, twice and more often, where there are too few to estimate the discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-SCORE_SCHEMA = "doc_id long, n_tokens long, log_loss double"
+# So many tokens of a document, with either their loss or the n-gram that has yet to be looked up.
+PART_SCHEMA = "doc_id long, n_tokens long, log_loss double, language long, gram long"
 
 
 class KneserNeyModel:
-    """The model as a table of ``shard, keys, values``: sorted arrays of hashes with their numbers.
+    """The model as a table of ``shard, keys, values, tiers``: sorted hashes with their numbers.
 
     An n-gram's entry is its discounted share of its context, and a context's entry is the weight
-    that it leaves to the next lower order. Nothing is pruned. ``arrays`` can be stored as Parquet
-    and given to the constructor again.
+    that it leaves to the next lower order. Its tier is the binary logarithm of how often it
+    occurred. Nothing is pruned. ``arrays`` can be stored as Parquet and given to the constructor.
     """
 
     def __init__(self, arrays: DataFrame, order: int):
@@ -56,84 +57,112 @@ class KneserNeyModel:
         # There are no more contexts than n-grams.
         shard_bits = max(2 * counts.count() // ENTRIES_PER_ARRAY, 1).bit_length()
         entries = _entries(counts).withColumn("shard", F.shiftright("key", 64 - shard_bits))
-        in_order = F.sort_array(F.collect_list(F.struct("key", "value")))
-        shards = entries.groupBy("shard").agg(in_order.alias("entries"))
-        arrays = shards.selectExpr("shard", "entries.key AS keys", "entries.value AS values")
-        return cls(materialize(arrays), order)
+        return cls(materialize(_as_arrays(entries)), order)
 
     def score(self, docs: DataFrame, broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
         """``doc_id, n_tokens, log_loss`` of every whole text, in nats, its end being a token.
 
+        Every worker holds the most frequent entries, at most ``broadcast_entries``, and looks them
+        up by binary search. Only n-grams that need a rarer entry are shuffled to a join, so the
+        bulk of the text never moves, however large the model. The limit changes no result.
+
         Ids have to be unique. In a language that the model has not seen, all bytes are as likely.
         """
-        n_entries = self.arrays.agg(F.sum(F.size("keys"))).first()[0] or 0
-        losses = self._looked_up if 0 < n_entries <= broadcast_entries else self._joined
-        scores = losses(_keyed(docs, F.col("doc_id").cast("long")))
-        return scores.withColumn("log_loss", F.round("log_loss", 4))
-
-    def _looked_up(self, texts: DataFrame) -> DataFrame:
-        """Score by binary search in the arrays, which every worker holds."""
-        shared = texts.sparkSession.sparkContext.broadcast(_end_to_end(self.arrays.toArrow()))
+        held, is_whole = self._most_frequent(broadcast_entries)
+        parts = self._looked_up(_keyed(docs, F.col("doc_id").cast("long")), held, is_whole)
+        scores = parts if is_whole else self._completed(materialize(parts))
+        return scores.select("doc_id", "n_tokens", F.round("log_loss", 4).alias("log_loss"))
+
+    def _listed(self) -> DataFrame:
+        entries = F.inline(F.arrays_zip("keys", "values", "tiers"))
+        return self.arrays.select("shard", entries).toDF("shard", "key", "value", "tier")
+
+    def _most_frequent(self, limit: int) -> tuple[DataFrame, bool]:
+        """The arrays of the highest tiers that fit the limit, and whether these are all."""
+        if (self.arrays.agg(F.sum(F.size("tiers"))).first()[0] or 0) <= limit:
+            return self.arrays, True
+        tiers, sizes = zip(*sorted(self._listed().groupBy("tier").count().collect(), reverse=True))
+        left_out = tiers[np.cumsum(sizes).searchsorted(limit, side="right")]
+        return _as_arrays(self._listed().where(F.col("tier") > left_out)), False
+
+    def _looked_up(self, texts: DataFrame, held: DataFrame, is_whole: bool) -> DataFrame:
+        """Per document, one part for all that ``held`` can score, and one per other n-gram."""
+        shared = texts.sparkSession.sparkContext.broadcast(_end_to_end(held))
         release_memory()
         order = self.order
 
+        def parts(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            n_tokens, loss = np.zeros(len(chunk), np.int64), np.zeros(len(chunk))
+            for language, grams, rows in _sorted_grams(chunk, order):
+                firsts = run_starts(grams)
+                chances = _probabilities(*shared.value, is_whole, language, grams[firsts], order)
+                each = np.repeat(-np.log(chances), np.diff(firsts, append=len(grams)))
+                if np.isnan(chances).any():
+                    rare = np.isnan(each)
+                    yield _open_parts(chunk["doc_id"], language, grams[rare], rows[rare])
+                    rows, each = rows[~rare], each[~rare]
+                loss += np.bincount(rows, each, len(chunk))
+                n_tokens += np.bincount(rows, minlength=len(chunk))
+            yield _parts(chunk["doc_id"], n_tokens, loss, *[pa.nulls(len(chunk), pa.int64())] * 2)
+
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks(batches, size=BLOCK_BYTES):
-                n_tokens, loss = np.zeros(len(chunk), np.int64), np.zeros(len(chunk))
-                for language, grams, rows in _sorted_grams(chunk, order):
-                    firsts = run_starts(grams)
-                    chances = _probabilities(*shared.value, language, grams[firsts], order)
-                    each = np.repeat(-np.log(chances), np.diff(firsts, append=len(grams)))
-                    loss += np.bincount(rows, each, len(chunk))
-                    n_tokens += np.bincount(rows, minlength=len(chunk))
-                yield pa.record_batch(
-                    {"doc_id": chunk["doc_id"], "n_tokens": n_tokens, "log_loss": loss}
-                )
-
-        return texts.mapInArrow(score, SCORE_SCHEMA)
-
-    def _joined(self, texts: DataFrame) -> DataFrame:
-        """Score by joining each distinct n-gram to its entries, and the documents to those."""
-        order = self.order
+                yield from parts(chunk)
 
-        def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks(batches):
-                for language, grams, rows in _sorted_grams(chunk, order):
-                    firsts = run_starts(grams, rows)
-                    counted = _counted(language, grams, firsts)
-                    yield counted.append_column("doc_id", chunk["doc_id"].take(rows[firsts]))
+        return texts.mapInArrow(score, PART_SCHEMA)
 
-        uses = materialize(
-            texts.mapInArrow(list_grams, "language long, gram long, n long, doc_id long")
-        )
+    def _completed(self, parts: DataFrame) -> DataFrame:
+        """Join each distinct open n-gram to its entries, and add up the parts of each document."""
         keys = []
-        for n in range(1, order + 1):
+        for n in range(1, self.order + 1):
             gram = _last_bytes(F.col("gram"), n)
             keys += [_key(F.lit(n), gram), _key(F.lit(-n), F.shiftright(gram, 8))]
+        uses = parts.where(F.col("gram").isNotNull())
         distinct = uses.select("language", "gram").distinct()
         wanted = distinct.select("*", F.posexplode(F.array(*keys)).alias("place", "key"))
-        entries = self.arrays.select(F.inline(F.arrays_zip("keys", "values"))).toDF("key", "value")
 
         def entry(place: int, missing: float) -> Column:
             value = F.max(F.when(F.col("place") == place, F.col("value").cast("double")))
             return F.coalesce(value, F.lit(missing))
 
         chance = F.lit(1 / N_SYMBOLS)
-        for place in range(0, 2 * order, 2):
+        for place in range(0, 2 * self.order, 2):
             chance = entry(place, 0.0) + entry(place + 1, 1.0) * chance
-        found = wanted.join(entries, "key", "left")
+        found = wanted.join(self._listed(), "key", "left")
         losses = found.groupBy("language", "gram").agg((-F.log(chance)).alias("loss"))
         return (
             uses.join(skew_safe(losses), ["language", "gram"])
+            .select("doc_id", "n_tokens", (F.col("n_tokens") * F.col("loss")).alias("log_loss"))
+            .union(parts.where(F.col("gram").isNull()).select("doc_id", "n_tokens", "log_loss"))
             .groupBy("doc_id")
-            .agg(F.sum("n").alias("n_tokens"), F.sum(F.col("n") * F.col("loss")).alias("log_loss"))
+            .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("log_loss").alias("log_loss"))
         )
 
 
-def _end_to_end(arrays: pa.Table) -> list[np.ndarray]:
-    in_order = np.argsort(arrays["shard"].to_numpy())
+def _as_arrays(entries: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("key", "value", "tier")))
+    shards = entries.groupBy("shard").agg(in_order.alias("entries"))
+    arrays = shards.select("shard", "entries.key", "entries.value", "entries.tier")
+    return arrays.toDF("shard", "keys", "values", "tiers")
+
+
+def _parts(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([*columns], ["doc_id", "n_tokens", "log_loss", "language", "gram"])
+
+
+def _open_parts(
+    doc_ids: pa.Array, language: int, grams: np.ndarray, rows: np.ndarray
+) -> pa.RecordBatch:
+    firsts = run_starts(grams, rows)
+    *gram, n_tokens = _counted(language, grams, firsts).columns
+    return _parts(doc_ids.take(rows[firsts]), n_tokens, pa.nulls(len(firsts), pa.float64()), *gram)
+
+
+def _end_to_end(arrays: DataFrame) -> list[np.ndarray]:
+    shards = arrays.drop("tiers").toArrow()
+    in_order = np.argsort(shards["shard"].to_numpy())
     return [
-        np.concatenate([arrays[name][row].values.to_numpy() for row in in_order])
+        np.concatenate([shards[name][row].values.to_numpy() for row in in_order] or [[]])
         for name in ("keys", "values")
     ]
 
@@ -195,17 +224,20 @@ def _count(docs: DataFrame, order: int) -> DataFrame:
 
 
 def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
-    """Add the shorter n-grams, each counted by the distinct bytes that it follows."""
-    levels = [counts.withColumn("order", F.lit(order))]
+    """Add the shorter n-grams, with the ``n`` distinct bytes they follow and their ``uses``."""
+    levels = [counts.withColumns({"uses": F.col("n"), "order": F.lit(order)})]
     for n in range(order - 1, 0, -1):
-        longer = counts.select("language", _last_bytes(F.col("gram"), n + 1).alias("gram"))
-        endings = longer.distinct().groupBy("language", _last_bytes(F.col("gram"), n).alias("gram"))
-        levels.append(endings.agg(F.count("*").alias("n"), F.lit(n).alias("order")))
+        longer = counts.groupBy("language", _last_bytes(F.col("gram"), n + 1).alias("gram"))
+        levels.append(
+            longer.agg(F.sum("n").alias("uses"))
+            .groupBy("language", _last_bytes(F.col("gram"), n).alias("gram"))
+            .agg(F.count("*").alias("n"), F.sum("uses").alias("uses"), F.lit(n).alias("order"))
+        )
     return functools.reduce(DataFrame.unionByName, levels)
 
 
 def _entries(counts: DataFrame) -> DataFrame:
-    """``key, value`` of every n-gram and every context."""
+    """``key, value, tier`` of every n-gram and every context."""
     seen = {n: F.count_if(F.col("n") == n) for n in (1, 2, 3, 4)}
     ratio = F.try_divide(seen[1], seen[1] + 2 * seen[2])
 
@@ -226,15 +258,17 @@ def _entries(counts: DataFrame) -> DataFrame:
         {
             "total": F.sum("n").over(whole),
             "freed": F.sum("discount").over(whole),
+            "all_uses": F.sum("uses").over(whole),
             "is_first": F.row_number().over(context) == 1,
         }
     )
 
-    def entry(key: Column, mass: Column) -> Column:
-        return F.struct(key.alias("key"), (mass / F.col("total")).cast("float").alias("value"))
+    def entry(key: Column, mass: Column, uses: str) -> Column:
+        value, tier = (mass / F.col("total")).cast("float"), F.log2(uses).cast("byte")
+        return F.struct(key.alias("key"), value.alias("value"), tier.alias("tier"))
 
-    share = entry(_key(F.col("order"), F.col("gram")), F.col("n") - F.col("discount"))
-    backoff = entry(_key(-F.col("order"), F.col("context")), F.col("freed"))
+    share = entry(_key(F.col("order"), F.col("gram")), F.col("n") - F.col("discount"), "uses")
+    backoff = entry(_key(-F.col("order"), F.col("context")), F.col("freed"), "all_uses")
     both = F.array(share, F.when(F.col("is_first"), backoff))
     return rows.select(F.inline(F.array_compact(both)))
 
@@ -249,11 +283,22 @@ def _key(kind: Column, gram: Column) -> Column:
 
 
 def _probabilities(
-    keys: np.ndarray, values: np.ndarray, language: int, grams: np.ndarray, order: int
+    keys: np.ndarray,
+    values: np.ndarray,
+    is_whole: bool,
+    language: int,
+    grams: np.ndarray,
+    order: int,
 ) -> np.ndarray:
-    """The probability of each n-gram's last byte after the bytes before it."""
+    """The probability of each n-gram's last byte after the bytes before it.
+
+    It is NaN where an entry is missing from arrays that are not the whole model.
+    """
 
     def entry(kind: int, gram: np.ndarray, missing: float) -> np.ndarray:
+        missing = missing if is_whole else np.nan
+        if not len(keys):
+            return np.full(len(gram), missing)
         wanted = xxhash64(np.array([language]), np.array([kind]), gram)
         at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
         return np.where(keys[at] == wanted, values[at], missing).astype(float)
@@ -261,5 +306,5 @@ def _probabilities(
     lower = 1 / N_SYMBOLS
     if order > 1:
         endings, which = np.unique(grams & (N_SYMBOLS ** (order - 1) - 1), return_inverse=True)
-        lower = _probabilities(keys, values, language, endings, order - 1)[which]
+        lower = _probabilities(keys, values, is_whole, language, endings, order - 1)[which]
     return entry(order, grams, 0.0) + entry(-order, grams >> 8, 1.0) * lower

@@ -51,11 +51,28 @@ def test_lookups_and_joins_both_give_the_textbook_losses(spark):
     model = KneserNeyModel.fit(documents(spark, training), order=4)
     keys = [key for _, keys in rows(model.arrays, "shard", "keys") for key in keys]
     assert keys == sorted(set(keys))
-    for limit in (10**6, 0):
+    for limit in (len(keys), len(keys) // 2, 0):
         losses = rows(model.score(documents(spark, scored), limit), "doc_id", "log_loss")
         assert [loss for _, loss in losses] == pytest.approx(expected, abs=1e-3)
 
 
+def test_only_rare_ngrams_of_a_large_model_are_joined(spark, monkeypatch):
+    docs = documents(spark, [(i, prose(i, 200)) for i in range(40)])
+    model = KneserNeyModel.fit(docs)
+    n_entries = sum(len(keys) for (keys,) in rows(model.arrays, "keys"))
+    n_joined = []
+
+    def count_open_parts(parts):
+        n_joined.append(parts.where("gram IS NOT NULL").count())
+        return parts
+
+    monkeypatch.setattr("tastemap.llm.kneser_ney.materialize", count_open_parts)
+    for limit in (0, n_entries * 3 // 4, n_entries):
+        model.score(docs, limit)
+    everything, rare = n_joined
+    assert 0 < rare < everything / 4
+
+
 def measures(text):
     found = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
