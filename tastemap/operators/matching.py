@@ -15,7 +15,7 @@ A list that reaches beyond the end of its queue is made again with a longer one,
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +35,8 @@ QUEUE_GROWTH = 5
 # A task works through this many partitions, each of whose sums fit the processor's cache.
 PARTITIONS_PER_TASK = 32
 MAX_PARTITIONS = 200_000
+# Spark compiles this many hot terms of a pair one by one. It has to interpret a loop over the rest.
+COMPILED_TERMS = 6
 
 
 class SearchLimits(NamedTuple):
@@ -74,7 +76,7 @@ class Matcher:
         fillers: DataFrame | None = None,
         exact: bool = True,
     ) -> DataFrame:
-        """One row per asker, with their ``n`` ``best`` as ``cost, member, count, total`` in order.
+        """One row per asker, with their ``n`` ``best`` as ``cost, member, count, mean`` in order.
 
         A request is ``user_id, variant, segment, setting, key, own``. Pairs that are not
         ``allowed``, and the ``user_id, variant, member`` in ``bans``, are left out. A few
@@ -154,7 +156,11 @@ class Matcher:
         usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
         width = max(usual, spark.sparkContext.defaultParallelism)
         is_heavy = F.col("meetings") > limits.task_meetings
-        work, n_heavy = askers.agg(F.sum(F.col("meetings") + 3 * n), F.count_if(is_heavy)).first()
+        work, n_heavy, n_terms = askers.agg(
+            F.sum(F.col("meetings") + 3 * n),
+            F.count_if(is_heavy),
+            F.coalesce(F.max(F.size("terms") if self.crowd else F.lit(0)), F.lit(0)),
+        ).first()
         loads = (work or 1) / limits.task_meetings / width
         n_partitions = min(width * math.ceil(loads * PARTITIONS_PER_TASK), MAX_PARTITIONS)
 
@@ -170,7 +176,8 @@ class Matcher:
             return looked_up.withColumn("entries", F.coalesce("entries", "offered")).drop("offered")
 
         def gathered(rows: DataFrame) -> DataFrame:
-            return rows.repartition(n_partitions, *ASKER)
+            # One asker after another, so that the sums being added to lie together in memory.
+            return rows.repartition(n_partitions, *ASKER).sortWithinPartitions("user_id")
 
         no_offer = F.lit(None).cast(ENTRIES).alias("offered"), F.lit(False).alias("is_ban")
         # A constant would be folded out of the grouping, which then no longer fits the partitions.
@@ -180,14 +187,14 @@ class Matcher:
         heavy = askers.where(is_heavy)
         light = rows.join(heavy, ASKER, "left_anti") if n_heavy else rows
         light = met(gathered(light)) if is_small else gathered(met(light))
-        lists = self._ranked(light, askers, n, allowed).coalesce(width * math.ceil(loads))
+        lists = self._ranked(light, askers, n, allowed, n_terms).coalesce(width * math.ceil(loads))
         if n_heavy:
             spread = met(rows.join(heavy, ASKER, "left_semi").repartition(n_partitions, *KEY))
-            lists = lists.union(self._ranked(spread, heavy, n, allowed))
+            lists = lists.union(self._ranked(spread, heavy, n, allowed, n_terms))
         return lists
 
     def _ranked(
-        self, rows: DataFrame, askers: DataFrame, n: int, allowed: Column | None
+        self, rows: DataFrame, askers: DataFrame, n: int, allowed: Column | None, n_terms: int
     ) -> DataFrame:
         power, cost, _ = self._objective
 
@@ -205,31 +212,41 @@ class Matcher:
                 F.max("is_ban").alias("is_ban"),
             )
             .where(~F.col("is_ban") & (F.lit(True) if allowed is None else allowed))
-            .join(askers, ASKER)
         )
-        if self.crowd:
-            theirs = self.crowd.profiles.select("profile", F.map_from_entries("terms").alias("hot"))
-            shared = F.transform("terms", lambda own: term(F.col("hot")[own["key"]], own["value"]))
-            have_profiles = F.col("hot").isNotNull() & (F.size("terms") > 0)
+        if n_terms:
+            terms = F.map_from_entries("terms")
             pairs = (
-                pairs.join(theirs, "profile", "left")
-                .withColumn("shared", F.when(have_profiles, F.array_compact(shared)))
-                .withColumns(_with_terms(F.col("shared")))
+                pairs.join(askers.select(*ASKER, "setting", terms.alias("ours")), ASKER)
+                .join(self.crowd.profiles.withColumn("theirs", terms), "profile", "left")
+                .withColumns(_with_terms(term, n_terms))
             )
+        else:
+            pairs = pairs.join(askers, ASKER)
         ratio = fraction(*cost(F.col("count"), F.col("total"), F.col("setting")))
-        price = F.when(F.col("count") > 0, ratio).otherwise(float("inf")).alias("cost")
-        priced = pairs.select(*ASKER, price, "member", "count", "total")
-        best = F.sort_array(F.collect_list(F.struct("cost", "member", "count", "total")))
+        price = F.when(F.col("count") > 0, ratio).otherwise(float("inf"))
+        mean = (F.col("total") / F.greatest("count", F.lit(1))).alias("mean")
+        priced = pairs.select(*ASKER, price.alias("cost"), "member", "count", mean)
+        best = F.sort_array(F.collect_list(F.struct("cost", "member", "count", "mean")))
         cheapest = top_per_group(priced, ASKER, ["cost", "member"], n)
         return cheapest.groupBy(ASKER).agg(best.alias("best"))
 
 
-def _with_terms(terms: Column) -> dict[str, Column]:
-    total = F.aggregate(terms, F.col("total"), lambda so_far, term: so_far + term)
-    return {
-        "count": F.col("count") + F.coalesce(F.array_size(terms), F.lit(0)),
-        "total": F.when(F.array_size(terms) > 0, total).otherwise(F.col("total")),
-    }
+def _with_terms(term: Callable[[Column, Column], Column], n_terms: int) -> dict[str, Column]:
+    """``count, total`` plus the terms of the hot keys that are both ``ours`` and ``theirs``."""
+
+    def shared(position: Column | int) -> Column:
+        key, own = F.get(F.map_keys("ours"), position), F.get(F.map_values("ours"), position)
+        return term(F.col("theirs")[key], own)
+
+    count, total = F.col("count"), F.col("total")
+    for one in map(shared, range(min(n_terms, COMPILED_TERMS))):
+        count, total = count + one.isNotNull().cast("long"), total + F.coalesce(one, F.lit(0.0))
+    if n_terms > COMPILED_TERMS:
+        positions = F.sequence(F.lit(COMPILED_TERMS), F.size("ours") - 1)
+        further = F.when(F.size("ours") > COMPILED_TERMS, positions).otherwise(F.array())
+        rest = F.array_compact(F.transform(further, shared))
+        count, total = count + F.size(rest), F.aggregate(rest, total, lambda a, b: a + b)
+    return {"count": count, "total": total}
 
 
 def _entry(member: Column, profile: Column) -> Column:

@@ -20,6 +20,8 @@ from tastemap.operators.matching import Matcher, SearchLimits
 from tastemap.operators.ordering import top_per_group
 from tastemap.sources.workspace import materialize
 
+NEIGHBOR_LIST = "array<struct<neighbor_id: long, n_common: long, mse: double, distance: double>>"
+
 
 def _least_gaps(ours: Column, theirs: Column) -> Column:
     gap = F.greatest(ours["low"] - theirs["high"], theirs["low"] - ours["high"], F.lit(0.0))
@@ -187,13 +189,5 @@ class NeighborSearch:
             fillers=top_per_group(users, ["segment"], ["member"], self.k + 1) if pad else None,
             exact=self._exact,
         )
-
-        def neighbor(match: Column) -> Column:
-            return F.struct(
-                match["member"].alias("neighbor_id"),
-                match["count"].alias("n_common"),
-                (match["total"] / F.greatest(match["count"], F.lit(1))).alias("mse"),
-                match["cost"].alias("distance"),
-            )
-
-        return lists.select("user_id", "variant", F.transform("best", neighbor).alias("neighbors"))
+        fields = F.arrays_zip("best.member", "best.count", "best.mean", "best.cost")
+        return lists.select("user_id", "variant", fields.cast(NEIGHBOR_LIST).alias("neighbors"))

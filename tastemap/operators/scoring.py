@@ -88,7 +88,7 @@ class ItemScorer:
             (F.col("pos") + 1).cast("long").alias("rank"),
             F.col("col.member").alias("item_id"),
             F.col("col.count").alias("support"),
-            (F.col("col.total") / F.col("col.count")).alias("mean_rating"),
+            F.col("col.mean").alias("mean_rating"),
             (-F.col("col.cost")).alias("score"),
         )
 
