@@ -9,9 +9,12 @@ from pyspark.util import inheritable_thread_target
 
 CONCURRENT_JOBS = 8
 
+# Recording the Python call site of every column costs several extra calls to the JVM each.
+SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def start_session() -> SparkSession:
-    return SparkSession.builder.appName("tastemap").getOrCreate()
+    return SparkSession.builder.appName("tastemap").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def concurrently(*actions: Callable[[], object]) -> list:
