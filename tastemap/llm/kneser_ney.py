@@ -300,7 +300,9 @@ def _probabilities(
         if not len(keys):
             return np.full(len(gram), missing)
         wanted = xxhash64(np.array([language]), np.array([kind]), gram)
-        at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+        # Searches in ascending order walk through the array once, rather than miss the cache.
+        ascending, at = np.argsort(wanted), np.empty(len(wanted), np.intp)
+        at[ascending] = np.searchsorted(keys, wanted[ascending]).clip(max=len(keys) - 1)
         return np.where(keys[at] == wanted, values[at], missing).astype(float)
 
     lower = 1 / N_SYMBOLS
