@@ -103,7 +103,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    prior = toxicity.toxic_share(docs, labels)
     model = toxicity.fit_classifier(docs.where(~held_out), labels.where("toxic = 1"), prior)
     return toxicity.score_documents(docs, model).select(
         "doc_id",

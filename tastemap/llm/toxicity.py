@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.llm.arrays import Words, chunks, is_alphanumeric, list_array, run_starts
+from tastemap.llm.tables import one_row_per_id
 from tastemap.sources.workspace import materialize, spread
 
 # A word also counts under its first bytes, so that its inflections and compounds share evidence.
@@ -22,8 +23,7 @@ STEM_BYTES = (5, 7)
 # A term's value is its count per so many words, at most 1, in a text padded by so many words.
 DENSITY_WORDS, PADDING_WORDS = 50, 100
 
-# The classifier sees the terms that are most surely more common in toxic text, by log likelihood.
-MAX_TERMS = 1024
+# The classifier sees every term that is this surely more common in toxic text, by log likelihood.
 MIN_EVIDENCE = 6.0
 
 STEPS = 400
@@ -63,9 +63,10 @@ def fit_classifier(
 ) -> Classifier:
     """Learn from ``docs`` (``doc_id, text``), of which ``confirmed`` lists some toxic ids.
 
-    ``prior`` is the toxic share of all documents. Training takes a seeded sample of at most
-    ``max_positives`` confirmed documents and ``max_unlabelled`` of all. Spark picks the telling
-    terms, and only their counts in the sample are collected.
+    Documents with equal texts count as one, which is confirmed if any of them is. ``prior`` is the
+    toxic share of the distinct texts, as from :func:`toxic_share`. Training takes a seeded sample
+    of at most ``max_positives`` confirmed texts and ``max_unlabelled`` of all. Spark finds all
+    telling terms, and only their counts in the sample are collected.
 
     Null ids are not trained on, and a repeated id counts once, with its greatest text. With no
     confirmed document, or no telling term, every text scores ``prior``.
@@ -84,10 +85,10 @@ def fit_classifier(
             found = features_of(chunk["text"], terms)
             lengths = np.bincount(found.rows, minlength=found.n_rows)
             rows = chunk.drop_columns("text")
-            rows = rows.append_column("columns", list_array(lengths, found.columns.astype("i2")))
+            rows = rows.append_column("columns", list_array(lengths, found.columns.astype("i4")))
             yield rows.append_column("values", list_array(lengths, found.values.astype("f4")))
 
-    schema = "doc_id long, is_positive boolean, columns array<short>, values array<float>"
+    schema = "doc_id long, is_positive boolean, columns array<int>, values array<float>"
     table = sample.mapInArrow(project, schema).toArrow()
     table = table.sort_by([("is_positive", "ascending"), ("doc_id", "ascending")])
     features = Features(
@@ -98,6 +99,13 @@ def fit_classifier(
     return Classifier(terms, *train(features, table["is_positive"].to_numpy(), prior, len(terms)))
 
 
+def toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The toxic share of the distinct texts that ``labels`` (``doc_id, toxic``) covers, or 0."""
+    labelled = _digests(_texts(docs)).join(labels.select("doc_id", "toxic"), "doc_id")
+    by_text = labelled.groupBy("digest").agg(F.max("toxic").alias("toxic"))
+    return by_text.agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """``doc_id, score`` for every row: the chance, from 0 to 1, that its whole text is toxic.
 
@@ -156,22 +164,33 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.tile(words.rows, len(hashes)), pa.array(np.concatenate(hashes).view(np.int64))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
+
+
+def _digests(texts: DataFrame) -> DataFrame:
+    return texts.select("doc_id", F.xxhash64("text").alias("digest"))
+
+
 def _sample(
     docs: DataFrame, confirmed: DataFrame, max_positives: int, max_unlabelled: int, seed: int
 ) -> DataFrame:
     """``doc_id, is_positive, text``. A confirmed document may be among the unlabelled as well."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    ids = texts.select("doc_id").distinct()
+    texts = _texts(docs)
+    marks = confirmed.select("doc_id").distinct().withColumn("is_confirmed", F.lit(True))
+    copies = _digests(texts).join(marks, "doc_id", "left").groupBy("digest")
+    firsts = copies.agg(F.min("doc_id").alias("doc_id"), F.count("is_confirmed").alias("n_marks"))
+    ids = materialize(firsts.drop("digest"))
 
     def drawn(rows: DataFrame, n: int, is_positive: bool) -> DataFrame:
-        shuffled = rows.orderBy(F.xxhash64(F.lit(seed), "doc_id"))
+        shuffled = rows.select("doc_id").orderBy(F.xxhash64(F.lit(seed), "doc_id"))
         return shuffled.limit(n).withColumn("is_positive", F.lit(is_positive))
 
-    positives = ids.join(confirmed.select("doc_id"), "doc_id", "left_semi")
+    positives = ids.where(F.col("n_marks") > 0)
     chosen = drawn(positives, max_positives, True).union(drawn(ids, max_unlabelled, False))
     n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     examples = texts.join(F.broadcast(materialize(chosen)), "doc_id").repartition(n_parts, "doc_id")
-    return examples.groupBy("doc_id", "is_positive").agg(F.max("text").alias("text"))
+    return examples.select("doc_id", "is_positive", "text")
 
 
 def _telling_terms(sample: DataFrame, n_positives: int, n_unlabelled: int) -> np.ndarray:
@@ -200,5 +219,5 @@ def _telling_terms(sample: DataFrame, n_positives: int, n_unlabelled: int) -> np
     evidence = surprise(seen, expected) + surprise(n_positives - seen, n_positives - expected)
     counts = sample.mapInArrow(count, "term long, positive long, unlabelled long")
     scored = counts.groupBy("term").agg(F.when(seen > expected, evidence).alias("evidence"))
-    best = scored.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    return np.array([row.term for row in best.limit(MAX_TERMS).collect()], np.int64)
+    telling = scored.where(F.col("evidence") >= MIN_EVIDENCE).select("term")
+    return np.sort(telling.toArrow()["term"].to_numpy())

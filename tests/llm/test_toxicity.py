@@ -3,6 +3,7 @@ import pytest
 
 from tastemap.llm import queries, toxicity
 from tastemap.llm.tables import read_corpus_table
+from tastemap.sources.tables import small_table, table_path
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import rows, sample_data
 
@@ -22,6 +23,42 @@ def test_hidden_toxic_documents_are_found_among_the_unlabelled(spark):
     assert dict(scores)[1000] == dict(scores)[1001]
 
 
+def insulting_corpus():
+    # The insults are made up. Every fifth document has them.
+    return [(i, prose(i, 30 + i % 60) + " snarfwit grumbloths" * (i % 5 == 0)) for i in range(1000)]
+
+
+def test_edited_copies_of_a_long_toxic_text_push_out_no_other_terms(spark):
+    # Made-up words, so many that their terms cannot be numbered in 16 bits.
+    rant = " ".join(f"{i:05d}rant" for i in range(12_000))
+    copies = [(2000 + i, f"{rant} edit{i}") for i in range(30)]
+    docs = documents(spark, insulting_corpus() + copies)
+    training = docs.where("doc_id >= 200")
+    confirmed = training.where("doc_id % 10 = 0 OR doc_id >= 2000")
+    model = toxicity.fit_classifier(training, confirmed, 190 / 830)
+    scores = rows(toxicity.score_documents(docs.where("doc_id < 200"), model))
+    assert [i for i, score in scores if score >= 0.5] == list(range(0, 200, 5))
+    assert len(model.terms) > 36_000
+
+
+def test_a_large_group_of_toxic_copies_counts_once(spark, tmp_path):
+    def scored(n_copies):
+        folder = str(tmp_path / str(n_copies))
+        # The insult is made up.
+        copies = [(2000 + i, prose(2000, 1500) + " blatherskog") for i in range(n_copies)]
+        labels = [(i, int(i % 5 == 0)) for i in range(0, 1000, 2)] + [(i, 1) for i, _ in copies]
+        docs = documents(spark, insulting_corpus() + copies)
+        docs.write.parquet(table_path(folder, "documents"))
+        labelled = small_table(spark, labels, "doc_id long, toxic int")
+        labelled.write.parquet(table_path(folder, "labels"))
+        held_out = queries.toxicity_scores(spark, folder).where("held_out AND doc_id < 1000")
+        return rows(held_out, "doc_id", "predicted", "score")
+
+    crowded = scored(400)
+    assert [i for i, found, _ in crowded if found] == [i for i, *_ in crowded if i % 5 == 0]
+    assert [row[2] for row in crowded] == pytest.approx([row[2] for row in scored(4)])
+
+
 def test_the_risk_on_harmless_text_does_not_run_below_zero():
     """Each positive has a term of its own, so an uncorrected risk would fall without bound."""
     features = toxicity.Features(220, np.arange(20), np.arange(20), np.ones(20))
