@@ -145,6 +145,18 @@ class _Search:
         deviation = F.sqrt(drawn * share * F.greatest(1 - share, F.lit(0.0)) * undrawn)
         return drawn * share - MARGIN_DEVIATIONS * deviation - 1e-9
 
+    def _largest_partner(self, size: Column) -> Column:
+        return F.floor(size * 100 / self._percent)
+
+    def _fewest_shared(self, size: Column) -> Column:
+        """How few values the sketch of a set of this size may share with that of any match.
+
+        The bound rises with the partner's size, and falls again once the partner's sketch is the
+        one that drops more shared values. So it is lowest for the smallest or the largest partner.
+        """
+        share, largest = F.lit(self._percent / 100), self._largest_partner(size)
+        return F.least(self._fewest_retained(share, size), self._fewest_retained(share, largest))
+
     def _inverted_lists(self, sketches: DataFrame) -> DataFrame:
         """``value, member, size, leader, fewest_shingles`` for the lists of two members or more.
 
@@ -161,7 +173,7 @@ class _Search:
             .agg(commonest_first["value"].alias("values"))
             .join(sketches.select("doc_id", "n_shingles"), "doc_id")
         )
-        needed = self._fewest_retained(F.lit(self._percent / 100), F.col("n_shingles"))
+        needed = self._fewest_shared(F.col("n_shingles"))
         shared = shared.withColumn("first", F.greatest(F.ceil(needed), F.lit(1)).cast("int"))
         rarest = F.posexplode(F.slice("values", F.col("first"), self._k)).alias("at", "value")
         n_left = F.col("first") + F.col("at")

@@ -63,6 +63,16 @@ def test_one_row_of_a_large_group_stays_with_all_its_columns(spark):
     assert rows(kept, "doc_id") == [(0,), (700,), (702,)]
 
 
+def test_truncated_copies_are_dropped_when_only_the_original_outgrows_its_sketch(spark):
+    lengths = [(164, 132)] * 60 + [(162, 131), (162, 132), (169, 136), (165, 132)] * 10
+    texts = [prose(seed, n) for seed, pair in enumerate(lengths) for n in pair]
+    given = list(enumerate(texts))
+    expected = [(doc_id,) for doc_id, *_, kept in brute_force(given, 5) if kept]
+    kept = rows(near_duplicates.drop_near_duplicates(documents(spark, given)), "doc_id")
+    assert len(kept) == 110
+    assert kept == expected
+
+
 def test_no_documents(spark):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).isEmpty()
 
