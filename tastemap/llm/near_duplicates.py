@@ -158,7 +158,7 @@ class _Search:
         return F.least(self._fewest_retained(share, size), self._fewest_retained(share, largest))
 
     def _inverted_lists(self, sketches: DataFrame) -> DataFrame:
-        """``value, member, size, leader, fewest_shingles`` for the lists of two members or more.
+        """``value, member, size, leader, fewest_shingles, most_shingles`` for lists of two or more.
 
         A member is a document with ``n_left``: how many of its retained values are this one or
         more common. If this is the rarest value that two sketches share, they share no more.
@@ -186,6 +186,7 @@ class _Search:
             F.count("*").alias("size"),
             F.min("member").alias("leader"),
             F.min("member.n_shingles").alias("fewest_shingles"),
+            F.max("member.n_shingles").alias("most_shingles"),
         )
         return materialize(listed.join(skew_safe(heads.where(F.col("size") > 1)), "value"))
 
@@ -233,8 +234,9 @@ class _Search:
     def _unsettled(self, lists: DataFrame, roots: DataFrame) -> DataFrame:
         """``group, doc_id, root, is_outsider``: the members of lists with a possible link to find.
 
-        An outsider is not in its leader's component, though it might match the list's most
-        favourable member. Lists whose leaders are in one component form a group.
+        An outsider is not in its leader's component, though it might match a member of some size
+        in the list's range. As in :meth:`_fewest_shared`, one end of that range is the easiest to
+        match. Lists whose leaders are in one component form a group.
         """
 
         def with_root(rows: DataFrame, who: str, name: str) -> DataFrame:
@@ -242,9 +244,10 @@ class _Search:
             joined = rows.join(roots.toDF("node", "found"), doc_id == F.col("node"), "left")
             return joined.withColumn(name, F.coalesce("found", doc_id)).drop("node", "found")
 
-        size = F.col("member.n_shingles")
-        best_size = F.greatest("fewest_shingles", F.ceil(size * self._percent / 100))
-        hopeful = self._may_match(size, best_size, F.col("member.n_left"))
+        size, overlap = F.col("member.n_shingles"), F.col("member.n_left")
+        smallest = F.greatest("fewest_shingles", F.ceil(size * self._percent / 100))
+        largest = F.least("most_shingles", self._largest_partner(size))
+        hopeful = self._may_match(size, smallest, overlap) | self._may_match(size, largest, overlap)
         is_outsider = (hopeful & (F.col("root") != F.col("group"))).alias("is_outsider")
         placed = with_root(with_root(lists, "member", "root"), "leader", "group")
         placed = materialize(placed.select("value", "group", "member.doc_id", "root", is_outsider))

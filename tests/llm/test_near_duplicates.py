@@ -73,6 +73,17 @@ def test_truncated_copies_are_dropped_when_only_the_original_outgrows_its_sketch
     assert kept == expected
 
 
+def test_a_truncated_copy_joins_a_large_group_through_a_member_that_leads_no_list(spark):
+    texts = []
+    for seed in range(20):
+        texts += [f"{prose(seed, 254)} ending{i}" for i in range(12)]
+        texts += [prose(seed, 254), prose(seed, 204)]
+    given = list(enumerate(texts))
+    classes = rows(near_duplicates.near_duplicate_classes(documents(spark, given)))
+    assert sum(kept for *_, kept in classes) == 20
+    assert classes == brute_force(given, 5)
+
+
 def test_no_documents(spark):
     assert near_duplicates.near_duplicate_classes(documents(spark, [])).isEmpty()
 
