@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions.joins import skew_safe
@@ -40,6 +40,8 @@ class TemplateRule(NamedTuple):
 # Text that its page marks as the article needs stronger evidence, since articles quote each other.
 ANYWHERE = TemplateRule(min_pages=2, min_share=0.1)
 IN_ARTICLE = TemplateRule(min_pages=5, min_share=0.8)
+# A section's template is on a small share of a large host, so this many pages suffice at any size.
+ENOUGH_PAGES = 100
 
 
 class _Tokens(NamedTuple):
@@ -58,6 +60,12 @@ class _Tokens(NamedTuple):
         page_of_block = np.repeat(np.arange(len(blocks)), [len(page) for page in blocks])
         return cls(blocks, parts, page_of_block[parts >> 1], hashes.astype(np.uint32))
 
+    def unmarked(self) -> np.ndarray:
+        """Which tokens are words that the markup calls neither chrome nor an article."""
+        zones = np.array([block.zone for page in self.blocks for block in page], np.int8)
+        is_open = (zones != Zone.CHROME) & (zones != Zone.ARTICLE)
+        return is_open[self.parts >> 1] & (self.parts & 1 == 1)
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -65,13 +73,15 @@ def extract_main_text(
     anywhere: TemplateRule = ANYWHERE,
     in_article: TemplateRule = IN_ARTICLE,
     shard_bytes: int = 1 << 21,
+    enough_pages: int = ENOUGH_PAGES,
 ) -> DataFrame:
     """Per page of ``page_id, url, html``: ``text``, ``n_chars`` and ``n_template_blocks``.
 
     Blocks are kept or removed whole, and joined by an empty line. A substring counts from
     ``min_tokens`` tokens on. If the template covers every candidate block, as among near copies of
     one page, they all stay. A large host is dealt at random into shards of about ``shard_bytes``,
-    and their counts are added up.
+    and their counts are added up. Outside articles, a substring on ``enough_pages`` distinct pages
+    belongs to the template whatever their share.
 
     Null HTML gives an empty text. A page whose URL names no host is judged by its markup alone.
     Copies of a page count as one. Rows without an id are ignored, and of rows that share one, the
@@ -83,26 +93,26 @@ def extract_main_text(
     host = F.when(name != "", F.xxhash64(F.lower(name))).otherwise(F.xxhash64("page_id"))
     pages = spread(one_row_per_id(pages, "page_id", "html", "url")).withColumn("host", host)
 
-    common = materialize(_common_substrings(pages, min_tokens, anywhere.min_share, shard_bytes))
-    templates = _templates(common, anywhere, in_article)
+    common = _common_substrings(pages, min_tokens, anywhere.min_share, shard_bytes, enough_pages)
+    templates = _templates(materialize(common), anywhere, in_article, enough_pages)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = BlockReader()
         for chunk in chunks(batches, "html"):
             tokens = _Tokens.of(chunk["html"], reader)
             windows = window_hashes(tokens.pages, tokens.symbols, min_tokens)
-            weak, strong = (
+            sectional, weak, strong = (
                 _covered_blocks(tokens, *windows, chunk[rule], min_tokens)
-                for rule in ("anywhere", "in_article")
+                for rule in ("in_section", "anywhere", "in_article")
             )
-            texts = list(map(_unique_text, tokens.blocks, weak, strong))
+            texts = list(map(_unique_text, tokens.blocks, sectional, weak, strong))
             yield pa.record_batch(
                 {
                     "page_id": chunk["page_id"],
                     "url": chunk["url"],
                     "text": pa.array(texts, pa.string()),
                     "n_chars": list(map(len, texts)),
-                    "n_template_blocks": list(map(sum, weak)),
+                    "n_template_blocks": list(map(sum, sectional)),
                 }
             )
 
@@ -111,11 +121,13 @@ def extract_main_text(
 
 
 def _common_substrings(
-    pages: DataFrame, min_tokens: int, min_share: float, shard_bytes: int
+    pages: DataFrame, min_tokens: int, min_share: float, shard_bytes: int, enough_pages: int
 ) -> DataFrame:
     """Per shard of a host: its ``n_pages``, and its frequent ``substrings`` with their ``counts``.
 
     A shard reports from half of ``min_share`` on, as its pages are a random part of the host's.
+    A second row, with ``is_unmarked``, lists all its substrings of unmarked text however rare, as
+    ``enough_pages`` may be dealt one to a shard.
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,30 +136,38 @@ def _common_substrings(
             tokens = _Tokens.of(chunk["html"], reader)
             cuts = np.searchsorted(tokens.pages, np.arange(1, len(chunk)))
             streams = [stream.tobytes() for stream in np.split(tokens.symbols, cuts)]
+            is_large = chunk["n_pages"].to_numpy() >= enough_pages
+            unmarked = np.split(tokens.unmarked() & is_large[tokens.pages], cuts)
+            masks = [mask.tobytes() for mask in unmarked]
             digests = list(map(xxhash.xxh3_64_intdigest, streams))
             keys = {key: row for row, key in enumerate(zip(chunk["host"].to_pylist(), digests))}
             fresh = pa.array([row for key, row in keys.items() if key not in seen], pa.int64())
             seen.update(keys)
             shards = [digest % n for digest, n in zip(digests, chunk["n_shards"].to_pylist())]
-            rows = {"host": chunk["host"], "shard": shards, "stream": streams}
+            rows = {"host": chunk["host"], "shard": shards, "stream": streams, "mask": masks}
             yield pa.record_batch(rows).take(fresh)
 
     def find_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        streams = set()
+        streams = {}
         for batch in batches:
-            streams.update(batch["stream"].to_pylist())
+            for stream, mask in zip(batch["stream"].to_pylist(), batch["mask"].to_pylist()):
+                streams[stream] = max(mask, streams.get(stream, b""))
             host = batch["host"][:1]
         substrings, counts = _page_counts(list(streams), min_tokens, min_share / 2)
-        names = ["host", "n_pages", "substrings", "counts"]
-        yield pa.record_batch([host, [len(streams)], [substrings], [counts]], names)
+        names = ["host", "n_pages", "is_unmarked", "substrings", "counts"]
+        yield pa.record_batch([host, [len(streams)], [False], [substrings], [counts]], names)
+        substrings, counts = _unmarked_counts(streams, min_tokens)
+        yield pa.record_batch([host, [0], [True], [substrings], [counts]], names)
 
     by_size = F.ceil(F.sum(F.octet_length("html")) / shard_bytes)
     n_shards = F.greatest(F.least(by_size, F.ceil(F.count("*") / FEWEST_PAGES_PER_SHARD)), F.lit(1))
     hosts = pages.groupBy("host").agg(F.count("*").alias("n_pages"), n_shards.alias("n_shards"))
     hosts = materialize(hosts.where(F.col("n_pages") > 1))
-    sharded = pages.join(broadcast_if_small(hosts), "host").select("host", "n_shards", "html")
-    shards = sharded.mapInArrow(tokenize, "host long, shard long, stream binary")
-    schema = "host long, n_pages long, substrings array<long>, counts array<long>"
+    sharded = pages.join(broadcast_if_small(hosts), "host").select(*hosts.columns, "html")
+    shards = sharded.mapInArrow(tokenize, "host long, shard long, stream binary, mask binary")
+    schema = (
+        "host long, n_pages long, is_unmarked boolean, substrings array<long>, counts array<long>"
+    )
     return shards.groupBy("host", "shard").applyInArrow(find_common, schema)
 
 
@@ -170,21 +190,44 @@ def _page_counts(
     return hashes.view(np.int64), counts[frequent]
 
 
-def _templates(common: DataFrame, anywhere: TemplateRule, in_article: TemplateRule) -> DataFrame:
+def _unmarked_counts(streams: dict[bytes, bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all substrings with a token in their stream's mask, and their page counts."""
+    symbols = np.frombuffer(b"".join(streams), np.uint32)
+    pages = np.repeat(np.arange(len(streams)), list(map(len, streams.values())))
+    n_before = offsets_of(np.frombuffer(b"".join(streams.values()), bool))
+    starts, hashes = window_hashes(pages, symbols, length)
+    wanted = n_before[starts + length] > n_before[starts]
+    hashes, pages = hashes[wanted].view(np.int64), pages[starts[wanted]]
+    order = np.argsort(hashes, kind="stable")
+    visits = order[run_starts(hashes[order], pages[order])]
+    return np.unique(hashes[visits], return_counts=True)
+
+
+def _templates(
+    common: DataFrame, anywhere: TemplateRule, in_article: TemplateRule, enough_pages: int
+) -> DataFrame:
     """Per host, the substrings that meet each rule over all its shards."""
     totals = common.groupBy("host").agg(F.sum("n_pages").alias("n_pages"))
-    found = common.select("host", F.inline(F.arrays_zip("substrings", "counts")))
-    counted = found.groupBy("host", "substrings").agg(F.sum("counts").alias("n"))
+    found = common.select("host", "is_unmarked", F.inline(F.arrays_zip("substrings", "counts")))
+    counted = found.groupBy("host", "substrings").agg(
+        F.sum(F.when(~F.col("is_unmarked"), F.col("counts"))).alias("n"),
+        (F.sum(F.when(F.col("is_unmarked"), F.col("counts"))) >= enough_pages).alias("on_many"),
+    )
+    counted = counted.where(F.col("n").isNotNull() | F.col("on_many"))
 
-    def meeting(rule: TemplateRule):
+    def meeting(rule: TemplateRule, or_else: Column | bool = False):
         enough = F.col("n") >= F.greatest(F.lit(rule.min_pages), rule.min_share * F.col("n_pages"))
-        return F.collect_list(F.when(enough, F.col("substrings")))
+        return F.collect_list(F.when(enough | or_else, F.col("substrings")))
 
     hosts = counted.join(skew_safe(totals), "host").groupBy("host")
     templates = materialize(
-        hosts.agg(meeting(anywhere).alias("anywhere"), meeting(in_article).alias("in_article"))
+        hosts.agg(
+            meeting(anywhere, F.col("on_many")).alias("in_section"),
+            meeting(anywhere).alias("anywhere"),
+            meeting(in_article).alias("in_article"),
+        )
     )
-    size = F.sum(1 + F.size("anywhere") + F.size("in_article"))
+    size = F.sum(1 + F.size("in_section") + F.size("anywhere") + F.size("in_article"))
     return broadcast_if_small(templates, templates.agg(size).first()[0] or 0)
 
 
@@ -207,10 +250,12 @@ def _covered_blocks(
     return [verdicts[first:end] for first, end in zip(bounds, bounds[1:])]
 
 
-def _unique_text(blocks: list[Block], weak: list[bool], strong: list[bool]) -> str:
+def _unique_text(
+    blocks: list[Block], sectional: list[bool], weak: list[bool], strong: list[bool]
+) -> str:
     """The blocks of the page's most telling zone, less the template, unless that is all of them."""
     zone = max(Zone.UNMARKED, *(block.zone for block in blocks))
-    for template in (strong,) if zone == Zone.ARTICLE else (weak, strong):
+    for template in (strong,) if zone == Zone.ARTICLE else (sectional, weak, strong):
         if texts := [b.text for b, is_in in zip(blocks, template) if b.zone == zone and not is_in]:
             return "\n\n".join(texts)
     return "\n\n".join(block.text for block in blocks if block.zone == zone)

@@ -40,6 +40,20 @@ def test_repetition_alone_exposes_the_template_of_each_host(spark, shard_bytes):
     assert dict(rows(found, "page_id", "text")) == expected
 
 
+def test_a_section_notice_goes_by_its_exact_count_over_all_shards_of_a_large_host(spark):
+    common, rare, copied, banner = (prose(-seed, 30) for seed in range(9001, 9005))
+    articles = {i: [prose(i, 20)] for i in range(3000)}
+    articles |= {i: [prose(i, 20), rare] for i in range(100, 199)}
+    articles |= {i: [f"{copied} edit{i}"] for i in range(200, 320)}
+    notices = {i: [common] for i in range(100)} | {i: [banner] for i in range(200, 900)}
+    bodies = [unmarked_page(*articles[i], *notices.get(i, [])) for i in articles]
+    given = [(i, f"http://example.org/{i}", body) for i, body in enumerate([*bodies, bodies[100]])]
+
+    found = dict(rows(extract_main_text(pages(spark, given), shard_bytes=1000), "page_id", "text"))
+    assert sum(common in text for text in found.values()) == 0
+    assert found == {i: "\n\n".join(a) for i, a in (articles | {3000: articles[100]}).items()}
+
+
 def test_an_article_loses_only_what_nearly_every_page_has(spark):
     def page(i):
         quoted = f"<p>{prose(77, 60)}" if i < 5 else ""
