@@ -62,3 +62,18 @@ def test_a_stored_wave_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def lists_of_users_2_and_3(spark):
+    """Users 1 to 6 all have these two as their neighbours."""
+    neighbors = F.array(*(F.struct(F.lit(n).cast("long").alias("neighbor_id")) for n in (2, 3)))
+    return spark.range(1, 7).select(F.col("id").alias("user_id"), neighbors.alias("neighbors"))
+
+
+def test_votes_are_gathered_in_waves(spark, hand_ratings, monkeypatch):
+    stored = spy_on(monkeypatch, matching, "materialize")
+    lists = lists_of_users_2_and_3(spark)
+    pairs = lists.selectExpr("user_id", "1L AS item_id")
+    guesses = scoring.predict(pairs, lists, hand_ratings, [2], SearchLimits(wave_meetings=18))
+    assert rows(guesses, "user_id", "support", "predicted") == [(u, 2, 5.5) for u in range(1, 7)]
+    assert len(stored) == 2
