@@ -77,3 +77,17 @@ def test_votes_are_gathered_in_waves(spark, hand_ratings, monkeypatch):
     guesses = scoring.predict(pairs, lists, hand_ratings, [2], SearchLimits(wave_meetings=18))
     assert rows(guesses, "user_id", "support", "predicted") == [(u, 2, 5.5) for u in range(1, 7)]
     assert len(stored) == 2
+
+
+def test_large_centres_travel_in_parcels_to_vectors_that_stay(spark, monkeypatch):
+    vectors = long_form(spark, sparse_points(1, 200, 300, 0.01))
+    vectors = vectors.withColumn("dim", (F.col("dim") - 150) * 10**15)
+    settings = KMeansSettings(iterations=2, starts=2)
+    expected = rows(kmeans.fit(vectors, 3, settings))
+    passes = spy_on(monkeypatch, trainer.Trainer, "_on_blocks")
+    assert rows(kmeans.fit(vectors, 3, settings._replace(broadcast_cells=0))) == expected
+
+    _, (last_pass, _) = passes[-1]
+    with session_settings(spark, {"spark.sql.maxPlanStringLength": 1_000_000}):
+        plan = last_pass._jdf.queryExecution().executedPlan().toString()
+    assert "parcel" in plan and "hashpartitioning(block" not in plan, plan
