@@ -91,3 +91,11 @@ def test_large_centres_travel_in_parcels_to_vectors_that_stay(spark, monkeypatch
     with session_settings(spark, {"spark.sql.maxPlanStringLength": 1_000_000}):
         plan = last_pass._jdf.queryExecution().executedPlan().toString()
     assert "parcel" in plan and "hashpartitioning(block" not in plan, plan
+
+
+def test_a_task_ranks_one_partition_of_bounded_size(hand_ratings, monkeypatch):
+    stored = spy_on(monkeypatch, matching, "materialize")
+    NeighborSearch(hand_ratings, 2, SearchLimits(task_meetings=16)).nearest(hand_ratings)
+    (lists,), _ = stored[-1]
+    assert "Coalesce" not in executed_plan(lists)
+    assert lists.rdd.getNumPartitions() == 5
