@@ -99,3 +99,13 @@ def test_a_task_ranks_one_partition_of_bounded_size(hand_ratings, monkeypatch):
     (lists,), _ = stored[-1]
     assert "Coalesce" not in executed_plan(lists)
     assert lists.rdd.getNumPartitions() == 5
+
+
+def test_sums_of_many_pieces_are_added_up_before_they_are_collected(spark, monkeypatch):
+    added = spy_on(monkeypatch, trainer.Trainer, "added_by_range")
+    monkeypatch.setattr(trainer, "PIECE_ENTRIES", 50)
+    points = sparse_points(1, 200, 6, 0.8)
+    start = long_form(spark, points[:4], CENTER_SCHEMA)
+    centers = kmeans.refine(long_form(spark, points), start, KMeansSettings(iterations=1))
+    np.testing.assert_allclose(dense(centers, range(6)), brute_force.lloyd(points, points[:4], 1))
+    assert len(added) == 1
