@@ -109,3 +109,13 @@ def test_sums_of_many_pieces_are_added_up_before_they_are_collected(spark, monke
     centers = kmeans.refine(long_form(spark, points), start, KMeansSettings(iterations=1))
     np.testing.assert_allclose(dense(centers, range(6)), brute_force.lloyd(points, points[:4], 1))
     assert len(added) == 1
+
+
+def test_all_scores_are_summed_in_as_many_tasks_as_their_votes_need(spark, hand_ratings):
+    lists = lists_of_users_2_and_3(spark)
+    scores = scoring.all_scores(lists, hand_ratings, SearchLimits(task_meetings=6))
+    expected = [(1, 2, 5.5), (2, 1, 3.5), (3, 1, 5.5), (4, 1, 2.5), (5, 1, 4.5)]
+    assert rows(scores, "user_id", "item_id", "support", "score") == [
+        (user, *score) for user in range(1, 7) for score in expected
+    ]
+    assert scores.rdd.getNumPartitions() == 6
