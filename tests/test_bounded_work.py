@@ -119,3 +119,15 @@ def test_all_scores_are_summed_in_as_many_tasks_as_their_votes_need(spark, hand_
         (user, *score) for user in range(1, 7) for score in expected
     ]
     assert scores.rdd.getNumPartitions() == 6
+
+
+def test_a_single_pass_with_large_centres_takes_small_blocks(spark, monkeypatch):
+    passes = spy_on(monkeypatch, trainer.Trainer, "measure")
+    monkeypatch.setattr(trainer, "ONE_PASS_ENTRIES", 50)
+    points = sparse_points(1, 100, 3, 1.0)
+    centers = long_form(spark, points[:4], CENTER_SCHEMA)
+    members = kmeans.assign(long_form(spark, points), centers, KMeansSettings(broadcast_cells=0))
+    nearest = brute_force.sq_distances(points, points[:4]).argmin(axis=1)
+    assert rows(members, "id", "cluster_id") == list(enumerate(nearest))
+    (used, *_), _ = passes[0]
+    assert used.blocks.select("block").distinct().count() == 6
