@@ -131,3 +131,14 @@ def test_a_single_pass_with_large_centres_takes_small_blocks(spark, monkeypatch)
     assert rows(members, "id", "cluster_id") == list(enumerate(nearest))
     (used, *_), _ = passes[0]
     assert used.blocks.select("block").distinct().count() == 6
+
+
+def test_assigning_answers_a_batch_before_it_reads_the_next(spark, monkeypatch):
+    points = sparse_points(1, 20, 3, 1.0)
+    vectors = long_form(spark, points)
+    mapped = spy_on(monkeypatch, type(vectors), "mapInArrow")
+    kmeans.assign(vectors, long_form(spark, points[:4], CENTER_SCHEMA))
+    (gathered, measure, _), _ = mapped[0]
+    batches = iter(gathered.toArrow().combine_chunks().to_batches(5))
+    assert len(next(measure(batches))) == 5
+    assert len(list(batches)) == 3
