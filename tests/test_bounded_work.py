@@ -1,5 +1,6 @@
 """Work is divided so that disk, task memory and collected results stay bounded."""
 
+import contextlib
 import pathlib
 import time
 
@@ -12,7 +13,7 @@ from tastemap.operators.matching import SearchLimits
 from tastemap.operators.neighbors import NeighborSearch, edges
 from tastemap.sources import workspace
 from tests import brute_force
-from tests.support import dense, rows, session_settings
+from tests.support import RATING_SCHEMA, dense, rows, session_settings
 from tests.test_kmeans import CENTER_SCHEMA, long_form, sparse_points
 from tests.test_query_plans import executed_plan
 
@@ -142,3 +143,30 @@ def test_assigning_answers_a_batch_before_it_reads_the_next(spark, monkeypatch):
     batches = iter(gathered.toArrow().combine_chunks().to_batches(5))
     assert len(next(measure(batches))) == 5
     assert len(list(batches)) == 3
+
+
+def shuffle_sizes(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for folder in blocks.localDirs():
+        for path in pathlib.Path(folder.getPath()).glob("*/shuffle_*.data"):
+            with contextlib.suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
+def test_a_member_among_millions_is_shuffled_in_under_four_bytes(spark):
+    ids = F.expr("transform(sequence(1, 500), at -> pmod(xxhash64(id, at), 4000000))")
+    shuffled = spark.range(200).select("id", matching._entries(member=ids)).repartition(2, "id")
+    before = shuffle_sizes(spark)
+    shuffled.collect()
+    written = sum(size for path, size in shuffle_sizes(spark).items() if path not in before)
+    assert 0 < written < 4 * 200 * 500
+
+
+def test_ids_of_any_size_and_sign_arrive_whole(spark):
+    users = [-(2**63), -(2**24) - 1, -1, 0, 2**15, 2**16 - 1, 2**23, 2**24, 2**63 - 1]
+    ratings = spark.createDataFrame([(user, 1, 3.0) for user in users], RATING_SCHEMA)
+    lists = NeighborSearch(ratings, 8, SearchLimits(broadcast_rows=0)).nearest(ratings)
+    expected = [(user, other) for user in users for other in users if other != user]
+    assert rows(edges(lists), "user_id", "neighbor_id") == expected
