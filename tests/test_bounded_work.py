@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemap.operators import kmeans, matching, scoring
 from tastemap.operators.kmeans import KMeansSettings, trainer
 from tastemap.operators.matching import SearchLimits
-from tastemap.operators.neighbors import NeighborSearch, edges
+from tastemap.operators.neighbors import NEIGHBOR_LIST, NeighborSearch, edges, mutual_edges
 from tastemap.sources import workspace
 from tests import brute_force
 from tests.support import RATING_SCHEMA, dense, rows, session_settings
@@ -170,3 +170,11 @@ def test_ids_of_any_size_and_sign_arrive_whole(spark):
     lists = NeighborSearch(ratings, 8, SearchLimits(broadcast_rows=0)).nearest(ratings)
     expected = [(user, other) for user in users for other in users if other != user]
     assert rows(edges(lists), "user_id", "neighbor_id") == expected
+
+
+def test_mutual_edges_are_found_without_sorting_the_graph(spark):
+    nearest = [(user, [(other, 1, 0.0, 5.0)]) for user, other in [(1, 2), (2, 1), (3, 1)]]
+    lists = spark.createDataFrame(nearest, f"user_id long, neighbors {NEIGHBOR_LIST}")
+    graph = mutual_edges(lists, 1)
+    assert "Sort" not in executed_plan(graph)
+    assert rows(graph, "user_id", "is_mutual") == [(1, True), (2, True), (3, False)]
