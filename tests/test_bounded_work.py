@@ -5,8 +5,10 @@ import pathlib
 import time
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tastemap.kernels import kmeans as kernels
 from tastemap.operators import kmeans, matching, scoring
 from tastemap.operators.kmeans import KMeansSettings, trainer
 from tastemap.operators.matching import SearchLimits
@@ -178,3 +180,18 @@ def test_mutual_edges_are_found_without_sorting_the_graph(spark):
     graph = mutual_edges(lists, 1)
     assert "Sort" not in executed_plan(graph)
     assert rows(graph, "user_id", "is_mutual") == [(1, True), (2, True), (3, False)]
+
+
+def as_lists(points):
+    listed = [np.flatnonzero(point) for point in points]
+    return pa.table({"dims": listed, "values": [point[at] for point, at in zip(points, listed)]})
+
+
+def test_centres_that_list_most_dimensions_are_not_met_cell_by_cell(monkeypatch):
+    points = sparse_points(1, 400, 300, 0.01)
+    centers = np.vstack([points[:200].mean(axis=0), points[0], points[200:].mean(axis=0)])
+    met = spy_on(monkeypatch, kernels, "spans")
+    model = kernels.start(0, 3, None, as_lists(centers))
+    found = kernels.Block(as_lists(points)).sq_distances(*model)
+    np.testing.assert_allclose(found.T, brute_force.sq_distances(points, centers), atol=1e-9)
+    assert sum(len(cells) for _, cells in met) <= np.count_nonzero(points[:, points[0] != 0])
