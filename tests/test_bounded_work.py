@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tastemap import jobs
 from tastemap.kernels import kmeans as kernels
 from tastemap.operators import kmeans, matching, scoring
 from tastemap.operators.kmeans import KMeansSettings, trainer
@@ -195,3 +196,16 @@ def test_centres_that_list_most_dimensions_are_not_met_cell_by_cell(monkeypatch)
     found = kernels.Block(as_lists(points)).sq_distances(*model)
     np.testing.assert_allclose(found.T, brute_force.sq_distances(points, centers), atol=1e-9)
     assert sum(len(cells) for _, cells in met) <= np.count_nonzero(points[:, points[0] != 0])
+
+
+def test_an_error_curve_keeps_no_neighbor_lists(spark, tmp_path, monkeypatch):
+    ratings, features = tmp_path / "ratings.dat", tmp_path / "features.txt"
+    ratings.write_text("".join(f"{user}::{item}::4\n" for user in (1, 2) for item in range(1, 8)))
+    features.write_text("1 1:1\n2 1:2\n")
+    costs = spark.createDataFrame([(2, 3.0)], "k long, cost double")
+    monkeypatch.setattr(jobs, "_cross_validate", lambda *_: (None, costs))
+    stored = spy_on(monkeypatch, matching, "materialize")
+    curve = jobs.trace_error_curves(spark, str(ratings), str(features), neighbor_ks=[1])
+    assert rows(curve.where("model = 'knn'"), "k", "error") == [(1, 1.0)]
+    files = [file.removeprefix("file:") for _, table in stored for file in table.inputFiles()]
+    assert files and not any(pathlib.Path(file).exists() for file in files)
