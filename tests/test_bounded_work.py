@@ -209,3 +209,18 @@ def test_an_error_curve_keeps_no_neighbor_lists(spark, tmp_path, monkeypatch):
     assert rows(curve.where("model = 'knn'"), "k", "error") == [(1, 1.0)]
     files = [file.removeprefix("file:") for _, table in stored for file in table.inputFiles()]
     assert files and not any(pathlib.Path(file).exists() for file in files)
+
+
+def test_the_members_of_large_clusters_are_summed_before_any_sort(monkeypatch):
+    points = sparse_points(1, 2000, 100, 0.03)
+    centers = np.vstack([points.mean(axis=0), points[0], points[1], points[:900].mean(axis=0)])
+    stack, start = kernels.start(0, 2, None, as_lists(centers))
+    sorts = spy_on(monkeypatch, kernels, "sum_by_key")
+    sums = np.zeros(centers.shape)
+    for row in kernels.Block(as_lists(points)).sums(stack, start).to_pylist():
+        if row["kind"] == kernels.PART:
+            sums[row["slots"], row["dim"]] = row["values"]
+    labels = brute_force.sq_distances(points, centers).reshape(-1, 2, 2).argmin(axis=2).T
+    expected = [points[own == label].sum(axis=0) for own in labels for label in (0, 1)]
+    np.testing.assert_allclose(sums, expected)
+    assert sum(len(keys) for (keys, _), _ in sorts) < np.count_nonzero(points) / 2
