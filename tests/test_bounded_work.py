@@ -224,3 +224,15 @@ def test_the_members_of_large_clusters_are_summed_before_any_sort(monkeypatch):
     expected = [points[own == label].sum(axis=0) for own in labels for label in (0, 1)]
     np.testing.assert_allclose(sums, expected)
     assert sum(len(keys) for (keys, _), _ in sorts) < np.count_nonzero(points) / 2
+
+
+def test_a_step_stores_earlier_coordinates_only_of_centres_that_stay(spark, monkeypatch):
+    steps = spy_on(monkeypatch, trainer.Trainer, "added_by_range")
+    points = sparse_points(1, 60, 6, 0.8)
+    start = np.vstack([points[:3], np.full(6, 99.0)])
+    settings = KMeansSettings(iterations=1, broadcast_cells=0)
+    vectors, centers = long_form(spark, points), long_form(spark, start, CENTER_SCHEMA)
+    refined = kmeans.refine(vectors, centers, settings)
+    np.testing.assert_allclose(dense(refined, range(6)), brute_force.lloyd(points, start, 1))
+    earlier = steps[0][1].where(F.col("kind") == kernels.BEFORE)
+    assert rows(earlier.select(F.explode("slots").alias("slot")).distinct()) == [(3,)]
