@@ -236,3 +236,13 @@ def test_a_step_stores_earlier_coordinates_only_of_centres_that_stay(spark, monk
     np.testing.assert_allclose(dense(refined, range(6)), brute_force.lloyd(points, start, 1))
     earlier = steps[0][1].where(F.col("kind") == kernels.BEFORE)
     assert rows(earlier.select(F.explode("slots").alias("slot")).distinct()) == [(3,)]
+
+
+def test_a_parcel_restores_its_rows_from_under_two_and_a_half_bytes_a_cell():
+    random = np.random.default_rng(1)
+    centers = random.integers(1, 11, (120, 20_000)) / 7 * (random.random((120, 20_000)) < 0.04)
+    stack, start = kernels.start(0, 120, None, as_lists(centers))
+    tables = [start.sort_by("dim"), start, start.slice(0, 0)]
+    parcels = trainer._parcels(stack, 0, enumerate(tables))["parcel"]
+    assert len(parcels[0].as_py()) < 2.5 * np.count_nonzero(centers)
+    assert list(map(trainer._opened, parcels)) == tables
