@@ -246,3 +246,21 @@ def test_a_parcel_restores_its_rows_from_under_two_and_a_half_bytes_a_cell():
     parcels = trainer._parcels(stack, 0, enumerate(tables))["parcel"]
     assert len(parcels[0].as_py()) < 2.5 * np.count_nonzero(centers)
     assert list(map(trainer._opened, parcels)) == tables
+
+
+def test_raters_travel_once_for_all_variants_of_a_search(hand_ratings, monkeypatch):
+    joins = spy_on(monkeypatch, matching, "multiplying_join")
+    search = NeighborSearch(hand_ratings, 2, SearchLimits(broadcast_rows=0))
+    penalties = [0, 5, 25]
+    lists = search.nearest_for_variants([(hand_ratings, p) for p in penalties], pad=True)
+
+    histories = {}
+    for user, item, rating in rows(hand_ratings):
+        histories.setdefault(user, {})[item] = rating
+    assert rows(edges(lists), "variant", "user_id", "rank", "neighbor_id") == [
+        (variant, user, rank, other)
+        for variant, p in enumerate(penalties)
+        for user in sorted(histories)
+        for rank, (_, other, _) in enumerate(brute_force.nearest(histories, user, 2, p, True), 1)
+    ]
+    assert [sent.count() for _, sent in joins] == [hand_ratings.count()]
