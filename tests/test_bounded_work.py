@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tastemap import jobs
+from tastemap.functions.joins import multiplying_join
 from tastemap.kernels import kmeans as kernels
 from tastemap.operators import kmeans, matching, scoring
 from tastemap.operators.kmeans import KMeansSettings, trainer
@@ -264,3 +265,13 @@ def test_raters_travel_once_for_all_variants_of_a_search(hand_ratings, monkeypat
         for rank, (_, other, _) in enumerate(brute_force.nearest(histories, user, 2, p, True), 1)
     ]
     assert [sent.count() for _, sent in joins] == [hand_ratings.count()]
+
+
+def test_a_multiplying_join_keeps_its_tasks_when_part_of_the_key_is_constant(spark):
+    asking = spark.range(12).selectExpr("0L AS segment", "nullif(id % 4, 3) AS key", "id")
+    lookups = spark.range(4).selectExpr("0L AS segment", "nullif(id, 3) AS key", "-id AS found")
+    shares = lookups.selectExpr("segment", "key", "key + 1 AS n_shares")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = multiplying_join(asking, lookups, ["segment", "key"], shares, 7)
+        assert joined.rdd.getNumPartitions() == 7
+        assert rows(joined, "id", "found") == [(n, -(n % 4)) for n in range(12) if n % 4 < 3]
