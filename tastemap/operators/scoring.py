@@ -42,11 +42,16 @@ def neighbor_ratings(lists: DataFrame, ratings: DataFrame) -> DataFrame:
     return edges(lists).join(as_neighbors(ratings), "neighbor_id")
 
 
-def votes(pairs: DataFrame, lists: DataFrame, ratings: DataFrame) -> DataFrame:
+def votes(
+    pairs: DataFrame, lists: DataFrame, ratings: DataFrame, limits: SearchLimits = SearchLimits()
+) -> DataFrame:
     """For each pair of user and item, the edges to those neighbours who rated that item."""
     asked = edges(pairs.join(lists, list_key(pairs)))
     # These rows far outnumber the ratings, and sorting them for the join would spill them again.
-    return asked.join(as_neighbors(ratings).hint("shuffle_hash"), ["neighbor_id", "item_id"])
+    # A task's hash table of ratings cannot spill at all, so the tasks grow in number with them.
+    key, n_tasks = ["neighbor_id", "item_id"], limits.n_tasks(ratings.sparkSession, ratings.count())
+    rated = as_neighbors(ratings).repartition(n_tasks, *key).hint("shuffle_hash")
+    return asked.repartition(n_tasks, *key).join(rated, key)
 
 
 def all_scores(
@@ -164,7 +169,7 @@ def predict(
         return F.struct(F.count(vote).alias("support"), score.alias("score"))
 
     def answered(wave: Column) -> DataFrame:
-        cast = votes(asked.where(wave), _with_length(lists.where(wave)), ratings)
+        cast = votes(asked.where(wave), _with_length(lists.where(wave)), ratings, limits)
         return cast.groupBy(key).agg(F.array(*map(answer, ks)).alias("answers"))
 
     asked = materialize(pairs.select(key).distinct())

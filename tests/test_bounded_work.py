@@ -275,3 +275,12 @@ def test_a_multiplying_join_keeps_its_tasks_when_part_of_the_key_is_constant(spa
         joined = multiplying_join(asking, lookups, ["segment", "key"], shares, 7)
         assert joined.rdd.getNumPartitions() == 7
         assert rows(joined, "id", "found") == [(n, -(n % 4)) for n in range(12) if n % 4 < 3]
+
+
+def test_votes_are_looked_up_in_as_many_tasks_as_the_ratings_need(spark, hand_ratings):
+    lists = lists_of_users_2_and_3(spark)
+    pairs = spark.createDataFrame([(user, 1) for user in range(1, 7)], "user_id long, item_id long")
+    cast = scoring.votes(pairs, lists, hand_ratings, SearchLimits(task_meetings=3))
+    expected = [(user, *vote) for user in range(1, 7) for vote in [(2, 4.0), (3, 5.0)]]
+    assert rows(cast, "user_id", "neighbor_id", "neighbor_rating") == expected
+    assert cast.rdd.getNumPartitions() == 5
