@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -80,3 +81,18 @@ def test_meetings_are_summed_and_ranked_where_they_are_made(hand_ratings, monkey
 def test_the_sample_rows_come_from_one_small_table(spark):
     plan = executed_plan(rating_log.sample_rows(spark, sample_data("sf0.001")))
     assert "ratings.parquet" not in plan
+
+
+def test_raters_are_listed_in_tasks_that_follow_their_number_and_get_no_hot_item(hand_ratings):
+    """Item 3 is hot, and the 15 ratings make five tasks."""
+    spark, limits = hand_ratings.sparkSession, SearchLimits(hot_size=3, task_meetings=3)
+    ratings = materialize(hand_ratings.withColumn("segment", F.col("user_id") % 2))
+    matcher = NeighborSearch(ratings, 2, limits).matcher
+    keys = spark.createDataFrame([(1, 1), (0, 2), (0, 4)], "segment long, key long")
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 2}):
+        listed = matcher._members(keys, with_profile=True)
+        plan = listed._jdf.queryExecution().executedPlan().toString()
+        assert listed.rdd.getNumPartitions() == 5
+    found = sorted((row.segment, row.key, sorted(row.entries.value)) for row in listed.collect())
+    assert found == [(0, 2, [1, 3]), (0, 4, [2, 5]), (1, 1, [5, 5])]
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan), plan
