@@ -284,3 +284,12 @@ def test_votes_are_looked_up_in_as_many_tasks_as_the_ratings_need(spark, hand_ra
     expected = [(user, *vote) for user in range(1, 7) for vote in [(2, 4.0), (3, 5.0)]]
     assert rows(cast, "user_id", "neighbor_id", "neighbor_rating") == expected
     assert cast.rdd.getNumPartitions() == 5
+
+
+def test_a_multiplying_join_shuffles_each_side_once_whichever_keys_may_be_null(spark):
+    asking = spark.range(12).selectExpr("0L AS segment", "nullif(id % 4, 3) AS key", "id")
+    lookups = spark.range(4).selectExpr("nullif(0L, id - 9) AS segment", "int(id) AS key", "-id v")
+    shares = asking.where("id = 1").selectExpr("segment", "key", "2 AS n_shares")
+    joined = multiplying_join(asking, lookups, ["segment", "key"], shares, 9)
+    assert "ENSURE_REQUIREMENTS" not in executed_plan(joined)
+    assert rows(joined, "id", "v") == [(n, -(n % 4)) for n in range(12) if n % 4 < 3]
