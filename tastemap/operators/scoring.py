@@ -42,11 +42,19 @@ def neighbor_ratings(lists: DataFrame, ratings: DataFrame) -> DataFrame:
     return edges(lists).join(as_neighbors(ratings), "neighbor_id")
 
 
+def _edges_of(pairs: DataFrame, lists: DataFrame, limits: SearchLimits) -> DataFrame:
+    """Each pair with every edge of its user's list, made in as many tasks as these rows need."""
+    key, length = list_key(pairs), lists.agg(F.max(F.size("neighbors.neighbor_id"))).first()[0] or 0
+    n_shares = F.ceil(F.count("*") * length / limits.task_meetings).alias("n_shares")
+    n_tasks = limits.n_tasks(pairs.sparkSession, pairs.count() * length)
+    return edges(multiplying_join(pairs, lists, key, pairs.groupBy(key).agg(n_shares), n_tasks))
+
+
 def votes(
     pairs: DataFrame, lists: DataFrame, ratings: DataFrame, limits: SearchLimits = SearchLimits()
 ) -> DataFrame:
     """For each pair of user and item, the edges to those neighbours who rated that item."""
-    asked = edges(pairs.join(lists, list_key(pairs)))
+    asked = _edges_of(pairs, lists, limits)
     # These rows far outnumber the ratings, and sorting them for the join would spill them again.
     # A task's hash table of ratings cannot spill at all, so the tasks grow in number with them.
     key, n_tasks = ["neighbor_id", "item_id"], limits.n_tasks(ratings.sparkSession, ratings.count())
