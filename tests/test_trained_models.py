@@ -255,3 +255,11 @@ def test_command_line_runs_a_recommender_on_text_files(spark, hand_ratings, tmp_
     main(["recommend_from_neighbors", str(tmp_path), str(tmp_path), *settings])
     stored = Store(spark, tmp_path / "out").read("recommendations")
     assert rows(stored) == [(1, 1, 5, "Harbour (2001)", 2, 3.666667), (1, 2, 4, None, 1, 2.333333)]
+
+
+def test_factors_are_joined_as_floats_and_multiplied_as_doubles(hand_ratings):
+    model = factorization.FactorizationTrainer(hand_ratings).fit(2, iterations=1)
+    assert [dict(side.dtypes)["factors"] for side in model] == ["array<float>"] * 2
+    assert [dict(side.dtypes)["factors"] for side in model.widened()] == ["array<double>"] * 2
+    narrow, wide = (sorted(one.predict(hand_ratings).collect()) for one in (model, model.widened()))
+    assert narrow == wide
