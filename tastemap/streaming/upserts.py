@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap import defaults
+from tastemap.functions.joins import is_broadcastable, restricted_to
 from tastemap.operators import ratings
 from tastemap.operators.neighbors import NeighborSearch, patched_lists
 from tastemap.session import concurrently
@@ -83,10 +84,8 @@ class StoredNeighbors:
         concurrently(
             lambda: self._by_user.add(changes, label), lambda: self._by_item.add(changes, label)
         )
-        raters = self._by_item.read(only=changes.select("item_id"))
-        touched = materialize(ratings.ratings_of(raters, self._users).select("user_id").distinct())
-        histories, changed = concurrently(
-            lambda: self._histories(touched), lambda: self._histories(changes)
+        (touched, histories), changed = concurrently(
+            lambda: self._raters_of(changes.select("item_id")), lambda: self._histories(changes)
         )
 
         bystanders = histories.join(changes, "user_id", "left_anti")
@@ -96,6 +95,17 @@ class StoredNeighbors:
         rest = materialize(histories.join(lists, "user_id", "left_anti"))
         self._lists.add(lists if rest.isEmpty() else lists.union(self._search(rest)), label)
 
+    def _raters_of(self, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Those of the users who rate one of the ``items``, and their histories."""
+        if is_broadcastable(items):
+            rated = ratings.ratings_of(self._by_item.read(only=items), self._users)
+            raters = materialize(rated.select("user_id").distinct())
+            return raters, self._histories(raters)
+        # Looking up many items would merge most of the table, of which only these rows matter.
+        histories = self._histories(self._users)
+        raters = materialize(restricted_to(histories, items).select("user_id").distinct())
+        return raters, materialize(ratings.ratings_of(histories, raters))
+
     def _histories(self, users: DataFrame) -> DataFrame:
         return materialize(self._by_user.read(only=users.select("user_id")).drop("ts"))
 

@@ -17,7 +17,7 @@ from tastemap.sources.tables import SCHEMAS, small_table
 from tastemap.streaming.ratings import keep_latest_ratings
 from tastemap.streaming.upserts import StoredNeighbors
 from tests import odd_data
-from tests.support import assert_same_rows, dense, rows, run_sql, write_table
+from tests.support import assert_same_rows, dense, rows, run_sql, session_settings, write_table
 
 ARRIVING = {
     "stream_load_ratings": "rating_lines",
@@ -146,3 +146,15 @@ def test_a_new_rating_of_a_popular_item_redoes_only_the_lists_it_spoils(
     assert searched == [(10,), (11,)]
     nearest = dict(rows(edges(stored.lists()), "user_id", "neighbor_id"))
     assert nearest == {user: user ^ 1 for user in range(40)} | {11: 0}
+
+
+def test_a_large_batch_does_not_look_up_all_raters_of_its_items(spark, tmp_path, monkeypatch):
+    """Users 0 and 2 have lists. User 9 comes nearer to 0, and nothing changes for 2."""
+    given = [(user, 100 + user // 2, 4.0 - user % 2, 0) for user in range(10)]
+    start = small_table(spark, given, SCHEMAS["ratings"])
+    users = start.where("user_id IN (0, 2)")
+    stored = StoredNeighbors(Store(spark, tmp_path), "watched", start, users, k=1)
+    monkeypatch.setattr(stored._by_item, "read", lambda only: pytest.fail("Raters were looked up."))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        stored.apply(small_table(spark, [(9, 100, 4.0, 1)], SCHEMAS["ratings"]), "one")
+    assert rows(edges(stored.lists()), "user_id", "neighbor_id") == [(0, 9), (2, 3)]
