@@ -15,6 +15,7 @@ from tastemap.operators import kmeans, matching, scoring
 from tastemap.operators.kmeans import KMeansSettings, trainer
 from tastemap.operators.matching import SearchLimits
 from tastemap.operators.neighbors import NEIGHBOR_LIST, NeighborSearch, edges, mutual_edges
+from tastemap.plans.dataset import Dataset
 from tastemap.sources import workspace
 from tests import brute_force
 from tests.support import RATING_SCHEMA, dense, rows, session_settings
@@ -293,3 +294,25 @@ def test_a_multiplying_join_shuffles_each_side_once_whichever_keys_may_be_null(s
     joined = multiplying_join(asking, lookups, ["segment", "key"], shares, 9)
     assert "ENSURE_REQUIREMENTS" not in executed_plan(joined)
     assert rows(joined, "id", "v") == [(n, -(n % 4)) for n in range(12) if n % 4 < 3]
+
+
+def test_a_long_log_is_reduced_in_as_many_tasks_as_it_needs(spark, tmp_path):
+    columns = "id % 2 AS user_id", "id % 1000 AS item_id", "1D + id div 1000000 AS rating", "id ts"
+    spark.range(2_001_000).selectExpr(*columns).write.parquet(str(tmp_path / "ratings.parquet"))
+    current = Dataset(spark, str(tmp_path)).current_ratings()
+    assert rows(current) == sorted((n % 2, n, 3.0, 2_000_000 + n) for n in range(1000))
+    assert current.rdd.getNumPartitions() == 3
+
+
+def test_raters_get_their_profiles_without_a_sort(hand_ratings, monkeypatch):
+    search = NeighborSearch(hand_ratings, 2, SearchLimits(3, task_meetings=1))
+    joins = spy_on(monkeypatch, matching.Matcher, "_with_profile")
+    with session_settings(hand_ratings.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        search.nearest(hand_ratings)
+    _, raters = joins[0]
+    profiled = raters.select("key", "member", F.col("profile").isNotNull())
+    plan = executed_plan(profiled)
+    assert "Sort" not in plan and "ENSURE_REQUIREMENTS" not in plan, plan
+    assert profiled.rdd.getNumPartitions() == hand_ratings.count()
+    rated = rows(hand_ratings, "item_id", "user_id")
+    assert rows(profiled) == [(item, user, (3, user) in rated) for item, user in rated if item != 3]
