@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap import defaults
-from tastemap.functions.joins import skew_safe
+from tastemap.functions.joins import skew_safe, with_lookup
 from tastemap.functions.numbers import squared
 from tastemap.operators import scoring
 from tastemap.operators.matching import SearchLimits
@@ -76,6 +76,17 @@ class Holdout:
     def visible(self) -> DataFrame:
         return self._rows.where("NOT is_hidden").select(*PAIR, "rating")
 
+    def training(self, ratings: DataFrame) -> DataFrame:
+        """All of ``ratings``, a stored table, but the hidden ones. It can be read repeatedly."""
+        lists = self.hidden.groupBy("user_id").agg(F.collect_list("item_id").alias("hidden"))
+        lists = materialize(lists)
+        is_kept = ~F.coalesce(F.array_contains("hidden", F.col("item_id")), F.lit(False))
+        if lists.count() <= self._limits.broadcast_rows:
+            return ratings.join(F.broadcast(lists), "user_id", "left").where(is_kept).drop("hidden")
+        n_tasks = self._limits.n_tasks(ratings.sparkSession, ratings.count())
+        marked = with_lookup(ratings, lists, ["user_id"], n_tasks)
+        return materialize(marked.where(is_kept).drop("hidden"))
+
     def histories(self, mask: str = "zero") -> DataFrame:
         """What the users search with. Dropped ratings leave a null item, so no user disappears."""
         if mask not in MASKS:

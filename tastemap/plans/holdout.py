@@ -101,7 +101,7 @@ def compare_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         return segments.recommend(visible, members, data["user_centers"])
 
     def from_content() -> DataFrame:
-        training = data.ratings.join(split.hidden, PAIR, "left_anti")
+        training = split.training(data.ratings)
         return content.recommend(visible, materialize(data.item_clusters()), training)
 
     lists = concurrently(

@@ -6,12 +6,13 @@ import time
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tastemap import jobs
 from tastemap.functions.joins import multiplying_join
 from tastemap.kernels import kmeans as kernels
-from tastemap.operators import kmeans, matching, scoring
+from tastemap.operators import holdout, kmeans, matching, scoring
 from tastemap.operators.kmeans import KMeansSettings, trainer
 from tastemap.operators.matching import SearchLimits
 from tastemap.operators.neighbors import NEIGHBOR_LIST, NeighborSearch, edges, mutual_edges
@@ -316,3 +317,15 @@ def test_raters_get_their_profiles_without_a_sort(hand_ratings, monkeypatch):
     assert profiled.rdd.getNumPartitions() == hand_ratings.count()
     rated = rows(hand_ratings, "item_id", "user_id")
     assert rows(profiled) == [(item, user, (3, user) in rated) for item, user in rated if item != 3]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_hidden_ratings_are_left_out_without_a_sort(hand_ratings, monkeypatch, broadcast_rows):
+    split = holdout.Holdout(hand_ratings, 3, SearchLimits(broadcast_rows=broadcast_rows))
+    stored = spy_on(monkeypatch, holdout, "materialize")
+    with session_settings(hand_ratings.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        training = split.training(hand_ratings)
+    (last_stored,), _ = stored[-1]
+    plan = executed_plan(training if broadcast_rows else last_stored)
+    assert "HashJoin" in plan and "Sort" not in plan, plan
+    assert rows(training) == [(2, 4, 2), (3, 1, 5), (3, 5, 4), (5, 7, 3.5), (6, 3, 4), (6, 5, 2)]
