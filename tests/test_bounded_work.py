@@ -329,3 +329,13 @@ def test_hidden_ratings_are_left_out_without_a_sort(hand_ratings, monkeypatch, b
     plan = executed_plan(training if broadcast_rows else last_stored)
     assert "HashJoin" in plan and "Sort" not in plan, plan
     assert rows(training) == [(2, 4, 2), (3, 1, 5), (3, 5, 4), (5, 7, 3.5), (6, 3, 4), (6, 5, 2)]
+
+
+def test_the_work_of_each_asker_is_counted_without_sorting_the_requests(hand_ratings, monkeypatch):
+    spark, scorer = hand_ratings.sparkSession, scoring.ItemScorer(hand_ratings)
+    stored = spy_on(monkeypatch, matching, "materialize")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scorer.score(lists_of_users_2_and_3(spark), 2)
+    (askers,), _ = stored[0]
+    assert "Sort" not in executed_plan(askers)
+    assert rows(askers, "user_id", "meetings", "largest") == [(user, 6, 4) for user in range(1, 7)]
