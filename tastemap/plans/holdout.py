@@ -159,7 +159,7 @@ def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     hidden = split.hidden
 
     def trained_guesses() -> dict[str, DataFrame]:
-        trainer = FactorizationTrainer(materialize(data.ratings.join(hidden, PAIR, "left_anti")))
+        trainer = FactorizationTrainer(split.training(data.ratings))
         constant = hidden.withColumn("predicted", F.lit(trainer.mean).cast("double"))
         return {"mean": constant, "als": trainer.fit().predict(hidden)}
 

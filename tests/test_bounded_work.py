@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastemap import jobs
 from tastemap.functions.joins import multiplying_join
 from tastemap.kernels import kmeans as kernels
-from tastemap.operators import holdout, kmeans, matching, scoring
+from tastemap.operators import factorization, holdout, kmeans, matching, scoring
 from tastemap.operators.kmeans import KMeansSettings, trainer
 from tastemap.operators.matching import SearchLimits
 from tastemap.operators.neighbors import NEIGHBOR_LIST, NeighborSearch, edges, mutual_edges
@@ -339,3 +339,50 @@ def test_the_work_of_each_asker_is_counted_without_sorting_the_requests(hand_rat
     (askers,), _ = stored[0]
     assert "Sort" not in executed_plan(askers)
     assert rows(askers, "user_id", "meetings", "largest") == [(user, 6, 4) for user in range(1, 7)]
+
+
+def ratings_by_block(spark, monkeypatch, n_audiences):
+    """The blocks, out of four, in which a fit puts 4,000 users' ratings. All also rate item -1."""
+    monkeypatch.setattr(factorization, "RATINGS_PER_BLOCK", (10_000, 10_000))
+    choice = f"pmod(hash(id), {2000 // n_audiences})"
+    item = f"if(id % 10 = 0, -1, xxhash64(id div 10 % {n_audiences}, {choice})) AS item_id"
+    pairs = spark.range(40_000).selectExpr("xxhash64(id div 10) AS user_id", item).distinct()
+    ratings = workspace.materialize(pairs.selectExpr("*", "1D + pmod(hash(*), 5) AS rating"))
+    fits = spy_on(monkeypatch, factorization.ALS, "fit")
+    model = factorization.FactorizationTrainer(ratings).fit(2, iterations=1)
+    assert model.predict(ratings).dropna().count() == ratings.count()
+
+    (als, residuals), _ = fits[0]
+    assert als.getNumUserBlocks() == als.getNumItemBlocks() == 4
+    assert residuals.count() == ratings.count()
+    return residuals.selectExpr("*", "user_no % 4 user_block", "item_no % 4 item_block").toPandas()
+
+
+def test_factors_travel_to_few_blocks_when_items_have_their_audiences(spark, monkeypatch):
+    placed = ratings_by_block(spark, monkeypatch, 100)
+    assert placed.groupby("user_no").item_block.nunique().mean() < 2.2
+    assert placed.groupby("item_no").user_block.nunique().mean() < 1.5
+
+
+def test_blocks_stay_even_when_all_users_are_one_audience(spark, monkeypatch):
+    placed = ratings_by_block(spark, monkeypatch, 1)
+    for blocks in (placed.user_block, placed.item_block):
+        assert blocks.value_counts(normalize=True).max() < 0.45
+
+
+def test_only_ratings_of_the_items_in_question_are_shuffled_for_votes(hand_ratings, monkeypatch):
+    spark, sent = hand_ratings.sparkSession, spy_on(monkeypatch, scoring, "as_neighbors")
+    pairs = spark.createDataFrame([(6, 1)], "user_id long, item_id long")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        cast = scoring.votes(pairs, lists_of_users_2_and_3(spark), hand_ratings)
+    assert rows(cast, "user_id", "neighbor_id", "neighbor_rating") == [(6, 2, 4.0), (6, 3, 5.0)]
+    assert rows(sent[0][1], "neighbor_id", "item_id") == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_the_ratings_of_few_callers_are_picked_without_a_shuffle(spark, odd_dir):
+    data = Dataset(spark, odd_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        theirs = data.requester_ratings()
+    assert "BroadcastHashJoin" in executed_plan(theirs)
+    callers = {user for (user,) in data["rec_requests"].select("user_id").collect()}
+    assert rows(theirs) == [row for row in rows(data.ratings) if row[0] in callers]
