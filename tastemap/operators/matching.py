holdout_penalty_sweep: compare users once for all penalties

Symptom: The sweep read the callers' histories and summed every pair of users once per penalty, and scanned all ratings twice to hide six per caller.
Evidence: On 5 million ratings the neighbour search took 411 of 577 task CPU seconds, and three steps each scanned the same histories five times.
Fix: Searches that differ only in penalty share their sums and apply each penalty to the nearest users of each overlap size; the callers' ratings are stored once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3016 -> 1905 s, shuffle 7.88 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 4.71 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 271 MB; at 6 GB of input CPU 17694 -> 12748 s, shuffle 72.97 -> 69.90 GB, spill 0.00 -> 0.00 GB, read 77.90 -> 72.28 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2268 -> 1615 s, shuffle 6.67 -> 6.47 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.05 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 609 MB.

@@ -7,7 +7,8 @@ members whose count and sum cost least.
 
 Meetings outnumber ratings a hundredfold, so they are not shuffled one by one. Each key's members
 travel to the asker's partition as a few flat arrays, and are exploded, summed and ranked there.
-A user who asks in several *variants* gets the arrays once for all of them.
+A user who asks in several *variants* gets the arrays once for all of them, and if these differ
+only in their setting, the sums are made once too.
 Many askers are served in waves, and only one wave's arrays are on disk at a time.
 
 A *hot* key, such as an item that most users rated, is never looked up. Its terms are added from the
@@ -17,7 +18,7 @@ A list that reaches beyond the end of its queue is made again with a longer one,
 
 import functools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -110,6 +111,7 @@ class Matcher:
         bans: DataFrame | None = None,
         fillers: DataFrame | None = None,
         exact: bool = True,
+        sweep: Sequence[float] = (),
     ) -> DataFrame:
         """One row per asker, with their ``n`` ``best`` as ``cost, member, count, mean`` in order.
 
@@ -117,14 +119,18 @@ class Matcher:
         ``allowed``, and the ``user_id, variant, member`` in ``bans``, are left out. A few
         ``segment, member`` in ``fillers`` qualify even if they share nothing, at infinite cost.
         Unless ``exact``, some members who share only hot keys may be missed.
+
+        With a ``sweep`` of settings, users ask only as variant 0 and get a variant for each
+        setting. Members with equal counts must come in the same order under all of them.
         """
         with short_lived_shuffles(requests.sparkSession):
-            askers, crowd = self._askers(requests), self.crowd
+            askers, crowd = self._askers(requests, sweep), self.crowd
         found, depth = [], (n + 1) * (2 if exact else 1)
         while True:
             queues = crowd.queues(askers, depth, exact) if crowd else None
             offers = list(self._offers(askers, n, queues, bans, fillers))
-            lists = in_turn(askers.sparkSession, self._lists(askers, requests, offers, n, allowed))
+            waves = self._lists(askers, requests, offers, n, allowed, sweep)
+            lists = in_turn(askers.sparkSession, waves)
             found_nobody = askers.join(lists, ASKER, "left_anti").select(*ASKER, F.array())
             lists = lists.union(found_nobody)
             if not (crowd and exact):
@@ -135,12 +141,15 @@ class Matcher:
             unproven = ends.where("cost IS NULL OR struct(cost, member) > `end`")
             if not unproven.count():
                 return functools.reduce(DataFrame.union, found, lists)
+            if sweep:
+                # A user's lists come from the same sums, so they are all made again.
+                unproven = askers.join(unproven, "user_id", "left_semi")
             askers = materialize(unproven.select(askers.columns))
             found.append(lists.join(askers, ASKER, "left_anti"))
             requests = materialize(requests.join(askers, ASKER, "left_semi"))
             depth *= QUEUE_GROWTH
 
-    def _askers(self, requests: DataFrame) -> DataFrame:
+    def _askers(self, requests: DataFrame, sweep: Sequence[float]) -> DataFrame:
         """Each asker's ``meetings``, the size of their ``largest`` key, and their profile."""
         meetings = F.sum(F.when(~F.col("is_hot"), F.col("size")).otherwise(0)).alias("meetings")
         profile = [hot_terms("own", F.col("is_hot"))] if self.crowd else []
@@ -149,6 +158,8 @@ class Matcher:
             .groupBy(*ASKER, "segment", "setting")
             .agg(meetings, F.max("size").alias("largest"), *profile)
         )
+        if sweep:
+            askers = _for_each_setting(askers, sweep)
         if self.crowd:
             askers = askers.withColumn("asked", F.xxhash64("terms", "setting"))
         return materialize(askers.fillna(0, ["largest"]))
@@ -188,6 +199,7 @@ class Matcher:
         offers: list[DataFrame],
         n: int,
         allowed: Column | None,
+        sweep: Sequence[float],
     ) -> Iterator[DataFrame]:
         """Wave by wave, rank what the askers meet under their ordinary keys or are offered."""
         limits, spark = self._limits, askers.sparkSession
@@ -208,7 +220,7 @@ class Matcher:
         n_lookups = limits.n_tasks(spark, work / len(waves) / LOOKUP_LOADS)
         is_small = (self._n_rows or 0) <= limits.broadcast_rows
 
-        if has_variants:
+        if has_variants and not sweep:
             variants = F.collect_list("variant").alias("variants")
             asking = requests.groupBy("user_id", *KEY, "own").agg(variants)
         else:
@@ -243,9 +255,9 @@ class Matcher:
             parts, served = [rows.where(wave) for rows in (asking, *offers)], askers.where(wave)
             if n_heavy:
                 spread = [rows.join(heavy, "user_id", "left_semi") for rows in parts]
-                yield self._ranked(met(spread, gather=False), served, n, allowed, n_terms)
+                yield self._ranked(met(spread, gather=False), served, n, allowed, n_terms, sweep)
                 parts = [rows.join(heavy, "user_id", "left_anti") for rows in parts]
-            yield self._ranked(met(parts, gather=True), served, n, allowed, n_terms)
+            yield self._ranked(met(parts, gather=True), served, n, allowed, n_terms, sweep)
 
     def _rows_under(self, keys: DataFrame, with_profile: bool) -> DataFrame:
         """The rows of some distinct ordinary keys, dealt out by key to tasks of bounded size."""
@@ -273,9 +285,18 @@ class Matcher:
         return listed.select(*KEY, _entries(**{name: F.col("all")[name] for name in fields}))
 
     def _ranked(
-        self, rows: DataFrame, askers: DataFrame, n: int, allowed: Column | None, n_terms: int
+        self,
+        rows: DataFrame,
+        askers: DataFrame,
+        n: int,
+        allowed: Column | None,
+        n_terms: int,
+        sweep: Sequence[float],
     ) -> DataFrame:
         power, cost, _ = self._objective
+        if sweep:
+            # Variant 0 stands for all, and so takes what the queues of the others offer as well.
+            rows, askers = rows.withColumn("variants", F.lit([0])), askers.where("variant = 0")
 
         def term(value: Column, own: Column) -> Column:
             return functools.reduce(lambda a, b: a * b, [value - own] * power)
@@ -309,6 +330,10 @@ class Matcher:
             pairs = pairs.withColumns(_with_terms(term, n_terms))
         ratio = fraction(*cost(F.col("count"), F.col("total"), F.col("setting")))
         price = F.when(F.col("count") > 0, ratio).otherwise(float("inf"))
+        if sweep:
+            # Whoever is behind n others with the same count is behind them under every setting.
+            contenders = top_per_group(pairs, ["user_id", "count"], [price, "member"], n)
+            pairs = _for_each_setting(contenders, sweep)
         mean = (F.col("total") / F.greatest("count", F.lit(1))).alias("mean")
         priced = pairs.select(*ASKER, price.alias("cost"), "member", "count", mean)
         best = F.sort_array(F.collect_list(F.struct("cost", "member", "count", "mean")))
@@ -316,6 +341,11 @@ class Matcher:
         return cheapest.groupBy(ASKER).agg(best.alias("best"))
 
 
+def _for_each_setting(rows: DataFrame, settings: Sequence[float]) -> DataFrame:
+    numbered = F.posexplode(F.lit(list(settings))).alias("variant", "setting")
+    return rows.drop("variant", "setting").select("*", numbered)
+
+
 def _with_terms(term: Callable[[Column, Column], Column], n_terms: int) -> dict[str, Column]:
     """``count, total`` plus the terms of the hot keys that are both ``ours`` and ``theirs``."""
 

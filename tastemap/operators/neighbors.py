@@ -169,7 +169,12 @@ class NeighborSearch:
     def nearest_for_variants(
         self, variants: Sequence[tuple[DataFrame, float]], pad: bool = False
     ) -> DataFrame:
-        """Search for several pairs of histories and penalty at once, numbered by ``variant``."""
+        """Search for several pairs of histories and penalty at once, numbered by ``variant``.
+
+        If only the penalties differ, the histories are read and compared with others just once.
+        """
+        (first, _), *others = variants
+        is_sweep = bool(others) and all(first.sameSemantics(other) for other, _ in others)
         numbered = (
             histories.select(
                 F.col("user_id").cast("long"),
@@ -179,7 +184,7 @@ class NeighborSearch:
                 F.col("item_id").cast("long").alias("key"),
                 F.col("rating").alias("own"),
             )
-            for number, (histories, penalty) in enumerate(variants)
+            for number, (histories, penalty) in enumerate(variants[:1] if is_sweep else variants)
         )
         # Of the k + 1 lowest ids, enough are neither the user nor on the list already.
         users = self._raters.select("segment", "member").distinct()
@@ -189,6 +194,7 @@ class NeighborSearch:
             allowed=F.col("member") != F.col("user_id"),
             fillers=top_per_group(users, ["segment"], ["member"], self.k + 1) if pad else None,
             exact=self._exact,
+            sweep=[float(penalty) for _, penalty in variants] if is_sweep else (),
         )
         fields = F.arrays_zip("best.member", "best.count", "best.mean", "best.cost")
         return lists.select("user_id", "variant", fields.cast(NEIGHBOR_LIST).alias("neighbors"))

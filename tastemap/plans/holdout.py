@@ -74,7 +74,7 @@ def holdout_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error for each penalty on having few items in common."""
     data = Dataset(spark, data_dir)
     variants = [Variant(penalty=penalty) for penalty in defaults.PENALTY_GRID]
-    hidden = Holdout(data.requester_ratings())
+    hidden = Holdout(materialize(data.requester_ratings()))
     errors = hidden.neighbor_errors(data.ratings, [defaults.NEIGHBORS], variants)
     errors = errors.select(F.col("penalty").cast("long"), "n_hidden", "n_predicted", "mse")
     return mark_best(errors, "mse", ["penalty"], decimals=9)
