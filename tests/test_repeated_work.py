@@ -4,13 +4,14 @@ import random
 
 import pytest
 
-from tastemap.operators import matching
+from tastemap.operators import matching, scoring
 from tastemap.operators.matching import SearchLimits
 from tastemap.operators.neighbors import NeighborSearch, edges
+from tastemap.plans import neighbors
 from tastemap.sources.tables import small_table
 from tastemap.sources.workspace import materialize
 from tests import brute_force
-from tests.support import RATING_SCHEMA, rows
+from tests.support import RATING_SCHEMA, day, rows, write_table
 from tests.test_bounded_work import spy_on
 
 
@@ -62,3 +63,19 @@ def test_a_sweep_treats_null_and_repeated_rows_as_single_searches_do(spark, hand
     for variant, penalty in enumerate([0, 7]):
         swept = lists.where(lists.variant == variant).drop("variant")
         assert rows(swept) == rows(search.nearest(histories, penalty))
+
+
+def test_explaining_stores_the_lists_once_and_counts_no_ratings(spark, tmp_path, monkeypatch):
+    """User 1 calls twice, user 3 shares nothing, user 4 has no rating, and one call has no user."""
+    given = [(1, 1, 4.0, 0), (2, 1, 3.0, 0), *[(2, 2, 5.0, None)] * 2, (3, 3, 1.0, 0)]
+    calls = [(no, user, None, day(1)) for no, user in enumerate([1, 1, 3, 4, None])]
+    write_table(tmp_path / "ratings.parquet", "ratings", [*given, (4, 1, None, 0)])
+    write_table(tmp_path / "rec_requests.parquet", "rec_requests", calls)
+    counted = spy_on(monkeypatch, type(spark.range(0)), "count")
+    asked = spy_on(monkeypatch, scoring, "_edges_of")
+    explained = neighbors.explain_recommendations(spark, str(tmp_path))
+
+    assert rows(explained) == [(1, 2, 2, 1, 1, 6.0, 5.0)]
+    assert ["user_id", "item_id", "rating"] not in [frame.columns for (frame,), _ in counted]
+    (_, lists, _), _ = asked[0]
+    assert scans(lists) == 1
