@@ -40,6 +40,11 @@ def merge_daily_batches(start: DataFrame, feed: DataFrame, store: Store) -> Data
     return table.read()
 
 
+def _distinct(rows: DataFrame, key: str) -> DataFrame:
+    """Keys for several lookups. Stored without repeats, they are often few enough to broadcast."""
+    return materialize(rows.select(key).distinct())
+
+
 class StoredNeighbors:
     """The neighbour lists of some ``users``, kept current as everybody's ratings change.
 
@@ -56,16 +61,16 @@ class StoredNeighbors:
         users: DataFrame,
         k: int = defaults.NEIGHBORS,
     ):
-        self._users, self._k = users.select("user_id"), k
+        self._users, self._k = _distinct(users, "user_id"), k
         self._by_user = store.table(f"{name}_ratings", ratings.current_ratings, "user_id")
         self._by_item = store.table(f"{name}_raters", ratings.current_ratings, "item_id")
         self._lists = store.table(f"{name}_lists", newest_by("user_id"), "user_id")
         self._by_user.start_with(start)
         self._by_item.start_with(self._by_user.read())
         if not self._lists.exists():
-            self._lists.start_with(self._search(self._histories(users)))
+            self._lists.start_with(self._first_lists())
             return
-        newcomers = self._histories(users.join(self.lists(), "user_id", "left_anti"))
+        newcomers = self._histories(self._users.join(self.lists(), "user_id", "left_anti"))
         if not newcomers.isEmpty():
             self._lists.add(self._search(newcomers))
 
@@ -81,20 +86,29 @@ class StoredNeighbors:
         if self._lists.has(label):
             return
         changes = materialize(ratings.current_ratings(events))
-        concurrently(
-            lambda: self._by_user.add(changes, label), lambda: self._by_item.add(changes, label)
+        authors, *_ = concurrently(
+            lambda: _distinct(changes, "user_id"),
+            lambda: self._by_user.add(changes, label),
+            lambda: self._by_item.add(changes, label),
         )
         (touched, histories), changed = concurrently(
-            lambda: self._raters_of(changes.select("item_id")), lambda: self._histories(changes)
+            lambda: self._raters_of(changes.select("item_id")), lambda: self._histories(authors)
         )
 
-        bystanders = histories.join(changes, "user_id", "left_anti")
+        bystanders = histories.join(authors, "user_id", "left_anti")
         among_changed = NeighborSearch(changed, self._k).nearest(bystanders)
         old = self._lists.read(only=touched)
-        lists = materialize(patched_lists(old, changes, among_changed, self._k))
+        lists = materialize(patched_lists(old, authors, among_changed, self._k))
         rest = materialize(histories.join(lists, "user_id", "left_anti"))
         self._lists.add(lists if rest.isEmpty() else lists.union(self._search(rest)), label)
 
+    def _first_lists(self) -> DataFrame:
+        histories = self._histories(self._users)
+        if is_broadcastable(histories.select("item_id")):
+            return self._search(histories)
+        # Picking out many items would shuffle and copy a table that has nothing to merge yet.
+        return NeighborSearch(self._by_item.read(), self._k).nearest(histories)
+
     def _raters_of(self, items: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Those of the users who rate one of the ``items``, and their histories."""
         if is_broadcastable(items):

@@ -3,15 +3,18 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemap.operators import matching, scoring
 from tastemap.operators.matching import SearchLimits
 from tastemap.operators.neighbors import NeighborSearch, edges
 from tastemap.plans import neighbors
+from tastemap.sources.store import Store
 from tastemap.sources.tables import small_table
 from tastemap.sources.workspace import materialize
+from tastemap.streaming.upserts import StoredNeighbors
 from tests import brute_force
-from tests.support import RATING_SCHEMA, day, rows, write_table
+from tests.support import RATING_SCHEMA, day, rows, session_settings, write_table
 from tests.test_bounded_work import spy_on
 
 
@@ -79,3 +82,16 @@ def test_explaining_stores_the_lists_once_and_counts_no_ratings(spark, tmp_path,
     assert ["user_id", "item_id", "rating"] not in [frame.columns for (frame,), _ in counted]
     (_, lists, _), _ = asked[0]
     assert scans(lists) == 1
+
+
+def test_first_lists_of_many_users_come_straight_from_the_stored_raters(
+    spark, hand_ratings, tmp_path, monkeypatch
+):
+    """User 1 is named twice, user 5 shares nothing, user 9 has no rating, and one id is null."""
+    users = small_table(spark, [(1,), (1,), (5,), (9,), (None,)], "user_id long")
+    start = hand_ratings.withColumn("ts", F.lit(0))
+    copied = spy_on(monkeypatch, StoredNeighbors, "_search")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        stored = StoredNeighbors(Store(spark, tmp_path), "watched", start, users, k=1)
+    assert rows(stored.lists(), "user_id", "neighbors.neighbor_id") == [(1, [2]), (5, [])]
+    assert not copied
